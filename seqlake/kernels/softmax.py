@@ -1,0 +1,102 @@
+"""The per-task arithmetic of a multinomial logistic regression on sparse vectors."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+BLOCK_ROWS = 48
+
+
+class Block(NamedTuple):
+    """A few rows over only the columns that they use.
+
+    Related sequences use much the same columns, so a block is dense enough for a matrix product.
+    """
+
+    labels: np.ndarray
+    columns: np.ndarray
+    cells: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def from_bytes(cls, *parts: pa.Buffer) -> Block:
+        return cls(*map(np.frombuffer, parts, [np.int32, np.int32, np.int32, np.float32]))
+
+    def to_bytes(self) -> dict[str, bytes]:
+        return {name: part.tobytes() for name, part in self._asdict().items()}
+
+    def dense(self) -> np.ndarray:
+        matrix = np.zeros(len(self.labels) * len(self.columns), np.float32)
+        matrix[self.cells] = self.values
+        return matrix.reshape(len(self.labels), len(self.columns))
+
+
+def blocks_of(labels: np.ndarray, vectors: pa.StructArray, width: int) -> Iterator[Block]:
+    """Pack consecutive labelled vectors into blocks."""
+    for start in range(0, len(labels), BLOCK_ROWS):
+        sizes, indices, values = _entries(vectors.slice(start, BLOCK_ROWS))
+        used = np.zeros(width, bool)
+        used[indices] = True
+        columns = np.flatnonzero(used)
+        cells = np.repeat(np.arange(len(sizes)) * len(columns), sizes) + used.cumsum()[indices] - 1
+        integers = (labels[start : start + BLOCK_ROWS], columns, cells)
+        yield Block(*(part.astype(np.int32) for part in integers), values.astype(np.float32))
+
+
+def moments(blocks: Iterable[Block], width: int, classes: int) -> np.ndarray:
+    """Each feature's sum, each feature's sum of squares, the class sizes, the number of entries."""
+    totals = np.zeros(2 * width + classes + 1)
+    sums, squares, sizes, entries = np.split(totals, [width, 2 * width, -1])
+    for block in blocks:
+        matrix = block.dense().astype(np.float64)
+        sums[block.columns] += matrix.sum(axis=0)
+        squares[block.columns] += np.einsum("ij,ij->j", matrix, matrix)
+        sizes += np.bincount(block.labels, minlength=classes)
+        entries += len(block.values)
+    return totals
+
+
+def gradient_and_loss(blocks: Iterable[Block], weights: np.ndarray) -> np.ndarray:
+    """The gradient of the summed cross-entropy, flattened, followed by that sum.
+
+    ``weights`` has a column per class and a row per feature, with the intercepts in a last row.
+    """
+    totals = np.zeros(weights.size + 1, np.float32)
+    gradient, loss = totals[:-1].reshape(weights.shape), 0.0
+    for block in blocks:
+        matrix = block.dense()
+        log_p = _log_softmax(matrix @ weights.take(block.columns, axis=0) + weights[-1])
+        own_class = np.arange(len(matrix)), block.labels
+        loss -= log_p[own_class].sum()
+        errors = np.exp(log_p)
+        errors[own_class] -= 1
+        update = matrix.T @ errors.astype(np.float32)
+        gradient[block.columns] = gradient.take(block.columns, axis=0) + update
+        gradient[-1] += errors.sum(axis=0)
+    totals[-1] = loss
+    return totals
+
+
+def probabilities(vectors: pa.StructArray, weights: np.ndarray) -> np.ndarray:
+    """Class probabilities, worked out row by row so that they don't depend on the batch."""
+    sizes, indices, values = _entries(vectors)
+    spans = (slice(*span) for span in pairwise(np.append(0, sizes.cumsum())))
+    margins = [values[span] @ weights.take(indices[span], axis=0) for span in spans]
+    return np.exp(_log_softmax(np.array(margins) + weights[-1]))
+
+
+def _entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    indices, values = vectors.field("indices"), vectors.field("values")
+    return tuple(
+        part.to_numpy() for part in (indices.value_lengths(), indices.flatten(), values.flatten())
+    )
+
+
+def _log_softmax(margins: np.ndarray) -> np.ndarray:
+    shifted = margins.astype(np.float64) - margins.max(axis=1, keepdims=True)
+    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))

@@ -1,0 +1,204 @@
+"""Multinomial logistic regression for wide, sparse k-mer vectors.
+
+The objective is that of MLlib's ``LogisticRegression`` with standardization and an L2 penalty,
+and the tests hold the two against each other. MLlib spends nearly all its time on these vectors
+in a scalar sparse product, so the gradient is computed here with NumPy instead. Each iteration is
+one Spark pass over cached blocks; only sums of the model's size leave the executors.
+"""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property, partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seqlake.kernels import softmax as kernel
+
+PENALTY = 0.01
+MAX_ITERATIONS = 30
+MAX_COEFFICIENTS = 1 << 24
+
+_TOLERANCE = 1e-6
+_REMEMBERED_STEPS = 10
+_MAX_BACKTRACKS = 12
+_SUFFICIENT_DECREASE = 1e-4
+_FAN_IN = 12
+
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+
+
+@dataclass(frozen=True, eq=False)
+class SoftmaxModel:
+    """``weights`` has a column per class, a row per unscaled feature, and the intercepts last."""
+
+    weights: np.ndarray
+    losses: tuple[float, ...] = ()
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the ``probability`` vector for sparse ``features``, as an MLlib model would."""
+        shared = self._shared
+
+        def score(vectors: pa.Array) -> pa.Array:
+            return _as_lists(kernel.probabilities(vectors, shared.value))
+
+        scores = F.arrow_udf(score, "array<double>")("features")
+        return rows.withColumn("probability", array_to_vector(scores))
+
+    def save(self, path: str) -> None:
+        table = pa.table({"row": np.arange(len(self.weights)), "weights": _as_lists(self.weights)})
+        SparkSession.active().createDataFrame(table).write.parquet(path)
+
+    @classmethod
+    def load(cls, path: str) -> SoftmaxModel:
+        stored = SparkSession.active().read.schema("row bigint, weights array<double>")
+        rows = stored.parquet(path).toArrow().sort_by("row")["weights"].combine_chunks()
+        return cls(rows.flatten().to_numpy().reshape(len(rows), -1))
+
+    @cached_property
+    def _shared(self) -> Broadcast:
+        return SparkSession.active().sparkContext.broadcast(self.weights)
+
+
+def fit_softmax(
+    examples: DataFrame,
+    width: int,
+    classes: int,
+    penalty: float = PENALTY,
+    max_iterations: int = MAX_ITERATIONS,
+) -> SoftmaxModel:
+    """Learn ``label`` (from 0) from sparse ``features``; quickest when like rows are adjacent."""
+    if (width + 1) * classes > MAX_COEFFICIENTS:
+        raise ValueError(f"{width} features by {classes} classes are too many to broadcast")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in kernel.blocks_of(batch["label"].to_numpy(), batch["features"], width):
+                yield pa.RecordBatch.from_pylist([block.to_bytes()])
+
+    schema = ", ".join(f"{name} binary" for name in kernel.Block._fields)
+    blocks = examples.select("label", "features").mapInArrow(pack, schema).persist()
+    try:
+        objective, start, unscale = _standardized_problem(blocks, width, classes, penalty)
+        best, losses = _minimize(objective, start, max_iterations)
+        return SoftmaxModel(unscale(best).astype(np.float64), tuple(losses))
+    finally:
+        blocks.unpersist()
+
+
+def _standardized_problem(
+    blocks: DataFrame, width: int, classes: int, penalty: float
+) -> tuple[Objective, np.ndarray, Callable[[np.ndarray], np.ndarray]]:
+    """The objective over standardized features, its starting point, and the way back.
+
+    Centring would make the data dense, so it is applied to the weights and the gradient instead.
+    """
+    tasks = blocks.rdd.getNumPartitions()
+    totals = _sum_over(blocks, tasks, partial(kernel.moments, width=width, classes=classes))
+    sums, squares, sizes, (entries,) = np.split(totals, [width, 2 * width, -1])
+    rows = int(sizes.sum())
+    variation = squares - sums * sums / rows
+    precision = np.divide(rows - 1, variation, np.zeros(width), where=variation > 1e-9 * squares)
+    scale = np.sqrt(precision).astype(np.float32)[:, None]
+    mean = (sums / rows).astype(np.float32)
+    # Each task returns a whole gradient, which pays off only for a like amount of data.
+    tasks = min(tasks, 1 + int(2 * entries / ((width + 1) * classes)))
+
+    def unscale(point: np.ndarray) -> np.ndarray:
+        slopes = point[:-1] * scale
+        return np.vstack([slopes, point[-1] - mean @ slopes])
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        weights = blocks.sparkSession.sparkContext.broadcast(unscale(point))
+        result = _sum_over(blocks, tasks, lambda own: kernel.gradient_and_loss(own, weights.value))
+        weights.destroy()
+        gradient, slopes = result[:-1].reshape(point.shape) / rows, point[:-1]
+        gradient[:-1] = scale * (gradient[:-1] - np.outer(mean, gradient[-1])) + penalty * slopes
+        size = np.square(slopes).sum(dtype=np.float64)
+        return float(result[-1]) / rows + penalty / 2 * float(size), gradient
+
+    start = np.zeros((width + 1, classes), np.float32)
+    start[-1] = np.log1p(sizes) - np.log1p(sizes).mean()
+    return objective, start, unscale
+
+
+def _sum_over(
+    blocks: DataFrame, tasks: int, summand: Callable[[Iterable[kernel.Block]], np.ndarray]
+) -> np.ndarray:
+    """Add up one array per task, in a tree so that no process receives more than a few."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        own = (kernel.Block.from_bytes(*(part.as_buffer() for part in row)) for row in rows)
+        yield _as_batch(summand(own))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if arrays := _arrays(batches):
+            yield _as_batch(sum(arrays))
+
+    sums = blocks.coalesce(tasks).mapInArrow(summarize, "dtype string, data binary")
+    while tasks > _FAN_IN:
+        tasks = -(-tasks // _FAN_IN)
+        sums = sums.repartition(tasks).mapInArrow(merge, sums.schema)
+    return sum(_arrays(sums.toArrow().to_batches()))
+
+
+def _minimize(
+    objective: Objective, point: np.ndarray, max_iterations: int
+) -> tuple[np.ndarray, list[float]]:
+    """L-BFGS with backtracking; returns the best point and the loss at each accepted one."""
+    loss, gradient = objective(point)
+    losses, history = [loss], deque(maxlen=_REMEMBERED_STEPS)
+    while len(losses) <= max_iterations and gradient.any():
+        step = _quasi_newton_step(gradient, history)
+        for _ in range(_MAX_BACKTRACKS):
+            loss, next_gradient = objective(point + step)
+            slope = float(np.vdot(gradient, step))
+            if loss < losses[-1] + _SUFFICIENT_DECREASE * min(slope, 0):
+                break
+            step *= 0.25
+        else:
+            break
+        change = next_gradient - gradient
+        if (curvature := np.vdot(step, change)) > 0:
+            history.append((step, change, curvature))
+        point, gradient = point + step, next_gradient
+        losses.append(loss)
+        if losses[-2] - loss < _TOLERANCE * losses[-2]:
+            break
+    return point, losses
+
+
+def _quasi_newton_step(gradient: np.ndarray, history: deque) -> np.ndarray:
+    """The two-loop recursion of Nocedal (1980)."""
+    direction, shares = -gradient, []
+    if not history:
+        return direction / np.linalg.norm(direction)
+    for step, change, curvature in reversed(history):
+        shares.append(np.vdot(step, direction) / curvature)
+        direction -= shares[-1] * change
+    _, change, curvature = history[-1]
+    direction *= curvature / np.vdot(change, change)
+    for step, change, curvature in history:
+        direction += (shares.pop() - np.vdot(change, direction) / curvature) * step
+    return direction
+
+
+def _as_batch(array: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"dtype": [array.dtype.str], "data": [array.tobytes()]})
+
+
+def _arrays(batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    return [np.frombuffer(data.as_buffer(), dtype.as_py()) for dtype, data in rows]
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
