@@ -5,10 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from itertools import chain
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqlake.functions.text import empty_to_null, extract_int, standalone, trim
+from seqlake.functions.text import (
+    computed_once,
+    empty_to_null,
+    extract_int,
+    first_match,
+    standalone,
+    trim,
+)
 from seqlake.genome import SEGMENTS, UNKNOWN_SEGMENT
 
 UNKNOWN_SOURCE = "unknown"
@@ -46,8 +53,7 @@ def segment_from_genes(header: Column) -> Column:
 
 def subtype_in(text: Column) -> Column:
     """The first subtype in the text, in upper case and without leading zeros."""
-    found = F.upper(F.regexp_extract(text, SUBTYPE, 0))
-    return empty_to_null(F.regexp_replace(found, "([HN])0(?=[0-9])", "$1"))
+    return F.regexp_replace(first_match(text, SUBTYPE, 0), "(?i)H0?([0-9]+)N0?([0-9]+)", "H$1N$2")
 
 
 def subtype_number(subtype: Column, letter: str) -> Column:
@@ -55,17 +61,17 @@ def subtype_number(subtype: Column, letter: str) -> Column:
     return extract_int(subtype, f"{letter}([0-9]+)")
 
 
-def first_known(sources: Mapping[str, Column]) -> Column:
-    """A struct of the first ``value`` that is not null and the name of its ``source``.
+def with_first_known(rows: DataFrame, name: str, kind: str, **sources: Column) -> DataFrame:
+    """Add ``name``, the first value that is not null, and ``<name>_source``, where it came from.
 
-    Later sources are evaluated only for the rows that need them.
+    Each source is evaluated at most once, and only for the rows that the earlier ones left open.
     """
-    return F.coalesce(
-        *(
-            F.when(value.isNotNull(), F.struct(value.alias("value"), F.lit(name).alias("source")))
-            for name, value in sources.items()
-        ),
-        F.struct(F.lit(None).alias("value"), F.lit(UNKNOWN_SOURCE).alias("source")),
+    tagged = (F.concat(F.lit(f"{source}:"), value) for source, value in sources.items())
+    parts = F.split(F.coalesce(*tagged, F.lit(UNKNOWN_SOURCE)), ":", 2)
+    return computed_once(rows, _parts=parts).select(
+        *rows.columns,
+        F.get("_parts", 1).cast(kind).alias(name),
+        F.get("_parts", 0).alias(f"{name}_source"),
     )
 
 
@@ -96,7 +102,7 @@ def strain_key(isolate: Column | str = "isolate", accession: Column | str = "acc
 
 def strain_in(title: Column) -> Column:
     """The strain name in a title, such as ``A/host/place/7/2001``."""
-    return empty_to_null(F.regexp_extract(title, STRAIN_NAME, 1))
+    return first_match(title, STRAIN_NAME)
 
 
 def gene_of(segment: Column) -> Column:

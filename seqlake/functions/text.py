@@ -22,9 +22,14 @@ def standalone(pattern: str) -> str:
     return rf"(?i)(?<![\p{{L}}\p{{Nd}}_])(?:{pattern})(?![\p{{L}}\p{{Nd}}_])"
 
 
+def first_match(text: Column | str, pattern: str, group: int = 1) -> Column:
+    """A group of the first match; null without one, where ``regexp_extract`` gives empty text."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
 def extract_int(text: Column | str, pattern: str) -> Column:
     """The first group of the first match as an integer; null without one that fits."""
-    return empty_to_null(F.regexp_extract(text, pattern, 1)).try_cast("int")
+    return first_match(text, pattern).try_cast("int")
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

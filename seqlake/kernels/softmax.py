@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_ROWS = 48
+BLOCK_ROWS = 24
 
 
 class Block(NamedTuple):

@@ -20,6 +20,7 @@ from pyspark.sql.types import DataType
 
 from seqlake.kernels import kmers as kernel
 from seqlake.operators.kmers import ANY_KMER, DEFAULT_WIDTH, code_statistics
+from seqlake.runtime import shipped_frame
 
 MAX_VOCABULARY = 262_144
 MIN_RECORDS = 2
@@ -68,7 +69,7 @@ class Vocabulary:
             "df": self.df,
             "idf": self.idf,
         }
-        return self.spark.createDataFrame(pa.table(columns))
+        return shipped_frame(self.spark, pa.table(columns))
 
     def __len__(self) -> int:
         return len(self.codes)

@@ -16,7 +16,7 @@ from seqlake.kernels import graphs
 from seqlake.operators.graph.basics import both_directions
 from seqlake.operators.graph.components import connected_components
 from seqlake.operators.skew import with_group_totals
-from seqlake.runtime import checkpoint
+from seqlake.runtime import checkpoint, stage
 
 ARCS_PER_TASK = 1_000_000
 
@@ -66,14 +66,14 @@ def _divide(arcs: DataFrame, total: int, arcs_per_task: int) -> DataFrame:
         _, first_member = np.unique(community, return_index=True)
         return pa.table({"id": names, "label": names.take(first_member[community])})
 
-    arcs = checkpoint(arcs)
+    arcs = stage(arcs)
     sizes = arcs.groupBy("component").count()
     oversized = sizes.where(F.col("count") > arcs_per_task)
     small = arcs.join(oversized, "component", "left_anti")
     labels = small.groupBy("component").applyInArrow(divide_component, "id string, label string")
     if oversized.isEmpty():
         return labels
-    large = checkpoint(arcs.join(oversized, "component", "left_semi"))
+    large = stage(arcs.join(oversized, "component", "left_semi"))
     moved = _move_vertices(large, total)
     vertices, groups = moved.agg(F.count("*"), F.count_distinct("label")).first()
     if groups < vertices:
@@ -85,11 +85,11 @@ def _divide(arcs: DataFrame, total: int, arcs_per_task: int) -> DataFrame:
 def _move_vertices(arcs: DataFrame, total: int) -> DataFrame:
     """One level of moves. Half the vertices move per sweep, so neighbours don't swap for ever."""
     state = arcs.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("strength"))
-    state = checkpoint(state.withColumn("label", F.col("id")))
+    state = stage(state.withColumn("label", F.col("id")))
     between = arcs.where(F.col("src") != F.col("dst"))
     for sweep in range(_MAX_SWEEPS):
         has_turn = F.xxhash64(F.lit(sweep), "id") > 0
-        state = checkpoint(
+        state = stage(
             _best_labels(between, state, total).select(
                 "id",
                 "strength",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from seqlake.kernels import graphs
 from seqlake.operators.skew import with_group_totals
-from seqlake.runtime import checkpoint
+from seqlake.runtime import checkpoint, stage
 
 EDGES_AT_ONCE = 500_000
 
@@ -44,7 +44,7 @@ def _roots(edges: DataFrame, edges_at_once: int, level: int, is_last: bool = Fal
     if is_last:
         return stars
     sightings = with_group_totals(stars, "id", ["root"], first=F.min_by("root", rank("root")))
-    sightings = checkpoint(sightings)
+    sightings = stage(sightings)
     agrees = F.col("root") == F.col("first")
     roots = sightings.where(agrees).select("id", "root").distinct()
     ties = sightings.where(~agrees).select(F.col("root").alias("src"), F.col("first").alias("dst"))

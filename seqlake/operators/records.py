@@ -96,23 +96,20 @@ def with_labels(records: DataFrame, metadata: DataFrame) -> DataFrame:
     several ways or not at all. Each label is taken from the most trusted source that gives one.
     """
     header = F.col("header")
-    segment = labels.first_known(
-        {
-            "metadata": labels.segment_from_field(F.col("segment_s")),
-            "header_segment": labels.segment_from_phrase(header),
-            "header_gene": labels.segment_from_genes(header),
-        }
-    )
-    subtype = labels.first_known(
-        {"metadata": labels.subtype_in(F.col("serotype_s")), "header": labels.subtype_in(header)}
+    with_segment = labels.with_first_known(
+        records.join(metadata, "accession", "left"),
+        "segment",
+        "int",
+        metadata=labels.segment_from_field(F.col("segment_s")),
+        header_segment=labels.segment_from_phrase(header),
+        header_gene=labels.segment_from_genes(header),
     )
-    joined = records.join(metadata, "accession", "left")
-    return computed_once(joined, _segment=segment, _subtype=subtype).select(
-        *joined.columns,
-        F.col("_segment.value").alias("segment"),
-        F.col("_segment.source").alias("segment_source"),
-        F.col("_subtype.value").alias("subtype"),
-        F.col("_subtype.source").alias("subtype_source"),
+    return labels.with_first_known(
+        with_segment,
+        "subtype",
+        "string",
+        metadata=labels.subtype_in(F.col("serotype_s")),
+        header=labels.subtype_in(header),
     )
 
 

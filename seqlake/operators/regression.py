@@ -3,24 +3,28 @@
 The objective is that of MLlib's ``LogisticRegression`` with standardization and an L2 penalty,
 and the tests hold the two against each other. MLlib spends nearly all its time on these vectors
 in a scalar sparse product, so the gradient is computed here with NumPy instead. Each iteration is
-one Spark pass over cached blocks; only sums of the model's size leave the executors.
+one Spark pass over cached blocks; only sums of the model's size leave the executors. The blocks
+are an RDD because DataFrames have no tree reduction.
 """
 
 from __future__ import annotations
 
+import math
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlake.kernels import softmax as kernel
+from seqlake.runtime import shipped_frame
 
 PENALTY = 0.01
 MAX_ITERATIONS = 30
@@ -54,7 +58,7 @@ class SoftmaxModel:
 
     def save(self, path: str) -> None:
         table = pa.table({"row": np.arange(len(self.weights)), "weights": _as_lists(self.weights)})
-        SparkSession.active().createDataFrame(table).write.parquet(path)
+        shipped_frame(SparkSession.active(), table).write.parquet(path)
 
     @classmethod
     def load(cls, path: str) -> SoftmaxModel:
@@ -84,7 +88,8 @@ def fit_softmax(
                 yield pa.RecordBatch.from_pylist([block.to_bytes()])
 
     schema = ", ".join(f"{name} binary" for name in kernel.Block._fields)
-    blocks = examples.select("label", "features").mapInArrow(pack, schema).persist()
+    packed = examples.select("label", "features").mapInArrow(pack, schema)
+    blocks = packed.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         objective, start, unscale = _standardized_problem(blocks, width, classes, penalty)
         best, losses = _minimize(objective, start, max_iterations)
@@ -94,14 +99,13 @@ def fit_softmax(
 
 
 def _standardized_problem(
-    blocks: DataFrame, width: int, classes: int, penalty: float
+    blocks: RDD, width: int, classes: int, penalty: float
 ) -> tuple[Objective, np.ndarray, Callable[[np.ndarray], np.ndarray]]:
     """The objective over standardized features, its starting point, and the way back.
 
     Centring would make the data dense, so it is applied to the weights and the gradient instead.
     """
-    tasks = blocks.rdd.getNumPartitions()
-    totals = _sum_over(blocks, tasks, partial(kernel.moments, width=width, classes=classes))
+    totals = _sum_over(blocks, partial(kernel.moments, width=width, classes=classes))
     sums, squares, sizes, (entries,) = np.split(totals, [width, 2 * width, -1])
     rows = int(sizes.sum())
     variation = squares - sums * sums / rows
@@ -109,15 +113,15 @@ def _standardized_problem(
     scale = np.sqrt(precision).astype(np.float32)[:, None]
     mean = (sums / rows).astype(np.float32)
     # Each task returns a whole gradient, which pays off only for a like amount of data.
-    tasks = min(tasks, 1 + int(2 * entries / ((width + 1) * classes)))
+    blocks = blocks.coalesce(1 + int(2 * entries / ((width + 1) * classes)))
 
     def unscale(point: np.ndarray) -> np.ndarray:
         slopes = point[:-1] * scale
         return np.vstack([slopes, point[-1] - mean @ slopes])
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights = blocks.sparkSession.sparkContext.broadcast(unscale(point))
-        result = _sum_over(blocks, tasks, lambda own: kernel.gradient_and_loss(own, weights.value))
+        weights = blocks.context.broadcast(unscale(point))
+        result = _sum_over(blocks, lambda own: kernel.gradient_and_loss(own, weights.value))
         weights.destroy()
         gradient, slopes = result[:-1].reshape(point.shape) / rows, point[:-1]
         gradient[:-1] = scale * (gradient[:-1] - np.outer(mean, gradient[-1])) + penalty * slopes
@@ -129,25 +133,11 @@ def _standardized_problem(
     return objective, start, unscale
 
 
-def _sum_over(
-    blocks: DataFrame, tasks: int, summand: Callable[[Iterable[kernel.Block]], np.ndarray]
-) -> np.ndarray:
+def _sum_over(blocks: RDD, summand: Callable[[Iterable[kernel.Block]], np.ndarray]) -> np.ndarray:
     """Add up one array per task, in a tree so that no process receives more than a few."""
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.columns))
-        own = (kernel.Block.from_bytes(*(part.as_buffer() for part in row)) for row in rows)
-        yield _as_batch(summand(own))
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if arrays := _arrays(batches):
-            yield _as_batch(sum(arrays))
-
-    sums = blocks.coalesce(tasks).mapInArrow(summarize, "dtype string, data binary")
-    while tasks > _FAN_IN:
-        tasks = -(-tasks // _FAN_IN)
-        sums = sums.repartition(tasks).mapInArrow(merge, sums.schema)
-    return sum(_arrays(sums.toArrow().to_batches()))
+    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _FAN_IN)))
+    sums = blocks.mapPartitions(lambda rows: [summand(starmap(kernel.Block.from_bytes, rows))])
+    return sums.treeReduce(np.add, depth)
 
 
 def _minimize(
@@ -163,7 +153,7 @@ def _minimize(
             slope = float(np.vdot(gradient, step))
             if loss < losses[-1] + _SUFFICIENT_DECREASE * min(slope, 0):
                 break
-            step *= 0.25
+            step *= _backtrack(slope, loss - losses[-1])
         else:
             break
         change = next_gradient - gradient
@@ -176,6 +166,11 @@ def _minimize(
     return point, losses
 
 
+def _backtrack(slope: float, rise: float) -> float:
+    """The share of a failed step at which a parabola through it is lowest, kept within reason."""
+    return min(max(-slope / (2 * (rise - slope)), 0.1), 0.5) if rise > slope else 0.1
+
+
 def _quasi_newton_step(gradient: np.ndarray, history: deque) -> np.ndarray:
     """The two-loop recursion of Nocedal (1980)."""
     direction, shares = -gradient, []
@@ -191,14 +186,5 @@ def _quasi_newton_step(gradient: np.ndarray, history: deque) -> np.ndarray:
     return direction
 
 
-def _as_batch(array: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"dtype": [array.dtype.str], "data": [array.tobytes()]})
-
-
-def _arrays(batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
-    rows = (row for batch in batches for row in zip(*batch.columns))
-    return [np.frombuffer(data.as_buffer(), dtype.as_py()) for dtype, data in rows]
-
-
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

@@ -6,14 +6,14 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from seqlake.sources.folders import Folder
@@ -58,7 +58,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, for wide rows of which later steps read few columns."""
+    """Like `checkpoint`, but as Parquet, so later steps can prune columns and see the true size.
+
+    Loops that join a result to itself need this. A checkpoint inherits the size estimate of its
+    plan, which every join multiplies, until the planner does nothing but multiply huge numbers.
+    """
     path = scratch_folder(rows.sparkSession).child("rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -77,6 +81,17 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def shipped_frame(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """A table of a model's size. It is broadcast, since rows inside a plan slow down planning."""
+    shared = spark.sparkContext.broadcast(table)
+
+    def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            yield from shared.value.to_batches()
+
+    return spark.range(1, numPartitions=1).mapInArrow(emit, from_arrow_schema(table.schema))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], limit: int = 4) -> list[Any]:
     """Run independent Spark actions side by side, so one's idle cores serve the others."""
     with ThreadPoolExecutor(limit) as pool:

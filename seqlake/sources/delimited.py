@@ -14,11 +14,12 @@ from seqlake.schemas import METADATA, METADATA_FIELDS, METADATA_HEADER
 KMER_COUNTS = "kmer string, n bigint"
 
 # Quotes are escaped by doubling, and neither a backslash nor white space means anything. Naming
-# the line separator keeps Spark from guessing it and from rewriting line breaks inside quotes.
+# the line separator keeps Spark from guessing it and from rewriting line breaks inside quotes;
+# the reader accepts a bare line feed as well.
 _DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
+    "lineSep": "\r\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -43,13 +44,11 @@ def read_metadata(spark: SparkSession, path: str) -> MetadataScan:
         columnNameOfCorruptRecord="record",
         recursiveFileLookup=True,
     )
-    fields = {name: F.col(name) for name in METADATA_FIELDS}
-    fields[METADATA_FIELDS[-1]] = F.regexp_replace(METADATA_FIELDS[-1], r"\r\z", "")
     parsed = stage(
         parsed.select(
             F.col("_metadata.file_name").alias("file_name"),
-            F.regexp_replace("record", r"\A\n+|\r?\n?\z", "").alias("record"),
-            *(empty_to_null(value).alias(name) for name, value in fields.items()),
+            F.btrim("record", F.lit("\r\n")).alias("record"),
+            *(empty_to_null(name).alias(name) for name in METADATA_FIELDS),
         )
     )
     return MetadataScan(
