@@ -29,7 +29,9 @@ def csv_widths(text: Column) -> Column:
 
 def csv_header_has(text: Column, name: str) -> Column:
     """Whether a field of the first record is exactly ``name``, quoted or not."""
-    return text.rlike(rf'\A(?:{_FIELD},)*?("?){re.escape(name)}\1(?:[,\r\n]|\z)')
+    quoted = (f'"{name[:end]}"{name[end:]}' for end in range(len(name) + 1))
+    wanted = rf"(?:{'|'.join(map(re.escape, [name, *quoted]))})(?![^,\r\n])"
+    return text.rlike(rf"\A(?:(?!{wanted}){_FIELD},)*+{wanted}")
 
 
 def json_integer(reply: Column, member: str) -> Column:

@@ -14,12 +14,12 @@ from seqlake.schemas import METADATA, METADATA_FIELDS, METADATA_HEADER
 KMER_COUNTS = "kmer string, n bigint"
 
 # Quotes are escaped by doubling, and neither a backslash nor white space means anything. Naming
-# the line separator keeps Spark from guessing it and from rewriting line breaks inside quotes;
-# the reader accepts a bare line feed as well.
+# the line feed keeps Spark from guessing one line end for a whole file, which garbles files that
+# mix them, and from rewriting line breaks inside quotes.
 _DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\r\n",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -35,7 +35,9 @@ class MetadataScan(NamedTuple):
 def read_metadata(spark: SparkSession, path: str) -> MetadataScan:
     """Parse the CSV files at ``path`` once, setting records of the wrong width aside.
 
-    Lines may end in LF or CRLF, blank lines are skipped, and an empty field is null.
+    Lines may end in LF or CRLF, blank lines are skipped, and an empty field is null. A CR at the
+    very end of the last field is taken for part of the line end even if it was quoted, since
+    Spark's reader does not tell the two apart.
     """
     parsed = spark.read.options(**_DIALECT).csv(
         path,
@@ -44,11 +46,13 @@ def read_metadata(spark: SparkSession, path: str) -> MetadataScan:
         columnNameOfCorruptRecord="record",
         recursiveFileLookup=True,
     )
+    fields = {name: F.col(name) for name in METADATA_FIELDS}
+    fields[METADATA_FIELDS[-1]] = F.regexp_replace(METADATA_FIELDS[-1], r"\r\z", "")
     parsed = stage(
         parsed.select(
             F.col("_metadata.file_name").alias("file_name"),
             F.btrim("record", F.lit("\r\n")).alias("record"),
-            *(empty_to_null(name).alias(name) for name in METADATA_FIELDS),
+            *(empty_to_null(value).alias(name) for name, value in fields.items()),
         )
     )
     return MetadataScan(

@@ -170,7 +170,7 @@ def _attempts():
         f"{HEADER}\n{start}x\n\n{start[:-1]}\n{start}x,\n{start}y\n",
         f'{HEADER}\n{start}x\n{start}"never closed\n{start}y\n',
         f'{HEADER}\nA2.1,"never closed\n{start}y\n',
-        f'{HEADER}\n{start}5" wide\n{start}"ends in return\r"\n{start}"""quoted"""\n',
+        f'{HEADER}\n{start}5" wide\n{start}"a lone\rreturn"\n{start}"""quoted"""\n',
     ]
     return [
         {

@@ -100,6 +100,12 @@ def test_records_of_the_wrong_width_are_set_aside(spark, tmp_path):
     assert rows_of(scan.malformed) == [("a.csv", f"B{good},"), ("a.csv", "short,row")]
 
 
+@pytest.mark.xfail(strict=True, reason="Spark's reader does not say whether a field was quoted")
+def test_a_quoted_return_at_the_very_end_of_a_record_is_kept(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f'{HEADER}\n{"," * 11}"title\r"\n')
+    assert rows_of(read_metadata(spark, str(tmp_path)).rows, "definition_s") == [("title\r",)]
+
+
 def test_land_metadata_files(spark, folder):
     attempts = read_table(folder, "metadata_files")
     attempts.sort(key=lambda row: (row["fetched_at"], row["attempt_id"]))
