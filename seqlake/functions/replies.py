@@ -44,8 +44,13 @@ def json_integer(reply: Column, member: str) -> Column:
     seal = F.md5(reply)
     cleaned = F.regexp_replace(reply, r"[\x00-\x1F]", " ")
     sealed = F.concat(F.lit("["), cleaned, F.lit(f',{{"{member}":"'), seal, F.lit('"}]'))
-    values = F.from_json(sealed, f"array<struct<`{member}`: variant>>", _STRICT_JSON)[member]
-    value = F.get(values, 0)
-    whole = F.try_variant_get(F.get(values, 1), "$", "string") == seal
-    is_integer = F.schema_of_variant(value) == "BIGINT"
-    return F.when(whole & is_integer, F.try_variant_get(value, "$", "int"))
+    parsed = F.from_json(sealed, f"array<struct<`{member}`: variant>>", _STRICT_JSON)[member]
+
+    def read(values: Column) -> Column:
+        value = F.get(values, 0)
+        whole = F.try_variant_get(F.get(values, 1), "$", "string") == seal
+        is_integer = F.schema_of_variant(value) == "BIGINT"
+        return F.when(whole & is_integer, F.try_variant_get(value, "$", "int"))
+
+    # As the argument of a function the reply is parsed once, not once per use.
+    return F.transform(F.array(parsed), read)[0]

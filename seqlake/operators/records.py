@@ -15,11 +15,8 @@ from seqlake.schemas import METADATA_FIELDS
 FRAGMENT_LENGTH = 20
 
 
-def parse_records(raw: DataFrame) -> DataFrame:
-    """Replace ``raw_text`` by its parts and their measures, and say if it is ``readable``.
-
-    No row is dropped. The letters cost nothing in a plan that does not use them.
-    """
+def parse_headers(raw: DataFrame) -> DataFrame:
+    """Add the ``header``, ``accver`` and ``accession`` of ``raw_text``, and if it's ``readable``."""
     text = F.col("raw_text")
     header = sequences.header_of(text)
     headed = computed_once(raw, header=header, accver=sequences.first_word(header))
@@ -27,20 +24,20 @@ def parse_records(raw: DataFrame) -> DataFrame:
     is_fragment = (F.length("header") <= FRAGMENT_LENGTH) & (
         F.length(trim(F.substr(text, F.lit(2)))) <= FRAGMENT_LENGTH
     )
-    parsed = headed.withColumns(
-        {
-            "accession": accession,
-            "readable": accession.isNotNull() & ~is_fragment,
-            "seq": sequences.letters_of(text),
-        }
-    )
-    length = F.length("seq")
-    ambiguous = sequences.ambiguous_count(F.col("seq"))
-    return parsed.drop("raw_text").withColumns(
+    readable = accession.isNotNull() & ~is_fragment
+    return headed.withColumns({"accession": accession, "readable": readable})
+
+
+def parse_records(raw: DataFrame) -> DataFrame:
+    """`parse_headers` with ``raw_text`` replaced by its letters and their measures."""
+    letters = sequences.letters_of(F.col("raw_text"))
+    parsed = computed_once(parse_headers(raw), seq=letters).drop("raw_text")
+    length, ambiguous = F.length("seq"), sequences.ambiguous_count(F.col("seq"))
+    counted = computed_once(parsed, seq_length=length, acgt_count=length - ambiguous)
+    others = F.col("seq_length") - F.col("acgt_count")
+    return counted.withColumns(
         {
-            "seq_length": length,
-            "acgt_count": length - ambiguous,
-            "ambiguous_pct": percent(ambiguous, F.greatest(length, F.lit(1)), 3),
+            "ambiguous_pct": percent(others, F.greatest("seq_length", F.lit(1)), 3),
             "gc_pct": sequences.gc_percent(F.col("seq")),
         }
     )
@@ -66,10 +63,10 @@ def fullest_metadata(keyed: DataFrame) -> DataFrame:
     """
     lengths = [F.length("serotype_s"), F.length("segment_s")]
     best = keyed.groupBy("accession").agg(
-        greatest_row(METADATA_FIELDS, [*lengths, *METADATA_FIELDS]).alias("best"),
+        greatest_row(*lengths, *METADATA_FIELDS).alias("best"),
         F.sum("rows_seen").alias("rows_seen"),
     )
-    return best.select("accession", "best.*", "rows_seen")
+    return best.select("accession", *(f"best.{name}" for name in METADATA_FIELDS), "rows_seen")
 
 
 def best_metadata(rows: DataFrame) -> DataFrame:

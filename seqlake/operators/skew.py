@@ -27,12 +27,12 @@ def with_group_totals(
     return salted.join(per_salt, [key, "_salt"]).select(*rows.columns, *totals)
 
 
-def greatest_row(columns: Sequence[str], order: Sequence[Column | str]) -> Column:
-    """An aggregate: a struct of ``columns`` from the group's last row in ``order``.
+def greatest_row(*order: Column | str) -> Column:
+    """An aggregate: the group's greatest row as a struct, comparing its fields in ``order``.
 
     Unlike a ranking window, it reduces each group to one row before the shuffle.
     """
-    return F.max_by(F.struct(*columns), F.struct(*order))
+    return F.max(F.struct(*order))
 
 
 def shard_count(size: Column | str, shard_size: int) -> Column:

@@ -30,21 +30,22 @@ _FIELD_NAMES = {
 }
 
 
-def clean_sequences(
-    parsed: DataFrame, metadata: DataFrame, gate: QualityGate = QualityGate()
-) -> DataFrame:
-    """The `readable_records` that pass the gate, labelled from `best_metadata` and headers."""
-    labelled = records.with_date_and_place(records.with_labels(gate.survivors(parsed), metadata))
+def describe_records(kept: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Give the gate's survivors the labels and origin that headers and `best_metadata` hold."""
+    labelled = records.with_date_and_place(records.with_labels(kept, metadata))
     return labelled.withColumnsRenamed(_FIELD_NAMES).withColumn("title", title_of(F.col("header")))
 
 
 def build_clean_table(lake: Lake, gate: QualityGate = QualityGate()) -> DataFrame:
-    """Replace the clean table by what the landing zone holds, and report on its quality."""
+    """Replace the clean table by what the landing zone holds, and report on its quality.
+
+    The letters are shuffled once, by accession, which also serves the joins to marks and metadata.
+    """
     raw = read_fasta(lake.spark, lake.folder(layout.FASTA_FILES).path)
     parsed, metadata = concurrently(
         lake.spark, lambda: stage(records.readable_records(raw)), lambda: _landed_metadata(lake)
     )
-    clean = with_copy_marks(clean_sequences(parsed, metadata, gate))
+    clean = describe_records(with_copy_marks(gate.survivors(parsed)), metadata)
     clean = schemas.conform(_with_partition(clean), schemas.SILVER)
     sources = records.label_sources(records.with_labels(parsed, metadata))
     stored, ledger, sources = concurrently(

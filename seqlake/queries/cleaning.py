@@ -86,8 +86,9 @@ def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def curated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newly cleaned records into the archive, and refresh the marks of identical copies."""
     lake = Lake.scratch(spark)
-    silver.start_archive(lake, spread(read_input(spark, data_dir, "curated_sequences")))
-    incoming = silver.clean_sequences(_records(spark, data_dir), metadata_best_row(spark, data_dir))
+    silver.start_archive(lake, read_input(spark, data_dir, "curated_sequences"))
+    kept = QualityGate().survivors(_records(spark, data_dir))
+    incoming = silver.describe_records(kept, metadata_best_row(spark, data_dir))
     return silver.merge_into_archive(lake, incoming).select(
         *("accession", "action", F.length("seq").alias("seq_length")),
         *("segment", "subtype", "country", "seq_hash", "copies", "is_representative"),
@@ -114,4 +115,5 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.with_labels(_records(spark, data_dir), metadata_best_row(spark, data_dir))
+    headers = records.parse_headers(read_input(spark, data_dir, "fasta_records")).where("readable")
+    return records.with_labels(headers, metadata_best_row(spark, data_dir))
