@@ -14,6 +14,8 @@ from seqlake.functions.replies import csv_header_has, csv_widths
 from seqlake.functions.sequences import accession_of, first_word, header_of
 from seqlake.functions.text import computed_once, extract_int
 from seqlake.genome import ALL_SEGMENTS
+from seqlake.operators.skew import with_group_totals
+from seqlake.runtime import checkpoint
 from seqlake.schemas import METADATA_HEADER
 
 # What the sequence source writes into a reply that it could not finish.
@@ -69,12 +71,24 @@ def plan_batches(releases: DataFrame, limits: Sequence[int]) -> DataFrame:
 
 
 def choose_pages(replies: DataFrame) -> DataFrame:
-    """Per file and page number, the ``reply_id`` of the earliest usable reply, if there is one."""
+    """Per file and page number, the pages ``expected`` of the file and the ``reply_id`` to take.
+
+    That is the earliest usable reply, and null if there is none or the page is not expected.
+    """
     usable = F.col("body").rlike(r"\S") & ~F.col("body").contains(ERROR_MARK)
-    earliest = F.min(F.when(F.col("usable"), F.struct("fetched_at", "reply_id")))
-    judged = replies.withColumn("usable", usable).drop("body")
-    return judged.groupBy("file_name", "page_no").agg(
-        earliest["reply_id"].alias("reply_id"), F.max("page_count").alias("page_count")
+    earliest = F.min(F.when(F.col("usable"), F.struct("fetched_at", "reply_id")))["reply_id"]
+    judged = checkpoint(replies.withColumn("usable", usable).drop("body"))
+    sized = with_group_totals(judged, "file_name", ["page_no"], expected=F.max("page_count"))
+    is_expected = F.col("page_no").between(1, F.col("expected"))
+    pages = sized.groupBy("file_name", "page_no", "expected")
+    return pages.agg(F.when(is_expected, earliest).alias("reply_id"))
+
+
+def file_progress(pages: DataFrame) -> DataFrame:
+    """Per file of `choose_pages`, the ``pages`` taken and whether it ``is_complete``."""
+    taken = F.count("reply_id")
+    return pages.groupBy("file_name").agg(
+        taken.alias("pages"), (taken >= F.max("expected")).alias("is_complete")
     )
 
 
@@ -100,6 +114,20 @@ def judge_csv(attempts: DataFrame) -> DataFrame:
     )
 
 
+def choose_attempts(judged: DataFrame) -> DataFrame:
+    """Per file of `judge_csv`, its ``status``, its attempts, and the earliest whole one."""
+    is_whole = F.col("verdict") == WHOLE
+    first = F.min(F.when(is_whole, F.struct("fetched_at", "attempt_id", "data_rows")))
+    status = F.when(first.isNull(), "failed").when(first["data_rows"] == 0, "no_rows")
+    return judged.groupBy("file_name").agg(
+        status.otherwise("landed").alias("status"),
+        F.count("*").alias("attempts"),
+        F.count_if(~is_whole).alias("rejected"),
+        first["attempt_id"].alias("attempt_id"),
+        first["data_rows"].alias("data_rows"),
+    )
+
+
 def reconcile_accessions(raw: DataFrame, metadata: DataFrame) -> DataFrame:
     """Per accession, its rows in each source and whether both have it."""
     in_fasta = accession_of(first_word(header_of(F.col("raw_text"))))

@@ -53,22 +53,22 @@ def metrics(scored: DataFrame, keys: Sequence[str] = MODEL_KEYS) -> DataFrame:
 
 def confusion(scored: DataFrame, keys: Sequence[str] = MODEL_KEYS) -> DataFrame:
     """Per ``keys``, the rows ``n`` for every ``actual`` and ``predicted`` class, zeros included."""
-    cells = _cells(scored, keys)
-    known = F.array_distinct(F.flatten(F.collect_set(F.array_union("labels", F.array("actual")))))
-    models = cells.groupBy(*keys).agg(
-        known.alias("classes"), F.collect_list(F.struct("actual", "predicted", "n")).alias("cells")
-    )
-    zeros = F.transform(
-        "classes",
-        lambda actual: F.transform(
-            "classes",
-            lambda predicted: F.struct(
-                actual.alias("actual"), predicted.alias("predicted"), F.lit(0).alias("n")
-            ),
-        ),
+
+    def zero(actual: Column, predicted: Column) -> Column:
+        return F.struct(actual.alias("actual"), predicted.alias("predicted"), F.lit(0).alias("n"))
+
+    def add_up(rows: DataFrame, entries: Column) -> DataFrame:
+        cells = rows.select(*keys, F.inline(entries)).groupBy(*keys, "actual", "predicted")
+        return cells.agg(F.sum("n").alias("n"))
+
+    cell = F.struct("actual", "predicted", "n")
+    diagonal = F.transform("labels", lambda label: zero(label, label))
+    sparse = add_up(_cells(scored, keys), F.concat(F.array(cell), diagonal))
+    models = sparse.groupBy(*keys).agg(
+        F.collect_set("actual").alias("classes"), F.collect_list(cell).alias("cells")
     )
-    square = models.select(*keys, F.inline(F.concat("cells", F.flatten(zeros))))
-    return square.groupBy(*keys, "actual", "predicted").agg(F.sum("n").alias("n"))
+    square = F.transform("classes", lambda one: F.transform("classes", lambda two: zero(one, two)))
+    return add_up(models, F.concat("cells", F.flatten(square)))
 
 
 def f1_by_algorithm(model_metrics: DataFrame, algorithms: Sequence[str] = ALGORITHMS) -> DataFrame:

@@ -38,12 +38,18 @@ def louvain_communities(edges: DataFrame, arcs_per_task: int = ARCS_PER_TASK) ->
     return named.drop("label")
 
 
-def community_links(edges: DataFrame, division: DataFrame) -> DataFrame:
-    """Per ``community``, the edges with both ends inside and those with exactly one."""
+def with_communities(edges: DataFrame, division: DataFrame) -> DataFrame:
+    """Add the ``src_community`` and ``dst_community`` of each edge."""
     for end in ("src", "dst"):
         edges = edges.join(division.select("id", "community").toDF(end, f"{end}_community"), end)
+    return edges
+
+
+def community_links(edges: DataFrame, division: DataFrame) -> DataFrame:
+    """Per ``community``, the edges with both ends inside and those with exactly one."""
     inside = F.col("src_community") == F.col("dst_community")
-    ends = both_directions(edges.select("src_community", "dst_community"))
+    placed = with_communities(edges, division)
+    ends = both_directions(placed.select("src_community", "dst_community"))
     return ends.groupBy(F.col("src_community").alias("community")).agg(
         F.shiftright(F.count_if(inside), 1).alias("inner_links"),
         F.count_if(~inside).alias("outer_links"),
@@ -59,20 +65,13 @@ def modularity(links: DataFrame) -> float | None:
 
 def _divide(arcs: DataFrame, total: int, arcs_per_task: int) -> DataFrame:
     """Per vertex of the weighted ``arcs``, a ``label`` that names its community."""
-
-    def divide_component(component: pa.Table) -> pa.Table:
-        names, src, dst = graphs.number_vertices(component)
-        community = graphs.louvain(src, dst, component["weight"].to_numpy(), total)
-        _, first_member = np.unique(community, return_index=True)
-        return pa.table({"id": names, "label": names.take(first_member[community])})
-
     arcs = stage(arcs)
     sizes = arcs.groupBy("component").count()
     oversized = sizes.where(F.col("count") > arcs_per_task)
-    small = arcs.join(oversized, "component", "left_anti")
-    labels = small.groupBy("component").applyInArrow(divide_component, "id string, label string")
     if oversized.isEmpty():
-        return labels
+        return _divide_in_tasks(arcs, total)
+    oversized = stage(oversized)
+    labels = _divide_in_tasks(arcs.join(oversized, "component", "left_anti"), total)
     large = stage(arcs.join(oversized, "component", "left_semi"))
     moved = _move_vertices(large, total)
     vertices, groups = moved.agg(F.count("*"), F.count_distinct("label")).first()
@@ -82,6 +81,16 @@ def _divide(arcs: DataFrame, total: int, arcs_per_task: int) -> DataFrame:
     return labels.unionByName(moved)
 
 
+def _divide_in_tasks(arcs: DataFrame, total: int) -> DataFrame:
+    def divide(component: pa.Table) -> pa.Table:
+        names, src, dst = graphs.number_vertices(component)
+        community = graphs.louvain(src, dst, component["weight"].to_numpy(), total)
+        _, first_member = np.unique(community, return_index=True)
+        return pa.table({"id": names, "label": names.take(first_member[community])})
+
+    return arcs.groupBy("component").applyInArrow(divide, "id string, label string")
+
+
 def _move_vertices(arcs: DataFrame, total: int) -> DataFrame:
     """One level of moves. Half the vertices move per sweep, so neighbours don't swap for ever."""
     state = arcs.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("strength"))

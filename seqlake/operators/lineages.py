@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqlake.functions.labels import gene_of, strain_key
+from seqlake.functions.numbers import percent
 from seqlake.operators.copies import with_sequence_hash
 from seqlake.operators.graph.components import connected_components
 from seqlake.operators.skew import with_group_totals
@@ -88,6 +89,26 @@ def first_sightings(members: DataFrame, place: str) -> DataFrame:
     )
 
 
+def regional_origins(members: DataFrame) -> DataFrame:
+    """Per region, the lineages that it shares with others, and how many it had first and alone."""
+    year = F.col("first_year")
+    regions = checkpoint(first_sightings(members, "region"))
+    # Of regions that tie for the earliest year, these two pick opposite ends of the alphabet.
+    first = F.min(F.struct(year, "region"))
+    alone = first["region"] == F.max(F.struct(-year, "region"))["region"]
+    dated = with_group_totals(
+        regions, "lineage_id", ["region"], start=F.min(year), alone=alone, reach=F.count("*")
+    )
+    originated = F.count_if(F.col("alone") & (year == F.col("start")))
+    shared = dated.where(F.col("reach") > 1).groupBy("region")
+    return shared.agg(
+        F.count("*").alias("shared_lineages"),
+        originated.alias("originated"),
+        percent(originated, F.count("*"), 1).alias("originated_pct"),
+        F.round(F.avg(year - F.col("start")), 2).alias("lag_years"),
+    )
+
+
 def host_jumps(members: DataFrame) -> DataFrame:
     """For each lineage, its earliest hosts beside each host that it reached in a later year."""
     hosts = checkpoint(first_sightings(members, "host"))

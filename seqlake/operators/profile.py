@@ -8,20 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqlake.functions.numbers import percent
+from seqlake.runtime import local_frame
 
 KEY_COLUMNS = ("segment", "subtype", "host", "country", "collection_year")
 
 # A quartile's rank is off by at most the number of rows over this figure.
 QUANTILE_ACCURACY = 20_000
 
+_VALUE_COUNTS = "column_name string, value string, count bigint"
+
 
 def column_profile(rows: DataFrame, columns: Sequence[str] = KEY_COLUMNS) -> DataFrame:
     """Per column: how full it is, how many values it has, and the most frequent of them."""
     cells = rows.select(*(F.col(name).cast("string") for name in columns))
     counts = cells.unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()
+    nothing = local_frame(rows.sparkSession, ((name, None, 0) for name in columns), _VALUE_COUNTS)
     known = F.when(F.col("value").isNotNull(), F.col("count"))
     filled = F.zeroifnull(F.sum(known))
-    return counts.groupBy("column_name").agg(
+    by_column = counts.unionByName(nothing).groupBy("column_name")
+    return by_column.agg(
         filled.alias("filled"),
         percent(filled, F.sum("count"), 2).alias("filled_pct"),
         F.count("value").alias("distinct_values"),

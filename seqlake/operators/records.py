@@ -110,6 +110,21 @@ def with_labels(records: DataFrame, metadata: DataFrame) -> DataFrame:
     )
 
 
+def yearly_label_recovery(labelled: DataFrame) -> DataFrame:
+    """Per release year, the share of records whose labels metadata gives, and any source does."""
+    records = F.count("*")
+    shares = (
+        percent(F.count_if(condition), records, 1).alias(f"{label}_{name}_pct")
+        for label in ("segment", "subtype")
+        for name, condition in (
+            ("metadata", F.col(f"{label}_source") == "metadata"),
+            ("resolved", F.col(label).isNotNull()),
+        )
+    )
+    years = with_date_and_place(labelled).groupBy("release_year")
+    return years.agg(records.alias("records"), *shares)
+
+
 def label_sources(labelled: DataFrame) -> DataFrame:
     """How many records got their segment and their subtype from each source."""
     sources = labelled.select(

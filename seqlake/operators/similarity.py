@@ -32,6 +32,7 @@ MAX_SEGMENT_LINKS = 3_000_000
 
 # Sequences of one segment from different families are seldom more alike than this.
 _UNRELATED_SIMILARITY = 0.45
+_MAX_TASKS_PER_CORE = 64
 
 _PAIRS = "src string, dst string, segment int, shared_kmers int, union_kmers int"
 
@@ -47,7 +48,7 @@ class SimilaritySearch:
     k: int = DEFAULT_WIDTH
     threshold: float = 0.9
     miss_rate: float = 0.001
-    block_size: int = 1500
+    block_size: int = 2000
 
     def pairs(self, sequences: DataFrame) -> DataFrame:
         """All similar pairs, ``src`` before ``dst``, with their overlap and ``similarity``."""
@@ -69,21 +70,25 @@ class SimilaritySearch:
 
     def _compare(self, sequences: DataFrame, limit: int | None) -> DataFrame:
         sequences = sequences.select("accession", "segment", "seq")
-        members = sequences.join(_tiles_of(self._blocks(self._buckets(sequences))), "accession")
+        count = sequences.count()
+        blocks = self._blocks(self._buckets(sequences, count))
+        members = sequences.join(_tiles_of(blocks), "accession")
         tiled = members.withColumn("other", F.explode("others")).select(
             F.least("block", "other").alias("low"),
             F.greatest("block", "other").alias("high"),
             (F.col("block") > F.col("other")).alias("in_high"),
             *sequences.columns,
         )
-        k, threshold = self.k, self.threshold
-        return tiled.groupBy("low", "high", "segment").applyInArrow(
-            lambda tile: _compare_tile(tile, k, threshold, limit), _PAIRS
-        )
-
-    def _buckets(self, sequences: DataFrame) -> DataFrame:
+        # Crowded tiles compress best and take longest, so tasks must not be sized by their bytes.
+        cores = sequences.sparkSession.sparkContext.defaultParallelism
+        tasks = min(max(count // self.block_size, cores), _MAX_TASKS_PER_CORE * cores)
+        keys, k, threshold = ["low", "high", "segment"], self.k, self.threshold
+        tiles = tiled.repartition(tasks, *keys).groupBy(*keys)
+        return tiles.applyInArrow(lambda tile: _compare_tile(tile, k, threshold, limit), _PAIRS)
+
+    def _buckets(self, sequences: DataFrame, count: int) -> DataFrame:
         """One row of ``accession`` and ``bucket`` per band."""
-        settings = self.k, *self.banding(sequences.count())
+        settings = self.k, *self.banding(count)
 
         def hash_bands(batch: pa.Array) -> pa.Array:
             keys = np.vstack([jaccard.band_keys(piece, *settings) for piece in kmers.slices(batch)])

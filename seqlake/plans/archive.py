@@ -29,11 +29,12 @@ def _build_features(lake: Lake, sequences: DataFrame) -> None:
 STAGES = {
     "silver": (silver.build_clean_table, ()),
     "candidates": (_on_clean_table(models.flag_reassortants), ("silver",)),
+    "graph": (_on_clean_table(graph_zone.build_networks), ("silver",)),
     "features": (_on_clean_table(_build_features), ("silver",)),
     "imputation": (_on_clean_table(models.impute_missing_segments), ("silver",)),
     "split": (_on_clean_table(models.store_split), ("silver",)),
     "mart": (_on_clean_table(mart.build_star_schema), ("silver",)),
-    "graph": (_on_clean_table(graph_zone.build_networks), ("silver", "candidates")),
+    "crosscheck": (graph_zone.check_stored_candidates, ("candidates", "graph")),
 }
 
 

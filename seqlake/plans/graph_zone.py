@@ -49,7 +49,7 @@ def discover_lineages(
 def build_networks(
     lake: Lake, sequences: DataFrame, search: SimilaritySearch = SimilaritySearch()
 ) -> tuple[Network, Network]:
-    """Rebuild the whole graph zone; returns the networks of reassortment and of spread."""
+    """Rebuild the lineages and both networks; returns those of reassortment and of spread."""
     members = discover_lineages(lake, sequences, search)
 
     def build_reassortment() -> Network:
@@ -70,10 +70,6 @@ def build_networks(
         lambda: report_rows(lineages.link_summary(links)),
         members.select("lineage_id").distinct().count,
     )
-    candidates = lake.table(layout.CANDIDATES).read_if_exists()
-    checks = []
-    if candidates is not None:
-        checks = report_rows(check_candidates(lake, candidates, members, reassortment.scores))
     lake.write_report(
         "graph",
         similarity_edges=sum(segment["edges"] for segment in segments),
@@ -81,7 +77,6 @@ def build_networks(
         reassortment_edges=reassortment.edges.count(),
         spread_edges=spread.edges.count(),
         segments=segments,
-        candidate_centrality=checks,
     )
     return reassortment, spread
 
@@ -97,6 +92,16 @@ def check_candidates(
     return networks.candidate_centrality(lake.table(layout.CANDIDATE_LINEAGES).write(pairs), scores)
 
 
+def check_stored_candidates(lake: Lake) -> None:
+    """Report `check_candidates` for the stored networks, if any candidates have been stored."""
+    candidates = lake.table(layout.CANDIDATES).read_if_exists()
+    if candidates is not None:
+        members = lake.table(layout.LINEAGE_MEMBERS).read()
+        scores = lake.table(layout.LINEAGE_CENTRALITY).read()
+        checks = check_candidates(lake, candidates, members, scores)
+        lake.write_report("candidate_centrality", algorithms=report_rows(checks))
+
+
 def describe_lineage_sizes(lake: Lake, members: DataFrame, largest: int = 12) -> DataFrame:
     """Report the largest lineages, and return the histogram of all sizes."""
     sizes = checkpoint(lineages.lineage_sizes(members))

@@ -44,25 +44,14 @@ def land_fasta_pages(lake: Lake, replies: DataFrame) -> DataFrame:
     Record counts and checksums are taken from the files as they lie in storage.
     """
     pages = checkpoint(downloads.choose_pages(replies))
-    expected = pages.groupBy("file_name").agg(F.max("page_count").alias("expected"))
-    is_taken = F.col("reply_id").isNotNull() & F.col("page_no").between(1, F.col("expected"))
-    counted = pages.join(expected, "file_name").groupBy("file_name", "expected")
-    is_complete = F.col("pages") >= F.greatest("expected", F.lit(1))
-    files = checkpoint(
-        counted.agg(F.count_if(is_taken).alias("pages")).withColumn(
-            "name", F.when(is_complete, stored_name(F.col("file_name"), ".gz"))
-        )
-    )
-    wanted = pages.join(files.where(is_complete), "file_name").where(is_taken)
-    parts = replies.select("reply_id", F.col("body").alias("text")).join(wanted, "reply_id")
-    line_end = F.when(~F.col("text").endswith("\n"), "\n")
-    parts = parts.withColumns({"position": F.col("page_no"), "text": F.concat_ws("", "text", line_end)})
+    name = F.when(F.col("is_complete"), stored_name(F.col("file_name"), ".gz"))
+    files = downloads.file_progress(pages).withColumn("name", name)
     folder = lake.folder(layout.FASTA_FILES)
-    written = write_files(parts, folder, compress=True)
+    written = write_files(_file_parts(files.dropna(), pages, replies), folder, compress=True)
 
     tasks = lake.spark.sparkContext.defaultParallelism
     verified = files.repartition(tasks).withColumn("digest", fasta_digest(folder, F.col("name")))
-    state = F.when(is_complete, "landed").otherwise("incomplete").alias("status")
+    state = F.when(F.col("is_complete"), "landed").otherwise("incomplete").alias("status")
     status = lake.table(layout.FASTA_STATUS).write(
         verified.select("file_name", state, "pages", "digest.*")
     )
@@ -73,17 +62,8 @@ def land_fasta_pages(lake: Lake, replies: DataFrame) -> DataFrame:
 def land_metadata_attempts(lake: Lake, attempts: DataFrame) -> DataFrame:
     """Land the first whole attempt of each file; store every file's status and each rejection."""
     judged = checkpoint(downloads.judge_csv(attempts))
-    is_whole = F.col("verdict") == downloads.WHOLE
-    first = F.min(F.when(is_whole, F.struct("fetched_at", "attempt_id", "data_rows")))
-    state = F.when(first.isNull(), "failed").when(first["data_rows"] == 0, "no_rows")
-    files = judged.groupBy("file_name").agg(
-        state.otherwise("landed").alias("status"),
-        F.count("*").alias("attempts"),
-        F.count_if(~is_whole).alias("rejected"),
-        first["attempt_id"].alias("attempt_id"),
-        first["data_rows"].alias("data_rows"),
-    )
-    files = checkpoint(files)
+    files = checkpoint(downloads.choose_attempts(judged))
+    damaged = judged.where(F.col("verdict") != downloads.WHOLE)
     parts = attempts.join(files, "attempt_id", "left_semi").select(
         stored_name(F.col("file_name"), ".csv").alias("name"),
         F.lit(1).alias("position"),
@@ -92,7 +72,7 @@ def land_metadata_attempts(lake: Lake, attempts: DataFrame) -> DataFrame:
     written, rejected = concurrently(
         lake.spark,
         lambda: write_files(parts, lake.folder(layout.METADATA_FILES)),
-        lambda: lake.table(layout.REJECTED_ATTEMPTS).write(judged.where(~is_whole)),
+        lambda: lake.table(layout.REJECTED_ATTEMPTS).write(damaged),
     )
     status = lake.table(layout.METADATA_STATUS).write(files)
     counts = {"files": _count_by(status, "status"), "rejections": _count_by(rejected, "verdict")}
@@ -131,6 +111,16 @@ def reconcile_sources(lake: Lake, raw: DataFrame, metadata: DataFrame) -> DataFr
     return found
 
 
+def _file_parts(files: DataFrame, pages: DataFrame, replies: DataFrame) -> DataFrame:
+    """The chosen pages, each ending in a line feed. A file of no pages is one empty part."""
+    chosen = pages.dropna(subset="reply_id").join(files, "file_name")
+    line_end = F.when(~F.col("body").endswith("\n"), "\n")
+    texts = spread(replies.select("reply_id", "body")).join(chosen, "reply_id")
+    parts = texts.select("name", "page_no", F.concat_ws("", "body", line_end))
+    empty = files.where(F.col("pages") == 0).select("name", F.lit(1), F.lit(""))
+    return parts.union(empty).toDF("name", "position", "text")
+
+
 def _deliver(folder: Folder, delivery: str, write: Callable[[str], None]) -> None:
     target, draft = folder.child(delivery), folder.child(f"_{unique_name()}")
     if not target.exists():

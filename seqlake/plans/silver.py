@@ -54,11 +54,12 @@ def build_clean_table(lake: Lake, gate: QualityGate = QualityGate()) -> DataFram
         lambda: report_rows(lake.table(layout.GATE_LEDGER).write(gate.ledger(parsed))),
         lambda: report_rows(lake.table(layout.LABEL_PROVENANCE).write(sources)),
     )
-    read, (kept, unique), completeness = concurrently(
+    read, (kept, unique), completeness, precisions = concurrently(
         lake.spark,
         parsed.count,
         stored.agg(F.count("*"), F.count_if("is_representative")).first,
         lambda: report_rows(column_profile(stored)),
+        stored.groupBy("date_precision").count().collect,
     )
     dropped = sum(step["dropped"] for step in ledger)
     ensure(dropped + kept == read, f"{read} records were read, {dropped} dropped and {kept} kept")
@@ -70,6 +71,7 @@ def build_clean_table(lake: Lake, gate: QualityGate = QualityGate()) -> DataFram
         ledger=ledger,
         label_sources=sources,
         completeness=completeness,
+        date_precision=dict(precisions),
     )
     return stored
 

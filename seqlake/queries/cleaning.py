@@ -47,6 +47,11 @@ def label_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.label_sources(_labelled(spark, data_dir))
 
 
+def label_recovery_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which release years metadata lacks the labels, and how far headers make up for it."""
+    return records.yearly_label_recovery(_labelled(spark, data_dir))
+
+
 def collection_date_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years, date precision and country of each metadata row."""
     derived = records.with_date_and_place(read_input(spark, data_dir, "metadata_rows"))

@@ -123,6 +123,21 @@ SELECT kind, source, count(*) AS records,
 FROM sources GROUP BY kind, source
 """
 
+YEARLY_LABEL_RECOVERY = f"""
+WITH dated AS (
+    SELECT segment, subtype, {_DATE_AND_PLACE},
+        if(segment_source = 'metadata', segment, NULL) AS given_segment,
+        if(subtype_source = 'metadata', subtype, NULL) AS given_subtype
+    FROM ({_LABELLED})
+)
+SELECT release_year, count(*) AS records,
+    {ratio("100 * count(given_segment)", "count(*)", 1)} AS segment_metadata_pct,
+    {ratio("100 * count(segment)", "count(*)", 1)} AS segment_resolved_pct,
+    {ratio("100 * count(given_subtype)", "count(*)", 1)} AS subtype_metadata_pct,
+    {ratio("100 * count(subtype)", "count(*)", 1)} AS subtype_resolved_pct
+FROM dated GROUP BY release_year
+"""
+
 TITLE_STRAINS = rf"""
 SELECT accession, {STRAIN} AS strain,
     nullif(regexp_extract(title, '(?i)(A/[^()]{{3,90}}?){SPACE}*(\(H\d+N\d+\))?\)?[,\s\v]', 1), '')

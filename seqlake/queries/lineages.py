@@ -57,3 +57,8 @@ def lineage_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_jump_lineages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lineages that passed from their first hosts to others, and when."""
     return lineages.host_jumps(read_input(spark, data_dir, "lineage_members"))
+
+
+def region_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which world regions find travelling lineages first, and how far the others lag behind."""
+    return lineages.regional_origins(read_input(spark, data_dir, "lineage_members"))

@@ -90,3 +90,19 @@ SELECT lineage_id, origins.host AS from_host, hosts.host AS to_host, segment,
     origins.year AS from_year, hosts.year AS to_year, hosts.n AS to_records
 FROM origins JOIN hosts USING (lineage_id, segment) WHERE hosts.year > origins.year
 """
+
+REGIONAL_ORIGINS = f"""
+WITH regions AS (
+    SELECT lineage_id, region, min(collection_year) AS year FROM lineage_members
+    WHERE collection_year IS NOT NULL GROUP BY ALL
+),
+compared AS (
+    SELECT own.region, own.year - min(other.year) AS behind
+    FROM regions AS own JOIN regions AS other USING (lineage_id) WHERE own.region <> other.region
+    GROUP BY lineage_id, own.region, own.year
+)
+SELECT region, count(*) AS shared_lineages, count(*) FILTER (behind < 0) AS originated,
+    {ratio("100 * originated", "count(*)", 1)} AS originated_pct,
+    {ratio("sum(greatest(behind, 0))", "count(*)", 2)} AS lag_years
+FROM compared GROUP BY region
+"""

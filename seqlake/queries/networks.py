@@ -79,6 +79,14 @@ def community_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.largest_communities(edges, checkpoint(communities.louvain_communities(edges)))
 
 
+def constellation_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links that join two constellations, each the trace of a segment swap between them."""
+    edges = _edges(spark, data_dir)
+    placed = communities.with_communities(edges, checkpoint(communities.louvain_communities(edges)))
+    crossing = placed.where(F.col("src_community") != F.col("dst_community"))
+    return crossing.select(*edges.columns, "src_community", "dst_community")
+
+
 def lineage_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each lineage lies between the others, which marks the brokers of reassortment."""
     return betweenness(lineage_cooccurrence(spark, data_dir)).withColumnRenamed("id", "lineage_id")
@@ -124,8 +132,9 @@ def country_source_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_graph_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build lineages and both networks from the letters; list all edges with their source's rank."""
-    sequences = read_input(spark, data_dir, "curated_sequences")
-    reassortment, spread = graph_zone.build_networks(Lake.scratch(spark), sequences)
+    lake, sequences = Lake.scratch(spark), read_input(spark, data_dir, "curated_sequences")
+    reassortment, spread = graph_zone.build_networks(lake, sequences)
+    graph_zone.check_stored_candidates(lake)
 
     def listing(name: str, network: graph_zone.Network, vertex: str, weight: str) -> DataFrame:
         scored = network.edges.join(network.scores.withColumnRenamed(vertex, "src"), "src")

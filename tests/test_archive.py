@@ -21,12 +21,14 @@ def test_a_run_resumes_and_redoes_what_is_out_of_date(lake, small_dir, monkeypat
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setitem(archive.STAGES, "candidates", (crash, ("silver",)))
         cli.main(["run", *on_lake])
-    assert (stages_that(lake, "failed"), stages_that(lake, "not run")) == ({"candidates"}, {"graph"})
+    assert stages_that(lake, "failed") == {"candidates"}
+    assert stages_that(lake, "not run") == {"crosscheck"}
 
-    cli.main(["run", *on_lake, "--stage", "graph"])
-    assert lake.read_report("graph")["candidate_centrality"] == []
+    cli.main(["run", *on_lake, "--stage", "crosscheck"])
+    assert lake.read_report("candidate_centrality") is None
     cli.main(["run", *on_lake])
-    assert stages_that(lake, "finished") == {"candidates", "graph"}
+    assert stages_that(lake, "finished") == {"candidates", "crosscheck"}
+    assert lake.read_report("candidate_centrality") is not None
     cli.main(["run", *on_lake])
     assert stages_that(lake, "skipped") == set(archive.STAGES)
     assert_matches_sql(archive.stored_counts(lake), small_dir, STORED_COUNTS)

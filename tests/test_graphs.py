@@ -70,8 +70,8 @@ def test_components_of_long_chains_and_a_hub(spark, many_tasks):
     assert_same_rows(connected_components(graph(spark, edges), edges_at_once=200), expected)
 
 
-@pytest.mark.parametrize("arcs_per_shard", [7, 1000])
-def test_pagerank_with_a_hub_and_dead_ends(spark, arcs_per_shard):
+@pytest.mark.parametrize(("arcs_per_shard", "share"), [(7, False), (1000, False), (1000, True)])
+def test_pagerank_with_a_hub_and_dead_ends(spark, arcs_per_shard, share):
     arcs = [("hub", f"v{n}", 1 + n % 3) for n in range(40)] + [("v1", "hub", 2), ("in", "v1", 5)]
     vertices = {end for arc in arcs for end in arc[:2]}
     scores = dict.fromkeys(vertices, 1 / len(vertices))
@@ -79,9 +79,11 @@ def test_pagerank_with_a_hub_and_dead_ends(spark, arcs_per_shard):
         following = dict.fromkeys(vertices, 0.15 / len(vertices))
         for src, dst, weight in arcs:
             following[dst] += 0.85 * scores[src] * weight / sum(w for s, _, w in arcs if s == src)
-        scores = following
+        lost = (1 - sum(following.values())) / len(vertices)
+        scores = {vertex: score + share * lost for vertex, score in following.items()}
     frame = local_frame(spark, arcs, "src string, dst string, n int")
-    assert_same_rows(pagerank(frame, 8, "n", arcs_per_shard=arcs_per_shard), scores.items())
+    found = pagerank(frame, 8, "n", share_dead_ends=share, arcs_per_shard=arcs_per_shard)
+    assert_same_rows(found, scores.items())
 
 
 @pytest.mark.parametrize("arcs_per_task", [400, 100_000])
@@ -113,6 +115,9 @@ def test_communities_and_their_summary_agree(spark, medium_dir):
         expected.append((position, name, len(members[name]), genes, ends[2], ends[1]))
     assert_same_rows(networks.community_summary(spark, medium_dir), expected)
 
+    crossings = networks.constellation_crossings(spark, medium_dir)
+    assert rows_of(crossings, "src", "dst") == [(a, b) for a, b in edges if found[a] != found[b]]
+
 
 @pytest.mark.parametrize("arcs_per_task", [10, 100_000])
 def test_betweenness_is_exact_in_small_components(spark, arcs_per_task):
