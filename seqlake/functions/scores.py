@@ -26,10 +26,12 @@ def probability_of(label: Column, scores: Column | str = "scores") -> Column:
 
 def with_prediction(scored: DataFrame) -> DataFrame:
     """Add the most probable label as ``predicted`` (ties: the smallest) and its ``confidence``."""
-    ranked = F.transform(
-        usable_scores(), lambda entry: F.struct((-entry.probability).alias("rank"), entry.alias("it"))
-    )
-    return computed_once(scored, _best=F.array_min(ranked)["it"]).select(
+
+    def ranked(entry: Column) -> Column:
+        return F.struct((-entry.probability).alias("rank"), entry.alias("entry"))
+
+    best = F.array_min(F.transform(usable_scores(), ranked))["entry"]
+    return computed_once(scored, _best=best).select(
         *scored.columns,
         F.col("_best.label").alias("predicted"),
         F.col("_best.probability").alias("confidence"),

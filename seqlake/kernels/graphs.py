@@ -61,7 +61,7 @@ def _move_vertices(
         for other, weight in neighbours[vertex]:
             ties[community[other]] += weight
         volume[own] -= strength[vertex]
-        best = max(ties, key=lambda option: ties[option] * total - strength[vertex] * volume[option])
+        best = max(ties, key=lambda group: ties[group] * total - strength[vertex] * volume[group])
         volume[best] += strength[vertex]
         community[vertex] = best
         for other, _ in neighbours[vertex] if best != own else ():

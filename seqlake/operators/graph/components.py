@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
 
     Edges may repeat. A task holds at most about ``edges_at_once`` of them in memory.
     """
-    roots = _roots(edges, edges_at_once, level=0)
+    roots = _roots(edges.select("src", "dst"), edges_at_once, level=0)
     named = with_group_totals(roots, "root", ["id"], component=F.min("id"), members=F.count("*"))
     return named.drop("root")
 
@@ -36,11 +36,11 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
 def _roots(edges: DataFrame, edges_at_once: int, level: int, is_last: bool = False) -> DataFrame:
     """Per vertex, some ``root`` that it shares with exactly the vertices of its component."""
     rank = partial(F.xxhash64, F.lit(level))
-    ranked = edges.select("src", "dst", rank("src").alias("src_rank"), rank("dst").alias("dst_rank"))
+    ranked = edges.withColumns({"src_rank": rank("src"), "dst_rank": rank("dst")})
     ranked = ranked.withColumn("follower", F.greatest("src_rank", "dst_rank"))
     placed = ranked.repartition(1) if is_last else ranked.hint("rebalance", "follower")
-    contract = partial(_contract_partition, edges_at_once=edges_at_once)
-    stars = checkpoint(placed.mapInArrow(contract, "id string, root string"))
+    to_stars = partial(_contract_partition, edges_at_once=edges_at_once)
+    stars = checkpoint(placed.mapInArrow(to_stars, "id string, root string"))
     if is_last:
         return stars
     sightings = with_group_totals(stars, "id", ["root"], first=F.min_by("root", rank("root")))

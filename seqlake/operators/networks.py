@@ -53,7 +53,8 @@ def spread_arcs(members: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
 def lineage_partners(edges: DataFrame) -> DataFrame:
     """Per linked lineage: its ``degree``, ``total_strains`` and number of ``partner_genes``."""
     partner_bits = F.bit_or(F.expr("shiftleft(1L, dst_segment)"))
-    arcs = both_directions(edges).withColumnsRenamed({"src": "lineage_id", "src_segment": "segment"})
+    own_end = {"src": "lineage_id", "src_segment": "segment"}
+    arcs = both_directions(edges).withColumnsRenamed(own_end)
     return arcs.groupBy("lineage_id", "segment").agg(
         gene_of(F.col("segment")).alias("gene"),
         F.count("*").alias("degree"),

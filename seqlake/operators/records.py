@@ -16,7 +16,7 @@ FRAGMENT_LENGTH = 20
 
 
 def parse_headers(raw: DataFrame) -> DataFrame:
-    """Add the ``header``, ``accver`` and ``accession`` of ``raw_text``, and if it's ``readable``."""
+    """Add each record's ``header``, ``accver`` and ``accession``, and if it is ``readable``."""
     text = F.col("raw_text")
     header = sequences.header_of(text)
     headed = computed_once(raw, header=header, accver=sequences.first_word(header))

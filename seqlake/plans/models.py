@@ -189,4 +189,5 @@ def _training_losses(lake: Lake, models: Mapping[ModelKey, Classifier]) -> DataF
         if algorithm == classifiers.LOGISTIC_REGRESSION
         for iteration, loss in enumerate(classifier.model.losses)
     )
-    return local_frame(lake.spark, rows, "task string, algorithm string, iteration int, loss double")
+    schema = "task string, algorithm string, iteration int, loss double"
+    return local_frame(lake.spark, rows, schema)

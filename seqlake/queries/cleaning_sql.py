@@ -7,11 +7,24 @@ _BEFORE = r"(?i)(?:^|[^\pL\p{Nd}_])"
 _AFTER = r"(?:$|[^\pL\p{Nd}_])"
 
 # The gene names of segments 1 to 8 as headers give them.
-_HEADER_GENES = """[
-    'PB2|polymerase basic 2', 'PB1|polymerase basic 1', 'PA|polymerase acidic',
-    'HA|hemagglutinin|haemagglutinin', 'NP|nucleoprotein|nucleocapsid', 'NA|neuraminidase',
-    'M1|M2|MP|matrix', 'NS1|NS2|nonstructural|non-structural'
-]"""
+_HEADER_GENES = {
+    1: "PB2|polymerase basic 2",
+    2: "PB1|polymerase basic 1",
+    3: "PA|polymerase acidic",
+    4: "HA|hemagglutinin|haemagglutinin",
+    5: "NP|nucleoprotein|nucleocapsid",
+    6: "NA|neuraminidase",
+    7: "M1|M2|MP|matrix",
+    8: "NS1|NS2|nonstructural|non-structural",
+}
+_NAMED_SEGMENTS = " || ".join(
+    f"if(regexp_matches(spaced, '{_BEFORE}({names}){_AFTER}'), [{segment}], [])"
+    for segment, names in _HEADER_GENES.items()
+)
+
+GC_PERCENT = ratio(
+    "100 * (length(seq) - length(translate(seq, 'GC', '')))", "greatest(length(seq), 1)", 2
+)
 
 
 def parsed(table: str) -> str:
@@ -31,10 +44,6 @@ def parsed(table: str) -> str:
     """
 
 
-GC_PERCENT = ratio(
-    "100 * (length(seq) - length(translate(seq, 'GC', '')))", "greatest(length(seq), 1)", 2
-)
-
 _RECORDS = f"SELECT * FROM ({parsed('fasta_records')}) WHERE readable"
 
 RECORD_MEASURES = f"""
@@ -86,13 +95,7 @@ WITH clues AS (
         upper(regexp_extract(header, '{_BEFORE}(H\d\d?N\d\d?){_AFTER}', 1)) AS in_header
     FROM ({_RECORDS}) LEFT JOIN ({FULLEST_METADATA}) USING (accession)
 ),
-genes AS (
-    SELECT *, [
-        n::INT FOR n IN range(1, 9)
-        IF regexp_matches(spaced, '{_BEFORE}(' || {_HEADER_GENES}[n] || '){_AFTER}')
-    ] AS named
-    FROM clues
-)
+genes AS (SELECT *, {_NAMED_SEGMENTS} AS named FROM clues)
 SELECT *,
     coalesce(by_field, by_phrase, if(len(named) = 1, named[1], NULL)) AS segment,
     CASE WHEN by_field IS NOT NULL THEN 'metadata' WHEN by_phrase IS NOT NULL THEN 'header_segment'
@@ -200,7 +203,8 @@ WITH offers AS (
 ),
 merged AS (
     SELECT *, CASE WHEN NOT is_new THEN 'kept'
-        WHEN count(*) OVER (PARTITION BY accession) = 2 THEN 'replaced' ELSE 'inserted' END AS action
+        WHEN count(*) OVER (PARTITION BY accession) = 2 THEN 'replaced'
+        ELSE 'inserted' END AS action
     FROM offers
     QUALIFY row_number() OVER (PARTITION BY accession ORDER BY length(seq) DESC, is_new DESC) = 1
 )

@@ -50,7 +50,8 @@ def with_weights(sequences: str, fitted_on: str, widths: str = "8") -> str:
     ),
     vocabulary AS (
         SELECT *, ln((SELECT count(*) + 1 FROM sequences WHERE is_fitted) / (df + 1)) AS idf,
-            row_number() OVER (PARTITION BY k ORDER BY occurrences DESC, kmer)::INT - 1 AS kmer_index
+            row_number() OVER (PARTITION BY k ORDER BY occurrences DESC, kmer)::INT - 1
+                AS kmer_index
         FROM frequencies QUALIFY kmer_index < 262144
     ),
     entries AS (SELECT * FROM counts JOIN vocabulary USING (k, kmer)),

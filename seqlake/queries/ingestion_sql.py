@@ -57,7 +57,9 @@ SELECT accession, header, seq FROM ({parsed("texts")}) WHERE readable
 
 ACCESSION_PRESENCE = f"""
 WITH fasta AS (SELECT accession, count(*) AS n FROM ({parsed("fasta_records")}) GROUP BY ALL),
-meta AS (SELECT split_part(accver_s, '.', 1) AS accession, count(*) AS n FROM metadata_rows GROUP BY ALL)
+meta AS (
+    SELECT split_part(accver_s, '.', 1) AS accession, count(*) AS n FROM metadata_rows GROUP BY ALL
+)
 SELECT accession, coalesce(fasta.n, 0) AS fasta_count, coalesce(meta.n, 0) AS metadata_count,
     CASE WHEN meta.n IS NULL THEN 'fasta_only' WHEN fasta.n IS NULL THEN 'metadata_only'
         ELSE 'both' END AS presence
@@ -66,7 +68,8 @@ FROM fasta FULL JOIN meta USING (accession) WHERE accession <> ''
 
 LANDING_METRICS = f"""
 WITH cells AS (
-    SELECT unnest(['serotype_s', 'segment_s', 'host_s', 'countryfull_s', 'collectiondate_s']) AS field,
+    SELECT
+        unnest(['serotype_s', 'segment_s', 'host_s', 'countryfull_s', 'collectiondate_s']) AS field,
         unnest([serotype_s, segment_s, host_s, countryfull_s, collectiondate_s]) AS value
     FROM metadata_rows
 )
@@ -83,7 +86,8 @@ UNION ALL SELECT 'shared_accessions', count(*), NULL FROM ({ACCESSION_PRESENCE})
 
 DIGIT_SEARCH_HITS = f"""
 WITH searches AS (
-    SELECT unnest(range(1, 9))::INT AS digit, regexp_extract_all(definition_s, '[0-9A-Za-z_]+') AS words
+    SELECT unnest(range(1, 9))::INT AS digit,
+        regexp_extract_all(definition_s, '[0-9A-Za-z_]+') AS words
     FROM metadata_rows
 ),
 hits AS (

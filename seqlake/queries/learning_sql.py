@@ -32,7 +32,8 @@ FROM sided GROUP BY scope, scheme
 SUBTYPE_CLASSES = f"""
 WITH named AS (
     SELECT subtype, count(*) AS sequences,
-        if(row_number() OVER (ORDER BY count(*) DESC, subtype) <= 20, subtype, 'OTHER') AS class_name
+        if(row_number() OVER (ORDER BY count(*) DESC, subtype) <= 20, subtype, 'OTHER')
+            AS class_name
     FROM ({LABELLED_SEQUENCES}) WHERE subtype IS NOT NULL GROUP BY subtype
 ),
 sized AS (

@@ -100,7 +100,7 @@ def candidate_centrality_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_spread_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The network of spread: from the countries that found lineages first to those that followed."""
+    """The network of spread: from countries that found lineages first to those that followed."""
     return networks.spread_arcs(_members(spark, data_dir))
 
 
@@ -131,7 +131,7 @@ def country_source_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_graph_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build lineages and both networks from the letters; list all edges with their source's rank."""
+    """Build lineages and both networks from the letters; list each edge with its source's rank."""
     lake, sequences = Lake.scratch(spark), read_input(spark, data_dir, "curated_sequences")
     reassortment, spread = graph_zone.build_networks(lake, sequences)
     graph_zone.check_stored_candidates(lake)

@@ -62,7 +62,8 @@ SELECT lineage_id, gene, partner_genes, total_strains FROM ({_PARTNERS}) WHERE p
 """
 
 LINEAGE_SCORES = f"""
-SELECT lineage_id, segment, degree, score FROM ({_PARTNERS}) JOIN ({_PLAIN_RANKS}) ON id = lineage_id
+SELECT lineage_id, segment, degree, score
+FROM ({_PARTNERS}) JOIN ({_PLAIN_RANKS}) ON id = lineage_id
 """
 
 WEIGHTED_LINEAGE_SCORES = f"""
@@ -130,7 +131,8 @@ WITH RECURSIVE arcs AS MATERIALIZED (SELECT *, row_number() OVER () AS arc FROM
 trails AS (
     SELECT src, dst, [arc] AS used FROM arcs
     UNION ALL
-    SELECT trails.src, arcs.dst, list_append(used, arc) FROM trails JOIN arcs ON trails.dst = arcs.src
+    SELECT trails.src, arcs.dst, list_append(used, arc)
+    FROM trails JOIN arcs ON trails.dst = arcs.src
     WHERE len(used) < 3 AND NOT list_contains(used, arc)
 )
 SELECT src, dst, count(*) AS paths FROM trails WHERE src <> dst GROUP BY src, dst

@@ -88,7 +88,7 @@ def _records(rng, sequences):
         ">EDGE1.1 x\n" + seq[:499],
         ">EDGE2.1 x\n" + seq[:475] + "N" * 25,
         ">EDGE3.1 x\n" + seq[:474] + "N" * 26,
-        ">HALF.1 rounds on a tie\n" + "G" * 2 + "N" + "A" * 1597,
+        ">HALF.1 shares that end in a five\n" + "G" * 2 + "N" + "A" * 1597,
     ]
     for number in range(60):
         body = mutated(rng, seq, number % 3)
@@ -204,10 +204,12 @@ def _members(rng):
             "strain": strain,
             "host": rng.choice(["duck", "Duck", "pig", "", None]),
             "country": rng.choice(COUNTRIES),
+            "region": rng.choice(["North", "South", "West", None]),
             "collection_year": rng.choice([1990, 1991, 1991, 2003, None]),
         }
 
-    rows = [member(f"s{rng.randrange(50)}", rng.randint(1, 5), rng.randrange(5)) for _ in range(160)]
+    strains = (f"s{rng.randrange(50)}" for _ in range(160))
+    rows = [member(strain, rng.randint(1, 5), rng.randrange(5)) for strain in strains]
     rows += [member("unknown", 1 + number % 8, number // 8) for number in range(400)]
     return [{"accession": f"M{number}", **row} for number, row in enumerate(rows)]
 

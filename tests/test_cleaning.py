@@ -21,9 +21,9 @@ def sequences(spark, *rows):
 
 
 def test_layout_of_the_letters_does_not_matter(spark):
-    parsed = parse(spark, ">AB1.1 mut A>G here\nACGTACGN", ">AB1.1 mut A>G here \r\nac g\r\n\ntACGn\n")
+    parsed = parse(spark, ">AB1.1 mut A>G\nACGTACGN", ">AB1.1 mut A>G \r\nac g\r\n\ntACGn\n")
     measures = rows_of(parsed, "accession", "header", "seq", "ambiguous_pct", "gc_pct")
-    assert measures == [("AB1", "AB1.1 mut A>G here", "ACGTACGN", 12.5, 50.0)] * 2
+    assert measures == [("AB1", "AB1.1 mut A>G", "ACGTACGN", 12.5, 50.0)] * 2
 
 
 @pytest.mark.parametrize(
@@ -68,7 +68,8 @@ def test_merging_moves_rows_refreshes_marks_and_can_be_repeated(spark, lake):
     silver.start_archive(lake, sequences(spark, *stored))
     incoming = sequences(spark, ("A", "CCCC", 3), ("B", "GGGG", None), ("E", "TTT", 5))
     merged = silver.merge_into_archive(lake, incoming)
-    assert rows_of(merged, "accession", "action", "segment_part", "copies", "is_representative") == [
+    columns = "accession", "action", "segment_part", "copies", "is_representative"
+    assert rows_of(merged, *columns) == [
         ("A", "inserted", 3, 2, True),
         ("B", "replaced", -1, 1, True),
         ("C", "kept", 1, 1, True),

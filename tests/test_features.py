@@ -32,7 +32,8 @@ def test_kernel_counts_what_a_plain_loop_counts(sequences, k, large):
     batch = pa.array(["GGGGGGGGGGGG", *sequences], pa.large_string() if large else pa.string())
     counts = kernel.count(batch.slice(1), k)
     found = [Counter() for _ in sequences]
-    for row, word, n in zip(counts.rows, kernel.words(counts.columns, k).to_pylist(), counts.counts):
+    words = kernel.words(counts.columns, k).to_pylist()
+    for row, word, n in zip(counts.rows, words, counts.counts):
         found[row][word] = n
     assert found == [kmers_of(seq, k) for seq in sequences]
 

@@ -103,7 +103,8 @@ def test_communities_and_their_summary_agree(spark, medium_dir):
     members = {name: sorted(v for v in found if found[v] == name) for name in set(found.values())}
     quality = modularity(edges, found)
     assert quality >= modularity(edges, {v: min(own) for v, own in searches(edges).items()})
-    assert_same_rows(division, [(v, own[0], len(own), quality) for own in members.values() for v in own])
+    described = [(v, own[0], len(own), quality) for own in members.values() for v in own]
+    assert_same_rows(division, described)
 
     reordered = communities.louvain_communities(graph(spark, edges[::-1]).repartition(5))
     assert dict(rows_of(reordered, "id", "community")) == found

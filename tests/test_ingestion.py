@@ -111,8 +111,9 @@ def test_land_metadata_files(spark, folder):
     attempts.sort(key=lambda row: (row["fetched_at"], row["attempt_id"]))
     expected = []
     for name in {row["file_name"] for row in attempts}:
-        own = [(r["attempt_id"], *csv_verdict(r["body"])) for r in attempts if r["file_name"] == name]
-        whole = [(attempt, rows) for attempt, verdict, rows, _ in own if verdict == "ok"]
+        own = [row for row in attempts if row["file_name"] == name]
+        judged = [(row["attempt_id"], *csv_verdict(row["body"])) for row in own]
+        whole = [(attempt, rows) for attempt, verdict, rows, _ in judged if verdict == "ok"]
         attempt, rows = whole[0] if whole else (None, None)
         status = {None: "failed", 0: "no_rows"}.get(rows, "landed")
         expected.append((name, status, len(own), len(own) - len(whole), attempt, rows))
@@ -142,7 +143,8 @@ def test_fasta_landing_resumes_and_shows_only_whole_files(spark, lake, awkward_d
     first.with_name(".left-by-a-lost-task.part").write_bytes(b"half a file")
 
     status = landing.land_fasta_pages(lake, replies)
-    texts = [gzip.decompress(p.read_bytes()) for p in visible_files(lake, layout.FASTA_FILES).values()]
+    files = visible_files(lake, layout.FASTA_FILES)
+    texts = [gzip.decompress(path.read_bytes()) for path in files.values()]
     assert first.stat().st_mtime_ns == written_at
     assert lake.read_report("fasta_landing")["files"] == {"incomplete": 2, "landed": 3}
     assert sorted((hashlib.sha256(text).hexdigest(),) for text in texts) == rows_of(

@@ -80,7 +80,8 @@ def test_labels_of_test_rows_change_no_prediction(segment_rows):
         return predicted.select("accession", "predicted", "confidence")
 
     wrong = F.when(F.col("side") == splits.TEST, "4").otherwise(F.col("actual"))
-    assert_same_rows(predict(segment_rows.withColumn("actual", wrong)), rows_of(predict(segment_rows)))
+    relabelled = segment_rows.withColumn("actual", wrong)
+    assert_same_rows(predict(relabelled), rows_of(predict(segment_rows)))
 
 
 @pytest.mark.parametrize("algorithm", classifiers.ALGORITHMS)
@@ -124,8 +125,8 @@ def test_imputed_segments_are_those_of_the_nearest_labelled_sequences(spark, med
     agreeing = []
     for row in learning.impute_segments(spark, medium_dir).collect():
         own = sets[row.accession]
-        nearest = max(labelled, key=lambda name: len(own & sets[name]) / (len(own) + len(sets[name])))
-        agreeing.append(row.predicted_segment == labelled[nearest])
+        overlap = {name: len(own & sets[name]) / (len(own) + len(sets[name])) for name in labelled}
+        agreeing.append(row.predicted_segment == labelled[max(overlap, key=overlap.get)])
         assert row.accepted == (row.confidence >= 0.9)
     assert np.mean(agreeing) >= 0.9
 
@@ -142,7 +143,9 @@ def test_training_loss_only_falls(spark, small_dir):
     assert all(0 < later.loss < earlier.loss for earlier, later in pairwise(curve))
 
 
-@pytest.mark.parametrize(("last", "verdict"), [(0.9995, "flat"), (0.995, "gentle"), (0.9, "falling")])
+@pytest.mark.parametrize(
+    ("last", "verdict"), [(0.9995, "flat"), (0.995, "gentle"), (0.9, "falling")]
+)
 def test_verdict_on_a_loss_curve(spark, last, verdict):
     curve = studies.loss_curve(spark, [2.0, 1.0, last], max_iterations=2)
     expected = [(0, 2.0, None, None), (1, 1.0, 0.5, None), (2, last, 1 - last, verdict)]

@@ -18,7 +18,8 @@ def plan(capsys):
 
 
 @pytest.mark.parametrize(
-    "query", [mart.dim_subtype, mart.dashboard_rankings, mart.subtype_trend, cleaning.archive_profile]
+    "query",
+    [mart.dim_subtype, mart.dashboard_rankings, mart.subtype_trend, cleaning.archive_profile],
 )
 def test_summaries_of_labels_do_not_read_the_letters(spark, small_dir, plan, query):
     assert "seq:string" not in plan(query(spark, small_dir))

@@ -79,7 +79,8 @@ def test_rebuilding_a_segment_leaves_the_others(spark, lake, awkward_dir):
 
 
 def test_a_full_segment_keeps_its_most_similar_links(spark, many_tasks):
-    links = [(f"a{n % 4}", f"b{n:02d}", 1, 1 - n % 5 / 100) for n in range(40)] + [("x", "y", 2, 0.9)]
+    links = [(f"a{n % 4}", f"b{n:02d}", 1, 1 - n % 5 / 100) for n in range(40)]
+    links.append(("x", "y", 2, 0.9))
     frame = local_frame(spark, links * 2, "src string, dst string, segment int, similarity double")
     thinned = thin_links(frame, limit=4, segment_limit=11)
     best = sorted(links, key=lambda link: (-link[3], link[0], link[1]))

@@ -35,7 +35,8 @@ def test_running_totals_continue_across_ranges(spark, many_tasks):
 @pytest.mark.parametrize("crowd_size", [1, 4, 1000])
 def test_meetings_are_complete_for_pairs_that_meet_twice(spark, crowd_size):
     rng = random.Random(10)
-    held = {(int(rng.paretovariate(0.5)) % 40, int(rng.paretovariate(0.4)) % 50) for _ in range(900)}
+    draws = ((rng.paretovariate(0.5), rng.paretovariate(0.4)) for _ in range(900))
+    held = {(int(group) % 40, int(item) % 50) for group, item in draws}
     groups = defaultdict(list)
     for group, item in sorted(held):
         groups[group].append((item, group))

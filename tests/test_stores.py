@@ -23,7 +23,8 @@ def test_graph_store_keeps_the_heaviest_edges_and_survives_replays(spark, lake,
     heaviest = reassortment_edges(members).orderBy(F.desc("strains"), "src", "dst").limit(7)
     pairs = store.edges.read().where("kind = 'pairs_with'")
     assert rows_of(pairs, "src", "dst") == rows_of(heaviest, "src", "dst")
-    assert lake.read_report("graph_store")["counts"].items() >= {"country": 2, "precedes": 1}.items()
+    counts = lake.read_report("graph_store")["counts"]
+    assert (counts["country"], counts["precedes"]) == (2, 1)
 
     loaded = rows_of(store.contents())
     store.upsert(store.vertices.read().limit(5), pairs)
@@ -56,4 +57,5 @@ def test_tables_without_input_are_not_published(spark, tmp_path):
     tables = awkward_tables()
     del tables["model_scores"], tables["lineage_members"]
     published = publish_mart_database(spark, write_tables(tmp_path, tables))
-    assert dict(published.collect()).keys() == {*STAR_SCHEMA, "quality_gate_ledger", "label_provenance"}
+    expected = {*STAR_SCHEMA, "quality_gate_ledger", "label_provenance"}
+    assert dict(published.collect()).keys() == expected
