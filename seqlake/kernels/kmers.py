@@ -17,7 +17,7 @@ MAX_WIDTH = 12
 
 _OTHER = len(ALPHABET)
 _DIGITS = bytes(ALPHABET.index(byte) if byte in ALPHABET else _OTHER for byte in range(256))
-_SLICE_LETTERS = 1 << 17
+_SLICE_LETTERS = 1 << 15
 
 
 class KmerCounts(NamedTuple):

@@ -49,15 +49,14 @@ def blocks_of(labels: np.ndarray, vectors: pa.StructArray, width: int) -> Iterat
 
 
 def moments(blocks: Iterable[Block], width: int, classes: int) -> np.ndarray:
-    """Each feature's sum, each feature's sum of squares, the class sizes, the number of entries."""
-    totals = np.zeros(2 * width + classes + 1)
-    sums, squares, sizes, entries = np.split(totals, [width, 2 * width, -1])
+    """Each feature's sum, then each feature's sum of squares, then the class sizes."""
+    totals = np.zeros(2 * width + classes)
+    sums, squares, sizes = np.split(totals, [width, 2 * width])
     for block in blocks:
         matrix = block.dense().astype(np.float64)
         sums[block.columns] += matrix.sum(axis=0)
         squares[block.columns] += np.einsum("ij,ij->j", matrix, matrix)
         sizes += np.bincount(block.labels, minlength=classes)
-        entries += len(block.values)
     return totals
 
 

@@ -31,6 +31,9 @@ MODEL_TYPES = {kind.__name__: kind for kind in (SoftmaxModel, PipelineModel, Nai
 MAX_CLASSES = 60
 FOREST_FEATURES = 2048
 
+_MIN_TASK_WINDOWS = 300_000
+_MAX_TASK_WINDOWS = 24_000_000
+
 
 class Task(NamedTuple):
     """Which label to learn, and from the sequences of which segments."""
@@ -142,17 +145,29 @@ class Experiment:
         weights[-1] = np.log(list(self.class_sizes.values()))
         return SoftmaxModel(weights)
 
+    def _in_fixed_order(self, windows_per_task: int) -> DataFrame:
+        """The training rows, like beside like, in partitions that depend on nothing but them.
+
+        Bootstrap draws and floating-point sums then repeat from run to run.
+        """
+        windows = int(self.vocabulary.occurrences.sum())
+        cores = self.train.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(1 + windows // windows_per_task, cores), windows // _MAX_TASK_WINDOWS)
+        placed = self.train.repartition(tasks, "accession")
+        return placed.sortWithinPartitions("segment", "seq", "accession")
+
     def _logistic_regression(self, max_iterations: int = MAX_ITERATIONS) -> SoftmaxModel:
-        alike = self.train.sortWithinPartitions("segment", "subtype", "seq")
-        shape = len(self.vocabulary), len(self.classes)
-        return fit_softmax(self._vectors(alike), *shape, max_iterations=max_iterations)
+        width, classes = len(self.vocabulary), len(self.classes)
+        # Each task returns a whole gradient, which pays off only for a like amount of data.
+        vectors = self._vectors(self._in_fixed_order(max(width * classes // 2, _MIN_TASK_WINDOWS)))
+        return fit_softmax(vectors, width, classes, max_iterations=max_iterations)
 
     def _naive_bayes(self) -> NaiveBayesModel:
         return NaiveBayes(modelType="multinomial", smoothing=1.0).fit(self._vectors(self.train))
 
     def _random_forest(self, max_features: int = FOREST_FEATURES) -> PipelineModel:
         """MLlib's trees hold every row densely, so they get the k-mers that mark classes best."""
-        vectors = self._vectors(self.train)
+        vectors = self._vectors(self._in_fixed_order(_MIN_TASK_WINDOWS))
         chosen = self._telling_features(vectors, max_features)
         slicer = VectorSlicer(inputCol="features", outputCol="chosen", indices=chosen)
         forest = RandomForestClassifier(

@@ -106,14 +106,12 @@ def _standardized_problem(
     Centring would make the data dense, so it is applied to the weights and the gradient instead.
     """
     totals = _sum_over(blocks, partial(kernel.moments, width=width, classes=classes))
-    sums, squares, sizes, (entries,) = np.split(totals, [width, 2 * width, -1])
+    sums, squares, sizes = np.split(totals, [width, 2 * width])
     rows = int(sizes.sum())
     variation = squares - sums * sums / rows
     precision = np.divide(rows - 1, variation, np.zeros(width), where=variation > 1e-9 * squares)
     scale = np.sqrt(precision).astype(np.float32)[:, None]
     mean = (sums / rows).astype(np.float32)
-    # Each task returns a whole gradient, which pays off only for a like amount of data.
-    blocks = blocks.coalesce(1 + int(2 * entries / ((width + 1) * classes)))
 
     def unscale(point: np.ndarray) -> np.ndarray:
         slopes = point[:-1] * scale

@@ -5,7 +5,7 @@ pairs quadratic. The search therefore works on blocks of sequences instead:
 
 1. Banded MinHash puts similar sequences of a segment in a common bucket.
 2. Sequences whose buckets have the same leader form blocks of a bounded size.
-3. Two blocks that meet in a bucket form a tile, and so does each block with itself.
+3. Each block is a tile, and so are the members of two blocks that meet in some bucket.
 4. A task compares a tile exactly and emits only the pairs that are wanted.
 
 No bucket is capped or sampled. A crowded one turns into more tiles, spread over more tasks.
@@ -125,11 +125,11 @@ def thin_links(
 
 
 def _tiles_of(blocks: DataFrame) -> DataFrame:
-    """Per accession, the ``others``: all blocks that its block meets, itself included."""
-    visits = blocks.select("block", F.explode("buckets").alias("bucket")).distinct()
-    meetings = visits.join(visits.withColumnRenamed("block", "other"), "bucket")
-    others = meetings.groupBy("block").agg(F.collect_set("other").alias("others"))
-    return blocks.join(others, "block").select("accession", "block", "others")
+    """Per accession, its ``block`` and the ``others``: all blocks in its buckets, its own too."""
+    visits = blocks.select("accession", "block", F.explode("buckets").alias("bucket"))
+    met = with_group_totals(visits, "bucket", ["accession"], present=F.collect_set("block"))
+    others = F.array_distinct(F.flatten(F.collect_list("present"))).alias("others")
+    return met.groupBy("accession").agg(F.min("block").alias("block"), others)
 
 
 def _compare_tile(tile: pa.Table, k: int, threshold: float, limit: int | None) -> pa.Table:
