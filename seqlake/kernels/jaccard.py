@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 
@@ -32,19 +34,21 @@ def band_keys(sequences: pa.Array, k: int, band_rows: int, permutations: int) ->
     return keys.transpose(1, 0, 2).reshape(len(sequences), -1)
 
 
-def overlaps(sequences: pa.Array, k: int, split: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sizes of intersection and union for each set before ``split`` with each from there on.
+def overlaps(
+    sequences: pa.Array, k: int, left: slice, right: slice
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes of intersection and union for each set of a leading slice with each of a trailing one.
 
-    If there are none from there on, the sets are compared with each other. Every set is written
-    as its difference from the majority set, which leaves near copies only a few entries each.
+    Every set is written as its difference from the majority set, which changes no distance and
+    leaves near copies only a few entries each.
     """
     rows, columns = _entries(sequences, k)
     count = len(sequences)
-    left, right = slice(0, split), slice(split % count, count)
     sizes = np.bincount(rows, minlength=count).astype(np.int32)
     rows, columns = _departures_from_majority(rows, columns, count)
     departures = np.bincount(rows, minlength=count).astype(np.int32)
-    differing = departures[left, None] + departures[right] - 2 * _gram(rows, columns, left, right)
+    in_both = _common_columns(rows, columns, left, right)
+    differing = departures[left, None] + departures[right] - 2 * in_both
     shared = (sizes[left, None] + sizes[right] - differing) >> 1
     return shared, shared + differing
 
@@ -76,6 +80,7 @@ def _entries(sequences: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
 def _departures_from_majority(
     rows: np.ndarray, columns: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
+    """Keep the entries of minority columns, and of the others the rows that lack them."""
     is_major = 2 * np.bincount(columns) > count
     major, in_major = np.flatnonzero(is_major), is_major[columns]
     lacking = np.ones((count, len(major)), bool)
@@ -87,33 +92,39 @@ def _departures_from_majority(
     )
 
 
-def _gram(rows: np.ndarray, columns: np.ndarray, left: slice, right: slice) -> np.ndarray:
+def _common_columns(rows: np.ndarray, columns: np.ndarray, left: slice, right: slice) -> np.ndarray:
     """How many columns each left row has in common with each right row."""
-    shape = left.stop, right.stop - right.start
     on_left, on_right = rows < left.stop, rows >= right.start
-    width = columns.max(initial=0) + 1
-    left_counts = np.bincount(columns[on_left], minlength=width)
-    right_counts = np.bincount(columns[on_right], minlength=width)
-    is_shared = (np.bincount(columns, minlength=width) > 1) & (left_counts * right_counts > 0)
-    is_dense = is_shared & (left_counts * right_counts > _DENSE_SHARE * shape[0] * shape[1])
+    holders = partial(np.bincount, minlength=columns.max(initial=0) + 1)
+    pairs = holders(columns[on_left]) * holders(columns[on_right]) * (holders(columns) > 1)
+    is_dense = pairs > _DENSE_SHARE * left.stop * (right.stop - right.start)
 
     matrix = np.zeros((right.stop, is_dense.sum()), np.float32)
     dense = is_dense[columns]
     matrix[rows[dense], (is_dense.cumsum() - 1)[columns[dense]]] = 1
-    gram = (matrix[left] @ matrix[right].T).astype(np.int32)
-
-    sparse = (is_shared & ~is_dense)[columns]
-    own_rows, own_columns = rows[sparse & on_left], columns[sparse & on_left]
-    order = np.argsort(columns[sparse & on_right])
-    partners = rows[sparse & on_right][order] - right.start
-    firsts = np.searchsorted(columns[sparse & on_right][order], own_columns)
-    fans = right_counts[own_columns]
+    common = (matrix[left] @ matrix[right].T).astype(np.int32)
+
+    sparse = ((pairs > 0) & ~is_dense)[columns]
+    ours, theirs = sparse & on_left, sparse & on_right
+    _add_matches(common, rows[ours], columns[ours], rows[theirs] - right.start, columns[theirs])
+    return common
+
+
+def _add_matches(
+    common: np.ndarray,
+    left_rows: np.ndarray,
+    left_columns: np.ndarray,
+    right_rows: np.ndarray,
+    right_columns: np.ndarray,
+) -> None:
+    """Add 1 for each left and right entry of the same column, a bounded number at a time."""
+    partners, holders = right_rows[np.argsort(right_columns)], np.bincount(right_columns)
+    firsts, fans = (holders.cumsum() - holders)[left_columns], holders[left_columns]
     for part in np.array_split(np.arange(len(fans)), 1 + fans.sum() // _PAIRS_AT_ONCE):
         fan = fans[part]
         places = np.arange(fan.sum()) + np.repeat(firsts[part] - (fan.cumsum() - fan), fan)
-        cells = np.repeat(own_rows[part] * shape[1], fan) + partners[places]
-        np.add.at(gram.reshape(-1), cells, np.int32(1))
-    return gram
+        cells = np.repeat(left_rows[part] * common.shape[1], fan) + partners[places]
+        np.add.at(common.reshape(-1), cells, np.int32(1))
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:

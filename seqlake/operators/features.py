@@ -45,7 +45,8 @@ class Vocabulary:
         cls, sequences: DataFrame, k: int = DEFAULT_WIDTH, max_size: int = MAX_VOCABULARY
     ) -> Vocabulary:
         """Learn, in one pass, the commonest of the k-mers that at least two sequences hold."""
-        frequent = code_statistics(sequences, k).where(F.col("records") >= MIN_RECORDS)
+        statistics = code_statistics(sequences, k).select("code", "occurrences", "records")
+        frequent = statistics.where(F.col("records") >= MIN_RECORDS)
         table = frequent.orderBy(F.desc("occurrences"), "code").limit(max_size + 1).toArrow()
         codes, occurrences, records = (column.to_numpy() for column in table.columns)
         is_word = codes != ANY_KMER

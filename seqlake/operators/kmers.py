@@ -28,7 +28,8 @@ def code_statistics(sequences: DataFrame, k: int, with_records: bool = True) ->
     """Per k-mer ``code``, its ``occurrences`` and the ``records`` that hold it; also on a stream.
 
     One more row, under `ANY_KMER`, has the totals: all windows and all records. Counting each
-    k-mer's records takes a sort; without ``with_records`` they are left at 0.
+    k-mer's records takes a sort; without ``with_records`` they are left at 0. ``shuffled_rows``
+    is the number of partial counts that were merged.
     """
     space = kernel.code_space(k)
 
@@ -48,7 +49,9 @@ def code_statistics(sequences: DataFrame, k: int, with_records: bool = True) ->
     schema = "code int, occurrences bigint, records bigint"
     partial = sequences.select("seq").mapInArrow(count_partition, schema)
     return partial.groupBy("code").agg(
-        F.sum("occurrences").alias("occurrences"), F.sum("records").alias("records")
+        F.sum("occurrences").alias("occurrences"),
+        F.sum("records").alias("records"),
+        F.count("*").alias("shuffled_rows"),
     )
 
 

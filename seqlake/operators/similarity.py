@@ -133,18 +133,23 @@ def _tiles_of(blocks: DataFrame) -> DataFrame:
 
 
 def _compare_tile(tile: pa.Table, k: int, threshold: float, limit: int | None) -> pa.Table:
+    """The wanted pairs between a tile's two blocks, or within its only one.
+
+    ``low`` and ``high`` are the blocks' members as positions in the order of accessions.
+    """
     tile = tile.sort_by("accession")
     in_high = tile["in_high"].to_numpy()
-    order = np.argsort(in_high, kind="stable")
-    split = len(order) - in_high.sum()
-    low, high = order[:split], order[split % len(order) :]
-    shared, union = jaccard.overlaps(tile["seq"].take(order).combine_chunks(), k, split)
+    by_block = np.argsort(in_high, kind="stable")
+    left = slice(0, len(tile) - in_high.sum())
+    right = slice(left.stop, len(tile)) if in_high.any() else left
+    low, high = by_block[left], by_block[right]
+    shared, union = jaccard.overlaps(tile["seq"].take(by_block).combine_chunks(), k, left, right)
     similarity = shared / np.maximum(union, 1)
     similarity[similarity < threshold] = 0
-    from_low = jaccard.best_per_row(similarity * (low[:, None] < high), limit)
+    wanted = jaccard.best_per_row(similarity * (low[:, None] < high), limit)
     if in_high.any():
-        from_low |= jaccard.best_per_row((similarity * (low[:, None] > high)).T, limit).T
-    one, other = np.nonzero(from_low)
+        wanted |= jaccard.best_per_row((similarity * (low[:, None] > high)).T, limit).T
+    one, other = np.nonzero(wanted)
     return pa.table(
         {
             "src": tile["accession"].take(np.minimum(low[one], high[other])),

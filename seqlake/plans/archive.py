@@ -14,7 +14,7 @@ from seqlake.operators.kmers import DEFAULT_WIDTH
 from seqlake.plans import graph_zone, layout, mart, models, silver
 from seqlake.plans.feature_store import FeatureStore, unique_sequences
 from seqlake.runtime import concurrently
-from seqlake.sources.lake import Lake, unique_name
+from seqlake.sources.lake import Lake, report_rows, unique_name
 
 
 def _on_clean_table(job: Callable[[Lake, DataFrame], object]) -> Callable[[Lake], object]:
@@ -50,7 +50,7 @@ def run_stages(lake: Lake, only: str | None = None) -> dict[str, str]:
 
     def run(name: str) -> None:
         job, needs = STAGES[name]
-        inputs = {need: _receipt(lake, need).get("output") for need in needs}
+        inputs = {need: _receipt(lake, need).get("output") for need in needs} or _landed(lake)
         if only is None and _receipt(lake, name).get("inputs") == inputs:
             status[name] = "skipped"
             return
@@ -96,6 +96,11 @@ def stored_counts(lake: Lake) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _landed(lake: Lake) -> list[dict]:
+    """The input of the first stage. Landed files never change, so number and size identify it."""
+    return report_rows(lake.inventory(layout.FASTA_FILES, layout.METADATA_FILES))
+
+
 def _receipt(lake: Lake, stage: str) -> dict:
     """What a stage last recorded: nothing but a stamp while it runs, then inputs and output."""
     return lake.read_report(f"stages/{stage}") or {}

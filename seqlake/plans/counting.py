@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seqlake.functions.numbers import percent
 from seqlake.functions.sequences import letters_of
 from seqlake.operators import kmers
 from seqlake.plans import layout
@@ -21,10 +22,12 @@ def count_landed_kmers(lake: Lake, k: int = kmers.DEFAULT_WIDTH) -> DataFrame:
     codes = checkpoint(kmers.code_statistics(letters, k, with_records=False))
     counts = kmers.spell_out(codes, k).select("kmer", F.col("occurrences").alias("n"))
     stored = lake.table(layout.KMER_COUNTS.format(k=k)).write(counts)
+    windows = F.zeroifnull(F.max("occurrences"))
     summary = codes.agg(
         F.zeroifnull(F.max("records")).alias("records"),
-        F.zeroifnull(F.max("occurrences")).alias("windows"),
+        windows.alias("windows"),
         F.count_if(F.col("code") != kmers.ANY_KMER).alias("distinct_kmers"),
+        percent(windows - F.sum("shuffled_rows"), windows, 2).alias("shuffle_saved_pct"),
     )
     lake.write_report("kmer_counts", k=k, **summary.first().asDict())
     return stored

@@ -49,12 +49,10 @@ def land_fasta_pages(lake: Lake, replies: DataFrame) -> DataFrame:
     folder = lake.folder(layout.FASTA_FILES)
     written = write_files(_file_parts(files.dropna(), pages, replies), folder, compress=True)
 
-    tasks = lake.spark.sparkContext.defaultParallelism
-    verified = files.repartition(tasks).withColumn("digest", fasta_digest(folder, F.col("name")))
+    table = lake.table(layout.FASTA_STATUS)
+    verified = _with_digests(files, folder, table.read_if_exists())
     state = F.when(F.col("is_complete"), "landed").otherwise("incomplete").alias("status")
-    status = lake.table(layout.FASTA_STATUS).write(
-        verified.select("file_name", state, "pages", "digest.*")
-    )
+    status = table.write(verified.select("file_name", state, "pages", "digest.*"))
     lake.write_report("fasta_landing", written=written, files=_count_by(status, "status"))
     return status
 
@@ -121,6 +119,17 @@ def _file_parts(files: DataFrame, pages: DataFrame, replies: DataFrame) -> DataF
     return parts.union(empty).toDF("name", "position", "text")
 
 
+def _with_digests(files: DataFrame, folder: Folder, earlier: DataFrame | None) -> DataFrame:
+    """Add each landed file's ``digest``, reading only those that the ``earlier`` status lacks."""
+    name, known = F.col("name"), F.lit(None)
+    if earlier is not None:
+        digests = earlier.dropna().select("file_name", F.struct("records", "sha256").alias("known"))
+        files, known = files.join(digests, "file_name", "left"), F.col("known")
+    digest = F.coalesce(known, fasta_digest(folder, F.when(known.isNull(), name)))
+    tasks = folder.spark.sparkContext.defaultParallelism
+    return files.repartition(tasks).withColumn("digest", digest)
+
+
 def _deliver(folder: Folder, delivery: str, write: Callable[[str], None]) -> None:
     target, draft = folder.child(delivery), folder.child(f"_{unique_name()}")
     if not target.exists():

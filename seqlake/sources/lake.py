@@ -133,9 +133,10 @@ class Lake:
         summary.coalesce(1).sortWithinPartitions(*order).write.csv(path, header=True, escape='"')
         return path
 
-    def inventory(self) -> DataFrame:
-        """Files and bytes per zone, from the file listing alone."""
-        files = self.spark.read.load(self.root.path, "binaryFile", recursiveFileLookup=True)
+    def inventory(self, *names: str) -> DataFrame:
+        """Files and bytes per zone, or of only the named folders, from the file listing alone."""
+        paths = [self.folder(name).make().path for name in names] or self.root.path
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
         zone = F.split_part("path", F.lit("/"), F.lit(self.root.path.rstrip("/").count("/") + 2))
         return files.groupBy(zone.alias("zone")).agg(
             F.count("*").alias("files"), F.sum("length").alias("bytes")

@@ -3,7 +3,7 @@
 import pytest
 
 from seqlake import cli
-from seqlake.plans import archive
+from seqlake.plans import archive, layout
 from seqlake.queries.archive_sql import STORED_COUNTS
 from tests.support import assert_matches_sql
 
@@ -41,6 +41,15 @@ def test_a_run_resumes_and_redoes_what_is_out_of_date(lake, small_dir, monkeypat
         assert f"{name}|" in shown
 
 
+def test_newly_landed_files_put_every_stage_out_of_date(lake, monkeypatch):
+    for name, (_, needs) in archive.STAGES.items():
+        monkeypatch.setitem(archive.STAGES, name, (lambda _: None, needs))
+    archive.run_stages(lake)
+    assert set(archive.run_stages(lake).values()) == {"skipped"}
+    lake.folder(layout.FASTA_FILES).write_text("late.fasta", ">LATE.1 a title\nACGT\n")
+    assert set(archive.run_stages(lake).values()) == {"finished"}
+
+
 def test_queries_can_be_listed_and_written(spark, small_dir, tmp_path, capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(cli.available_queries())
