@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqlake.kernels import graphs
-from seqlake.operators.skew import with_group_totals
+from seqlake.operators.skew import lookup, with_group_totals
 from seqlake.runtime import checkpoint, stage
 
 EDGES_AT_ONCE = 500_000
@@ -26,7 +26,8 @@ EDGES_AT_ONCE = 500_000
 def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """Per vertex, the smallest vertex of its ``component`` and that component's ``members``.
 
-    Edges may repeat. A task holds at most about ``edges_at_once`` of them in memory.
+    Vertices are strings or numbers, and edges may repeat. A task holds at most about
+    ``edges_at_once`` of them in memory.
     """
     roots = _roots(edges.select("src", "dst"), edges_at_once, level=0)
     named = with_group_totals(roots, "root", ["id"], component=F.min("id"), members=F.count("*"))
@@ -40,7 +41,8 @@ def _roots(edges: DataFrame, edges_at_once: int, level: int, is_last: bool = Fal
     ranked = ranked.withColumn("follower", F.greatest("src_rank", "dst_rank"))
     placed = ranked.repartition(1) if is_last else ranked.hint("rebalance", "follower")
     to_stars = partial(_contract_partition, edges_at_once=edges_at_once)
-    stars = checkpoint(placed.mapInArrow(to_stars, "id string, root string"))
+    vertex = edges.schema["src"].dataType.simpleString()
+    stars = checkpoint(placed.mapInArrow(to_stars, f"id {vertex}, root {vertex}"))
     if is_last:
         return stars
     sightings = with_group_totals(stars, "id", ["root"], first=F.min_by("root", rank("root")))
@@ -52,8 +54,8 @@ def _roots(edges: DataFrame, edges_at_once: int, level: int, is_last: bool = Fal
     if tie_count == 0:
         return roots
     above = _roots(ties.distinct(), edges_at_once, level + 1, tie_count <= edges_at_once)
-    lifted = roots.join(above.toDF("root", "top"), "root", "left")
-    return lifted.select("id", F.coalesce("top", "root").alias("root"))
+    lifted = lookup(roots, above.toDF("root", "top"), ["root"], ["id"], "left")
+    return checkpoint(lifted.select("id", F.coalesce("top", "root").alias("root")))
 
 
 def _contract_partition(

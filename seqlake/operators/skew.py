@@ -20,13 +20,36 @@ def with_group_totals(
     group, so a small group pays for no replication. ``salt_by`` should vary within a group, and
     the key must not be null. ``rows`` is evaluated twice.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(SALTS)))
+    salted = _salted(rows, salt_by)
     aggregates = (total.alias(name) for name, total in totals.items())
     groups = salted.groupBy(key).agg(*aggregates, F.collect_set("_salt").alias("_salts"))
     per_salt = groups.select(key, *totals, F.explode("_salts").alias("_salt"))
     return salted.join(per_salt, [key, "_salt"]).select(*rows.columns, *totals)
 
 
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    salt_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a ``table`` that has few rows per key.
+
+    A table row is sent once to each salt that its key has among ``rows``, so a hot key is spread
+    over many tasks whatever the session's settings, and a rare one is not replicated. ``salt_by``
+    should vary within a key. The keys and salts of ``rows`` are evaluated twice.
+    """
+    salted = _salted(rows, salt_by)
+    salts = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
+    per_salt = table.join(salts, list(keys)).withColumn("_salt", F.explode("_salt"))
+    return salted.join(per_salt, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salted(rows: DataFrame, salt_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(SALTS)))
+
+
 def greatest_row(*order: Column | str) -> Column:
     """An aggregate: the group's greatest row as a struct, comparing its fields in ``order``.
 

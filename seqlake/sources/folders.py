@@ -24,6 +24,10 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this address."""
+        return self._system.getContentSummary(self._location).getLength()
+
     def make(self) -> Folder:
         self._system.mkdirs(self._location)
         return self
