@@ -52,7 +52,7 @@ def write_files(parts: DataFrame, folder: Folder, compress: bool = False) -> int
     address = folder.path
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = _open(address)
+        system, path = open_store(address)
         rows = (row for batch in batches for row in zip(batch["name"].to_pylist(), batch["data"]))
         for name, pieces in groupby(rows, itemgetter(0)):
             draft = f"{path}/.{uuid.uuid4().hex}.part"
@@ -76,7 +76,7 @@ def fasta_digest(folder: Folder, name: Column) -> Column:
     address = folder.path
 
     def digest(names: pa.Array) -> pa.Array:
-        system, path = _open(address)
+        system, path = open_store(address)
         return pa.array(
             [_digest(system, f"{path}/{name}") if name else None for name in names.to_pylist()],
             pa.struct([("records", pa.int64()), ("sha256", pa.string())]),
@@ -100,7 +100,8 @@ def _gzip_members(texts: pa.Array) -> pa.Array:
     return pa.array(members, pa.binary())
 
 
-def _open(address: str) -> tuple[fs.FileSystem, str]:
+def open_store(address: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a folder that is addressed the way Spark does."""
     if address.startswith("file:"):
         return fs.LocalFileSystem(), address.removeprefix("file:")
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", address))
