@@ -36,7 +36,7 @@ class Decontaminator:
 
     Windows have ``window`` tokens, of which ``min_literals`` must be no placeholders. A shorter
     item is one window, unless it has under ``min_item_tokens`` and so proves nothing. An alignment
-    is consistent if ``min_consistency`` of its slots agree.
+    is consistent if ``min_consistency`` of its slots contradict no earlier one.
     """
 
     window: int = 8
@@ -103,19 +103,21 @@ class Decontaminator:
             old, new = F.col("item_values")[step].alias("old"), F.col("values")[step].alias("new")
             return F.struct((first + step).alias("at"), kind.alias("kind"), old, new)
 
-        def different(slots: Column | str, *fields: str) -> Column:
-            values = F.transform(slots, lambda slot: F.xxhash64(*(slot[name] for name in fields)))
-            return F.size(F.array_distinct(values))
+        def contradicts_an_earlier(slot: Column) -> Column:
+            def clashes(other: Column) -> Column:
+                was_same, is_same = other.old == slot.old, other.new == slot.new
+                differs = (was_same != is_same) & (was_same | (slot.kind == NAME))
+                return (other.at < slot.at) & differs
+
+            return F.exists("slots", clashes)
 
         slots = F.filter(F.transform("kinds", token), lambda it: it.kind.isin(NUMBER, NAME, UNIT))
         alignments = matches.groupBy(*pair, F.col("at") - first).agg(
             _union(F.sequence(first, first + F.size("kinds") - 1)).alias("covered"),
             _union(slots).alias("slots"),
         )
-        names = F.filter("slots", lambda slot: slot.kind == NAME)
-        split = different("slots", "old", "new") - different("slots", "old")
-        merged = different(names, "old", "new") - different(names, "new")
-        return alignments.where(split + merged <= (1 - self.min_consistency) * F.size("slots"))
+        conflicts = F.size(F.filter("slots", contradicts_an_earlier))
+        return alignments.where(conflicts <= (1 - self.min_consistency) * F.size("slots"))
 
     def _item_windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, verbatim, tokens in _readings(batches):
