@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml import Model, Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel, RandomForestClassifier
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    NaiveBayes,
+    NaiveBayesModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,20 +24,26 @@ from seqlake.genome import ALL_SEGMENTS, INTERNAL_SEGMENTS, SURFACE_SEGMENTS
 from seqlake.operators import splits
 from seqlake.operators.features import Vocabulary
 from seqlake.operators.kmers import DEFAULT_WIDTH
-from seqlake.operators.regression import MAX_ITERATIONS, SoftmaxModel, fit_softmax
-from seqlake.runtime import concurrently
+from seqlake.runtime import concurrently, spread
 
 LOGISTIC_REGRESSION = "logistic_regression"
 RANDOM_FOREST = "random_forest"
 NAIVE_BAYES = "naive_bayes"
-ALGORITHMS = (LOGISTIC_REGRESSION, RANDOM_FOREST, NAIVE_BAYES)
-MODEL_TYPES = {kind.__name__: kind for kind in (SoftmaxModel, PipelineModel, NaiveBayesModel)}
+MODEL_TYPES = {
+    LOGISTIC_REGRESSION: LogisticRegressionModel,
+    RANDOM_FOREST: RandomForestClassificationModel,
+    NAIVE_BAYES: NaiveBayesModel,
+}
+ALGORITHMS = tuple(MODEL_TYPES)
 
 MAX_CLASSES = 60
-FOREST_FEATURES = 2048
+MAX_ITERATIONS = 30
+FOREST_ROWS = 50_000
 
-_MIN_TASK_WINDOWS = 300_000
+_FOREST_TASK_CELLS = 16_000_000
 _MAX_TASK_WINDOWS = 24_000_000
+# MLlib makes a whole gradient for each block of rows, so blocks must be larger than a gradient.
+_BLOCK_MEGABYTES = 32.0
 
 
 class Task(NamedTuple):
@@ -64,25 +75,40 @@ def task_rows(examples: DataFrame, task: Task) -> DataFrame:
     return examples.where(usable).withColumn("actual", actual)
 
 
+def held_out_rows(rows: DataFrame, classes: Iterable[str]) -> DataFrame:
+    """The test side of `task_rows`, as far as it is of the ``classes`` that a model knows."""
+    return rows.where((F.col("side") == splits.TEST) & F.col("actual").isin(list(classes)))
+
+
 @dataclass(frozen=True)
 class Classifier:
-    """A trained model together with the vocabulary and class names that it depends on."""
+    """A trained model together with the vocabulary and the classes that it depends on.
+
+    Where there was nothing to tell apart, it has no model and answers with the class shares.
+    """
 
     algorithm: str
     vocabulary: Vocabulary
-    classes: tuple[str, ...]
-    model: SoftmaxModel | Model
+    class_sizes: dict[str, int]
+    model: Model | None
+
+    @property
+    def losses(self) -> list[float]:
+        """The objective per iteration of a linear model that has just been trained."""
+        is_linear = isinstance(self.model, LogisticRegressionModel) and self.model.hasSummary
+        return self.model.summary.objectiveHistory if is_linear else []
 
     def score(self, sequences: DataFrame) -> DataFrame:
         """Replace ``seq`` by ``scores``, a probability per class. Works on a stream as well."""
-        kept = sequences.drop("seq").columns
-        if not self.classes:
-            nothing = F.array().cast("array<struct<label: string, probability: double>>")
-            return sequences.select(*kept, nothing.alias("scores"))
-        scored = self.model.transform(sequences.withColumn("features", self.vocabulary.tf_idf()))
+        kept, sizes = sequences.drop("seq").columns, self.class_sizes.values()
+        if self.model is None:
+            scored, probabilities = sequences, F.lit([size / sum(sizes) for size in sizes])
+        else:
+            vectors = sequences.withColumn("features", self.vocabulary.tf_idf())
+            scored, probabilities = self.model.transform(vectors), vector_to_array("probability")
         scores = F.arrays_zip(
-            F.lit(list(self.classes)).alias("label"),
-            vector_to_array(F.col("probability")).alias("probability"),
+            F.lit(list(self.class_sizes)).cast("array<string>").alias("label"),
+            probabilities.cast("array<double>").alias("probability"),
         )
         return scored.select(*kept, scores.alias("scores"))
 
@@ -95,7 +121,7 @@ class Classifier:
 class Experiment:
     """The two sides of a task, with features and classes taken from the training side alone.
 
-    Vectors are twelve times the size of their letters and cheap to make, so they are not stored.
+    Vectors are twelve times the size of their letters, so they are kept only during a fit.
     """
 
     train: DataFrame
@@ -114,8 +140,7 @@ class Experiment:
         )
         if len(sizes) > MAX_CLASSES:
             raise ValueError(f"over {MAX_CLASSES} classes; fold the rare ones together first")
-        test = rows.where((F.col("side") == splits.TEST) & F.col("actual").isin(list(sizes)))
-        return cls(train, test, vocabulary, sizes)
+        return cls(train, held_out_rows(rows, sizes), vocabulary, sizes)
 
     @property
     def classes(self) -> tuple[str, ...]:
@@ -126,60 +151,54 @@ class Experiment:
         return sum(self.class_sizes.values())
 
     def fit(self, algorithm: str, **options: int) -> Classifier:
-        """Train one of the `ALGORITHMS`. With nothing to tell apart, class shares are the model."""
+        """Train one of the `ALGORITHMS` on all features."""
         train = {
             LOGISTIC_REGRESSION: self._logistic_regression,
             RANDOM_FOREST: self._random_forest,
             NAIVE_BAYES: self._naive_bayes,
         }[algorithm]
         learnable = len(self.classes) > 1 and len(self.vocabulary) > 0
-        model = train(**options) if learnable else self._class_shares()
-        return Classifier(algorithm, self.vocabulary, self.classes, model)
+        model = train(**options) if learnable else None
+        return Classifier(algorithm, self.vocabulary, self.class_sizes, model)
 
     def _vectors(self, rows: DataFrame) -> DataFrame:
         label = F.array_position(F.lit(list(self.classes)), F.col("actual")) - 1.0
-        return rows.select(label.alias("label"), self.vocabulary.tf_idf().alias("features"))
-
-    def _class_shares(self) -> SoftmaxModel:
-        weights = np.zeros((len(self.vocabulary) + 1, len(self.classes)))
-        weights[-1] = np.log(list(self.class_sizes.values()))
-        return SoftmaxModel(weights)
+        # Told the number of classes, MLlib needs no pass to count them and no row of each.
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(self.classes)}}
+        features = self.vocabulary.tf_idf().alias("features")
+        return rows.select(label.alias("label", metadata=nominal), features)
 
-    def _in_fixed_order(self, windows_per_task: int) -> DataFrame:
-        """The training rows, like beside like, in partitions that depend on nothing but them.
-
-        Bootstrap draws and floating-point sums then repeat from run to run.
-        """
+    def _logistic_regression(self, max_iterations: int = MAX_ITERATIONS) -> Model:
+        """Each task returns a whole gradient, which pays off only for a like amount of data."""
         windows = int(self.vocabulary.occurrences.sum())
         cores = self.train.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(1 + windows // windows_per_task, cores), windows // _MAX_TASK_WINDOWS)
-        placed = self.train.repartition(tasks, "accession")
-        return placed.sortWithinPartitions("segment", "seq", "accession")
-
-    def _logistic_regression(self, max_iterations: int = MAX_ITERATIONS) -> SoftmaxModel:
-        width, classes = len(self.vocabulary), len(self.classes)
-        # Each task returns a whole gradient, which pays off only for a like amount of data.
-        vectors = self._vectors(self._in_fixed_order(max(width * classes // 2, _MIN_TASK_WINDOWS)))
-        return fit_softmax(vectors, width, classes, max_iterations=max_iterations)
+        worthwhile = 1 + 2 * windows // (len(self.vocabulary) * len(self.classes))
+        tasks = max(min(worthwhile, cores), windows // _MAX_TASK_WINDOWS)
+        regression = LogisticRegression(
+            family="multinomial",
+            regParam=0.01,
+            maxIter=max_iterations,
+            maxBlockSizeInMB=_BLOCK_MEGABYTES,
+        )
+        return _fit_persisted(regression, self._vectors(spread(self.train).coalesce(tasks)))
 
-    def _naive_bayes(self) -> NaiveBayesModel:
+    def _naive_bayes(self) -> Model:
         return NaiveBayes(modelType="multinomial", smoothing=1.0).fit(self._vectors(self.train))
 
-    def _random_forest(self, max_features: int = FOREST_FEATURES) -> PipelineModel:
-        """MLlib's trees hold every row densely, so they get the k-mers that mark classes best."""
-        vectors = self._vectors(self._in_fixed_order(_MIN_TASK_WINDOWS))
-        chosen = self._telling_features(vectors, max_features)
-        slicer = VectorSlicer(inputCol="features", outputCol="chosen", indices=chosen)
-        forest = RandomForestClassifier(
-            featuresCol="chosen", numTrees=60, maxDepth=12, maxBins=32, seed=splits.SEED
-        )
-        return Pipeline(stages=[slicer, forest]).fit(vectors)
-
-    def _telling_features(self, vectors: DataFrame, limit: int) -> list[int]:
-        """Classes take turns to pick the feature whose mean weight most exceeds the others'."""
-        sums = vectors.groupBy("label").agg(vector_to_array(Summarizer.sum(F.col("features"))))
-        inside = np.stack(sums.toArrow().sort_by("label").column(1).to_numpy())
-        sizes = np.array(list(self.class_sizes.values()))[:, None]
-        excess = inside / sizes - (inside.sum(axis=0) - inside) / (self.train_rows - sizes)
-        best_turn = np.argsort(-excess.round(12), kind="stable").argsort().min(axis=0)
-        return sorted(np.argsort(best_turn, kind="stable")[:limit].tolist())
+    def _random_forest(self, max_rows: int = FOREST_ROWS) -> Model:
+        """MLlib's trees hold every row densely, so about ``max_rows`` are drawn by hash.
+
+        They lie in partitions that depend on nothing but them, so bootstrap draws repeat.
+        """
+        drawn = self.train.where(F.pmod(F.xxhash64("accession"), self.train_rows) < max_rows)
+        tasks = 4 + min(self.train_rows, max_rows) * len(self.vocabulary) // _FOREST_TASK_CELLS
+        placed = drawn.repartition(tasks, "accession").sortWithinPartitions("accession")
+        forest = RandomForestClassifier(numTrees=60, maxDepth=12, maxBins=32, seed=splits.SEED)
+        return _fit_persisted(forest, self._vectors(placed))
+
+
+def _fit_persisted(estimator: Estimator, vectors: DataFrame) -> Model:
+    try:
+        return estimator.fit(vectors.persist())
+    finally:
+        vectors.unpersist()

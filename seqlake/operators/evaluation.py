@@ -27,9 +27,9 @@ def is_candidate() -> Column:
     return (F.col("predicted") != F.col("actual")) & (F.col("confidence") >= CANDIDATE_CONFIDENCE)
 
 
-def is_accepted() -> Column:
+def is_accepted(confidence: str = "confidence") -> Column:
     """Whether a prediction is sure enough to stand in for a missing label."""
-    return F.zeroifnull("confidence") >= ACCEPTED_CONFIDENCE
+    return F.zeroifnull(confidence) >= ACCEPTED_CONFIDENCE
 
 
 def metrics(scored: DataFrame, keys: Sequence[str] = MODEL_KEYS) -> DataFrame:

@@ -11,6 +11,8 @@ MANIFEST = "landing/manifest"
 SEQUENCES = "silver/sequences"
 ARCHIVE = "silver/archive"
 MALFORMED_METADATA = "silver/malformed_metadata"
+FILE_RECORDS = "silver/file_records"
+RECORD_SOURCES = "silver/record_sources"
 GATE_LEDGER = "silver/quality_gate_ledger"
 LABEL_PROVENANCE = "silver/label_provenance"
 
@@ -28,10 +30,12 @@ TRAINING_LOSS = "models/training_loss"
 MODEL_METRICS = "models/metrics"
 SCALE_CURVE = "models/scale_curve"
 IMPUTED_SEGMENTS = "models/imputed_segments"
+ANNOTATIONS = "models/annotations"
 CANDIDATES = "models/reassortant_candidates"
 
 SIMILARITY_EDGES = "graph/similarity_edges"
 LINEAGE_MEMBERS = "graph/lineage_members"
+PLACEMENTS = "graph/placements"
 REASSORTMENT_EDGES = "graph/reassortment_edges"
 SPREAD_ARCS = "graph/spread_edges"
 LINEAGE_CENTRALITY = "graph/lineage_centrality"
@@ -40,6 +44,9 @@ CANDIDATE_LINEAGES = "graph/candidate_lineages"
 GRAPH_VERTICES = "graph/store/vertices"
 GRAPH_EDGES = "graph/store/edges"
 
+# A lake within the lake, for what is derived from the curated sequences of earlier loads.
+CURATED = "curated"
+
 MART_TABLE = "mart/{name}"
 
 # The partition column of tables in which the segment may be unknown.

@@ -13,8 +13,8 @@ from seqlake.operators.classifiers import Classifier, Experiment, Task, task_row
 from seqlake.operators.copies import representatives
 from seqlake.operators.features import Vocabulary
 from seqlake.plans import layout
-from seqlake.runtime import checkpoint, concurrently, local_frame
-from seqlake.sources.lake import Lake, report_rows, unique_name
+from seqlake.runtime import checkpoint, concurrently, local_frame, stage
+from seqlake.sources.lake import Lake, Table, report_rows, unique_name
 
 ModelKey = tuple[str, str]
 
@@ -24,28 +24,35 @@ _KEYS = list(evaluation.MODEL_KEYS)
 def save_classifier(lake: Lake, name: str, classifier: Classifier) -> None:
     """Store a classifier. Its vocabulary is written last and names the model that goes with it."""
     home = layout.CLASSIFIER.format(name=name)
-    model_folder = f"{home}/model/{unique_name()}"
-    classifier.model.save(lake.folder(model_folder).path)
-    lake.table(f"{home}/vocabulary").write(
+    model_folder = classifier.model and f"{home}/model/{unique_name()}"
+    if model_folder:
+        classifier.model.save(lake.folder(model_folder).path)
+    _vocabulary_table(lake, name).write(
         classifier.vocabulary.to_frame(),
         k=classifier.vocabulary.k,
         algorithm=classifier.algorithm,
-        classes=classifier.classes,
-        model_type=type(classifier.model).__name__,
+        class_sizes=classifier.class_sizes,
         model_folder=model_folder,
     )
 
 
-def load_classifier(lake: Lake, name: str) -> Classifier:
-    table = lake.table(f"{layout.CLASSIFIER.format(name=name)}/vocabulary")
-    saved = table.properties()
-    model_type = classifiers.MODEL_TYPES[saved["model_type"]]
+def load_classifier(lake: Lake, name: str) -> Classifier | None:
+    """The classifier that was last saved under ``name``, if any."""
+    table = _vocabulary_table(lake, name)
+    if not (saved := table.properties()):
+        return None
+    model_type, folder = classifiers.MODEL_TYPES[saved["algorithm"]], saved["model_folder"]
     vocabulary, model = concurrently(
         lake.spark,
         lambda: Vocabulary.from_frame(table.read(), saved["k"]),
-        lambda: model_type.load(lake.folder(saved["model_folder"]).path),
+        lambda: folder and model_type.load(lake.folder(folder).path),
     )
-    return Classifier(saved["algorithm"], vocabulary, tuple(saved["classes"]), model)
+    return Classifier(saved["algorithm"], vocabulary, saved["class_sizes"], model)
+
+
+def saved_versions(lake: Lake) -> list[int]:
+    """How often the model of each task has been saved."""
+    return [_vocabulary_table(lake, task.name).version() for task in classifiers.TASKS]
 
 
 def store_split(lake: Lake, sequences: DataFrame) -> DataFrame:
@@ -106,9 +113,13 @@ def record_scale_curve(lake: Lake, sequences: DataFrame) -> DataFrame:
 def impute_missing_segments(
     lake: Lake, sequences: DataFrame, algorithm: str = classifiers.NAIVE_BAYES
 ) -> DataFrame:
-    """Predict and store the segment of each unique sequence that lacks one."""
+    """Predict and store the segment of each unique sequence that lacks one.
+
+    The saved segment model is used; only a lake without one has ``algorithm`` trained.
+    """
     unique = representatives(sequences, "segment", "isolate", "subtype", "title", "seq")
-    classifier = train_segment_classifier(unique, algorithm)
+    saved = load_classifier(lake, classifiers.SEGMENT_TASK.name)
+    classifier = saved or train_segment_classifier(unique, algorithm)
     unlabelled = unique.where(F.col("segment").isNull()).withColumn("seq_length", F.length("seq"))
     guesses = classifier.predict(unlabelled).select(
         "accession",
@@ -117,7 +128,7 @@ def impute_missing_segments(
         "confidence",
         evaluation.is_accepted().alias("accepted"),
         "title",
-        F.lit(algorithm).alias("algorithm"),
+        F.lit(classifier.algorithm).alias("algorithm"),
     )
     stored = lake.table(layout.IMPUTED_SEGMENTS).write(guesses)
     counts = F.count("*").alias("records"), F.count_if("accepted").alias("accepted")
@@ -132,22 +143,66 @@ def flag_reassortants(
 ) -> DataFrame:
     """Judge held-out internal genes by subtype, and store those that surely look like another.
 
-    Such a gene has probably been swapped into a virus with other surface genes.
+    Such a gene has probably been swapped into a virus with other surface genes. The saved model
+    of that task is used; only a lake without one has ``algorithm`` trained.
     """
     origin = ["country", "region", "collection_year", "host"]
     examples = classifiers.labelled_examples(sequences, *origin)
-    experiment = Experiment.prepare(task_rows(examples, classifiers.INTERNAL_TASK))
-    predicted = experiment.fit(algorithm).predict(experiment.test)
+    rows = task_rows(examples, classifiers.INTERNAL_TASK)
+    saved = load_classifier(lake, classifiers.INTERNAL_TASK.name)
+    classifier = saved or Experiment.prepare(rows).fit(algorithm)
+    predicted = classifier.predict(classifiers.held_out_rows(rows, classifier.class_sizes))
     verdict = ["actual", "predicted", "confidence", evaluation.is_candidate().alias("is_candidate")]
     judged = checkpoint(predicted.select("accession", "strain", "segment", *origin, *verdict))
     flagged = judged.where("is_candidate").drop("is_candidate")
-    stored = lake.table(layout.CANDIDATES).write(flagged.withColumn("algorithm", F.lit(algorithm)))
+    flagged = flagged.withColumn("algorithm", F.lit(classifier.algorithm))
+    stored = lake.table(layout.CANDIDATES).write(flagged)
     pairs = stored.groupBy("actual", "predicted").count()
     commonest = report_rows(pairs.orderBy(F.desc("count"), "actual", "predicted").limit(15))
     lake.write_report("reassortant_candidates", candidates=stored.count(), pairs=commonest)
     return judged
 
 
+def annotate(lake: Lake, records: DataFrame, archive: DataFrame) -> DataFrame:
+    """Store the segment and then the subtype that the best saved models see in clean records.
+
+    Models are trained on ``archive`` only if the lake lacks any. A missing segment is filled where
+    the prediction is sure, and the segment decides which of the two subtype models is asked.
+    """
+    if not all(saved_versions(lake)):
+        compare_models(lake, archive)
+    loading = (partial(load_classifier, lake, task.name) for task in classifiers.TASKS)
+    best = dict(zip(classifiers.TASKS, concurrently(lake.spark, *loading)))
+
+    def predict(task: Task, rows: DataFrame) -> DataFrame:
+        names = {"predicted": f"predicted_{task.target}", "confidence": f"{task.target}_confidence"}
+        predicted = best[task].predict(rows.withColumn("letters", F.col("seq")))
+        return predicted.drop("scores").withColumnsRenamed({**names, "letters": "seq"})
+
+    given = records.select("accession", "segment", "subtype", "title", "seq")
+    guess = F.col("predicted_segment").cast("int")
+    sure = F.when(evaluation.is_accepted("segment_confidence"), guess)
+    filled = {"predicted_segment": guess, "filled_segment": F.coalesce("segment", sure)}
+    placed = stage(predict(classifiers.SEGMENT_TASK, given).withColumns(filled))
+    annotated = placed.where(F.col("filled_segment").isNull())
+    for task in (classifiers.SURFACE_TASK, classifiers.INTERNAL_TASK):
+        own = placed.where(F.col("filled_segment").isin(*task.segments))
+        annotated = annotated.unionByName(predict(task, own), allowMissingColumns=True)
+
+    annotated = annotated.withColumn("seq_length", F.length("seq")).drop("seq")
+    stored = lake.table(layout.ANNOTATIONS).write(annotated)
+    lake.write_report(
+        "annotation",
+        algorithms={task.name: classifier.algorithm for task, classifier in best.items()},
+        segments_filled=stored.agg(F.count("filled_segment") - F.count("segment")).first()[0],
+    )
+    return stored
+
+
+def _vocabulary_table(lake: Lake, name: str) -> Table:
+    return lake.table(f"{layout.CLASSIFIER.format(name=name)}/vocabulary")
+
+
 def _test_scores(
     experiments: Mapping[str, Experiment], models: Mapping[ModelKey, Classifier]
 ) -> DataFrame:
@@ -186,8 +241,7 @@ def _training_losses(lake: Lake, models: Mapping[ModelKey, Classifier]) -> DataF
     rows = (
         (task, algorithm, iteration, loss)
         for (task, algorithm), classifier in models.items()
-        if algorithm == classifiers.LOGISTIC_REGRESSION
-        for iteration, loss in enumerate(classifier.model.losses)
+        for iteration, loss in enumerate(classifier.losses)
     )
     schema = "task string, algorithm string, iteration int, loss double"
     return local_frame(lake.spark, rows, schema)

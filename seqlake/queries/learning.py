@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seqlake.operators import classifiers, splits, studies
 from seqlake.operators.classifiers import Experiment, Task
 from seqlake.operators.copies import labelled_representatives
-from seqlake.plans import models
+from seqlake.plans import landing, models, silver
 from seqlake.sources.inputs import read_input
 from seqlake.sources.lake import Lake
 
@@ -73,6 +73,14 @@ def find_reassortant_candidates(spark: SparkSession, data_dir: str) -> DataFrame
     return judged.drop("region", "collection_year", "host")
 
 
+def annotate_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict segment and subtype of newly cleaned records with the lake's best saved models."""
+    inbox = Lake.scratch(spark)
+    landing.import_tables(inbox, data_dir)
+    records, archive = silver.build_clean_table(inbox), _sequences(spark, data_dir)
+    return models.annotate(Lake.configured(spark), records, archive).drop("title", "seq_length")
+
+
 def subtype_feature_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap in macro F1 between telling subtype from surface genes and from internal genes."""
     return studies.gene_group_contrast(classifiers.labelled_examples(_sequences(spark, data_dir)))
@@ -81,7 +89,7 @@ def subtype_feature_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear segment model's loss per iteration, and whether it had settled."""
     experiment = Experiment.prepare(_rows(spark, data_dir, classifiers.SEGMENT_TASK))
-    return studies.loss_curve(spark, experiment.fit(classifiers.LOGISTIC_REGRESSION).model.losses)
+    return studies.loss_curve(spark, experiment.fit(classifiers.LOGISTIC_REGRESSION).losses)
 
 
 def training_scale_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,18 +6,17 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from seqlake import cli
 from seqlake.errors import IntegrityError
 from seqlake.operators import classifiers, evaluation, splits, studies
 from seqlake.operators.classifiers import Experiment
-from seqlake.operators.regression import fit_softmax
-from seqlake.plans import layout, models
+from seqlake.plans import landing, layout, models, silver
 from seqlake.queries import learning, learning_sql
 from seqlake.runtime import local_frame
 from seqlake.sources.inputs import read_input
+from seqlake.sources.lake import LAKE_SETTING, Lake
 from tests.support import assert_same_rows, kmers_of, read_table, rows_of, run_sql
 
 
@@ -40,21 +39,22 @@ def held_out(folder):
     return {(accession,) for accession, _, _, side in sides if side == "test"}
 
 
-def test_regression_reaches_the_same_optimum_as_mllib(spark):
-    rng = np.random.default_rng(5)
-    features = rng.random((400, 6)) * (rng.random((400, 6)) < 0.6) * [1, 10, 0.1, 1, 1, 0]
-    labels = (features[:, :3] * [1, 0.1, 10] + rng.random((400, 3))).argmax(axis=1)
-    rows = [
-        (float(label), Vectors.sparse(6, np.flatnonzero(row), row[row > 0]))
-        for label, row in zip(labels, features)
-    ]
-    examples = spark.createDataFrame(rows, ["label", "features"]).repartition(14)
-    own = fit_softmax(examples, width=6, classes=3)
-    mllib = LogisticRegression(regParam=0.01, family="multinomial").fit(examples)
-    history = mllib.summary.objectiveHistory
-    assert (own.losses[0], own.losses[-1]) == pytest.approx((history[0], history[-1]), rel=1e-5)
-    expected = features @ mllib.coefficientMatrix.toArray().T + mllib.interceptVector.toArray()
-    np.testing.assert_allclose(features @ own.weights[:-1] + own.weights[-1], expected, atol=0.02)
+@pytest.fixture(scope="module")
+def trained_lake(spark, medium_dir, tmp_path_factory):
+    lake = Lake(spark, str(tmp_path_factory.mktemp("trained")))
+    landing.import_tables(lake, medium_dir)
+    silver.build_clean_table(lake)
+    silver.start_archive(lake, read_input(spark, medium_dir, "curated_sequences"))
+    cli.main(["train", "--lake", lake.root.path])
+    return lake
+
+
+def test_the_forest_sees_every_feature_and_scores_every_row_also_from_a_sample(segment_rows):
+    experiment = Experiment.prepare(segment_rows)
+    forest = experiment.fit(classifiers.RANDOM_FOREST, max_rows=experiment.train_rows // 2)
+    assert forest.model.numFeatures == len(experiment.vocabulary) > 20_000
+    scored = forest.predict(experiment.test).dropna(subset="predicted")
+    assert scored.count() == experiment.test.count()
 
 
 @pytest.mark.parametrize(
@@ -102,9 +102,9 @@ def test_training_copes_with_one_class_or_none(lake, segment_rows, kept, guess):
     assert set(rows_of(predicted, "predicted", "confidence")) == {guess}
 
 
-def test_comparison_keeps_the_best_model_of_each_task(spark, lake, medium_dir):
-    table = models.compare_models(lake, read_input(spark, medium_dir, "curated_sequences"))
-    results = table.collect()
+def test_comparison_keeps_the_best_model_of_each_task(trained_lake):
+    lake = trained_lake
+    results = lake.table(layout.MODEL_METRICS).read().collect()
     assert len(results) == 9
     for task, least in {"segment": 0.9, "subtype_surface": 0.7, "subtype_internal": 0.65}.items():
         own = [row for row in results if row.task == task]
@@ -118,6 +118,37 @@ def test_comparison_keeps_the_best_model_of_each_task(spark, lake, medium_dir):
     assert lake.table(layout.TRAINING_LOSS).read().select("task").distinct().count() == 3
 
 
+def test_new_records_are_annotated_by_saved_models(spark, trained_lake, medium_dir, monkeypatch):
+    monkeypatch.delattr(Experiment, "fit")
+    session = spark.newSession()
+    session.conf.set(LAKE_SETTING, trained_lake.root.path)
+    annotated = learning.annotate_new_records(session, medium_dir)
+    rows = annotated.collect()
+    assert len(rows) == silver.read_clean_table(trained_lake).count()
+    assert np.mean([row.predicted_segment == row.segment for row in rows if row.segment]) >= 0.9
+    for row in rows:
+        sure = row.predicted_segment if row.segment_confidence >= 0.9 else None
+        assert row.filled_segment == (row.segment or sure)
+        assert (row.predicted_subtype is None) == (row.filled_segment is None)
+    classes = dict(rows_of(learning.subtype_classes(spark, medium_dir), "subtype", "class_name"))
+    for segments, least in (((4, 6), 0.7), ((1, 2, 3, 5, 7, 8), 0.5)):
+        own = [row for row in rows if row.filled_segment in segments and row.subtype]
+        hits = [row.predicted_subtype == classes.get(row.subtype, "OTHER") for row in own]
+        assert np.mean(hits) >= least
+
+
+def test_later_jobs_use_the_saved_models_and_skip_finished_work(trained_lake, monkeypatch, capsys):
+    monkeypatch.delattr(Experiment, "fit")
+    best, archive = trained_lake.read_report("models")["best"], trained_lake.table(layout.ARCHIVE)
+    imputed = models.impute_missing_segments(trained_lake, archive.read())
+    assert set(rows_of(imputed, "algorithm")) == {(best["segment"],)}
+    assert accuracy(models.flag_reassortants(trained_lake, archive.read()), "actual") >= 0.65
+    for name, status in (("train", "skipped"), ("annotate", "finished"), ("annotate", "skipped")):
+        cli.main([name, "--lake", trained_lake.root.path])
+        assert capsys.readouterr().out.split()[:2] == [name, status]
+    assert trained_lake.read_report("annotation")["algorithms"] == best
+
+
 def test_imputed_segments_are_those_of_the_nearest_labelled_sequences(spark, medium_dir):
     table = read_table(medium_dir, "curated_sequences")
     sets = {row["accession"]: set(kmers_of(row["seq"])) for row in table}
@@ -187,6 +218,21 @@ def test_every_word_length_is_judged_on_the_same_rows(spark, small_dir):
     assert all(0 < row.vocabulary_size <= 4**row.k and row.accuracy > 0.5 for row in results)
 
 
+def test_words_of_eight_letters_tell_the_subtype(spark, medium_dir):
+    examples = classifiers.labelled_examples(read_input(spark, medium_dir, "curated_sequences"))
+    rows = classifiers.task_rows(examples, classifiers.SURFACE_TASK)
+    result = studies.width_accuracy(rows, [8]).first()
+    assert result.train_rows >= 200 and result.accuracy >= 0.7
+
+
+def test_the_scale_curve_is_exported(lake, sequences, monkeypatch):
+    monkeypatch.setattr(studies, "SCALE_ITERATIONS", 1)
+    curve = models.record_scale_curve(lake, sequences)
+    exports = lake.folder("exports/scale_curve").path
+    exported = lake.spark.read.csv(f"{exports}/*", curve.schema, header=True)
+    assert curve.count() == len(splits.SAMPLE_PERCENTS) and rows_of(exported) == rows_of(curve)
+
+
 def test_surface_genes_tell_the_subtype_better(spark, medium_dir):
     contrast = learning.subtype_feature_contrast(spark, medium_dir).first()
     assert contrast.f1_surface > contrast.f1_internal >= 0.4
