@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections import Counter, deque
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_VISITS_AT_ONCE = 1 << 20
-
 
 def number_vertices(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The sorted vertex names, and ``src`` and ``dst`` as positions among them."""
@@ -28,75 +24,3 @@ def smallest_connected(count: int, src: np.ndarray, dst: np.ndarray) -> np.ndarr
         apart = root[src] != root[dst]
         src, dst = root[src[apart]], root[dst[apart]]
     return root
-
-
-def louvain(src: np.ndarray, dst: np.ndarray, weights: np.ndarray, total: int) -> np.ndarray:
-    """The community of each vertex (Blondel et al., 2008).
-
-    Arcs come in both directions. ``total`` is the arc weight of the whole graph, of which this
-    may be one component.
-    """
-    count = int(src.max()) + 1
-    keys, merged = np.unique(src.astype(np.int64) * count + dst, return_inverse=True)
-    src, dst, weights = keys // count, keys % count, np.bincount(merged, weights).astype(np.int64)
-    _, community = np.unique(_move_vertices(count, src, dst, weights, total), return_inverse=True)
-    if community.max() + 1 == count:
-        return community
-    return louvain(community[src], community[dst], weights, total)[community]
-
-
-def _move_vertices(
-    count: int, src: np.ndarray, dst: np.ndarray, weights: np.ndarray, total: int
-) -> list[int]:
-    neighbours = [[] for _ in range(count)]
-    for one, other, weight in np.column_stack([src, dst, weights])[src != dst].tolist():
-        neighbours[one].append((other, weight))
-    strength = np.bincount(src, weights).astype(np.int64).tolist()
-    community, volume = list(range(count)), list(strength)
-    waiting, is_waiting = deque(range(count)), [True] * count
-    while waiting:
-        vertex = waiting.popleft()
-        is_waiting[vertex] = False
-        own, ties = community[vertex], Counter({community[vertex]: 0})
-        for other, weight in neighbours[vertex]:
-            ties[community[other]] += weight
-        volume[own] -= strength[vertex]
-        best = max(ties, key=lambda group: ties[group] * total - strength[vertex] * volume[group])
-        volume[best] += strength[vertex]
-        community[vertex] = best
-        for other, _ in neighbours[vertex] if best != own else ():
-            if community[other] != best and not is_waiting[other]:
-                is_waiting[other] = True
-                waiting.append(other)
-    return community
-
-
-def dependencies(count: int, src: np.ndarray, dst: np.ndarray, sources: np.ndarray) -> np.ndarray:
-    """Per vertex, the shares of shortest paths from ``sources`` through it (Brandes, 2001).
-
-    Arcs come in both directions. Several searches run at once, each in its own copy of the
-    vertex numbers.
-    """
-    degree = np.bincount(src, minlength=count)
-    first, targets = degree.cumsum() - degree, dst[np.argsort(src, kind="stable")]
-    totals = np.zeros(count)
-    at_once = 1 + _VISITS_AT_ONCE // len(src)
-    for batch in (sources[start : start + at_once] for start in range(0, len(sources), at_once)):
-        frontier = np.arange(len(batch)) * count + batch
-        paths, credit, levels = np.zeros(len(batch) * count), np.zeros(len(batch) * count), []
-        paths[frontier] = 1
-        while len(frontier):
-            vertex = frontier % count
-            fan = degree[vertex]
-            places = np.arange(fan.sum()) + np.repeat(first[vertex] - (fan.cumsum() - fan), fan)
-            heads = np.repeat(frontier - vertex, fan) + targets[places]
-            onward = paths[heads] == 0
-            tails, heads = np.repeat(frontier, fan)[onward], heads[onward]
-            np.add.at(paths, heads, paths[tails])
-            levels.append((tails, heads))
-            heads = np.sort(heads)
-            frontier = heads[np.diff(heads, prepend=-1) > 0]
-        for tails, heads in reversed(levels[1:]):
-            np.add.at(credit, tails, paths[tails] / paths[heads] * (1 + credit[heads]))
-        totals += credit.reshape(len(batch), count).sum(axis=0)
-    return totals

@@ -1,47 +1,48 @@
-"""Communities of high modularity, by the Louvain method.
+"""Communities of high modularity, by a synchronous Louvain method (Blondel et al., 2008).
 
-No community spans two components, so components are divided independently and in parallel. One
-that is too large for a task is coarsened by moving all its vertices at once with joins, level by
-level, until it fits or no move gains anything.
+In a sweep, joins tell every vertex which neighbouring community suits it best, and many move at
+once. A sweep that fails to raise modularity is undone and repeated with half the movers, so the
+search cannot go in circles. When little is left to gain, communities become the vertices of the
+next level. The levels end when no move gains anything, and the original vertices then settle in
+the communities found. No task holds a component, a community or the arcs of a hub.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import itertools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqlake.kernels import graphs
 from seqlake.operators.graph.basics import both_directions
-from seqlake.operators.graph.components import connected_components
-from seqlake.operators.skew import with_group_totals
-from seqlake.runtime import checkpoint, stage
-
-ARCS_PER_TASK = 1_000_000
+from seqlake.operators.skew import lookup, with_group_totals
+from seqlake.runtime import stage
 
-# A level ends after this many sweeps, or once at most this share of vertices wants to move.
-_MAX_SWEEPS = 24
-_RESTLESS_SHARE = 0.002
+# A level has converged when all the moves still wished for add up to less modularity than this.
+LEVEL_TOLERANCE = 0.01
+FINAL_TOLERANCE = 0.002
 
 
-def louvain_communities(edges: DataFrame, arcs_per_task: int = ARCS_PER_TASK) -> DataFrame:
+def louvain_communities(edges: DataFrame) -> DataFrame:
     """Per vertex, the smallest vertex of its ``community`` and that community's ``members``.
 
     Weights play no role. The result does not depend on row order or partitioning.
     """
-    edges = checkpoint(edges.select("src", "dst"))
-    components = connected_components(edges).select(F.col("id").alias("src"), "component")
-    arcs = both_directions(edges.join(components, "src")).withColumn("weight", F.lit(1))
-    labels = checkpoint(_divide(arcs, 2 * edges.count(), arcs_per_task))
+    arcs = stage(both_directions(edges.select("src", "dst")).withColumn("weight", F.lit(1)))
+    # Through its weightless loop, a vertex hears of its own community.
+    loops = arcs.withColumns({"dst": F.col("src"), "weight": F.lit(0)}).distinct()
+    links, total = _with_strengths(arcs.union(loops)), arcs.count()
+    start = _singletons(links).drop("label").join(_divide(links, total), "id")
+    labels, _ = _move_vertices(links, stage(start), total, FINAL_TOLERANCE)
     named = with_group_totals(labels, "label", ["id"], community=F.min("id"), members=F.count("*"))
     return named.drop("label")
 
 
 def with_communities(edges: DataFrame, division: DataFrame) -> DataFrame:
     """Add the ``src_community`` and ``dst_community`` of each edge."""
-    for end in ("src", "dst"):
-        edges = edges.join(division.select("id", "community").toDF(end, f"{end}_community"), end)
+    for end, other in (("src", "dst"), ("dst", "src")):
+        named = division.select("id", "community").toDF(end, f"{end}_community")
+        edges = lookup(edges, named, [end], [other])
     return edges
 
 
@@ -63,74 +64,85 @@ def modularity(links: DataFrame) -> float | None:
     return links.agg(2 * F.sum("inner_links") / total - F.sum(volume**2) / total**2).first()[0]
 
 
-def _divide(arcs: DataFrame, total: int, arcs_per_task: int) -> DataFrame:
-    """Per vertex of the weighted ``arcs``, a ``label`` that names its community."""
-    arcs = stage(arcs)
-    sizes = arcs.groupBy("component").count()
-    oversized = sizes.where(F.col("count") > arcs_per_task)
-    if oversized.isEmpty():
-        return _divide_in_tasks(arcs, total)
-    oversized = stage(oversized)
-    labels = _divide_in_tasks(arcs.join(oversized, "component", "left_anti"), total)
-    large = stage(arcs.join(oversized, "component", "left_semi"))
-    moved = _move_vertices(large, total)
-    vertices, groups = moved.agg(F.count("*"), F.count_distinct("label")).first()
-    if groups < vertices:
-        above = _divide(_contract(large, moved), total, arcs_per_task).toDF("label", "top")
-        moved = moved.join(above, "label").select("id", F.col("top").alias("label"))
-    return labels.unionByName(moved)
-
-
-def _divide_in_tasks(arcs: DataFrame, total: int) -> DataFrame:
-    def divide(component: pa.Table) -> pa.Table:
-        names, src, dst = graphs.number_vertices(component)
-        community = graphs.louvain(src, dst, component["weight"].to_numpy(), total)
-        _, first_member = np.unique(community, return_index=True)
-        return pa.table({"id": names, "label": names.take(first_member[community])})
-
-    return arcs.groupBy("component").applyInArrow(divide, "id string, label string")
-
-
-def _move_vertices(arcs: DataFrame, total: int) -> DataFrame:
-    """One level of moves. Half the vertices move per sweep, so neighbours don't swap for ever."""
-    state = arcs.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("strength"))
-    state = stage(state.withColumn("label", F.col("id")))
-    between = arcs.where(F.col("src") != F.col("dst"))
-    for sweep in range(_MAX_SWEEPS):
-        has_turn = F.xxhash64(F.lit(sweep), "id") > 0
-        state = stage(
-            _best_labels(between, state, total).select(
-                "id",
-                "strength",
-                F.when(has_turn, F.col("best")).otherwise(F.col("own")).alias("label"),
-                (F.col("best") != F.col("own")).cast("int").alias("restless"),
-            )
-        )
-        if state.agg(F.avg("restless")).first()[0] <= _RESTLESS_SHARE:
-            break
-    return state.select("id", "label")
-
-
-def _best_labels(arcs: DataFrame, state: DataFrame, total: int) -> DataFrame:
-    """Per vertex, its ``own`` label and the ``best`` one if nobody else moved."""
-    heard = arcs.join(state.select(F.col("id").alias("dst"), "label"), "dst")
-    options = heard.select(F.col("src").alias("id"), "label", "weight").unionByName(
-        state.select("id", "label", F.lit(0).alias("weight"))
+def _divide(links: DataFrame, total: int) -> DataFrame:
+    """Per vertex, a ``label`` that names its community."""
+    labels, has_moved = _move_vertices(links, _singletons(links), total, LEVEL_TOLERANCE)
+    if not has_moved:
+        return labels
+    above = _divide(_contract(links, labels), total).toDF("label", "top")
+    return stage(lookup(labels, above, ["label"], ["id"]).select("id", F.col("top").alias("label")))
+
+
+def _move_vertices(
+    links: DataFrame, state: DataFrame, total: int, tolerance: float
+) -> tuple[DataFrame, bool]:
+    """The labels after one level has converged, and whether any vertex has moved.
+
+    Modularity is kept in whole numbers, times ``total`` squared, so no order of summing matters.
+    """
+    reached, share = None, 1.0
+    for sweep in itertools.count():
+        tried = stage(_wishes(links, state, total))
+        sums = (F.zeroifnull(F.sum(name)) for name in ("quality", "gain"))
+        quality, left, keenest = tried.agg(*sums, F.max_by("id", F.struct("gain", "id"))).first()
+        if reached is None or quality > reached:
+            if not left or sweep and left < tolerance * total**2:
+                return tried.select("id", "own.label"), sweep > 0
+            wishes, reached, leader = tried, quality, keenest
+        else:
+            share /= 2
+        moves = (F.col("id") == leader) | _has_turn(sweep, share)
+        label = F.when(moves, F.col("best.label")).otherwise(F.col("own.label"))
+        state = wishes.select("id", "strength", label.alias("label"))
+
+
+def _has_turn(sweep: int, share: float) -> Column:
+    """Moves to a smaller community are drawn less often, and never for a lone vertex: no swaps."""
+    own, best = (
+        F.struct(side["volume"], F.xxhash64(side["label"])) for side in map(F.col, ("own", "best"))
+    )
+    chance = F.when(best > own, share).when(F.col("own.volume") > F.col("strength"), share / 2)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(sweep), "id"), 11) / 2**53 < chance
+
+
+def _wishes(links: DataFrame, state: DataFrame, total: int) -> DataFrame:
+    """Per vertex, its ``own`` community and the ``best`` one if nobody else moved."""
+    placed = with_group_totals(state, "label", ["id"], volume=F.sum("strength"))
+    told = placed.select(F.col("id").alias("src"), "label", "volume")
+    is_loop = F.col("src") == F.col("id")
+    heard = lookup(links, told, ["src"], ["id"]).groupBy("id", "strength", "label", "volume")
+    options = heard.agg(
+        F.zeroifnull(F.sum(F.when(~is_loop, F.col("weight")))).alias("tie"),
+        F.bool_or(is_loop).alias("stays"),
     )
-    ties = options.groupBy("id", "label").agg(F.sum("weight").cast("double").alias("tie"))
-    volumes = state.groupBy("label").agg(F.sum("strength").cast("double").alias("volume"))
-    vertices = state.select("id", "strength", F.col("label").alias("own"))
-    stays = F.col("label") == F.col("own")
-    others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
-    gain = F.col("tie") * total - F.col("strength") * others
-    best = F.max_by("label", F.struct(gain, stays, F.xxhash64("label"), "label"))
-    weighed = ties.join(checkpoint(volumes), "label").join(vertices, "id")
-    return weighed.groupBy("id", "strength", "own").agg(best.alias("best"))
-
-
-def _contract(arcs: DataFrame, labels: DataFrame) -> DataFrame:
+    tie, strength, volume = (F.col(n).cast("decimal(17)") for n in ("tie", "strength", "volume"))
+    others = volume - F.when(F.col("stays"), strength).otherwise(0)
+    worth = (tie * total - strength * others).alias("worth")
+    option = F.struct(worth, "stays", F.xxhash64("label").alias("lot"), "label", "volume")
+    chosen = options.groupBy("id", "strength").agg(
+        F.max(F.when(F.col("stays"), option)).alias("own"), F.max(option).alias("best")
+    )
+    # Up to a constant of the level, modularity is what all vertices' own communities are worth.
+    gain = 2 * (F.col("best.worth") - F.col("own.worth"))
+    return chosen.withColumns({"quality": F.col("own.worth"), "gain": gain})
+
+
+def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
     """The graph of communities, in which inner arcs become loops."""
-    for end in ("src", "dst"):
-        arcs = arcs.join(labels.toDF(end, f"{end}_label"), end)
-    ends = F.col("src_label").alias("src"), F.col("dst_label").alias("dst")
-    return arcs.groupBy("component", *ends).agg(F.sum("weight").alias("weight"))
+    arcs = links.select("src", "id", "weight")
+    for end, other in (("src", "id"), ("id", "src")):
+        renamed = lookup(arcs, labels.toDF(end, "label"), [end], [other])
+        merged = renamed.withColumn(end, F.col("label")).groupBy("src", "id")
+        arcs = stage(merged.agg(F.sum("weight").alias("weight")))
+    return _with_strengths(arcs)
+
+
+def _with_strengths(arcs: DataFrame) -> DataFrame:
+    """The weighted arcs from ``src`` to ``id``, each with the ``strength`` of the latter."""
+    links = arcs.toDF("src", "id", "weight")
+    return stage(with_group_totals(links, "id", ["src"], strength=F.sum("weight")))
+
+
+def _singletons(links: DataFrame) -> DataFrame:
+    loops = links.where(F.col("src") == F.col("id"))
+    return loops.select("id", "strength", F.col("id").alias("label"))

@@ -54,6 +54,32 @@ def modularity(edges, community):
     return inside / len(edges) - sum((n / (2 * len(edges))) ** 2 for n in volumes.values())
 
 
+def plain_louvain(edges):
+    """The textbook method, one vertex after another."""
+    weights = Counter(arc for one, other in edges for arc in ((one, other), (other, one)))
+    total, community = weights.total(), {one: one for one, _ in weights}
+    while True:
+        around = defaultdict(dict)
+        for (one, other), weight in weights.items():
+            around[one][other] = weight
+        strength = {vertex: sum(own.values()) for vertex, own in around.items()}
+        label, volume, before = {vertex: vertex for vertex in around}, dict(strength), None
+        while label != before:
+            before = dict(label)
+            for vertex, own in around.items():
+                ties = Counter({label[vertex]: 0})
+                for other, weight in own.items():
+                    ties[label[other]] += weight * (other != vertex)
+                volume[label[vertex]] -= strength[vertex]
+                worth = {c: tie * total - strength[vertex] * volume[c] for c, tie in ties.items()}
+                label[vertex] = max(worth, key=worth.get)
+                volume[label[vertex]] += strength[vertex]
+        if len(set(label.values())) == len(label):
+            return community
+        community = {vertex: label[group] for vertex, group in community.items()}
+        weights = Counter((label[one], label[other]) for one, other in weights.elements())
+
+
 def clustered(groups, size, inside, across):
     rng = random.Random(9)
     group = {f"v{number:04d}": number // size for number in range(groups * size)}
@@ -86,16 +112,27 @@ def test_pagerank_with_a_hub_and_dead_ends(spark, arcs_per_shard, share):
     assert_same_rows(found, scores.items())
 
 
-@pytest.mark.parametrize("arcs_per_task", [400, 100_000])
-def test_louvain_matches_planted_communities(spark, arcs_per_task):
+def test_louvain_matches_planted_communities(spark):
     edges, planted = clustered(groups=10, size=20, inside=0.4, across=0.01)
     edges, planted = [*edges, ("x", "y")], {**planted, "x": -1, "y": -1}
-    division = communities.louvain_communities(graph(spark, edges), arcs_per_task)
+    division = communities.louvain_communities(graph(spark, edges))
     found = dict(rows_of(division, "id", "community"))
     assert modularity(edges, found) >= modularity(edges, planted) - 0.005
     assert [vertex for vertex in found if found[vertex] == "x"] == ["x", "y"]
 
 
+def test_a_weakly_clustered_graph_is_divided_as_well_as_by_plain_louvain(spark):
+    edges, _ = clustered(groups=10, size=40, inside=0.12, across=0.012)
+    found = dict(rows_of(communities.louvain_communities(graph(spark, edges)), "id", "community"))
+    assert modularity(edges, found) >= modularity(edges, plain_louvain(edges)) - 0.02
+
+
+def test_the_largest_lineage_graph_is_divided_as_well_as_by_plain_louvain(spark, large_dir):
+    edges = rows_of(networks.lineage_cooccurrence(spark, large_dir), "src", "dst")
+    found = dict(rows_of(networks.lineage_communities(spark, large_dir), "lineage_id", "community"))
+    assert modularity(edges, found) >= modularity(edges, plain_louvain(edges)) - 0.02
+
+
 def test_communities_and_their_summary_agree(spark, medium_dir):
     edges = rows_of(networks.lineage_cooccurrence(spark, medium_dir), "src", "dst")
     division = networks.lineage_communities(spark, medium_dir)
@@ -120,18 +157,27 @@ def test_communities_and_their_summary_agree(spark, medium_dir):
     assert rows_of(crossings, "src", "dst") == [(a, b) for a, b in edges if found[a] != found[b]]
 
 
-@pytest.mark.parametrize("arcs_per_task", [10, 100_000])
-def test_betweenness_is_exact_in_small_components(spark, arcs_per_task):
+def test_betweenness_is_exact_in_small_components_across_shards_and_waves(spark):
     edges = [*clustered(groups=3, size=12, inside=0.4, across=0.02)[0], "ab", "bc", "xy"]
-    found = betweenness(graph(spark, edges), arcs_per_task=arcs_per_task)
+    found = betweenness(graph(spark, edges), arcs_per_shard=2, visits_per_wave=700)
     assert_same_rows(found, exact_betweenness(edges))
 
 
 def test_betweenness_from_a_sample_of_sources_stays_close(spark):
-    edges, _ = clustered(groups=8, size=25, inside=0.2, across=0.001)
-    found = dict(rows_of(betweenness(graph(spark, edges), sources=150), "id", "betweenness"))
-    for vertex, _, exact in exact_betweenness(edges):
-        assert found[vertex] == pytest.approx(exact, abs=0.04 if exact else 0)
+    """In a tree, a vertex lies between all pairs from different branches."""
+    size, below, squares = 5000, Counter(), Counter()
+    for vertex in reversed(range(size)):
+        below[vertex] += 1
+        below[(vertex - 1) // 6] += below[vertex]
+        squares[(vertex - 1) // 6] += below[vertex] ** 2
+    edges = [(str(vertex), str((vertex - 1) // 6)) for vertex in range(1, size)]
+    found = dict(rows_of(betweenness(graph(spark, edges), sources=1000), "id", "betweenness"))
+    errors = []
+    for vertex in range(size):
+        apart = (size - 1) ** 2 - squares[vertex] - (size - below[vertex]) ** 2
+        errors.append(abs(found[str(vertex)] - apart / (size - 1) / (size - 2)))
+        assert errors[-1] <= (0.1 if apart else 0)
+    assert sum(error <= 0.02 for error in errors) >= 0.99 * size
 
 
 def test_lineage_betweenness(spark, awkward_dir):
