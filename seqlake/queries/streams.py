@@ -59,7 +59,6 @@ def stream_segment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a segment model, then load it and score records as they arrive."""
     lake, sequences = Lake.scratch(spark), read_input(spark, data_dir, "curated_sequences")
     models.save_classifier(lake, SEGMENT_TASK.name, models.train_segment_classifier(sequences))
-    classifier = models.load_classifier(lake, SEGMENT_TASK.name)
     raw = spread(read_input(spark, data_dir, "fasta_records"))
-    replay(raw, partial(jobs.score_segments, lake, classifier=classifier), ["record_id"])
+    replay(raw, partial(jobs.score_with_saved_model, lake), ["record_id"])
     return jobs.read_appended(lake, jobs.SEGMENT_SCORES)

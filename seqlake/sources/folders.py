@@ -24,9 +24,16 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._new_path(self._location, name))
+
+    def files_and_bytes(self) -> tuple[int, int]:
+        """The number and size of all files at or below this address, hidden ones included."""
+        summary = self._system.getContentSummary(self._location)
+        return summary.getFileCount(), summary.getLength()
+
     def size(self) -> int:
-        """The bytes of all files at or below this address."""
-        return self._system.getContentSummary(self._location).getLength()
+        return self.files_and_bytes()[1]
 
     def make(self) -> Folder:
         self._system.mkdirs(self._location)

@@ -8,57 +8,64 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqlake.runtime import checkpoint
 from seqlake.sources.lake import Lake
 
-BUCKET = "key_bucket"
+_LAYER, _VERSION = "upsert_layer", "upsert_version"
+_BASE, _DELTA = 0, 1
 
 
 class KeyedTable:
-    """A table partitioned by a hash of its keys, so an upsert rewrites only the buckets it hits.
+    """A base of settled rows, and deltas that are combined with it on reading.
 
-    The number of buckets is fixed by the first write, by default at one per core. Keys must not
-    be null.
+    An upsert writes only its own rows. Once the deltas outweigh the base they are folded into it,
+    so all writing stays in proportion to the changes. A change replaces the row of its key, unless
+    ``combine`` is given to reduce any rows to one per key. Keys must not be null.
     """
 
-    def __init__(self, lake: Lake, name: str, keys: Sequence[str], buckets: int | None = None):
-        self.keys = list(keys)
-        self._table = lake.table(name, BUCKET)
-        self._buckets = buckets or lake.spark.sparkContext.defaultParallelism
+    def __init__(
+        self,
+        lake: Lake,
+        name: str,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        self.keys, self.combine = list(keys), combine
+        self._table = lake.table(name, _LAYER)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop(BUCKET)
+        """The current rows. Only those with a changed key are aggregated."""
+        stored = self._table.read()
+        base, deltas = (stored.where(F.col(_LAYER) == n).drop(_LAYER) for n in (_BASE, _DELTA))
+        if not self._bytes(_DELTA):
+            return base.drop(_VERSION)
+        touched = base.join(deltas, self.keys, "left_semi").unionByName(deltas)
+        changed = self.combine(touched.drop(_VERSION)) if self.combine else self._latest(touched)
+        untouched = base.join(deltas, self.keys, "left_anti").drop(_VERSION)
+        return untouched.unionByName(changed).select(*base.drop(_VERSION).columns)
 
     def properties(self) -> dict[str, Any]:
         return self._table.properties()
 
-    def upsert(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-        clear: bool = False,
-        **properties: Any,
-    ) -> None:
-        """Apply ``changes``, which hold one row per key.
+    def upsert(self, changes: DataFrame, clear: bool = False, **properties: Any) -> None:
+        """Apply ``changes``, one row per key. With ``clear``, earlier rows go in the same step."""
+        if clear or not self._table.exists():
+            self._table.write(self._layered(changes, _BASE), **properties)
+            return
+        self._table.append(self._layered(changes, _DELTA), **properties)
+        if self._bytes(_DELTA) > self._bytes(_BASE):
+            self.compact()
 
-        A change replaces the stored row of its key, unless ``combine`` is given to reduce stored
-        and changed rows to one per key. With ``clear``, earlier rows go in the same step.
-        """
-        buckets = self.properties().get("buckets", self._buckets)
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
+    def compact(self) -> None:
+        """Fold all deltas into a new base."""
+        self._table.write(self._layered(self.read(), _BASE))
 
-        def bucketed(rows: DataFrame) -> DataFrame:
-            return rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
+    def _layered(self, rows: DataFrame, layer: int) -> DataFrame:
+        return rows.withColumns({_VERSION: F.lit(self._table.version()), _LAYER: F.lit(layer)})
 
-        if clear or not self._table.exists():
-            self._table.write(bucketed(changes), buckets=buckets, **properties)
-            return
-        changes = checkpoint(changes)
-        touched = changes.agg(F.collect_set(bucket)).first()[0]
-        stored = self._table.read().where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-        if combine is None:
-            merged = stored.join(changes, self.keys, "left_anti").unionByName(changes)
-        else:
-            merged = combine(stored.unionByName(changes))
-        merged = bucketed(merged.select(*changes.columns))
-        self._table.replace_partitions(merged, touched, **properties)
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*rows.drop(_VERSION).columns), _VERSION)
+        return rows.groupBy(*self.keys).agg(latest.alias("row")).select("row.*")
+
+    def _bytes(self, layer: int) -> int:
+        sizes = self._table.folder_sizes()
+        return sum(size for name, size in sizes.items() if name.endswith(f"/{_LAYER}={layer}"))

@@ -8,92 +8,135 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from datetime import datetime, timezone
+from itertools import filterfalse
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seqlake.runtime import scratch_folder
+from seqlake.runtime import is_single_process, local_frame, scratch_folder, shared_folder
 from seqlake.sources.folders import Folder
 
+SHARED_DISK_SETTING = "spark.seqlake.sharedDisk"
+LAKE_SETTING = "spark.seqlake.lake"
+
+# Appended folders of about one size are merged once there are this many.
+_MERGE_AT = 16
+
 
 class Journal:
-    """A folder of numbered JSON documents, of which the last is the current one."""
+    """A folder of JSON documents numbered without gaps, of which the last is the current one."""
 
     def __init__(self, folder: Folder):
         self._folder = folder
 
+    def count(self) -> int:
+        """The last number, found by doubling and bisection and not by listing all history."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.has(_document_name(number))
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, bound // 2 + 1, key=is_missing) - 1
+
     def latest(self) -> dict[str, Any] | None:
-        names = self._folder.names()
-        return json.loads(self._folder.read_text(names[-1])) if names else None
+        number = self.count()
+        return json.loads(self._folder.read_text(_document_name(number))) if number else None
 
     def add(self, document: dict[str, Any]) -> None:
-        names = self._folder.names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
         text = json.dumps(document, indent=2, ensure_ascii=False, default=str)
-        self._folder.write_text(f"{number:010d}.json", text + "\n")
+        self._folder.write_text(_document_name(self.count() + 1), text + "\n")
 
 
 class Table:
     """A Parquet table, optionally partitioned by one integer column, with a single writer.
 
-    Every change may record ``properties``, which take effect together with its rows.
+    Every change may record ``properties``, which take effect together with its rows. The files lie
+    in a hidden folder, so a plain Parquet read fails and cannot mix current rows with old ones.
     """
 
     def __init__(self, folder: Folder, partition_by: str | None = None):
         self.folder = folder
         self.partition_by = partition_by
         self._commits = Journal(folder.child("_commits"))
+        self._snapshots = folder.child("_snapshots")
+
+    def version(self) -> int:
+        """How many changes have taken effect."""
+        return self._commits.count()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._commits.latest() is not None
+        return self.version() > 0
 
     def properties(self) -> dict[str, Any]:
         return (self._commits.latest() or {}).get("properties", {})
 
+    def folder_sizes(self) -> dict[str, int]:
+        """The bytes in each folder of current rows."""
+        return {name: self._snapshots.child(name).size() for name in self._current()["folders"]}
+
     def read(self, schema: str | None = None) -> DataFrame:
         """The current rows, with the schema they were written with unless another is given."""
-        commit = self._commits.latest()
-        if commit is None:
-            raise FileNotFoundError(f"no finished table at {self.folder.path}")
+        commit = self._current()
         struct = StructType.fromDDL(schema) if schema else StructType.fromJson(commit["schema"])
-        paths = [f"{self.folder.path}/{name}" for name in commit["folders"]]
-        reader = self.folder.spark.read.schema(struct).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*struct.names)
+        return self._scan(commit["folders"], struct)
 
     def read_if_exists(self) -> DataFrame | None:
         return self.read() if self.exists() else None
 
     def write(self, rows: DataFrame, **properties: Any) -> DataFrame:
         """Replace all rows, and return the table as read back."""
-        self._commit(rows, lambda _: False, properties)
+        self._commit(rows, lambda _: True, properties)
         return self.read()
 
     def append(self, rows: DataFrame, **properties: Any) -> None:
-        self._commit(rows, lambda _: True, properties)
+        """Add rows. Folders of a like size are merged, so their number grows logarithmically."""
+        self._commit(rows, lambda _: False, properties)
+        tiers = defaultdict(list)
+        for name, size in self.folder_sizes().items():
+            tiers[name.partition("/")[2], size.bit_length() // 3].append(name)
+        for names in tiers.values():
+            if len(names) >= _MERGE_AT:
+                self._commit(self._scan(names, rows.schema), names.__contains__, {})
 
     def replace_partitions(
         self, rows: DataFrame, values: Collection[int], **properties: Any
     ) -> None:
         """Put ``rows`` in the place of the named partitions, leaving the others untouched."""
         replaced = tuple(f"/{self.partition_by}={value}" for value in values)
-        self._commit(rows, lambda name: not name.endswith(replaced), properties)
+        self._commit(rows, lambda name: name.endswith(replaced), properties)
+
+    def _current(self) -> dict[str, Any]:
+        commit = self._commits.latest()
+        if commit is None:
+            raise FileNotFoundError(f"no finished table at {self.folder.path}")
+        return commit
+
+    def _scan(self, names: Sequence[str], struct: StructType) -> DataFrame:
+        paths = [f"{self._snapshots.path}/{name}" for name in names]
+        reader = self.folder.spark.read.schema(struct).option("basePath", self._snapshots.path)
+        return reader.parquet(*paths).select(*struct.names)
 
     def _commit(
-        self, rows: DataFrame, stays: Callable[[str], bool], properties: dict[str, Any]
+        self, rows: DataFrame, replaces: Callable[[str], bool], properties: dict[str, Any]
     ) -> None:
         name = f"snapshot={unique_name()}"
-        target = self.folder.child(name)
-        rows.write.parquet(target.path, partitionBy=self.partition_by)
+        target = self._snapshots.child(name)
+        # Rebalancing spares each task a file per partition, and splits a partition that is large.
+        placed = rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        placed.write.parquet(target.path, partitionBy=self.partition_by)
         added = [f"{name}/{part}" for part in target.names()] if self.partition_by else [name]
         earlier = self._commits.latest() or {"folders": [], "properties": {}}
         self._commits.add(
             {
-                "folders": [*filter(stays, earlier["folders"]), *added],
+                "folders": [*filterfalse(replaces, earlier["folders"]), *added],
                 "properties": {**earlier["properties"], **properties},
                 "schema": rows.schema.jsonValue(),
             }
@@ -107,12 +150,19 @@ class Lake:
         self.spark = spark
         self.root = Folder(spark, root)
         self.run_id = unique_name()
+        _require_shared(self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
         """An empty lake that lasts as long as the application."""
         return cls(spark, scratch_folder(spark).path)
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> Lake:
+        """The lasting lake that ``spark.seqlake.lake`` names, or else a `scratch` one."""
+        root = spark.conf.get(LAKE_SETTING, None)
+        return cls(spark, root) if root else cls.scratch(spark)
+
     def folder(self, name: str) -> Folder:
         return self.root.child(name)
 
@@ -133,14 +183,11 @@ class Lake:
         summary.coalesce(1).sortWithinPartitions(*order).write.csv(path, header=True, escape='"')
         return path
 
-    def inventory(self, *names: str) -> DataFrame:
-        """Files and bytes per zone, or of only the named folders, from the file listing alone."""
-        paths = [self.folder(name).make().path for name in names] or self.root.path
-        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        zone = F.split_part("path", F.lit("/"), F.lit(self.root.path.rstrip("/").count("/") + 2))
-        return files.groupBy(zone.alias("zone")).agg(
-            F.count("*").alias("files"), F.sum("length").alias("bytes")
-        )
+    def inventory(self) -> DataFrame:
+        """Files and bytes per zone, history and commits included, as the store counts them."""
+        rows = ((zone, *self.folder(zone).files_and_bytes()) for zone in self.root.names())
+        filled = (row for row in rows if row[1])
+        return local_frame(self.spark, filled, "zone string, files bigint, bytes bigint")
 
 
 def unique_name() -> str:
@@ -151,3 +198,17 @@ def unique_name() -> str:
 def report_rows(summary: DataFrame) -> list[dict[str, Any]]:
     """The rows of a small summary in the form that reports hold."""
     return [row.asDict(recursive=True) for row in summary.collect()]
+
+
+def _document_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _require_shared(root: Folder) -> None:
+    """On a cluster, tasks would write a ``file:`` lake each to their own machine."""
+    spark = root.spark
+    if is_single_process(spark) or not root.path.startswith("file:"):
+        return
+    is_declared = spark.conf.get(SHARED_DISK_SETTING, "false").lower() == "true"
+    if not is_declared and not root.path.startswith(f"{Folder(spark, shared_folder(spark)).path}/"):
+        raise ValueError(f"{root.path} is local; set {SHARED_DISK_SETTING} if executors share it")

@@ -6,17 +6,17 @@ record the last batch that they took in together with its rows, so a replayed ba
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from seqlake.errors import ensure
 from seqlake.functions.text import computed_once
 from seqlake.operators import evaluation, kmers, records
-from seqlake.operators.classifiers import Classifier
+from seqlake.operators.classifiers import SEGMENT_TASK, Classifier
 from seqlake.operators.quality import PASSED, UNREADABLE, QualityGate
-from seqlake.sources.keyed import BUCKET, KeyedTable
+from seqlake.plans.models import load_classifier
+from seqlake.sources.keyed import KeyedTable
 from seqlake.sources.lake import Lake, Table
 
 LANDED_RECORDS = "streams/landed_records"
@@ -79,31 +79,39 @@ def count_kmers(lake: Lake, sequences: DataFrame, k: int = kmers.DEFAULT_WIDTH)
 
 def upsert_metadata(lake: Lake, rows: DataFrame) -> DataStreamWriter:
     """Keep the fullest metadata row of each accession, and count the rows seen."""
-    keyed = records.keyed_metadata(rows)
-    return _fold_into(lake, METADATA, ["accession"], keyed, records.fullest_metadata)
+    return _fold_into(lake, METADATA, records.keyed_metadata(rows))
 
 
 def track_first_seen(lake: Lake, members: DataFrame) -> DataStreamWriter:
     """Keep each lineage's first and last year in each country, with its earliest record."""
-    keys = ["lineage_id", "country"]
-
-    def combine(spans: DataFrame) -> DataFrame:
-        return spans.groupBy(*keys).agg(
-            F.min("first_year").alias("first_year"),
-            F.max("last_year").alias("last_year"),
-            F.sum("records").alias("records"),
-            F.min_by("first_accession", earliest).alias("first_accession"),
-        )
-
-    year, earliest = F.col("collection_year"), F.struct("first_year", "first_accession")
+    year = F.col("collection_year")
     spans = members.where(F.col("country").isNotNull() & year.isNotNull()).select(
-        *keys,
+        "lineage_id",
+        "country",
         year.alias("first_year"),
         year.alias("last_year"),
         F.lit(1).alias("records"),
         F.col("accession").alias("first_accession"),
     )
-    return _fold_into(lake, FIRST_SEEN, keys, spans, combine)
+    return _fold_into(lake, FIRST_SEEN, spans)
+
+
+def score_with_saved_model(lake: Lake, raw: DataFrame) -> DataStreamWriter:
+    """`score_segments` with the segment model that the lake has saved."""
+    classifier = load_classifier(lake, SEGMENT_TASK.name)
+    ensure(classifier is not None, "the lake has no saved segment model; train first")
+    return score_segments(lake, raw, classifier)
+
+
+# Each job with the input table whose rows it takes.
+BY_NAME = {
+    "land": ("fasta_records", land_records),
+    "gate": ("fasta_records", gate_records),
+    "score": ("fasta_records", score_with_saved_model),
+    "kmers": ("curated_sequences", count_kmers),
+    "metadata": ("metadata_rows", upsert_metadata),
+    "first-seen": ("lineage_members", track_first_seen),
+}
 
 
 def read_appended(lake: Lake, name: str) -> DataFrame:
@@ -113,22 +121,34 @@ def read_appended(lake: Lake, name: str) -> DataFrame:
 
 def read_upserted(lake: Lake, name: str) -> DataFrame:
     """The current rows of `upsert_metadata` or `track_first_seen`."""
-    return lake.table(name).read().drop(BUCKET)
+    return _keyed_table(lake, name).read()
 
 
-def _fold_into(
-    lake: Lake,
-    name: str,
-    keys: list[str],
-    stream: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-) -> DataStreamWriter:
+def _keyed_table(lake: Lake, name: str) -> KeyedTable:
+    keys, combine = {
+        METADATA: (["accession"], records.fullest_metadata),
+        FIRST_SEEN: (["lineage_id", "country"], _merge_spans),
+    }[name]
+    return KeyedTable(lake, name, keys, combine)
+
+
+def _merge_spans(spans: DataFrame) -> DataFrame:
+    earliest = F.struct("first_year", "first_accession")
+    return spans.groupBy("lineage_id", "country").agg(
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+        F.sum("records").alias("records"),
+        F.min_by("first_accession", earliest).alias("first_accession"),
+    )
+
+
+def _fold_into(lake: Lake, name: str, stream: DataFrame) -> DataStreamWriter:
     """Merge each batch into a keyed table. Keys grow without bound, so the table is the state."""
-    table = KeyedTable(lake, name, keys)
+    table = _keyed_table(lake, name)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if _is_new(table, batch_id):
-            table.upsert(combine(batch), combine, batch_id=batch_id)
+            table.upsert(table.combine(batch), batch_id=batch_id)
 
     return _writer(lake, name, stream).foreachBatch(merge)
 

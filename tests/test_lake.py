@@ -3,12 +3,13 @@
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from seqlake import runtime, schemas
 from seqlake.runtime import local_frame
 from seqlake.sources.keyed import KeyedTable
+from seqlake.sources.lake import LAKE_SETTING, SHARED_DISK_SETTING, Lake
 from tests.support import rows_of
 
 
@@ -40,15 +41,50 @@ def test_an_empty_table_keeps_its_schema(spark, lake):
     assert (stored.dtypes, stored.count()) == ([("name", "string"), ("part", "int")], 0)
 
 
-def test_an_upsert_rewrites_only_the_buckets_that_it_hits(spark, lake):
-    table = KeyedTable(lake, "zone/keyed", ["name"], buckets=6)
-    table.upsert(parts(spark, *((f"key{n}", 0) for n in range(60))))
-    before = set(table.read().inputFiles())
-    for _ in range(2):
-        table.upsert(parts(spark, ("key7", 1)))
-    assert len(before & set(table.read().inputFiles())) == 5
-    assert dict(rows_of(table.read())) == {f"key{n}": int(n == 7) for n in range(60)}
-    assert table.read().count() == 60
+def test_small_upserts_leave_a_large_table_alone(spark, lake):
+    def rows(start, end, mark):
+        return spark.range(start, end).select("id", F.lit(mark).alias("mark"))
+
+    table = KeyedTable(lake, "zone/keyed", ["id"])
+    table.upsert(rows(0, 200_000, 0))
+    files, size = set(table.read().inputFiles()), lake.root.size()
+    for mark in range(1, 5):
+        table.upsert(rows(199_920 + 10 * mark, 199_970 + 10 * mark, mark))
+    assert files < set(table.read().inputFiles()) and lake.root.size() < 1.05 * size
+    marks = dict(table.read().groupBy("mark").count().collect())
+    assert marks == {0: 199_930, 1: 10, 2: 10, 3: 10, 4: 50}
+
+    table.upsert(rows(100, 400_000, 5))
+    assert not files & set(table.read().inputFiles())
+    assert dict(table.read().groupBy("mark").count().collect()) == {0: 100, 5: 399_900}
+
+
+def test_appends_are_merged_so_that_commits_stay_short(spark, lake):
+    table = lake.table("zone/table")
+    for number in range(18):
+        table.append(parts(spark, ("a", number)), batch_id=number)
+    assert len(table.folder_sizes()) == 3 and table.properties() == {"batch_id": 17}
+    assert sorted(rows_of(table.read())) == [("a", number) for number in range(18)]
+
+
+def test_a_plain_read_cannot_return_old_rows(spark, lake):
+    table = lake.table("zone/table", "part")
+    table.write(parts(spark, ("old", 1)))
+    table.write(parts(spark, ("new", 1)))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(table.folder.path)
+
+
+def test_a_cluster_refuses_a_local_lake_unless_it_is_declared_shared(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("seqlake.sources.lake.is_single_process", lambda _: False)
+    session = spark.newSession()
+    with pytest.raises(ValueError, match="is local"):
+        Lake(session, str(tmp_path))
+    runtime.shared_folder(session)
+    assert Lake.scratch(session).root.exists()
+    session.conf.set(SHARED_DISK_SETTING, "true")
+    session.conf.set(LAKE_SETTING, str(tmp_path))
+    assert Lake.configured(session).root.path == f"file:{tmp_path}"
 
 
 def test_the_last_report_is_current(lake):
@@ -58,9 +94,9 @@ def test_the_last_report_is_current(lake):
     assert lake.read_report("note").items() >= {"number": 10, "place": "Ålund"}.items()
 
 
-def test_inventory_counts_visible_files_per_zone(lake):
+def test_inventory_counts_all_files_per_zone(lake):
     lake.folder("one/deep/down").write_text("a.txt", "12345")
-    lake.folder("one").write_text("b.txt", "123")
+    lake.folder("one/_commits").write_text("b.txt", "123")
     lake.folder("two").write_text("c.txt", "1")
     assert rows_of(lake.inventory()) == [("one", 2, 8), ("two", 1, 1)]
 
