@@ -15,6 +15,26 @@ _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def csv_records(text: Column, lone_cr_ends: bool) -> Column:
+    """The records of CSV text that are not blank, without their line ends."""
+    plain = r"[^,\r\n]*+" if lone_cr_ends else r"(?:[^,\r\n]++|\r(?!\n))*+"
+    field, end = f"(?:{_QUOTED})?+{plain}", _LINE_END if lone_cr_ends else r"\r?\n"
+    record = rf"({field}(?:,{field})*+)(?:{end}|\z)"
+    return F.array_remove(F.regexp_extract_all(text, F.lit(record)), "")
+
+
+def csv_fields(record: Column) -> Column:
+    """The fields of one record as they are written, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",((?:{_QUOTED})?+[^,]*+)"))
+
+
+def csv_value(field: Column) -> Column:
+    """A field without its quotes. Whatever follows the closing one is ordinary text."""
+    inside, after = (F.regexp_extract(field, r'(?s)"((?:[^"]++|"")*+)"?(.*)', n) for n in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
+
+
 def csv_widths(text: Column) -> Column:
     """The number of fields in each record of CSV text; a blank line has none."""
     unquoted = F.regexp_replace(text, rf"(?<![^,\r\n]){_QUOTED}", "q")

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from seqlake.errors import ensure
 from seqlake.operators import downloads
 from seqlake.plans import layout
-from seqlake.runtime import checkpoint, concurrently, spread
+from seqlake.runtime import checkpoint, concurrently, spread, stage
 from seqlake.sources.delimited import write_metadata
 from seqlake.sources.fasta import write_fasta
 from seqlake.sources.folders import Folder
 from seqlake.sources.inputs import read_input
 from seqlake.sources.lake import Lake, report_rows, unique_name
-from seqlake.sources.named_files import fasta_digest, stored_name, write_files
+from seqlake.sources.named_files import stored_digest, stored_name, write_files
 
 SPLIT_ABOVE = 60_000
 
@@ -41,19 +41,20 @@ def plan_downloads(
 def land_fasta_pages(lake: Lake, replies: DataFrame) -> DataFrame:
     """Land each file whose pages have all arrived, and store the ``status`` of every file.
 
-    Record counts and checksums are taken from the files as they lie in storage.
+    Record counts and checksums are taken while writing. Only a file that a stopped run has
+    landed without recording it is read back.
     """
     pages = checkpoint(downloads.choose_pages(replies))
     name = F.when(F.col("is_complete"), stored_name(F.col("file_name"), ".gz"))
-    files = downloads.file_progress(pages).withColumn("name", name)
+    files = stage(downloads.file_progress(pages).withColumn("name", name))
     folder = lake.folder(layout.FASTA_FILES)
     written = write_files(_file_parts(files.dropna(), pages, replies), folder, compress=True)
 
     table = lake.table(layout.FASTA_STATUS)
-    verified = _with_digests(files, folder, table.read_if_exists())
+    verified = _with_digests(files, folder, written, table.read_if_exists())
     state = F.when(F.col("is_complete"), "landed").otherwise("incomplete").alias("status")
     status = table.write(verified.select("file_name", state, "pages", "digest.*"))
-    lake.write_report("fasta_landing", written=written, files=_count_by(status, "status"))
+    lake.write_report("fasta_landing", written=written.count(), files=_count_by(status, "status"))
     return status
 
 
@@ -74,7 +75,7 @@ def land_metadata_attempts(lake: Lake, attempts: DataFrame) -> DataFrame:
     )
     status = lake.table(layout.METADATA_STATUS).write(files)
     counts = {"files": _count_by(status, "status"), "rejections": _count_by(rejected, "verdict")}
-    lake.write_report("metadata_landing", written=written, **counts)
+    lake.write_report("metadata_landing", written=written.count(), **counts)
     return status
 
 
@@ -119,15 +120,22 @@ def _file_parts(files: DataFrame, pages: DataFrame, replies: DataFrame) -> DataF
     return parts.union(empty).toDF("name", "position", "text")
 
 
-def _with_digests(files: DataFrame, folder: Folder, earlier: DataFrame | None) -> DataFrame:
-    """Add each landed file's ``digest``, reading only those that the ``earlier`` status lacks."""
-    name, known = F.col("name"), F.lit(None)
+def _with_digests(
+    files: DataFrame, folder: Folder, written: DataFrame, earlier: DataFrame | None
+) -> DataFrame:
+    """Add each landed file's ``digest``: from writing it, from the ``earlier`` status, or anew."""
+    files = files.join(written, "name", "left")
     if earlier is not None:
         digests = earlier.dropna().select("file_name", F.struct("records", "sha256").alias("known"))
-        files, known = files.join(digests, "file_name", "left"), F.col("known")
-    digest = F.coalesce(known, fasta_digest(folder, F.when(known.isNull(), name)))
-    tasks = folder.spark.sparkContext.defaultParallelism
-    return files.repartition(tasks).withColumn("digest", digest)
+        digest = F.coalesce("digest", F.when(F.col("is_complete"), F.col("known")))
+        files = files.join(digests, "file_name", "left").withColumn("digest", digest)
+    is_unrecorded = F.col("is_complete") & F.col("digest").isNull()
+    unrecorded = files.where(is_unrecorded)
+    if unrecorded.isEmpty():
+        return files
+    dealt = unrecorded.repartition(folder.spark.sparkContext.defaultParallelism)
+    reread = dealt.withColumn("digest", stored_digest(folder, F.col("name")))
+    return files.where(~is_unrecorded).unionByName(reread)
 
 
 def _deliver(folder: Folder, delivery: str, write: Callable[[str], None]) -> None:

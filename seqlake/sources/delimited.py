@@ -7,15 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlake.functions.text import empty_to_null
+from seqlake.functions.replies import csv_fields, csv_records, csv_value
+from seqlake.functions.text import computed_once, empty_to_null
 from seqlake.runtime import stage
-from seqlake.schemas import METADATA, METADATA_FIELDS, METADATA_HEADER
+from seqlake.schemas import METADATA_FIELDS, METADATA_HEADER
 
 KMER_COUNTS = "kmer string, n bigint"
 
-# Quotes are escaped by doubling, and neither a backslash nor white space means anything. Naming
-# the line feed keeps Spark from guessing one line end for a whole file, which garbles files that
-# mix them, and from rewriting line breaks inside quotes.
+# Quotes are escaped by doubling, and neither a backslash nor white space means anything.
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -23,6 +22,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_ROWS_PER_FILE = 100_000
 
 
 class MetadataScan(NamedTuple):
@@ -32,39 +32,36 @@ class MetadataScan(NamedTuple):
     malformed: DataFrame
 
 
-def read_metadata(spark: SparkSession, path: str) -> MetadataScan:
-    """Parse the CSV files at ``path`` once, setting records of the wrong width aside.
+def read_metadata(spark: SparkSession, path: str, lone_cr_ends: bool = False) -> MetadataScan:
+    """Parse the CSV files at ``path`` once, setting aside records of another width than the header.
 
-    Lines may end in LF or CRLF, blank lines are skipped, and an empty field is null. A CR at the
-    very end of the last field is taken for part of the line end even if it was quoted, since
-    Spark's reader does not tell the two apart.
+    Fields are found by their header names; absent and empty ones are null. Records end in LF or
+    CRLF, or with ``lone_cr_ends`` in CR too, and blank lines are skipped. Quoted line breaks make a
+    file unsplittable, so one task cuts it into records; a file is one download or one bounded part.
+    Spark's CSV reader is not used, as it fails a job on one very wide record and loses a quoted CR.
     """
-    parsed = spark.read.options(**_DIALECT).csv(
-        path,
-        schema=f"{METADATA}, record string",
-        multiLine=True,
-        columnNameOfCorruptRecord="record",
-        recursiveFileLookup=True,
-    )
-    fields = {name: F.col(name) for name in METADATA_FIELDS}
-    fields[METADATA_FIELDS[-1]] = F.regexp_replace(METADATA_FIELDS[-1], r"\r\z", "")
-    parsed = stage(
-        parsed.select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.btrim("record", F.lit("\r\n")).alias("record"),
-            *(empty_to_null(value).alias(name) for name, value in fields.items()),
-        )
-    )
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    files = files.select(F.col("_metadata.file_name").alias("file_name"), "value")
+    files = computed_once(files, records=csv_records(F.col("value"), lone_cr_ends))
+    files = computed_once(files, names=F.transform(csv_fields(F.get("records", 0)), csv_value))
+    after_header = F.explode(F.slice("records", 2, F.size("records"))).alias("record")
+    records = files.select("file_name", "names", after_header)
+    records = computed_once(records, fields=csv_fields(F.col("record")))
+    places = (F.array_position("names", name).cast("int") - 1 for name in METADATA_HEADER)
+    values = (empty_to_null(csv_value(F.get("fields", place))) for place in places)
+    misfit = F.when(F.size("fields") != F.size("names"), F.col("record"))
+    parsed = records.select("file_name", misfit, *values)
+    parsed = stage(parsed.toDF("file_name", "record", *METADATA_FIELDS))
     return MetadataScan(
         rows=parsed.where(F.col("record").isNull()).drop("record"),
-        malformed=parsed.where(F.col("record") != "").select("file_name", "record"),
+        malformed=parsed.where(F.col("record").isNotNull()).select("file_name", "record"),
     )
 
 
 def write_metadata(rows: DataFrame, path: str) -> None:
     """Write metadata rows as quoted CSV files with the source's header, in a new folder."""
     fields = rows.select(*METADATA_FIELDS).toDF(*METADATA_HEADER)
-    fields.write.options(**_DIALECT).csv(path, quoteAll=True)
+    fields.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path, quoteAll=True)
 
 
 def read_kmer_counts(spark: SparkSession, path: str) -> DataFrame:

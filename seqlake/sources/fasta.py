@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlake.functions.text import computed_once
+from seqlake.runtime import local_frame
+
+# With a file costing as much to open as a task may read, every task reads exactly one split.
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+_TASK_LIMIT = "spark.sql.files.maxPartitionNum"
+_ROW_NUMBER_BITS = 33
 
 
 def read_fasta(spark: SparkSession, path: str) -> DataFrame:
-    """One row of ``raw_text`` per record of the plain or compressed FASTA files at ``path``.
+    """The ``file_name`` and ``raw_text`` of each record in plain or compressed FASTA files.
 
     Records are cut at a ``>`` that begins a line, so one inside a header does no harm. Large
     plain files are split between tasks, and no file is ever held whole.
     """
-    pieces = spark.read.text(path, lineSep="\n>", recursiveFileLookup=True)
-    start = F.col("_metadata.file_block_start")
-    is_new = F.arrow_udf(_differs_from_previous, "boolean").asNondeterministic()
-    opens_file = is_new(F.xxhash64("_metadata.file_path", start)) & (start == 0)
+    pieces = _one_split_per_task(spark).read.text(path, lineSep="\n>", recursiveFileLookup=True)
+    opens_task = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS) == 0
+    opens_file = opens_task & (F.col("_metadata.file_block_start") == 0)
     # The separator takes the ">" off every piece but a file's first, which may be no record.
     text = F.when(opens_file, F.col("value")).otherwise(F.concat(F.lit(">"), "value"))
-    pieces = computed_once(pieces, raw_text=text).select("raw_text")
-    return pieces.where(F.col("raw_text").startswith(">"))
+    in_own_session = local_frame(spark, [], "file_name string, raw_text string")
+    records = in_own_session.union(pieces.select("_metadata.file_name", text))
+    return records.where(F.col("raw_text").startswith(">"))
 
 
 def write_fasta(texts: DataFrame, path: str) -> None:
@@ -40,9 +42,11 @@ def write_fasta(texts: DataFrame, path: str) -> None:
     records.write.option("zlib.compress.level", "BEST_SPEED").text(path, compression="gzip")
 
 
-def _differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    previous = None
-    for batch in batches:
-        values = batch.to_numpy()
-        yield pa.array(np.append(values[0] != previous, values[1:] != values[:-1]))
-        previous = values[-1]
+def _one_split_per_task(spark: SparkSession) -> SparkSession:
+    """A copy of the session for planning one scan, which leaves the caller's settings alone."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set(_OPEN_COST, spark.conf.get(_SPLIT_BYTES))
+    session.conf.unset(_TASK_LIMIT)
+    return session

@@ -20,11 +20,13 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqlake.runtime import stage
 from seqlake.sources.folders import Folder
 
 # On sequence letters, higher levels take several times as long and save about a tenth.
 _GZIP_LEVEL = 3
 _READ_BYTES = 1 << 22
+_DIGEST = pa.struct({"records": pa.int64(), "sha256": pa.string()})
 
 
 def stored_name(name: Column, suffix: str) -> Column:
@@ -39,11 +41,12 @@ def list_files(folder: Folder) -> DataFrame:
     return files.select(F.substring_index("path", "/", -1).alias("name"))
 
 
-def write_files(parts: DataFrame, folder: Folder, compress: bool = False) -> int:
-    """Write one file per ``name``, of its ``text`` values by ``position``; return how many.
+def write_files(parts: DataFrame, folder: Folder, compress: bool = False) -> DataFrame:
+    """Write one file per ``name``, of its ``text`` values by ``position``.
 
-    Files that exist are skipped before their text is shuffled. Parts are compressed where they
-    lie, each as a gzip member, so the task of a very large file only streams bytes to storage.
+    Returns the ``name`` and ``digest`` of each new file, taken on the way to storage. Files that
+    exist are skipped before their text is shuffled. Parts are compressed where they lie, each as a
+    gzip member, so the task of a very large file only streams and hashes bytes.
     """
     missing = parts.join(list_files(folder), "name", "left_anti")
     content = F.col("text").cast("binary")
@@ -55,44 +58,52 @@ def write_files(parts: DataFrame, folder: Folder, compress: bool = False) -> int
         system, path = open_store(address)
         rows = (row for batch in batches for row in zip(batch["name"].to_pylist(), batch["data"]))
         for name, pieces in groupby(rows, itemgetter(0)):
-            draft = f"{path}/.{uuid.uuid4().hex}.part"
+            draft, digest = f"{path}/.{uuid.uuid4().hex}.part", _Digest()
             with system.open_output_stream(draft, compression=None) as stream:
                 for _, data in pieces:
                     stream.write(data.as_buffer())
+                    digest.update(gzip.decompress(data.as_py()) if compress else data.as_py())
             system.move(draft, f"{path}/{name}")
-            yield pa.record_batch({"name": [name]})
+            yield pa.record_batch({"name": [name], "digest": pa.array([digest.result()], _DIGEST)})
 
-    return (
+    return stage(
         missing.select("name", "position", content.alias("data"))
         .repartition("name")
         .sortWithinPartitions("name", "position")
-        .mapInArrow(write, "name string")
-        .count()
+        .mapInArrow(write, "name string, digest struct<records: bigint, sha256: string>")
     )
 
 
-def fasta_digest(folder: Folder, name: Column) -> Column:
-    """The ``records`` and ``sha256`` of a stored FASTA file's text, streamed from storage."""
+def stored_digest(folder: Folder, name: Column) -> Column:
+    """The digest of a file that an earlier run has written, streamed from storage."""
     address = folder.path
 
-    def digest(names: pa.Array) -> pa.Array:
-        system, path = open_store(address)
-        return pa.array(
-            [_digest(system, f"{path}/{name}") if name else None for name in names.to_pylist()],
-            pa.struct([("records", pa.int64()), ("sha256", pa.string())]),
-        )
-
-    return F.arrow_udf(digest, "records bigint, sha256 string")(name)
-
-
-def _digest(system: fs.FileSystem, path: str) -> tuple[int, str]:
-    checksum, records, previous = hashlib.sha256(), 0, b"\n"
-    with system.open_input_stream(path) as stream:
-        while block := stream.read(_READ_BYTES):
-            checksum.update(block)
-            records += (previous + block).count(b"\n>")
-            previous = block[-1:]
-    return records, checksum.hexdigest()
+    def read(name: str) -> tuple[int, str]:
+        (system, path), digest = open_store(address), _Digest()
+        with system.open_input_stream(f"{path}/{name}") as stream:
+            while block := stream.read(_READ_BYTES):
+                digest.update(block)
+        return digest.result()
+
+    def read_all(names: pa.Array) -> pa.Array:
+        return pa.array(map(read, names.to_pylist()), _DIGEST)
+
+    return F.arrow_udf(read_all, "records bigint, sha256 string")(name)
+
+
+class _Digest:
+    """The FASTA ``records`` and the ``sha256`` of a text that comes in blocks."""
+
+    def __init__(self):
+        self._checksum, self._records, self._previous = hashlib.sha256(), 0, b"\n"
+
+    def update(self, block: bytes) -> None:
+        self._checksum.update(block)
+        self._records += (self._previous + block).count(b"\n>")
+        self._previous = block[-1:] or self._previous
+
+    def result(self) -> tuple[int, str]:
+        return self._records, self._checksum.hexdigest()
 
 
 def _gzip_members(texts: pa.Array) -> pa.Array:

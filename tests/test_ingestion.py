@@ -8,6 +8,7 @@ import json
 import random
 import re
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from seqlake.runtime import local_frame
 from seqlake.sources.delimited import read_metadata
 from seqlake.sources.fasta import read_fasta
 from seqlake.sources.inputs import read_input
+from seqlake.sources.lake import Journal
 from tests.awkward import HEADER
 from tests.support import assert_same_rows, random_letters, read_table, rows_of
 
@@ -100,7 +102,26 @@ def test_records_of_the_wrong_width_are_set_aside(spark, tmp_path):
     assert rows_of(scan.malformed) == [("a.csv", f"B{good},"), ("a.csv", "short,row")]
 
 
-@pytest.mark.xfail(strict=True, reason="Spark's reader does not say whether a field was quoted")
+def test_a_very_wide_record_does_not_harm_its_neighbours(spark, tmp_path):
+    good, wide = "," * 11, "," * 21_000
+    (tmp_path / "a.csv").write_text(f"{HEADER}\nA{good}\n{wide}\nB{good}\n")
+    scan = read_metadata(spark, str(tmp_path))
+    assert rows_of(scan.rows, "accver_s") == [("A",), ("B",)]
+    assert rows_of(scan.malformed) == [("a.csv", wide)]
+
+
+def test_random_text_is_read_by_header_name_like_the_csv_module_does(spark, tmp_path):
+    rng, expected = random.Random(4), []
+    for number in range(40):
+        pieces = rng.choices(['"', '""', ",", ",", "\n", "\r\n", "\r", "é", " ", "\\"], k=400)
+        body = "Host_s,Other,AccVer_s\n" + "".join(pieces)
+        (tmp_path / f"{number}.csv").write_bytes(body.encode())
+        whole = (record for record in csv_records(body)[1:] if len(record) == 3)
+        expected += [(record[2] or None, record[0] or None, None) for record in whole]
+    scan = read_metadata(spark, str(tmp_path), lone_cr_ends=True)
+    assert_same_rows(scan.rows.select("accver_s", "host_s", "region_s"), expected)
+
+
 def test_a_quoted_return_at_the_very_end_of_a_record_is_kept(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f'{HEADER}\n{"," * 11}"title\r"\n')
     assert rows_of(read_metadata(spark, str(tmp_path)).rows, "definition_s") == [("title\r",)]
@@ -152,6 +173,15 @@ def test_fasta_landing_resumes_and_shows_only_whole_files(spark, lake, awkward_d
     )
 
 
+def test_files_landed_just_before_a_stop_get_their_checksums_later(spark, lake, awkward_dir):
+    replies = read_input(spark, awkward_dir, "fasta_pages")
+    with mock.patch.object(Journal, "add", side_effect=OSError), pytest.raises(OSError):
+        landing.land_fasta_pages(lake, replies)
+    status = landing.land_fasta_pages(lake, replies)
+    assert lake.read_report("fasta_landing")["written"] == 0
+    assert rows_of(status) == rows_of(ingestion.land_fasta_files(spark, awkward_dir))
+
+
 def test_fasta_reader_finds_each_record_once_across_splits(spark, tmp_path):
     rng = random.Random(2)
     records = [f">{'>' * (n % 2)}R{n} A>G\n{random_letters(rng, 90)}" for n in range(300)]
@@ -163,7 +193,7 @@ def test_fasta_reader_finds_each_record_once_across_splits(spark, tmp_path):
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
-        assert_same_rows(read_fasta(spark, str(tmp_path)), [(text,) for text in records])
+        assert_same_rows(read_fasta(spark, str(tmp_path)).select("raw_text"), zip(records))
     finally:
         for name in settings:
             spark.conf.unset(name)
