@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seqlake.functions.sequences import sequence_hash
 from seqlake.operators.skew import with_group_totals
-from seqlake.runtime import checkpoint
+from seqlake.runtime import stage
 
 
 def with_sequence_hash(sequences: DataFrame) -> DataFrame:
@@ -20,9 +20,10 @@ def with_sequence_hash(sequences: DataFrame) -> DataFrame:
 def copy_marks(sequences: DataFrame) -> DataFrame:
     """Per accession: its ``seq_hash``, the ``copies`` of it, and their smallest accession.
 
-    Only accessions and hashes are shuffled, never letters.
+    Each sequence is hashed once, and only accessions and hashes are shuffled, never letters.
     """
     keys = with_sequence_hash(sequences).select("accession", "seq_hash")
+    keys = keys if "seq_hash" in sequences.columns else stage(keys)
     marks = with_group_totals(
         keys, "seq_hash", ["accession"], copies=F.count("*"), representative=F.min("accession")
     )
@@ -31,25 +32,53 @@ def copy_marks(sequences: DataFrame) -> DataFrame:
 
 def with_copy_marks(sequences: DataFrame) -> DataFrame:
     """The rows with ``seq_hash``, ``copies`` and ``is_representative``, as tables store them."""
-    marks = copy_marks(sequences).select("accession", "copies", "is_representative")
-    return with_sequence_hash(sequences).join(marks, "accession")
+    marks = copy_marks(sequences).drop("representative")
+    return sequences.drop("seq_hash").join(marks, "accession")
 
 
 def representatives(sequences: DataFrame, *columns: str) -> DataFrame:
     """The smallest accession of each distinct sequence, with its marks and ``columns``.
 
     The result is cheap to read repeatedly. A table that stores its marks is merely filtered.
-    Otherwise copies collapse map-side, and what remains is checkpointed.
+    Otherwise copies collapse map-side, and what remains is staged.
     """
     wanted, marks = ["accession", *columns], ["seq_hash", "copies", "is_representative"]
     if "is_representative" in sequences.columns:
         return sequences.where("is_representative").select(*wanted, *marks)
     groups = with_sequence_hash(sequences).groupBy("seq_hash")
     first = groups.agg(F.min(F.struct(*wanted)).alias("row"), F.count("*").alias("copies"))
-    return checkpoint(first.withColumn("is_representative", F.lit(True)).select("row.*", *marks))
+    return stage(first.withColumn("is_representative", F.lit(True)).select("row.*", *marks))
 
 
 def labelled_representatives(sequences: DataFrame, *columns: str) -> DataFrame:
     """The representatives whose own row has a segment: ``accession``, ``segment``, ``columns``."""
     unique = representatives(sequences, "segment", *columns)
     return unique.where(F.col("segment").isNotNull()).select("accession", "segment", *columns)
+
+
+def label_problems(sequences: DataFrame) -> DataFrame:
+    """Per group of identical sequences and ``kind`` of label, what its representative would hide.
+
+    The ``problem`` is a ``conflict`` if the copies have different labels, and ``hidden`` if they
+    agree on one that the representative lacks.
+    """
+    labels = {kind: F.col(kind).cast("string") for kind in ("segment", "subtype")}
+    hashed = with_sequence_hash(sequences).withColumns(labels)
+    given = hashed.unpivot(["accession", "seq_hash"], list(labels), "kind", "label")
+    votes = given.groupBy("seq_hash", "kind", "label").agg(
+        F.count("*").alias("rows"), F.min("accession").alias("first")
+    )
+    labelled = F.when(F.col("label").isNotNull(), F.col("rows"))
+    groups = votes.groupBy("seq_hash", "kind").agg(
+        F.min("first").alias("representative"),
+        F.sum("rows").alias("copies"),
+        F.sum(labelled).alias("labelled"),
+        F.sort_array(F.collect_list("label")).alias("labels"),
+        F.min_by("label", "first").alias("representative_label"),
+        F.min_by("label", F.struct(-F.zeroifnull(labelled), "label")).alias("majority_label"),
+        F.max(labelled).alias("majority_count"),
+    )
+    is_hidden = (F.size("labels") == 1) & F.col("representative_label").isNull()
+    problem = F.when(F.size("labels") > 1, "conflict").when(is_hidden, "hidden").alias("problem")
+    details = groups.drop("seq_hash", "kind", "representative").columns
+    return groups.select("representative", "kind", problem, *details).dropna(subset="problem")

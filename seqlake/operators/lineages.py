@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqlake.functions.labels import gene_of, strain_key
 from seqlake.functions.numbers import percent
 from seqlake.operators.copies import with_sequence_hash
 from seqlake.operators.graph.components import connected_components
-from seqlake.operators.skew import with_group_totals
-from seqlake.runtime import checkpoint
+from seqlake.operators.skew import lookup, with_group_totals
+from seqlake.runtime import checkpoint, stage
 
 # Upper bounds and names of the size classes; anything larger is in the last one.
 SIZE_CLASSES = {1: "1", 5: "2-5", 20: "6-20", 100: "21-100"}
@@ -36,9 +36,9 @@ def extend_to_copies(lineages: DataFrame, sequences: DataFrame) -> DataFrame:
     """Every record whose letters have a lineage, with where, when and in what it was found."""
     facts = ["subtype", "host", "country", "region", "collection_year"]
     hashed = with_sequence_hash(sequences).withColumn("strain", strain_key())
-    sightings = checkpoint(hashed.select("accession", "seq_hash", "strain", *facts))
+    sightings = stage(hashed.select("accession", "seq_hash", "strain", *facts))
     by_hash = lineages.join(sightings, "accession").select("seq_hash", "lineage_id", "segment")
-    members = sightings.join(by_hash, "seq_hash")
+    members = lookup(sightings, by_hash, ["seq_hash"], ["accession"])
     return members.select("accession", "lineage_id", "segment", "strain", *facts)
 
 
@@ -52,7 +52,7 @@ def link_degrees(links: DataFrame) -> DataFrame:
 def link_summary(links: DataFrame) -> DataFrame:
     """Per segment, the size of the similarity graph against that of the complete graph."""
     vertices, edges = F.count("*"), F.shiftright(F.sum("degree"), 1)
-    all_pairs = vertices.cast("decimal(18)") * (vertices - 1).cast("decimal(18)") / 2
+    all_pairs = _all_pairs(vertices)
     sizes = link_degrees(links).groupBy("segment", gene_of(F.col("segment")).alias("gene"))
     return sizes.agg(
         vertices.alias("vertices"),
@@ -63,6 +63,28 @@ def link_summary(links: DataFrame) -> DataFrame:
     )
 
 
+def coverage(unique: DataFrame, edges: DataFrame, members: DataFrame) -> DataFrame:
+    """Per segment with two or more ``unique`` sequences, how many of them the graph reaches."""
+    vertices, linked = F.col("archive_vertices"), F.col("linked_vertices")
+    placed = unique.join(members.select("accession", "lineage_id"), "accession", "left")
+    sizes = placed.groupBy("segment").agg(
+        F.count("*").alias("archive_vertices"),
+        F.count("lineage_id").alias("linked_vertices"),
+        F.count_distinct("lineage_id").alias("lineages"),
+    )
+    counted = sizes.where(vertices > 1).join(edges.groupBy("segment").count(), "segment", "left")
+    return counted.select(
+        "segment",
+        gene_of(F.col("segment")).alias("gene"),
+        vertices,
+        _all_pairs(vertices).try_cast("bigint").alias("all_pairs"),
+        F.zeroifnull("count").alias("edges"),
+        linked,
+        "lineages",
+        (100 * (vertices - linked) / vertices).alias("unlinked_pct"),
+    )
+
+
 def lineage_sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("lineage_id").agg(F.count("*").alias("size"))
 
@@ -124,3 +146,7 @@ def host_jumps(members: DataFrame) -> DataFrame:
         F.col("first_year").alias("to_year"),
         F.col("records").alias("to_records"),
     )
+
+
+def _all_pairs(vertices: Column) -> Column:
+    return vertices.cast("decimal(18)") * (vertices - 1).cast("decimal(18)") / 2

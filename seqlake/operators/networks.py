@@ -16,7 +16,8 @@ from seqlake.operators.graph.pagerank import pagerank
 from seqlake.operators.lineages import first_sightings
 from seqlake.operators.pairing import CROWD_SIZE, meetings
 from seqlake.operators.ranking import first_per_group, short_list, with_running_totals
-from seqlake.runtime import checkpoint
+from seqlake.operators.skew import lookup
+from seqlake.runtime import checkpoint, stage
 
 MIN_STRAINS = 2
 MIN_SHARED_LINEAGES = 3
@@ -144,7 +145,8 @@ def candidate_lineages(candidates: DataFrame, members: DataFrame, scores: DataFr
     strains = candidates.select("algorithm", "strain").distinct()
     holdings = members.select("strain", "lineage_id").distinct()
     ranks = scores.select("lineage_id", "degree", "score")
-    return holdings.join(strains, "strain").join(ranks, "lineage_id", "left")
+    flagged = stage(lookup(holdings, strains, ["strain"], ["lineage_id"]))
+    return lookup(flagged, ranks, ["lineage_id"], ["strain"], "left")
 
 
 def candidate_centrality(pairs: DataFrame, scores: DataFrame) -> DataFrame:

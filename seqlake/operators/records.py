@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seqlake.functions import labels, sequences
 from seqlake.functions.numbers import percent
 from seqlake.functions.text import computed_once, empty_to_null, trim
-from seqlake.operators.skew import greatest_row
+from seqlake.operators.skew import greatest_row, lookup
 from seqlake.schemas import METADATA_FIELDS
 
 # A record of at most this many characters is the debris of a broken download.
@@ -91,10 +91,15 @@ def with_labels(records: DataFrame, metadata: DataFrame) -> DataFrame:
 
     Neither source is complete: old metadata seldom has the segment, and headers name it in
     several ways or not at all. Each label is taken from the most trusted source that gives one.
+    Raw records, of which one accession may have any number, are salted by their ``record_id``.
     """
     header = F.col("header")
+    if "record_id" in records.columns:
+        described = lookup(records, metadata, ["accession"], ["record_id"], "left")
+    else:
+        described = records.join(metadata, "accession", "left")
     with_segment = labels.with_first_known(
-        records.join(metadata, "accession", "left"),
+        described,
         "segment",
         "int",
         metadata=labels.segment_from_field(F.col("segment_s")),

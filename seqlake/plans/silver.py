@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,20 +34,40 @@ _FIELD_NAMES = {
 
 def describe_records(kept: DataFrame, metadata: DataFrame) -> DataFrame:
     """Give the gate's survivors the labels and origin that headers and `best_metadata` hold."""
-    labelled = records.with_date_and_place(records.with_labels(kept, metadata))
+    labelled = records.with_date_and_place(records.with_labels(kept.drop("record_id"), metadata))
     return labelled.withColumnsRenamed(_FIELD_NAMES).withColumn("title", title_of(F.col("header")))
 
 
-def build_clean_table(lake: Lake, gate: QualityGate = QualityGate()) -> DataFrame:
+class Landed(NamedTuple):
+    """What the landing zone holds: its ``raw`` records, the readable ones parsed, and metadata."""
+
+    raw: DataFrame
+    parsed: DataFrame
+    metadata_rows: DataFrame
+
+
+def read_landed(lake: Lake) -> Landed:
+    """Parse all landed files once, and quarantine the malformed metadata records."""
+    raw = read_fasta(lake.spark, lake.folder(layout.FASTA_FILES).make().path)
+    parsed = records.readable_records(raw).withColumn("record_id", F.monotonically_increasing_id())
+    parts = concurrently(lake.spark, lambda: stage(parsed), lambda: _landed_metadata(lake))
+    return Landed(raw, *parts)
+
+
+def build_clean_table(
+    lake: Lake, gate: QualityGate = QualityGate(), landed: Landed | None = None
+) -> DataFrame:
     """Replace the clean table by what the landing zone holds, and report on its quality.
 
-    The letters are shuffled once, by accession, which also serves the joins to marks and metadata.
+    Records are deduplicated and hashed once, and the marks of copies come from their keys alone.
     """
-    raw = read_fasta(lake.spark, lake.folder(layout.FASTA_FILES).path)
-    parsed, metadata = concurrently(
-        lake.spark, lambda: stage(records.readable_records(raw)), lambda: _landed_metadata(lake)
+    _, parsed, metadata_rows = landed or read_landed(lake)
+    kept, metadata = concurrently(
+        lake.spark,
+        lambda: stage(with_sequence_hash(gate.survivors(parsed.drop("file_name", "record_id")))),
+        lambda: stage(records.best_metadata(metadata_rows)),
     )
-    clean = describe_records(with_copy_marks(gate.survivors(parsed)), metadata)
+    clean = describe_records(with_copy_marks(kept), metadata)
     clean = schemas.conform(_with_partition(clean), schemas.SILVER)
     sources = records.label_sources(records.with_labels(parsed, metadata))
     stored, ledger, sources = concurrently(
@@ -118,9 +140,11 @@ def _refresh_marks(archive: DataFrame, hashes: DataFrame) -> DataFrame:
 
 
 def _landed_metadata(lake: Lake) -> DataFrame:
-    scan = read_metadata(lake.spark, lake.folder(layout.METADATA_FILES).make().path)
+    """Lines end as they do for the check that let these files land."""
+    folder = lake.folder(layout.METADATA_FILES).make()
+    scan = read_metadata(lake.spark, folder.path, lone_cr_ends=True)
     lake.table(layout.MALFORMED_METADATA).write(scan.malformed)
-    return records.best_metadata(scan.rows)
+    return scan.rows
 
 
 def _archive(lake: Lake) -> Table:

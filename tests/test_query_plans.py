@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from seqlake.operators.ranking import first_per_group
-from seqlake.queries import cleaning, features, lineages, mart, networks, scoring
+from seqlake.queries import cleaning, features, ingestion, lineages, mart, networks, scoring
 
 
 @pytest.fixture
@@ -54,3 +55,34 @@ def test_the_task_filter_reaches_the_scan(spark, small_dir, plan):
 def test_groups_are_cut_before_they_are_shuffled(spark, plan):
     rows = spark.range(100).selectExpr("id", "id % 2 AS odd")
     assert "Partial" in plan(first_per_group(rows, ["odd"], 20, ["id"]))
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The physical plan of every Parquet write."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+def test_the_clean_table_is_deduplicated_and_hashed_once_without_python(spark, small_dir, written):
+    cleaning.build_silver(spark, small_dir)
+    every = "\n".join(written)
+    assert every.count("partial_max(struct(seq_length") == every.count("sha2(") == 1
+    assert every.count("REBALANCE_PARTITIONS_BY_COL") == 1
+    assert not re.search("Python|Arrow|Pandas", every)
+
+
+def test_copies_are_marked_with_one_hash_per_row(spark, small_dir, plan, written):
+    final = plan(cleaning.mark_duplicate_sequences(spark, small_dir))
+    assert "".join([*written, final]).count("sha2(") == 1
+
+
+def test_newly_landed_files_are_not_read_back(spark, small_dir, written):
+    ingestion.land_fasta_files(spark, small_dir)
+    assert "read_all" not in "".join(written)

@@ -7,10 +7,12 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from seqlake.operators.networks import reassortment_edges
+from seqlake.operators.graph.components import connected_components
+from seqlake.operators.lineages import extend_to_copies
+from seqlake.operators.networks import candidate_lineages, reassortment_edges
 from seqlake.operators.pairing import meetings
 from seqlake.operators.ranking import keep_first, with_running_totals
-from seqlake.operators.skew import with_group_totals
+from seqlake.operators.skew import lookup, with_group_totals
 from seqlake.runtime import local_frame
 from tests.support import assert_same_rows, rows_of
 
@@ -23,6 +25,47 @@ def test_a_hot_group_is_spread_over_all_tasks(spark, many_tasks):
     assert max(load for _, load in loads) < 30_000 / 8 * 1.2
 
 
+@pytest.fixture
+def plain(spark):
+    """A session in which neither broadcasts nor adaptive execution hide a hot key."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def assert_balanced(rows, count):
+    loads = [load for _, load in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == count and max(loads) < count / 8 * 1.2
+
+
+def test_a_lookup_spreads_a_hot_key_and_keeps_rows_without_a_match(plain):
+    rows = plain.range(30_000).withColumn("key", F.expr("nullif(greatest(id, 9999), 29999)"))
+    table = plain.range(20_000).selectExpr("id AS key", "1 AS found")
+    joined = lookup(rows, table, ["key"], ["id"], "left")
+    assert_balanced(joined, 30_000)
+    assert joined.agg(F.sum("found")).first()[0] == 20_000
+
+
+def test_a_hot_component_strain_lineage_and_sequence_are_spread(plain):
+    numbers = plain.range(30_000)
+    own, hot = F.col("id").cast("string"), F.greatest("id", F.lit(9999)).cast("string")
+    other_hot = F.least("id", F.lit(20_000)).cast("string")
+    edges = numbers.select(F.concat(own, F.lit("x")).alias("src"), hot.alias("dst"))
+    assert_balanced(connected_components(edges), 50_001)
+
+    members = numbers.select(hot.alias("strain"), other_hot.alias("lineage_id"))
+    candidates = members.selectExpr("'any' AS algorithm", "strain")
+    scores = numbers.selectExpr("string(id) AS lineage_id", "1 AS degree", "1 AS score")
+    assert_balanced(candidate_lineages(candidates, members, scores), 30_000)
+
+    facts = ["isolate", "subtype", "host", "country", "region", "collection_year"]
+    sequences = numbers.withColumns({"accession": own, "seq": hot, **dict.fromkeys(facts, own)})
+    named = plain.range(9999, 30_000).select(own, own, F.lit(1))
+    named = named.toDF("accession", "lineage_id", "segment")
+    assert_balanced(extend_to_copies(named, sequences), 30_000)
+
+
 def test_running_totals_continue_across_ranges(spark, many_tasks):
     rows = spark.range(500).withColumn("odd", F.col("id") % 2)
     totals = with_running_totals(rows, [F.desc("id")], ["odd"], total=F.col("id"))
