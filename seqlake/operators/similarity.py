@@ -18,14 +18,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqlake.kernels import jaccard, kmers
 from seqlake.operators.kmers import DEFAULT_WIDTH
 from seqlake.operators.ranking import first_per_group, keep_first
-from seqlake.operators.skew import own_shard, shard_count, with_group_totals
-from seqlake.runtime import checkpoint
+from seqlake.operators.skew import lookup, own_shard, shard_count, with_group_totals
+from seqlake.runtime import checkpoint, stage
 
 NEIGHBOURS = 20
 MAX_SEGMENT_LINKS = 3_000_000
@@ -34,6 +34,7 @@ MAX_SEGMENT_LINKS = 3_000_000
 _UNRELATED_SIMILARITY = 0.45
 _MAX_TASKS_PER_CORE = 64
 
+_MEMBER = ["accession", "segment"]
 _PAIRS = "src string, dst string, segment int, shared_kmers int, union_kmers int"
 
 
@@ -42,13 +43,16 @@ class SimilaritySearch:
     """A search over rows of ``accession``, ``segment`` and ``seq``, whose letters it reads twice.
 
     Every pair found is exact. A pair right at the ``threshold`` is missed with a probability of
-    at most ``miss_rate``, and closer pairs far less often.
+    at most ``miss_rate``, and closer pairs far less often. The bands are long enough for segments
+    of ``design_size`` sequences. They don't depend on the data, so whether a pair is found depends
+    on that pair alone.
     """
 
     k: int = DEFAULT_WIDTH
     threshold: float = 0.9
     miss_rate: float = 0.001
     block_size: int = 2000
+    design_size: int = 10_000_000
 
     def pairs(self, sequences: DataFrame) -> DataFrame:
         """All similar pairs, ``src`` before ``dst``, with their overlap and ``similarity``."""
@@ -56,23 +60,34 @@ class SimilaritySearch:
 
     def nearest(self, sequences: DataFrame, limit: int = NEIGHBOURS) -> DataFrame:
         """For each ``src``, its ``limit`` most similar partners among larger accessions."""
-        order = [(F.col("shared_kmers") / F.col("union_kmers")).desc(), "dst"]
-        kept = first_per_group(self._compare(sequences, limit), ["src"], limit, order)
-        return _with_similarity(kept).select("src", "dst", "segment", "similarity")
+        return _best(self._compare(sequences, limit), limit)
 
-    def banding(self, sequences: int) -> tuple[int, int]:
-        """Rows per band and permutations. Bands lengthen with the data to keep strangers apart."""
+    def closest(self, queries: DataFrame, archive: DataFrame) -> DataFrame:
+        """For each query ``src`` that has any, its most similar ``dst`` in the archive.
+
+        A query may be listed under several segments. Neither side is compared with itself.
+        """
+        names = (F.concat(F.lit(side), "accession").alias("accession") for side in "01")
+        first, second = (
+            rows.select(name, "segment", "seq") for rows, name in zip((queries, archive), names)
+        )
+        found = _best(self._compare(first.union(second), 1, two_sided=True), 1)
+        return found.withColumns({end: F.substr(end, F.lit(2)) for end in ("src", "dst")})
+
+    def banding(self) -> tuple[int, int]:
+        """Rows per band and permutations. Longer bands keep more strangers apart."""
         unrelated = min(_UNRELATED_SIMILARITY, self.threshold**4)
-        band_rows = math.ceil(math.log(max(sequences, 1000)) / -math.log(unrelated))
+        band_rows = math.ceil(math.log(self.design_size) / -math.log(unrelated))
         missed_by_one = max(1 - self.threshold**band_rows, self.miss_rate)
         bands = math.log(self.miss_rate) / math.log(missed_by_one)
         return band_rows, math.ceil(bands / jaccard.BANDS_PER_PERMUTATION)
 
-    def _compare(self, sequences: DataFrame, limit: int | None) -> DataFrame:
-        sequences = sequences.select("accession", "segment", "seq")
-        count = sequences.count()
-        blocks = self._blocks(self._buckets(sequences, count))
-        members = sequences.join(_tiles_of(blocks), "accession")
+    def _compare(self, sequences: DataFrame, limit: int | None, two_sided=False) -> DataFrame:
+        """In a two-sided search, an accession's first digit and its block's parity are its side."""
+        sequences = sequences.select(*_MEMBER, "seq")
+        side = F.left("accession", F.lit(1)).cast("int") if two_sided else F.lit(0)
+        count, blocks = sequences.count(), self._blocks(self._buckets(sequences), side)
+        members = sequences.join(_tiles_of(blocks, two_sided), _MEMBER)
         tiled = members.withColumn("other", F.explode("others")).select(
             F.least("block", "other").alias("low"),
             F.greatest("block", "other").alias("high"),
@@ -86,9 +101,9 @@ class SimilaritySearch:
         tiles = tiled.repartition(tasks, *keys).groupBy(*keys)
         return tiles.applyInArrow(lambda tile: _compare_tile(tile, k, threshold, limit), _PAIRS)
 
-    def _buckets(self, sequences: DataFrame, count: int) -> DataFrame:
-        """One row of ``accession`` and ``bucket`` per band."""
-        settings = self.k, *self.banding(count)
+    def _buckets(self, sequences: DataFrame) -> DataFrame:
+        """One row with a ``bucket`` per sequence and band."""
+        settings = self.k, *self.banding()
 
         def hash_bands(batch: pa.Array) -> pa.Array:
             keys = np.vstack([jaccard.band_keys(piece, *settings) for piece in kmers.slices(batch)])
@@ -97,22 +112,22 @@ class SimilaritySearch:
         keys = F.arrow_udf(hash_bands, "array<bigint>")("seq").alias("keys")
         hashed = checkpoint(sequences.select("accession", "segment", keys))
         bands = hashed.select("accession", "segment", F.posexplode("keys").alias("band", "key"))
-        return bands.select("accession", F.xxhash64("segment", "band", "key").alias("bucket"))
+        return bands.select(*_MEMBER, F.xxhash64("segment", "band", "key").alias("bucket"))
 
-    def _blocks(self, buckets: DataFrame) -> DataFrame:
+    def _blocks(self, buckets: DataFrame, side: Column) -> DataFrame:
         """The ``block`` and shared ``buckets`` of each accession that is not alone in them all."""
         leader, size = F.min(F.xxhash64("accession")), F.count("*")
         led = with_group_totals(buckets, "bucket", ["accession"], leader=leader, size=size)
         followers = checkpoint(
             led.where(F.col("size") > 1)
-            .groupBy("accession")
+            .groupBy(*_MEMBER)
             .agg(F.min("leader").alias("leader"), F.collect_list("bucket").alias("buckets"))
+            .withColumn("leader", F.xxhash64("leader", side))
         )
         sized = with_group_totals(followers, "leader", ["accession"], size=size)
         shard = own_shard("accession", shard_count("size", self.block_size))
-        return checkpoint(
-            sized.select("accession", "buckets", F.xxhash64("leader", shard).alias("block"))
-        )
+        block = F.shiftleft(F.xxhash64("leader", shard), 1) + side
+        return checkpoint(sized.select(*_MEMBER, "buckets", block.alias("block")))
 
 
 def thin_links(
@@ -124,12 +139,27 @@ def thin_links(
     return keep_first(nearest, segment_limit, [F.desc("similarity"), "src", "dst"], ["segment"])
 
 
-def _tiles_of(blocks: DataFrame) -> DataFrame:
-    """Per accession, its ``block`` and the ``others``: all blocks in its buckets, its own too."""
-    visits = blocks.select("accession", "block", F.explode("buckets").alias("bucket"))
-    met = with_group_totals(visits, "bucket", ["accession"], present=F.collect_set("block"))
-    others = F.array_distinct(F.flatten(F.collect_list("present"))).alias("others")
-    return met.groupBy("accession").agg(F.min("block").alias("block"), others)
+def _tiles_of(blocks: DataFrame, two_sided: bool) -> DataFrame:
+    """Per sequence, its ``block`` and the ``others``: the blocks that it must be compared with.
+
+    Most buckets of a family hold the same blocks, and a member is sent each such list just once.
+    """
+    visits = blocks.select(*_MEMBER, "block", F.explode("buckets").alias("bucket"))
+    met = visits.groupBy("bucket").agg(F.sort_array(F.collect_set("block")).alias("present"))
+    met = stage(met.withColumn("company", F.xxhash64("present")))
+    joined = lookup(visits, met.drop("present"), ["bucket"], ["accession"])
+    lists = met.drop("bucket").distinct()
+    told = lookup(stage(joined.drop("bucket").distinct()), lists, ["company"], ["accession"])
+    others = F.array_distinct(F.flatten(F.collect_list("present")))
+    if two_sided:
+        others = F.filter(others, lambda other: other.bitwiseXOR(F.col("block")) % 2 != 0)
+    return told.groupBy(*_MEMBER, "block").agg(others.alias("others"))
+
+
+def _best(pairs: DataFrame, limit: int) -> DataFrame:
+    order = [(F.col("shared_kmers") / F.col("union_kmers")).desc(), "dst"]
+    kept = first_per_group(pairs, ["src"], limit, order)
+    return _with_similarity(kept).select("src", "dst", "segment", "similarity")
 
 
 def _compare_tile(tile: pa.Table, k: int, threshold: float, limit: int | None) -> pa.Table:

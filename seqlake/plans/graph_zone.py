@@ -8,11 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seqlake.genome import ALL_SEGMENTS
 from seqlake.operators import lineages, networks
 from seqlake.operators.copies import labelled_representatives
 from seqlake.operators.similarity import SimilaritySearch
+from seqlake.operators.skew import lookup
 from seqlake.plans import layout
-from seqlake.runtime import checkpoint, concurrently
+from seqlake.runtime import checkpoint, concurrently, stage
 from seqlake.sources.lake import Lake, report_rows
 
 
@@ -62,25 +64,54 @@ def build_networks(
         scores = lake.table(layout.COUNTRY_CENTRALITY).write(networks.country_scores(arcs))
         return Network(arcs, scores)
 
-    links = lake.table(layout.SIMILARITY_EDGES).read()
-    reassortment, spread, segments, lineage_count = concurrently(
+    reassortment, spread, segments = concurrently(
         lake.spark,
         build_reassortment,
         build_spread,
-        lambda: report_rows(lineages.link_summary(links)),
-        members.select("lineage_id").distinct().count,
-    )
-    lake.write_report(
-        "graph",
-        similarity_edges=sum(segment["edges"] for segment in segments),
-        lineages=lineage_count,
-        reassortment_edges=reassortment.edges.count(),
-        spread_edges=spread.edges.count(),
-        segments=segments,
+        lambda: report_rows(_coverage(lake, sequences)),
     )
+    sizes = {"reassortment_edges": reassortment.edges.count(), "spread_edges": spread.edges.count()}
+    _write_summary(lake, segments, **sizes)
     return reassortment, spread
 
 
+def report_coverage(lake: Lake, sequences: DataFrame) -> DataFrame:
+    """Put into the graph's summary how much of each segment the stored lineages reach."""
+    segments = checkpoint(_coverage(lake, sequences))
+    _write_summary(lake, report_rows(segments))
+    return segments
+
+
+def place_records(
+    lake: Lake, new: DataFrame, archive: DataFrame, search: SimilaritySearch = SimilaritySearch()
+) -> DataFrame:
+    """Store each clean record's ``nearest`` archive sequence and its lineage, if it has them.
+
+    The archive's lineages are built only if the lake has none, and are never changed. Identical
+    new records are searched once, and those of unknown segment in every segment.
+    """
+    members = lake.table(layout.LINEAGE_MEMBERS).read_if_exists()
+    if members is None:
+        members = discover_lineages(lake, archive, search)
+    asking = new.withColumn("src", F.concat_ws("_", "segment", "seq_hash"))
+    segment = F.col("segment")
+    options = F.when(segment.isNull(), F.lit(list(ALL_SEGMENTS))).otherwise(F.array(segment))
+    distinct = asking.select(F.col("src").alias("accession"), "segment", "seq").distinct()
+    queries = stage(distinct.withColumn("segment", F.explode(options)))
+    found = stage(search.closest(queries, labelled_representatives(archive, "seq")).drop("segment"))
+
+    homes = members.select(F.col("accession").alias("dst"), "lineage_id")
+    found = lookup(found, homes, ["dst"], ["src"], "left").withColumnRenamed("dst", "nearest")
+    placed = lookup(asking, found, ["src"], ["accession"], "left")
+    status = (
+        F.when(F.col("nearest").isNull(), "novel")
+        .when(F.col("lineage_id").isNull(), "unlinked")
+        .otherwise("placed")
+    )
+    columns = "accession", "segment", "nearest", "similarity", "lineage_id", status.alias("status")
+    return lake.table(layout.PLACEMENTS).write(placed.select(*columns))
+
+
 def check_candidates(
     lake: Lake, candidates: DataFrame, members: DataFrame, scores: DataFrame
 ) -> DataFrame:
@@ -108,3 +139,18 @@ def describe_lineage_sizes(lake: Lake, members: DataFrame, largest: int = 12) ->
     leaders = sizes.orderBy(F.desc("size"), "lineage_id").limit(largest)
     lake.write_report("lineage_sizes", largest=report_rows(leaders))
     return lineages.size_histogram(sizes)
+
+
+def _coverage(lake: Lake, sequences: DataFrame) -> DataFrame:
+    edges, members = lake.table(layout.SIMILARITY_EDGES), lake.table(layout.LINEAGE_MEMBERS)
+    return lineages.coverage(labelled_representatives(sequences), edges.read(), members.read())
+
+
+def _write_summary(lake: Lake, segments: list[dict], **sizes: int) -> None:
+    lake.write_report(
+        "graph",
+        similarity_edges=sum(segment["edges"] for segment in segments),
+        lineages=sum(segment["lineages"] for segment in segments),
+        **sizes,
+        segments=segments,
+    )

@@ -59,11 +59,20 @@ def test_each_source_keeps_its_nearest(sequences, all_similar, block_size):
     assert rows_of(found, "src", "dst") == in_order(expected)
 
 
+def test_each_query_finds_its_closest_on_the_other_side(sequences, all_similar):
+    is_query = sequences.accession >= "A200"
+    across = (pair for pair in all_similar if pair[0] < "A200" <= pair[1])
+    ranked = sorted(across, key=lambda pair: (-pair[3] / pair[4], pair[0]), reverse=True)
+    search = SimilaritySearch(block_size=25)
+    found = search.closest(sequences.where(is_query), sequences.where(~is_query))
+    assert rows_of(found, "src", "dst") == sorted({pair[1]: pair[0] for pair in ranked}.items())
+
+
 @pytest.mark.parametrize("archive_size", [1000, 10**10])
 def test_pairs_at_the_threshold_share_a_band(archive_size):
     rng = random.Random(8)
     originals = [random_letters(rng, 1007) for _ in range(2000)]
-    banding = SimilaritySearch().banding(archive_size)
+    banding = SimilaritySearch(design_size=archive_size).banding()
     one = jaccard.band_keys(pa.array(originals), 8, *banding)
     other = jaccard.band_keys(pa.array([seq[:907] for seq in originals]), 8, *banding)
     assert (one == other).any(axis=1).mean() >= 0.997
