@@ -5,16 +5,32 @@ from __future__ import annotations
 import argparse
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seqlake import queries
-from seqlake.plans import archive, counting, landing, mart, models, silver
+from seqlake.plans import (
+    archive,
+    counting,
+    graph_zone,
+    ingest,
+    landing,
+    layout,
+    mart,
+    models,
+    receipts,
+    silver,
+)
+from seqlake.plans.graph_store import GraphStore
+from seqlake.schemas import INPUT_TABLES
 from seqlake.session import build_session
 from seqlake.sources.database import Database
-from seqlake.sources.lake import Lake
+from seqlake.sources.inputs import read_input
+from seqlake.sources.lake import Lake, Table
+from seqlake.streaming import feeds, jobs
 
 SHOWN_ROWS = 40
 
@@ -49,8 +65,46 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """run the stages that are due, from the landing zone to the mart"""
-    for stage, status in archive.run_stages(Lake(spark, options.lake), options.stage).items():
-        print(f"{stage:12}{status}")
+    _show(archive.run_stages(Lake(spark, options.lake), options.stage))
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    """land fetched pages and attempts, clean them and merge them into the archive"""
+    ingestion = ingest.Ingestion.of_tables(Lake(spark, options.lake), options.data)
+    _show(ingestion.run(options.stage))
+    return None if options.stage else ingestion.account()
+
+
+def _annotate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """predict segment and subtype of the clean table's records with the saved models"""
+    lake = Lake(spark, options.lake)
+    if not all(models.saved_versions(lake)):
+        _train(spark, options)
+    job = partial(models.annotate, lake, silver.read_clean_table(lake), _known(lake).read())
+    _when_due(lake, "annotate", job, _version(lake, layout.SEQUENCES), *models.saved_versions(lake))
+
+
+def _place(spark: SparkSession, options: argparse.Namespace) -> None:
+    """place the clean table's records in the lineages of the curated sequences"""
+    lake, curated = Lake(spark, options.lake), read_input(spark, options.data, "curated_sequences")
+    # The curated sequences' lineages live apart from those that `run` finds in the clean table.
+    home = Lake(spark, lake.folder(layout.CURATED).path)
+    job = partial(graph_zone.place_records, home, silver.read_clean_table(lake), curated)
+    _when_due(lake, "place", job, _version(lake, layout.SEQUENCES))
+
+
+def _store_graph(spark: SparkSession, options: argparse.Namespace) -> None:
+    """load the stored lineages and their heaviest edges into keyed vertex and edge tables"""
+    lake = Lake(spark, options.lake)
+    members = lake.table(layout.LINEAGE_MEMBERS)
+    _when_due(lake, "store", partial(GraphStore(lake).load, members.read()), members.version())
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """let a streaming job take in the Parquet files that are new in a folder"""
+    table, job = jobs.BY_NAME[options.job]
+    arriving = feeds.arriving_rows(spark, options.inbox, INPUT_TABLES[table])
+    feeds.catch_up(job(Lake(spark, options.lake), arriving))
 
 
 def _count(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -59,9 +113,12 @@ def _count(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """compare the classifiers on the clean table and save the best"""
+    """compare the classifiers on the archive, or else on the clean table, and save the best"""
     lake = Lake(spark, options.lake)
-    return models.compare_models(lake, silver.read_clean_table(lake))
+    known = _known(lake)
+    job = partial(models.compare_models, lake, known.read())
+    _when_due(lake, "train", job, known.folder.path, known.version())
+    return lake.table(layout.MODEL_METRICS).read()
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -81,6 +138,24 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None
     return result.write.parquet(options.output) if options.output else result
 
 
+def _known(lake: Lake) -> Table:
+    merged = lake.table(layout.ARCHIVE)
+    return merged if merged.exists() else lake.table(layout.SEQUENCES)
+
+
+def _version(lake: Lake, table: str) -> int:
+    return lake.table(table).version()
+
+
+def _when_due(lake: Lake, name: str, job: Callable[[], object], *inputs: int | str) -> None:
+    _show({name: receipts.run_if_due(lake, name, list(inputs), job)})
+
+
+def _show(statuses: Mapping[str, str]) -> None:
+    for stage, status in statuses.items():
+        print(f"{stage:12}{status}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seqlake", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -94,16 +169,22 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--lake", required=True, help="root address of the lake")
         return command
 
-    land = add("land", _land)
-    land.add_argument("--data", required=True, help="folder of the input tables")
+    land, ingestion, place = add("land", _land), add("ingest", _ingest), add("place", _place)
+    ingestion.add_argument("--stage", choices=ingest.STAGES, help="redo just this stage")
     land.add_argument("--delivery", default="imported", help="a delivery lands only once")
     add("run", _run).add_argument("--stage", choices=archive.STAGES, help="redo just this stage")
     add("count", _count).add_argument("-k", type=int, default=8, help="word length")
     add("train", _train)
+    add("annotate", _annotate)
+    add("store-graph", _store_graph)
+    stream = add("stream", _stream)
+    stream.add_argument("job", choices=jobs.BY_NAME)
+    stream.add_argument("--inbox", required=True, help="folder in which the files arrive")
     add("publish", _publish)
     add("inventory", _inventory)
     query = add("query", _query, on_lake=False)
     query.add_argument("name", choices=available_queries(), metavar="name")
-    query.add_argument("--data", required=True, help="folder of the input tables")
     query.add_argument("--output", help="a new folder for the result")
+    for command in (land, ingestion, place, query):
+        command.add_argument("--data", required=True, help="folder of the input tables")
     return parser

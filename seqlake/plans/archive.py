@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 from functools import partial, reduce
 
@@ -11,10 +10,10 @@ from pyspark.sql import functions as F
 
 from seqlake.operators import splits
 from seqlake.operators.kmers import DEFAULT_WIDTH
-from seqlake.plans import graph_zone, layout, mart, models, silver
+from seqlake.plans import graph_zone, layout, mart, models, receipts, silver
 from seqlake.plans.feature_store import FeatureStore, unique_sequences
 from seqlake.runtime import concurrently
-from seqlake.sources.lake import Lake, report_rows, unique_name
+from seqlake.sources.lake import Lake
 
 
 def _on_clean_table(job: Callable[[Lake, DataFrame], object]) -> Callable[[Lake], object]:
@@ -36,6 +35,8 @@ STAGES = {
     "mart": (_on_clean_table(mart.build_star_schema), ("silver",)),
     "crosscheck": (graph_zone.check_stored_candidates, ("candidates", "graph")),
 }
+# These stages use the saved models if there are any, so newly trained ones put them out of date.
+_MODEL_STAGES = ("candidates", "imputation")
 
 
 def run_stages(lake: Lake, only: str | None = None) -> dict[str, str]:
@@ -46,20 +47,13 @@ def run_stages(lake: Lake, only: str | None = None) -> dict[str, str]:
     """
     if only is not None and only not in STAGES:
         raise ValueError(f"no stage {only!r}; choose from {', '.join(STAGES)}")
-    status = dict.fromkeys(STAGES, "not run")
+    status = dict.fromkeys(STAGES, receipts.NOT_RUN)
 
     def run(name: str) -> None:
-        job, needs = STAGES[name]
-        inputs = {need: _receipt(lake, need).get("output") for need in needs} or _landed(lake)
-        if only is None and _receipt(lake, name).get("inputs") == inputs:
-            status[name] = "skipped"
-            return
-        status[name], start = "failed", time.perf_counter()
-        lake.write_report(f"stages/{name}")
-        job(lake)
-        seconds = time.perf_counter() - start
-        lake.write_report(f"stages/{name}", inputs=inputs, output=unique_name(), seconds=seconds)
-        status[name] = "finished"
+        (job, needs), status[name] = STAGES[name], receipts.FAILED
+        inputs = [receipts.output_of(lake, need) for need in needs] or receipts.landed_files(lake)
+        inputs += models.saved_versions(lake) if name in _MODEL_STAGES else []
+        status[name] = receipts.run_if_due(lake, name, inputs, partial(job, lake), bool(only))
 
     waves: dict[tuple[str, ...], list[str]] = {}
     for name in [only] if only else STAGES:
@@ -94,13 +88,3 @@ def stored_counts(lake: Lake) -> DataFrame:
         count(layout.MART_TABLE.format(name="dim_country"), dim_country=rows),
     ]
     return reduce(DataFrame.unionByName, parts)
-
-
-def _landed(lake: Lake) -> list[dict]:
-    """The input of the first stage. Landed files never change, so number and size identify it."""
-    return report_rows(lake.inventory(layout.FASTA_FILES, layout.METADATA_FILES))
-
-
-def _receipt(lake: Lake, stage: str) -> dict:
-    """What a stage last recorded: nothing but a stamp while it runs, then inputs and output."""
-    return lake.read_report(f"stages/{stage}") or {}

@@ -92,6 +92,15 @@ def publish(database: Database, tables: Mapping[str, DataFrame]) -> DataFrame:
     return local_frame(spark, counts, "table_name string, row_count bigint")
 
 
+def catalog(database: Database) -> DataFrame:
+    """The ``row_count`` and ``size_kb`` of every table that the database lists in its schema."""
+    spark, sizes = database.spark, database.table_bytes()
+    counts = concurrently(spark, *(partial(database.row_count, name) for name in sizes))
+    rows = zip(sizes, counts, (size / 1024 for size in sizes.values()))
+    listed = local_frame(spark, rows, "table_name string, row_count bigint, size_kb double")
+    return listed.withColumn("size_kb", F.round("size_kb", 1))
+
+
 def _summarize_imputed(imputed: DataFrame) -> DataFrame:
     predicted = F.col("predicted_segment").cast("string")
     return mart.imputation_summary(imputed.withColumn("predicted", predicted))

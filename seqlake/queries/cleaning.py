@@ -105,6 +105,11 @@ def mark_duplicate_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.copy_marks(read_input(spark, data_dir, "curated_sequences"))
 
 
+def duplicate_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identical sequences whose labels disagree, or whose representative lacks its copies' one."""
+    return copies.label_problems(read_input(spark, data_dir, "curated_sequences"))
+
+
 def archive_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness, variety and commonest value of the archive's key columns."""
     return profile.column_profile(read_input(spark, data_dir, "curated_sequences"))

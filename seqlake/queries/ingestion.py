@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seqlake.functions.replies import json_integer
 from seqlake.operators import downloads, records
 from seqlake.plans import landing, layout
+from seqlake.plans.ingest import Ingestion
 from seqlake.runtime import spread
 from seqlake.schemas import METADATA_FIELDS, METADATA_HEADER
 from seqlake.sources.delimited import read_metadata
@@ -73,6 +74,13 @@ def ingestion_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.write_manifest(Lake.scratch(spark), raw, metadata)
 
 
+def ingest_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take fetched pages and attempts into the archive, and account for every sequence file."""
+    ingestion = Ingestion.of_tables(Lake.configured(spark), data_dir)
+    ingestion.run()
+    return ingestion.account()
+
+
 def accession_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each accession, whether it came with letters, with metadata or with both."""
     raw = read_input(spark, data_dir, "fasta_records")

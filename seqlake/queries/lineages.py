@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqlake.operators import lineages
+from seqlake.operators import genotypes, lineages
 from seqlake.operators.copies import labelled_representatives
 from seqlake.operators.similarity import SimilaritySearch, thin_links
-from seqlake.plans import graph_zone
+from seqlake.plans import graph_zone, landing, silver
 from seqlake.sources.inputs import read_input
 from seqlake.sources.lake import Lake
 
@@ -31,6 +31,27 @@ def build_lineages(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.select("accession", "lineage_id", "segment")
 
 
+def lineage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment, how many unique sequences the similarity graph leaves without a lineage."""
+    lake, sequences = Lake.scratch(spark), read_input(spark, data_dir, "curated_sequences")
+    graph_zone.discover_lineages(lake, sequences)
+    return graph_zone.report_coverage(lake, sequences)
+
+
+def place_new_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each newly cleaned record in the lineage of its nearest archive sequence, if any."""
+    inbox, archive = Lake.scratch(spark), read_input(spark, data_dir, "curated_sequences")
+    landing.import_tables(inbox, data_dir)
+    records = silver.build_clean_table(inbox)
+    return graph_zone.place_records(Lake.configured(spark), records, archive)
+
+
+def trace_genotypes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each combination of eight lineages, its closest earlier one, and the segments swapped in."""
+    members = read_input(spark, data_dir, "lineage_members")
+    return genotypes.trace_descent(genotypes.assemble_genotypes(members))
+
+
 def nearest_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest of each source's known similar pairs."""
     return thin_links(read_input(spark, data_dir, "similarity_links"))

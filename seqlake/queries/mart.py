@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seqlake.operators import mart
-from seqlake.operators.networks import country_scores
 from seqlake.plans import mart as mart_job
 from seqlake.queries import cleaning, networks, scoring
-from seqlake.runtime import checkpoint, concurrently, spread
+from seqlake.runtime import concurrently, spread
 from seqlake.sources.database import Database
 from seqlake.sources.inputs import has_input, read_input
 from seqlake.sources.lake import Lake
@@ -39,6 +41,11 @@ def subtype_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.yearly_subtypes(_sequences(spark, data_dir))
 
 
+def regional_subtype_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which subtype dominates each world region, and how its mix shifts from year to year."""
+    return mart.regional_shifts(_sequences(spark, data_dir))
+
+
 def dashboard_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading countries, subtypes and regions with their shares."""
     return mart.rankings(_sequences(spark, data_dir))
@@ -49,26 +56,39 @@ def publish_mart_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Model and graph tables are left out where their input is missing.
     """
-    database, sequences = Database.from_environment(spark), _sequences(spark, data_dir)
-    tables = {name: build(sequences) for name, build in mart_job.STAR_SCHEMA.items()}
-    tables["quality_gate_ledger"] = cleaning.quality_gate_ledger(spark, data_dir)
-    tables["label_provenance"] = cleaning.label_provenance(spark, data_dir)
-    has_scores = has_input(spark, data_dir, "model_scores")
+    return _publish(Database.from_environment(spark), _dashboard(spark, data_dir))
+
+
+def mart_database_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and storage of each table in the database's catalog; what it lacks is published."""
+    database, tables = Database.from_environment(spark), _dashboard(spark, data_dir)
+    _publish(database, {name: tables[name] for name in tables.keys() - database.table_names()})
+    return mart_job.catalog(database)
+
+
+def _publish(database: Database, builders: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
+    built = concurrently(database.spark, *builders.values())
+    return mart_job.publish(database, dict(zip(builders, built)))
+
+
+def _dashboard(spark: SparkSession, data_dir: str) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each table whose input is there."""
+    queries = [dim_segment, dim_subtype, dim_country]
+    queries += [cleaning.quality_gate_ledger, cleaning.label_provenance]
+    tables = {mart_job.FACTS: lambda: mart.sequence_facts(_sequences(spark, data_dir))}
     has_members = has_input(spark, data_dir, "lineage_members")
-    if has_scores:
-        tables["classifier_metrics"] = scoring.classifier_metrics(spark, data_dir)
-        tables["mart_imputation"] = scoring.mart_imputation(spark, data_dir)
-    if has_scores and has_members:
-        tables["mart_candidates"] = scoring.mart_candidates(spark, data_dir)
+    if has_input(spark, data_dir, "model_scores"):
+        queries += [scoring.classifier_metrics, scoring.mart_imputation]
+        queries += [scoring.mart_candidates] if has_members else []
     if has_members:
-        arcs = checkpoint(networks.country_spread_edges(spark, data_dir))
-        tables["country_spread_edges"] = mart_job.leading_spread_edges(arcs)
-        tables["country_centrality"], tables["lineage_centrality"] = concurrently(
-            spark,
-            lambda: country_scores(arcs),
-            lambda: mart_job.leading_lineages(networks.lineage_centrality(spark, data_dir)),
+        queries.append(networks.country_centrality)
+        tables["lineage_centrality"] = lambda: mart_job.leading_lineages(
+            networks.lineage_centrality(spark, data_dir)
+        )
+        tables["country_spread_edges"] = lambda: mart_job.leading_spread_edges(
+            networks.country_spread_edges(spark, data_dir)
         )
-    return mart_job.publish(database, tables)
+    return tables | {query.__name__: partial(query, spark, data_dir) for query in queries}
 
 
 def _sequences(spark: SparkSession, data_dir: str) -> DataFrame:

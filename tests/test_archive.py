@@ -1,10 +1,16 @@
 """The whole run and the command line."""
 
+from pathlib import Path
+
 import pytest
 
 from seqlake import cli
 from seqlake.plans import archive, layout
+from seqlake.queries.archive import lake_zone_inventory
 from seqlake.queries.archive_sql import STORED_COUNTS
+from seqlake.sources.inputs import read_input
+from seqlake.sources.lake import Lake
+from seqlake.streaming import jobs
 from tests.support import assert_matches_sql
 
 
@@ -34,12 +40,28 @@ def test_a_run_resumes_and_redoes_what_is_out_of_date(lake, small_dir, monkeypat
     assert_matches_sql(archive.stored_counts(lake), small_dir, STORED_COUNTS)
 
     capsys.readouterr()
+    for _ in range(2):
+        cli.main(["store-graph", *on_lake])
+    assert capsys.readouterr().out.split() == ["store", "finished", "store", "skipped"]
     cli.main(["inventory", *on_lake])
     cli.main(["publish", *on_lake])
     shown = capsys.readouterr().out
     for name in ("landing", "silver", "features", "models", "graph", "mart_imputation"):
         assert f"{name}|" in shown
 
+    monkeypatch.setattr(Lake, "scratch", lambda _: lake)
+    for zone, files, size in lake_zone_inventory(lake.spark, small_dir).collect():
+        paths = Path(lake.root.path.removeprefix("file:"), zone).rglob("*")
+        sizes = [path.stat().st_size for path in paths if path.is_file() and path.suffix != ".crc"]
+        assert (files, size) == (len(sizes), sum(sizes))
+
+
+def test_a_stream_command_takes_each_file_once(spark, lake, awkward_dir, tmp_path):
+    read_input(spark, awkward_dir, "metadata_rows").write.parquet(str(tmp_path / "inbox"))
+    for _ in range(2):
+        cli.main(["stream", "metadata", "--lake", lake.root.path, "--inbox", f"{tmp_path}/inbox"])
+        assert lake.table(jobs.METADATA).version() == 1
+
 
 def test_newly_landed_files_put_every_stage_out_of_date(lake, monkeypatch):
     for name, (_, needs) in archive.STAGES.items():

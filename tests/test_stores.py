@@ -8,12 +8,13 @@ from seqlake.errors import IntegrityError
 from seqlake.operators.networks import reassortment_edges
 from seqlake.plans.graph_store import GraphStore
 from seqlake.plans.mart import STAR_SCHEMA, publish
-from seqlake.queries.mart import publish_mart_database
+from seqlake.queries.mart import mart_database_catalog, publish_mart_database
+from seqlake.queries.mart_sql import PUBLISHED_ROW_COUNTS
 from seqlake.runtime import local_frame
 from seqlake.sources.database import URL_VARIABLE, Database
 from seqlake.sources.inputs import read_input
 from tests.awkward import awkward_tables
-from tests.support import rows_of, write_tables
+from tests.support import rows_of, run_sql, write_tables
 
 
 def test_graph_store_keeps_the_heaviest_edges_and_survives_replays(spark, lake, small_dir):
@@ -59,3 +60,16 @@ def test_tables_without_input_are_not_published(spark, tmp_path):
     published = publish_mart_database(spark, write_tables(tmp_path, tables))
     expected = {*STAR_SCHEMA, "quality_gate_ledger", "label_provenance"}
     assert dict(published.collect()).keys() == expected
+
+
+def test_the_catalog_lists_rows_and_storage_of_published_tables(spark, awkward_dir, monkeypatch):
+    database = Database.embedded(spark)
+    database.overwrite("nothing", spark.range(0))
+    database.overwrite("elsewhere.numbers", spark.range(3))
+    monkeypatch.setenv(URL_VARIABLE, database.url)
+    listed = mart_database_catalog(spark, awkward_dir)
+    _, published = run_sql(awkward_dir, PUBLISHED_ROW_COUNTS)
+    assert rows_of(listed, "table_name", "row_count") == sorted([*published, ("nothing", 0)])
+    assert all(size > 0 or size == rows == 0 for _, rows, size in listed.collect())
+    monkeypatch.delattr(Database, "overwrite")
+    assert rows_of(mart_database_catalog(spark, awkward_dir)) == rows_of(listed)
