@@ -26,64 +26,67 @@ _STEPS_PER_CUT = 10
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """Bernoulli naive Bayes over hashed words. ``weights`` has at most `WORD_BUCKETS` rows."""
+    """Multinomial naive Bayes over the different hashed words and punctuation runs of a text.
+
+    ``weights`` has the telling words, at most `WORD_BUCKETS` rows, relative to the one weight per
+    domain of all ``other`` words.
+    """
 
     domains: Sequence[str]
     bias: Sequence[float]
+    other: Sequence[float]
     weights: DataFrame
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, domains: Iterable[str], min_evidence: float = 25.0
+        cls, labelled: DataFrame, domains: Iterable[str], min_lift: float = 1.5
     ) -> DomainClassifier:
         """Learn from rows with a ``text`` and one of the ``domains`` as their ``domain``.
 
-        A word counts only if the G statistic of its spread over the domains reaches
-        ``min_evidence``; the noise of all others would drown the few that tell. Domains without
-        examples are left out. With no example at all, every domain is equally likely.
+        A word is telling if its spread over the domains passes the Bayesian information criterion
+        and one domain has it ``min_lift`` times as often as all together; the noise of the others
+        would drown those few. Domains without examples are left out. With no example at all, every
+        domain is equally likely.
         """
         domains = list(domains)
-        examples = labelled.where(F.col("domain").isin(domains) & F.col("text").isNotNull())
+        examples = labelled.where(F.col("domain").isin(domains) & F.col("text").rlike(r"\S"))
         sizes = dict(examples.groupBy("domain").count().collect()) or dict.fromkeys(domains, 1)
-        sizes = {domain: sizes[domain] for domain in domains if domain in sizes}
-        total = sum(sizes.values())
-
-        uses = examples.select("domain", F.explode(F.array_distinct(_words())).alias("word"))
-        counts = uses.groupBy(_bucket()).agg(
-            (F.count("*") / total).alias("pooled"),
-            F.array(*(F.count_if(F.col("domain") == domain) for domain in sizes)).alias("seen"),
-        )
-        pooled = F.least("pooled", F.lit(1.0))
-        seen = [(F.least(F.col("seen")[d], F.lit(n)), n) for d, n in enumerate(sizes.values())]
-        evidence = 2 * _sum(
-            _surprise(hits, n * pooled) + _surprise(n - hits, n * (1 - pooled)) for hits, n in seen
-        )
-        shares = [(hits + pooled * total / (total + 1)) / (n + 1) for hits, n in seen]
-        telling = materialize(
-            counts.where(evidence >= min_evidence).select(
-                "bucket",
-                F.array(*(F.log(share / (1 - share)) for share in shares)).alias("weight"),
-                F.array(*(F.log1p(-share) for share in shares)).alias("absent"),
-            )
-        )
-        absent = _totals(telling, (F.col("absent")[d] for d in range(len(sizes))))
-        bias = [math.log(n / total) + rest for n, rest in zip(sizes.values(), absent, strict=True)]
-        return cls(list(sizes), bias, telling.drop("absent"))
+        domains, total = [domain for domain in domains if domain in sizes], sum(sizes.values())
+
+        uses = examples.select("domain", F.explode(_different_words()).alias("word"))
+        per_domain = F.array(*(F.count_if(F.col("domain") == domain) for domain in domains))
+        counts = materialize(uses.groupBy(_bucket()).agg(per_domain.alias("seen")))
+        seen = [F.col("seen")[d] for d in range(len(domains))]
+        volumes = [max(volume, 1) for volume in _totals(counts, seen)]
+        shares = [volume / sum(volumes) for volume in volumes]
+
+        lifts = [(hits / share + 1) / (_sum(seen) + 1) for hits, share in zip(seen, shares)]
+        evidence = 2 * _sum(_surprise(hits, _sum(seen) * part) for hits, part in zip(seen, shares))
+        is_sure = evidence >= (len(domains) - 1) * math.log(total)
+        telling = counts.where(is_sure & (F.array_max(F.array(*lifts)) >= min_lift))
+        rest = [volume - told for volume, told in zip(volumes, _totals(telling, seen))]
+        other = [math.log((n / share + 1) / (sum(rest) + 1)) for n, share in zip(rest, shares)]
+        weight = F.array(*(F.log(lift) - base for lift, base in zip(lifts, other))).alias("weight")
+        bias = [math.log(sizes[domain] / total) for domain in domains]
+        return cls(domains, bias, other, telling.select("bucket", weight))
 
     def posteriors(self, docs: DataFrame) -> DataFrame:
         """Per different row: its key, ``doc_id``, ``repeats``, ``n_tokens`` and ``posterior``."""
-        split = docs.select(*row_key(), "doc_id", _words().alias("words"))
-        names = [*ROW_KEY, "doc_id", "n_tokens"]
+        n_tokens = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")).alias("n_tokens")
+        names = [*ROW_KEY, "doc_id", "n_tokens", "variety"]
         weighed = (
-            split.withColumn("n_tokens", F.size("words"))
-            .select(*names, F.posexplode_outer(F.array_distinct("words")).alias("at", "word"))
+            docs.select(*row_key(), "doc_id", n_tokens, _different_words().alias("words"))
+            .withColumn("variety", F.size("words"))
+            .select(*names, F.posexplode_outer("words").alias("at", "word"))
             .select(*names, "at", _bucket())
             .join(F.broadcast(self.weights), "bucket", "left")
         )
         opens_row = F.zeroifnull("at") == 0
         logits = (
-            F.zeroifnull(F.sum(F.col("weight")[d])) / F.count_if(opens_row) + bias
-            for d, bias in enumerate(self.bias)
+            bias
+            + other * F.col("variety")
+            + F.zeroifnull(F.sum(F.col("weight")[d])) / F.count_if(opens_row)
+            for d, (bias, other) in enumerate(zip(self.bias, self.other, strict=True))
         )
         scored = (
             weighed.where(opens_row | F.col("weight").isNotNull())
@@ -191,8 +194,9 @@ class SoftMixer:
         return rows, totals, steps
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"\S+"), 0)
+def _different_words() -> Column:
+    pattern = F.lit(r"[^\s\p{Punct}]+|\p{Punct}+")
+    return F.array_distinct(F.regexp_extract_all(F.coalesce("text", F.lit("")), pattern, 0))
 
 
 def _bucket() -> Column:

@@ -52,7 +52,8 @@ def test_odd_rows_on_both_sides(spark):
     items = [*[(1, ORIGINAL)] * 2, (2, ORIGINAL), (None, SHORT), (3, None), (4, "")]
     docs = documents(spark, rows).withColumns(dict.fromkeys(["row", "coverage"], F.lit("mine")))
     benchmark = documents(spark, items, BENCHMARK)
-    assert rows_of(Decontaminator().mark(docs, benchmark), "doc_id", "contaminated", "item_ids") == [
+    marked = Decontaminator().mark(docs, benchmark)
+    assert rows_of(marked, "doc_id", "contaminated", "item_ids") == [
         *[(1, False, []), (2, False, []), (3, False, []), (3, True, [1, 2]), (3, True, [1, 2])],
         *[(4, False, []), (5, False, []), (6, True, [1, 2]), (None, True, [])],
     ]

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seqlake.llm import queries, recipe
+from seqlake.llm import queries, recipe, tables
 from seqlake.llm.mixing import DomainClassifier, SoftMixer
 from tests.llm.support import documents
 from tests.support import read_table, rows_of
@@ -15,8 +15,9 @@ TARGETS = {"law": 0.5, "sea": 0.3, "web": 0.2}
 
 
 def about(rng, domain):
-    """A made-up text that has the mark of its domain often and that of each other one rarely."""
-    marks = [name for name in TARGETS if rng.random() < (0.8 if name == domain else 0.1)]
+    """A made-up text with the two marks of its domain often, and those of the others rarely."""
+    chances = {name: 0.8 if name == domain else 0.1 for name in TARGETS}
+    marks = [name * n for name in TARGETS for n in (1, 2) if rng.random() < chances[name]]
     return " ".join(marks + ["word"] * rng.randint(1, 60))
 
 
@@ -99,6 +100,17 @@ def test_the_query_meets_its_weights_and_favours_clean_documents(spark, medium_d
     assert np.median(rates[True]) > 1 > np.median(rates[False])
 
 
+def test_the_classifier_tells_the_domains_of_held_out_documents(spark, large_dir):
+    docs, labels = (tables.read_spread(spark, large_dir, name) for name in ("documents", "labels"))
+    labelled = docs.join(recipe.label_domains(labels), "doc_id")
+    model = DomainClassifier.fit(labelled.where(~recipe.is_held_out()), recipe.DOMAIN_WEIGHTS)
+    hidden = labelled.where(recipe.is_held_out())
+    rows = model.posteriors(hidden).join(hidden.select("doc_id", "domain"), "doc_id").collect()
+    for domain, least in {"clean": 0.97, "low_quality": 0.6, "toxic": 0.75}.items():
+        guesses = [model.domains[np.argmax(row.posterior)] for row in rows if row.domain == domain]
+        assert guesses.count(domain) >= least * len(guesses) > 0
+
+
 def test_posteriors_need_no_python_on_the_executors(spark, small_dir, classifier):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     plan = classifier.posteriors(docs)._jdf.queryExecution().executedPlan().toString()
