@@ -41,8 +41,7 @@ def lookup(
     should vary within a key. The keys and salts of ``rows`` are evaluated twice.
     """
     salted = _salted(rows, salt_by)
-    salts = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
-    per_salt = table.join(salts, list(keys)).withColumn("_salt", F.explode("_salt"))
+    per_salt = table.join(salted.select(*keys, "_salt").distinct(), list(keys))
     return salted.join(per_salt, [*keys, "_salt"], how).drop("_salt")
 
 
