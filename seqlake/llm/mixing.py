@@ -156,7 +156,8 @@ class SoftMixer:
         chance = F.shiftrightunsigned(F.xxhash64(*ROW_KEY, F.lit(self.seed)), 11) / 2**53
         rates = rows.withColumns({"rate": rate, "copies": F.floor(rate + chance)}).drop("earlier")
         by_domain = (dict(zip(classifier.domains, totals)) for totals in (wanted, expected))
-        return Mixture(rates, *by_domain, steps)
+        # A filter that is pushed through unstored steps would copy each into all later ones.
+        return Mixture(materialize(rates), *by_domain, steps)
 
     def _descend(
         self, rows: DataFrame, sizes: list[float], wanted: list[float]
