@@ -15,9 +15,9 @@ TARGETS = {"law": 0.5, "sea": 0.3, "web": 0.2}
 
 
 def about(rng, domain):
-    """A made-up text with the two marks of its domain often, and those of the others rarely."""
-    chances = {name: 0.8 if name == domain else 0.1 for name in TARGETS}
-    marks = [name * n for name in TARGETS for n in (1, 2) if rng.random() < chances[name]]
+    """A made-up text with three independent marks, each of another domain one time in five."""
+    chances = [0.8 if name == domain else 0.1 for name in TARGETS]
+    marks = [name * rng.randint(1, 20) for name in rng.choices(list(TARGETS), chances, k=3)]
     return " ".join(marks + ["word"] * rng.randint(1, 60))
 
 
