@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ BANDS_PER_PERMUTATION = 4
 # A column that pairs up more than this share of a tile is cheaper in a dense product.
 _DENSE_SHARE = 1 / 300
 _PAIRS_AT_ONCE = 1 << 22
+_CONSENSUS_VOTERS = 16
 
 
 def band_keys(sequences: pa.Array, k: int, band_rows: int, permutations: int) -> np.ndarray:
@@ -34,21 +36,51 @@ def band_keys(sequences: pa.Array, k: int, band_rows: int, permutations: int) ->
     return keys.transpose(1, 0, 2).reshape(len(sequences), -1)
 
 
-def overlaps(
-    sequences: pa.Array, k: int, left: slice, right: slice
-) -> tuple[np.ndarray, np.ndarray]:
-    """Sizes of intersection and union for each set of a leading slice with each of a trailing one.
+class Departures(NamedTuple):
+    """Sets of these ``sizes``, as the ``rows`` and ``codes`` where they differ from a consensus.
 
-    Every set is written as its difference from the majority set, which changes no distance and
-    leaves near copies only a few entries each.
+    That changes no distance and leaves near copies only a few entries each.
     """
-    rows, columns = _entries(sequences, k)
-    count = len(sequences)
-    sizes = np.bincount(rows, minlength=count).astype(np.int32)
-    rows, columns = _departures_from_majority(rows, columns, count)
-    departures = np.bincount(rows, minlength=count).astype(np.int32)
-    in_both = _common_columns(rows, columns, left, right)
-    differing = departures[left, None] + departures[right] - 2 * in_both
+
+    sizes: np.ndarray
+    rows: np.ndarray
+    codes: np.ndarray
+
+
+def consensus(sequences: pa.Array, k: int) -> np.ndarray:
+    """The codes that most of a few evenly spaced sequences hold. Any choice keeps results exact."""
+    spaced = sequences.take(np.arange(0, len(sequences), 1 + len(sequences) // _CONSENSUS_VOTERS))
+    codes, holders = np.unique(kmers.count(spaced, k).columns, return_counts=True)
+    return codes[2 * holders > len(spaced)]
+
+
+def departures(sequences: pa.Array, k: int, common: np.ndarray) -> Departures:
+    """The k-mers of each sequence outside the ``common`` ones, and those of them that it lacks."""
+    parts = [kmers.count(piece, k) for piece in kmers.slices(sequences)]
+    starts = np.cumsum([0, *(part.height for part in parts)], dtype=np.int32)
+    rows = np.concatenate([part.rows + start for part, start in zip(parts, starts)])
+    codes = np.concatenate([part.columns for part in parts])
+    place_of = np.zeros(kmers.code_space(k), np.int32)
+    place_of[common] = 1 + np.arange(len(common))
+    places = place_of[codes]
+    lacking = np.ones((len(sequences), 1 + len(common)), bool)
+    lacking[rows, places] = False
+    lacking_rows, lacking_places = np.nonzero(lacking[:, 1:])
+    return Departures(
+        np.bincount(rows, minlength=len(sequences)).astype(np.int32),
+        np.concatenate([rows[places == 0], lacking_rows], dtype=np.int32),
+        np.concatenate([codes[places == 0], common[lacking_places]]),
+    )
+
+
+def overlaps(one: Departures, other: Departures) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes of intersection and union for each set of ``one`` with each of the ``other``."""
+    shifted = other._replace(rows=other.rows + len(one.sizes))
+    sizes, rows, codes = one if one is other else map(np.concatenate, zip(one, shifted))
+    left, right = slice(0, len(one.sizes)), slice(len(sizes) - len(other.sizes), len(sizes))
+    counts = np.bincount(rows, minlength=len(sizes)).astype(np.int32)
+    in_both = _common_columns(rows, np.unique(codes, return_inverse=True)[1], left, right)
+    differing = counts[left, None] + counts[right] - 2 * in_both
     shared = (sizes[left, None] + sizes[right] - differing) >> 1
     return shared, shared + differing
 
@@ -66,32 +98,6 @@ def best_per_row(scores: np.ndarray, limit: int | None) -> np.ndarray:
     return chosen
 
 
-def _entries(sequences: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row and column of each distinct k-mer, with the columns in use numbered from 0."""
-    parts = [kmers.count(piece, k) for piece in kmers.slices(sequences)]
-    starts = np.cumsum([0, *(part.height for part in parts)], dtype=np.int32)
-    rows = np.concatenate([part.rows + start for part, start in zip(parts, starts)])
-    codes = np.concatenate([part.columns for part in parts])
-    used = np.zeros(kmers.code_space(k), bool)
-    used[codes] = True
-    return rows, used.cumsum(dtype=np.int32)[codes] - 1
-
-
-def _departures_from_majority(
-    rows: np.ndarray, columns: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Keep the entries of minority columns, and of the others the rows that lack them."""
-    is_major = 2 * np.bincount(columns) > count
-    major, in_major = np.flatnonzero(is_major), is_major[columns]
-    lacking = np.ones((count, len(major)), bool)
-    lacking[rows[in_major], (is_major.cumsum() - 1)[columns[in_major]]] = False
-    lacking_rows, lacking_columns = np.nonzero(lacking)
-    return (
-        np.concatenate([rows[~in_major], lacking_rows]),
-        np.concatenate([columns[~in_major], major[lacking_columns]]),
-    )
-
-
 def _common_columns(rows: np.ndarray, columns: np.ndarray, left: slice, right: slice) -> np.ndarray:
     """How many columns each left row has in common with each right row."""
     on_left, on_right = rows < left.stop, rows >= right.start

@@ -4,17 +4,20 @@ Joining letters to candidate pairs would shuffle two sequences per pair, and nea
 pairs quadratic. The search therefore works on blocks of sequences instead:
 
 1. Banded MinHash puts similar sequences of a segment in a common bucket.
-2. Sequences whose buckets have the same leader form blocks of a bounded size.
+2. Sequences whose buckets have the same leader are a family, which is cut into a few blocks.
 3. Each block is a tile, and so are the members of two blocks that meet in some bucket.
-4. A task compares a tile exactly and emits only the pairs that are wanted.
+4. A task encodes a tile's members once, compares them exactly and emits only the wanted pairs.
 
-No bucket is capped or sampled. A crowded one turns into more tiles, spread over more tasks.
+A sequence is shuffled once per block of its family, so blocks grow with the family until they fill
+a task's memory, and only then multiply. No bucket is capped or sampled.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,7 @@ MAX_SEGMENT_LINKS = 3_000_000
 # Sequences of one segment from different families are seldom more alike than this.
 _UNRELATED_SIMILARITY = 0.45
 _MAX_TASKS_PER_CORE = 64
+_BLOCKS_PER_FAMILY = 4
 
 _MEMBER = ["accession", "segment"]
 _PAIRS = "src string, dst string, segment int, shared_kmers int, union_kmers int"
@@ -45,13 +49,15 @@ class SimilaritySearch:
     Every pair found is exact. A pair right at the ``threshold`` is missed with a probability of
     at most ``miss_rate``, and closer pairs far less often. The bands are long enough for segments
     of ``design_size`` sequences. They don't depend on the data, so whether a pair is found depends
-    on that pair alone.
+    on that pair alone. Blocks have from ``block_size`` to ``max_block_size`` members, and are
+    compared ``block_size`` at a time; neither changes results.
     """
 
     k: int = DEFAULT_WIDTH
     threshold: float = 0.9
     miss_rate: float = 0.001
     block_size: int = 2000
+    max_block_size: int = 16_000
     design_size: int = 10_000_000
 
     def pairs(self, sequences: DataFrame) -> DataFrame:
@@ -82,24 +88,33 @@ class SimilaritySearch:
         bands = math.log(self.miss_rate) / math.log(missed_by_one)
         return band_rows, math.ceil(bands / jaccard.BANDS_PER_PERMUTATION)
 
-    def _compare(self, sequences: DataFrame, limit: int | None, two_sided=False) -> DataFrame:
-        """In a two-sided search, an accession's first digit and its block's parity are its side."""
+    def tiles(self, sequences: DataFrame, two_sided: bool = False) -> DataFrame:
+        """Each sequence once for every tile that it takes part in; these rows are what is shuffled.
+
+        In a two-sided search, an accession's first digit and its block's parity are its side.
+        """
         sequences = sequences.select(*_MEMBER, "seq")
         side = F.left("accession", F.lit(1)).cast("int") if two_sided else F.lit(0)
-        count, blocks = sequences.count(), self._blocks(self._buckets(sequences), side)
+        blocks = self._blocks(self._buckets(sequences), side)
         members = sequences.join(_tiles_of(blocks, two_sided), _MEMBER)
-        tiled = members.withColumn("other", F.explode("others")).select(
+        return members.withColumn("other", F.explode("others")).select(
             F.least("block", "other").alias("low"),
             F.greatest("block", "other").alias("high"),
             (F.col("block") > F.col("other")).alias("in_high"),
             *sequences.columns,
         )
+
+    def _compare(self, sequences: DataFrame, limit: int | None, two_sided=False) -> DataFrame:
         # Crowded tiles compress best and take longest, so tasks must not be sized by their bytes.
         cores = sequences.sparkSession.sparkContext.defaultParallelism
-        tasks = min(max(count // self.block_size, cores), _MAX_TASKS_PER_CORE * cores)
-        keys, k, threshold = ["low", "high", "segment"], self.k, self.threshold
-        tiles = tiled.repartition(tasks, *keys).groupBy(*keys)
-        return tiles.applyInArrow(lambda tile: _compare_tile(tile, k, threshold, limit), _PAIRS)
+        tasks = min(max(sequences.count() // self.block_size, cores), _MAX_TASKS_PER_CORE * cores)
+        keys, settings = ["low", "high", "segment"], (self.k, self.threshold, self.block_size)
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _compare_tile(pa.concat_batches(list(batches)), *settings, limit)
+
+        dealt = self.tiles(sequences, two_sided).repartition(tasks, *keys)
+        return dealt.groupBy(*keys).applyInArrow(compare, _PAIRS)
 
     def _buckets(self, sequences: DataFrame) -> DataFrame:
         """One row with a ``bucket`` per sequence and band."""
@@ -125,7 +140,8 @@ class SimilaritySearch:
             .withColumn("leader", F.xxhash64("leader", side))
         )
         sized = with_group_totals(followers, "leader", ["accession"], size=size)
-        shard = own_shard("accession", shard_count("size", self.block_size))
+        few = F.least(shard_count("size", self.block_size), F.lit(_BLOCKS_PER_FAMILY))
+        shard = own_shard("accession", F.greatest(few, shard_count("size", self.max_block_size)))
         block = F.shiftleft(F.xxhash64("leader", shard), 1) + side
         return checkpoint(sized.select(*_MEMBER, "buckets", block.alias("block")))
 
@@ -162,33 +178,39 @@ def _best(pairs: DataFrame, limit: int) -> DataFrame:
     return _with_similarity(kept).select("src", "dst", "segment", "similarity")
 
 
-def _compare_tile(tile: pa.Table, k: int, threshold: float, limit: int | None) -> pa.Table:
+def _compare_tile(
+    tile: pa.RecordBatch, k: int, threshold: float, at_once: int, limit: int | None
+) -> Iterator[pa.RecordBatch]:
     """The wanted pairs between a tile's two blocks, or within its only one.
 
-    ``low`` and ``high`` are the blocks' members as positions in the order of accessions.
+    ``low`` and ``high`` are some of the blocks' members, as positions in the order of accessions.
     """
     tile = tile.sort_by("accession")
-    in_high = tile["in_high"].to_numpy()
-    by_block = np.argsort(in_high, kind="stable")
-    left = slice(0, len(tile) - in_high.sum())
-    right = slice(left.stop, len(tile)) if in_high.any() else left
-    low, high = by_block[left], by_block[right]
-    shared, union = jaccard.overlaps(tile["seq"].take(by_block).combine_chunks(), k, left, right)
-    similarity = shared / np.maximum(union, 1)
-    similarity[similarity < threshold] = 0
-    wanted = jaccard.best_per_row(similarity * (low[:, None] < high), limit)
-    if in_high.any():
-        wanted |= jaccard.best_per_row((similarity * (low[:, None] > high)).T, limit).T
-    one, other = np.nonzero(wanted)
-    return pa.table(
-        {
-            "src": tile["accession"].take(np.minimum(low[one], high[other])),
-            "dst": tile["accession"].take(np.maximum(low[one], high[other])),
-            "segment": tile["segment"].take(one),
-            "shared_kmers": shared[one, other],
-            "union_kmers": union[one, other],
-        }
-    )
+    in_high, common = np.asarray(tile["in_high"]), jaccard.consensus(tile["seq"], k)
+
+    def encode(members: np.ndarray) -> list[tuple[np.ndarray, jaccard.Departures]]:
+        parts = (members[start : start + at_once] for start in range(0, len(members), at_once))
+        return [(part, jaccard.departures(tile["seq"].take(part), k, common)) for part in parts]
+
+    lows, highs = encode(np.flatnonzero(~in_high)), encode(np.flatnonzero(in_high))
+    meetings = product(lows, highs) if highs else combinations_with_replacement(lows, 2)
+    for (low, low_sets), (high, high_sets) in meetings:
+        shared, union = jaccard.overlaps(low_sets, high_sets)
+        similarity = shared / np.maximum(union, 1)
+        similarity[similarity < threshold] = 0
+        wanted = jaccard.best_per_row(similarity * (low[:, None] < high), limit)
+        if highs:
+            wanted |= jaccard.best_per_row((similarity * (low[:, None] > high)).T, limit).T
+        one, other = np.nonzero(wanted)
+        yield pa.record_batch(
+            {
+                "src": tile["accession"].take(np.minimum(low[one], high[other])),
+                "dst": tile["accession"].take(np.maximum(low[one], high[other])),
+                "segment": tile["segment"].take(one),
+                "shared_kmers": shared[one, other],
+                "union_kmers": union[one, other],
+            }
+        )
 
 
 def _with_similarity(pairs: DataFrame) -> DataFrame:

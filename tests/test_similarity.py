@@ -14,6 +14,8 @@ from seqlake.runtime import local_frame
 from seqlake.sources.inputs import read_input
 from tests.support import in_order, kmers_of, mutated, random_letters, rows_of
 
+SEQUENCES = "accession string, segment int, seq string"
+
 
 @pytest.fixture(scope="module")
 def archive():
@@ -42,7 +44,7 @@ def all_similar(archive):
 
 @pytest.fixture
 def sequences(spark, archive):
-    return local_frame(spark, archive, "accession string, segment int, seq string")
+    return local_frame(spark, archive, SEQUENCES)
 
 
 @pytest.mark.parametrize("block_size", [25, 1500])
@@ -59,6 +61,17 @@ def test_each_source_keeps_its_nearest(sequences, all_similar, block_size):
     assert rows_of(found, "src", "dst") == in_order(expected)
 
 
+def test_a_family_is_shuffled_in_proportion_to_its_size_until_its_blocks_are_full(spark):
+    rng, search = random.Random(7), SimilaritySearch(block_size=50, max_block_size=400)
+    founder = random_letters(rng, 1700)
+
+    def shuffled(size):
+        rows = [(f"A{number}", 1, mutated(rng, founder, 1)) for number in range(size)]
+        return search.tiles(local_frame(spark, rows, SEQUENCES)).count()
+
+    assert shuffled(800) <= 1.1 * 4 * shuffled(200)
+
+
 def test_each_query_finds_its_closest_on_the_other_side(sequences, all_similar):
     is_query = sequences.accession >= "A200"
     across = (pair for pair in all_similar if pair[0] < "A200" <= pair[1])
