@@ -7,7 +7,7 @@ language has a cost, which cuts a text into spans of one language.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -171,19 +171,20 @@ def best_labels(
     place = columns[position] + np.repeat(np.argsort(np.argsort(-lengths)), lengths)
     laid_out = np.empty_like(ids)
     laid_out[place] = ids
-    edges = columns.tolist()
-    steps = [
-        (slice(before, before + end - start), slice(start, end))
-        for before, start, end in zip(edges, edges[1:], edges[2:])
-    ]
 
+    def steps(positions: Iterable[int]) -> Iterator[tuple[slice, slice]]:
+        for at in positions:
+            before, start, end = columns[at - 1 : at + 2].tolist()
+            yield slice(before, before + end - start), slice(start, end)
+
+    onward = range(1, len(columns) - 1)
     paths = scores.take(laid_out, axis=1)
-    for earlier, later in steps:
+    for earlier, later in steps(onward):
         previous = paths[:, earlier]
         paths[:, later] += np.maximum(previous - previous.max(axis=0), -switch_penalty)
     labels, may_stay = paths.argmax(axis=0), paths >= paths.max(axis=0) - switch_penalty
     every = np.arange(len(ids))
-    for earlier, later in reversed(steps):
+    for earlier, later in steps(reversed(onward)):
         np.copyto(labels[earlier], labels[later], where=may_stay[labels[later], every[earlier]])
     return labels[place]
 
