@@ -43,8 +43,11 @@ def label_domains(labels: DataFrame) -> DataFrame:
 
 
 def fit_mixture(docs: DataFrame, labels: DataFrame, examples: int = DOMAIN_EXAMPLES) -> Mixture:
-    """Rates for `DOMAIN_WEIGHTS`; the classifier learns from at most ``examples`` labelled ids."""
+    """Rates for `DOMAIN_WEIGHTS`; the classifier learns from at most ``examples`` labelled ids.
+
+    A text counts once, lest the words of one that is copied often pass for marks of its domain.
+    """
     sample = materialize(label_domains(labels).orderBy(F.xxhash64("doc_id")).limit(examples))
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    classifier = DomainClassifier.fit(materialize(labelled), DOMAIN_WEIGHTS)
-    return SoftMixer(DOMAIN_WEIGHTS).fit(docs, classifier)
+    different = materialize(labelled.select("domain", "text").distinct())
+    return SoftMixer(DOMAIN_WEIGHTS).fit(docs, DomainClassifier.fit(different, DOMAIN_WEIGHTS))
