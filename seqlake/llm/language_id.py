@@ -102,7 +102,8 @@ class LanguageModel:
         Other columns stay unless they have one of those names.
         """
         kernel = partial(self._label, switch_penalty=switch_penalty)
-        chunk_bytes = (32 << 20) // max(len(self.languages), 4)
+        # A chunk holds a score per word and language, so more languages make it smaller.
+        chunk_bytes = 4 * arrays.CHUNK_BYTES // max(len(self.languages), 4)
         return annotate(docs, kernel, _LABELS, "text", chunk_bytes=chunk_bytes)
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.4) -> DataFrame:
@@ -193,7 +194,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            for part in arrays.chunks(texts, 2 * arrays.CHUNK_BYTES):
+            for part in arrays.chunks(texts):
                 words = arrays.Words.of(texts[part])
                 word, script, grams = _letter_features(words.vocabulary)
                 uses = np.bincount(words.ids)[word].astype(float)
