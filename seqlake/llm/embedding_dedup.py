@@ -121,7 +121,7 @@ class EmbeddingDedup:
         edges = materialize(self._best(self._compare(self._blocks(unlisted, 0))))
         for sweep in range(self.max_sweeps + 1):
             links = edges.where(F.col("cosine") >= self.threshold)
-            if not (spilled := materialize(self._spilled(nodes, links))).isEmpty():
+            if not (spilled := self._spilled(nodes, links)).isEmpty():
                 nodes = materialize(self._regrouped(nodes, spilled))
                 edges = materialize(self._best(_between_regions(edges, nodes)))
                 links = edges.where(F.col("cosine") >= self.threshold)
