@@ -29,14 +29,14 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and scratch tables, which every executor can reach.
 
     It comes from ``spark.checkpoint.dir``. Only a single-process session may do without that
-    setting, and then gets a temporary folder.
+    setting, and then gets a temporary folder for as long as it lasts.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not is_single_process(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that executors share")
-        folder = f"file://{tempfile.mkdtemp(prefix='seqlake-')}"
+        folder = _temporary_in(spark, f"file://{tempfile.gettempdir()}").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -44,7 +44,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """Make a new shared folder, which goes away again when the application ends."""
-    return Folder(spark, shared_folder(spark)).make_temporary(f"seqlake-{uuid.uuid4().hex}")
+    return _temporary_in(spark, shared_folder(spark))
+
+
+def _temporary_in(spark: SparkSession, parent: str) -> Folder:
+    return Folder(spark, parent).make_temporary(f"seqlake-{uuid.uuid4().hex}")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

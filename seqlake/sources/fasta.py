@@ -46,7 +46,8 @@ def _one_split_per_task(spark: SparkSession) -> SparkSession:
     """A copy of the session for planning one scan, which leaves the caller's settings alone."""
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
     session.conf.set(_OPEN_COST, spark.conf.get(_SPLIT_BYTES))
     session.conf.unset(_TASK_LIMIT)
     return session
