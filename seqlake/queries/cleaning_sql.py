@@ -231,3 +231,19 @@ SELECT column_name, count(value) AS filled,
     max(n) AS top_count
 FROM counted GROUP BY column_name
 """
+
+LABEL_PROBLEMS = """
+WITH given AS (
+    SELECT accession, seq, 'segment' AS kind, segment::TEXT AS label FROM curated_sequences
+    UNION ALL SELECT accession, seq, 'subtype', subtype FROM curated_sequences
+), counted AS (
+    SELECT *, count(label) OVER (PARTITION BY seq, kind, label) AS votes FROM given
+)
+SELECT min(accession) AS representative, kind,
+    if(count(DISTINCT label) > 1, 'conflict', 'hidden') AS problem,
+    count(*) AS copies, count(label) AS labelled, list_sort(list_distinct(list(label))) AS labels,
+    first(label ORDER BY accession) AS representative_label,
+    first(label ORDER BY votes DESC, label) AS majority_label, max(votes) AS majority_count
+FROM counted GROUP BY seq, kind
+HAVING problem = 'conflict' OR labelled > 0 AND representative_label IS NULL
+"""

@@ -106,3 +106,12 @@ SELECT region, count(*) AS shared_lineages, count(*) FILTER (behind < 0) AS orig
     {ratio("sum(greatest(behind, 0))", "count(*)", 2)} AS lag_years
 FROM compared GROUP BY region
 """
+
+SEGMENT_COVERAGE = f"""
+SELECT segment, {gene("segment")} AS gene, count(*) AS archive_vertices,
+    count(*) * (count(*) - 1) // 2 AS all_pairs, coalesce(sum(degree) // 2, 0)::BIGINT AS edges,
+    count(lineage_id) AS linked_vertices, count(DISTINCT lineage_id) AS lineages,
+    100 * (count(*) - count(lineage_id)) / count(*) AS unlinked_pct
+FROM ({LABELLED_SEQUENCES}) LEFT JOIN ({_components(NEAREST_PAIRS)}) USING (segment, accession)
+GROUP BY segment HAVING count(*) > 1
+"""

@@ -86,3 +86,25 @@ PUBLISHED_ROW_COUNTS = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({statement})"
     for name, statement in _PUBLISHED.items()
 )
+
+REGIONAL_SHIFTS = """
+WITH shares AS (
+    SELECT region, collection_year AS year, subtype, count(*) AS n,
+        100 * n / sum(n) OVER (PARTITION BY region, year) AS pct,
+        row_number() OVER (PARTITION BY region, year ORDER BY n DESC, subtype) = 1 AS leads
+    FROM curated_sequences
+    WHERE region IS NOT NULL AND year IS NOT NULL AND subtype IS NOT NULL GROUP BY 1, 2, 3
+), years AS (
+    SELECT region, year, lag(year) OVER (PARTITION BY region ORDER BY year) AS previous_year
+    FROM shares GROUP BY 1, 2
+), listed AS (
+    SELECT DISTINCT years.*, subtype FROM years JOIN shares USING (region)
+    WHERE shares.year IN (years.year, previous_year)
+)
+SELECT region, year AS collection_year, subtype, coalesce(n, 0) AS sequences,
+    coalesce(pct, 0) AS share_pct, coalesce(leads, false) AS is_dominant, previous_year,
+    if(previous_year IS NULL, NULL, coalesce(earlier, 0)) AS previous_share_pct
+FROM listed LEFT JOIN shares USING (region, year, subtype)
+LEFT JOIN (SELECT region, year AS previous_year, subtype, pct AS earlier FROM shares)
+    USING (region, previous_year, subtype)
+"""
