@@ -10,8 +10,9 @@ the communities found. No task holds a component, a community or the arcs of a h
 from __future__ import annotations
 
 import itertools
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from seqlake.operators.graph.basics import both_directions
@@ -28,14 +29,16 @@ def louvain_communities(edges: DataFrame) -> DataFrame:
 
     Weights play no role. The result does not depend on row order or partitioning.
     """
-    arcs = stage(both_directions(edges.select("src", "dst")).withColumn("weight", F.lit(1)))
+    arcs = stage(both_directions(edges.select("src", "dst"))).toDF("src", "id")
     # Through its weightless loop, a vertex hears of its own community.
-    loops = arcs.withColumns({"dst": F.col("src"), "weight": F.lit(0)}).distinct()
-    links, total = _with_strengths(arcs.union(loops)), arcs.count()
+    loops = arcs.withColumns({"id": F.col("src"), "weight": F.lit(0)}).distinct()
+    weighted = arcs.withColumn("weight", F.lit(1)).union(loops)
+    links = stage(with_group_totals(weighted, "id", ["src"], strength=F.sum("weight")))
+    total = arcs.count()
     start = _singletons(links).drop("label").join(_divide(links, total), "id")
     labels, _ = _move_vertices(links, stage(start), total, FINAL_TOLERANCE)
     named = with_group_totals(labels, "label", ["id"], community=F.min("id"), members=F.count("*"))
-    return named.drop("label")
+    return named.drop("label", "volume")
 
 
 def with_communities(edges: DataFrame, division: DataFrame) -> DataFrame:
@@ -65,29 +68,36 @@ def modularity(links: DataFrame) -> float | None:
 
 
 def _divide(links: DataFrame, total: int) -> DataFrame:
-    """Per vertex, a ``label`` that names its community."""
+    """Per vertex, a ``label`` that names its community.
+
+    ``links`` are weighted arcs from ``src`` to ``id``, each with the ``strength`` of the latter.
+    """
     labels, has_moved = _move_vertices(links, _singletons(links), total, LEVEL_TOLERANCE)
     if not has_moved:
-        return labels
-    above = _divide(_contract(links, labels), total).toDF("label", "top")
-    return stage(lookup(labels, above, ["label"], ["id"]).select("id", F.col("top").alias("label")))
+        return labels.drop("volume")
+    above = _divide(stage(_contract(links, labels)), total).toDF("label", "top")
+    return lookup(labels, above, ["label"], ["id"]).select("id", F.col("top").alias("label"))
 
 
 def _move_vertices(
     links: DataFrame, state: DataFrame, total: int, tolerance: float
 ) -> tuple[DataFrame, bool]:
-    """The labels after one level has converged, and whether any vertex has moved.
+    """The labels with their volumes after one level has converged, and whether any vertex has moved.
 
     Modularity is kept in whole numbers, times ``total`` squared, so no order of summing matters.
     """
+    gain = 2 * (F.col("best.worth") - F.col("own.worth"))
+    # Up to a constant of the level, modularity is what all vertices' own communities are worth.
+    measures = [F.sum("own.worth").alias("quality"), F.sum(gain).alias("left")]
+    measures.append(F.max_by("id", F.struct(gain, "id")).alias("keenest"))
     reached, share = None, 1.0
     for sweep in itertools.count():
-        tried = stage(_wishes(links, state, total))
-        sums = (F.zeroifnull(F.sum(name)) for name in ("quality", "gain"))
-        quality, left, keenest = tried.agg(*sums, F.max_by("id", F.struct("gain", "id"))).first()
+        summary = Observation()
+        tried = stage(_wishes(links, state, total).observe(summary, *measures))
+        quality, left, keenest = itemgetter("quality", "left", "keenest")(summary.get)
         if reached is None or quality > reached:
             if not left or sweep and left < tolerance * total**2:
-                return tried.select("id", "own.label"), sweep > 0
+                return tried.select("id", "own.label", "own.volume"), sweep > 0
             wishes, reached, leader = tried, quality, keenest
         else:
             share /= 2
@@ -102,7 +112,7 @@ def _has_turn(sweep: int, share: float) -> Column:
         F.struct(side["volume"], F.xxhash64(side["label"])) for side in map(F.col, ("own", "best"))
     )
     chance = F.when(best > own, share).when(F.col("own.volume") > F.col("strength"), share / 2)
-    return F.shiftrightunsigned(F.xxhash64(F.lit(sweep), "id"), 11) / 2**53 < chance
+    return F.shiftrightunsigned(F.xxhash64(F.lit(str(sweep)), "id"), 11) / 2**53 < chance
 
 
 def _wishes(links: DataFrame, state: DataFrame, total: int) -> DataFrame:
@@ -119,28 +129,16 @@ def _wishes(links: DataFrame, state: DataFrame, total: int) -> DataFrame:
     others = volume - F.when(F.col("stays"), strength).otherwise(0)
     worth = (tie * total - strength * others).alias("worth")
     option = F.struct(worth, "stays", F.xxhash64("label").alias("lot"), "label", "volume")
-    chosen = options.groupBy("id", "strength").agg(
+    return options.groupBy("id", "strength").agg(
         F.max(F.when(F.col("stays"), option)).alias("own"), F.max(option).alias("best")
     )
-    # Up to a constant of the level, modularity is what all vertices' own communities are worth.
-    gain = 2 * (F.col("best.worth") - F.col("own.worth"))
-    return chosen.withColumns({"quality": F.col("own.worth"), "gain": gain})
 
 
 def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """The graph of communities, in which inner arcs become loops."""
-    arcs = links.select("src", "id", "weight")
-    for end, other in (("src", "id"), ("id", "src")):
-        renamed = lookup(arcs, labels.toDF(end, "label"), [end], [other])
-        merged = renamed.withColumn(end, F.col("label")).groupBy("src", "id")
-        arcs = stage(merged.agg(F.sum("weight").alias("weight")))
-    return _with_strengths(arcs)
-
-
-def _with_strengths(arcs: DataFrame) -> DataFrame:
-    """The weighted arcs from ``src`` to ``id``, each with the ``strength`` of the latter."""
-    links = arcs.toDF("src", "id", "weight")
-    return stage(with_group_totals(links, "id", ["src"], strength=F.sum("weight")))
+    """The graph of communities, in which inner arcs become loops and volumes become strengths."""
+    sent = lookup(links, labels.drop("volume").toDF("src", "sender"), ["src"], ["id"])
+    merged = lookup(sent, labels, ["id"], ["src"]).groupBy("sender", "label", "volume")
+    return merged.agg(F.sum("weight")).toDF("src", "id", "strength", "weight")
 
 
 def _singletons(links: DataFrame) -> DataFrame:

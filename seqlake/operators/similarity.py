@@ -28,7 +28,7 @@ from seqlake.kernels import jaccard, kmers
 from seqlake.operators.kmers import DEFAULT_WIDTH
 from seqlake.operators.ranking import first_per_group, keep_first
 from seqlake.operators.skew import lookup, own_shard, shard_count, with_group_totals
-from seqlake.runtime import checkpoint, stage
+from seqlake.runtime import checkpoint
 
 NEIGHBOURS = 20
 MAX_SEGMENT_LINKS = 3_000_000
@@ -58,7 +58,7 @@ class SimilaritySearch:
     miss_rate: float = 0.001
     block_size: int = 2000
     max_block_size: int = 16_000
-    design_size: int = 10_000_000
+    design_size: int = 1_000_000
 
     def pairs(self, sequences: DataFrame) -> DataFrame:
         """All similar pairs, ``src`` before ``dst``, with their overlap and ``similarity``."""
@@ -161,11 +161,11 @@ def _tiles_of(blocks: DataFrame, two_sided: bool) -> DataFrame:
     Most buckets of a family hold the same blocks, and a member is sent each such list just once.
     """
     visits = blocks.select(*_MEMBER, "block", F.explode("buckets").alias("bucket"))
-    met = visits.groupBy("bucket").agg(F.sort_array(F.collect_set("block")).alias("present"))
-    met = stage(met.withColumn("company", F.xxhash64("present")))
-    joined = lookup(visits, met.drop("present"), ["bucket"], ["accession"])
-    lists = met.drop("bucket").distinct()
-    told = lookup(stage(joined.drop("bucket").distinct()), lists, ["company"], ["accession"])
+    present = F.sort_array(F.collect_set("block"))
+    met = with_group_totals(visits, "bucket", ["accession"], company=F.xxhash64(present))
+    lists = visits.groupBy("bucket").agg(present.alias("present")).select("present").distinct()
+    lists = lists.withColumn("company", F.xxhash64("present"))
+    told = lookup(checkpoint(met.drop("bucket").distinct()), lists, ["company"], ["accession"])
     others = F.array_distinct(F.flatten(F.collect_list("present")))
     if two_sided:
         others = F.filter(others, lambda other: other.bitwiseXOR(F.col("block")) % 2 != 0)
