@@ -27,7 +27,12 @@ from seqlake.llm.frames import materialize
 
 _ID_BITS = 21
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-_CHUNKS = "doc_ids array<long>, in_target array<boolean>, lengths array<long>, tokens binary"
+# The n-grams of one in this many shards tell how many different ones there are.
+_PROBE_SHARDS = 1024
+_CHUNKS = (
+    "doc_ids array<long>, in_target array<boolean>, lengths array<long>, tokens binary,"
+    " probe array<long>"
+)
 _BLOCKS = "shard int, chunk long, block binary"
 _SCORES = (
     "doc_id long, n_tokens long, target_loss double, background_loss double, score double,"
@@ -49,7 +54,7 @@ class CrossEntropyScorer:
     min_count: int = 2
     min_share: float = 5e-7
     smoothing: float = 500.0
-    shard_grams: int = 3_000_000
+    shard_grams: int = 1_500_000
     chunk_bytes: int = arrays.CHUNK_BYTES
 
     def __post_init__(self) -> None:
@@ -77,10 +82,14 @@ class CrossEntropyScorer:
         chunks = materialize(encoded.withColumn("chunk", F.monotonically_increasing_id()))
         models = self._models(chunks, len(vocabulary), per_token)
 
+        def by_shard(blocks: DataFrame) -> DataFrame:
+            dealt = blocks.repartitionById(models.shards, "shard")
+            return dealt.sortWithinPartitions("shard", "chunk")
+
         blocks = chunks.mapInArrow(models.count_chunks, _BLOCKS)
-        counts = materialize(_by_shard(blocks).mapInArrow(models.merge_shards, _BLOCKS))
+        counts = materialize(by_shard(blocks).mapInArrow(models.merge_shards, _BLOCKS))
         asked = chunks.mapInArrow(models.ask, _BLOCKS).union(counts)
-        answers = materialize(_by_shard(asked).mapInArrow(_answer, _BLOCKS))
+        answers = materialize(by_shard(asked).mapInArrow(_answer, _BLOCKS))
         together = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
         scores = together.applyInArrow(lambda rows, told: models.score_chunk(rows, told), _SCORES)
         return scores if per_token else scores.drop("token_scores")
@@ -99,7 +108,8 @@ class CrossEntropyScorer:
         sums = (F.sum(size * weight) for size in (F.lit(1), F.col("lengths")) for weight in weights)
         documents, tokens = np.reshape(rows.agg(*map(F.zeroifnull, sums)).first(), (2, 2))
         tasks = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        shards = max(math.ceil(self.order * tokens[1] / self.shard_grams), tasks)
+        probed = chunks.select(F.explode("probe")).agg(F.approx_count_distinct("col")).first()[0]
+        shards = max(math.ceil(probed * _PROBE_SHARDS / self.shard_grams), tasks)
         return _Models(self, shards, words + 2, documents, tokens, per_token)
 
     def _count_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,13 +124,16 @@ class CrossEntropyScorer:
             place = np.searchsorted(vocabulary, hashes)
             ids = np.where(padded[place] == hashes, place + _FIRST_WORD, _UNKNOWN)
             tokens = np.insert(ids[words.ids], words.offsets[1:], _BOUNDARY)
+            lengths = np.diff(words.offsets) + 1
+            grams = _grams(tokens, arrays.offsets_of(lengths), self.order)
             as_row = partial(arrays.lists, np.array([0, len(rows)]))
             yield pa.record_batch(
                 {
                     "doc_ids": as_row(rows["doc_id"]),
                     "in_target": as_row(rows["in_target"]),
-                    "lengths": as_row(np.diff(words.offsets) + 1),
+                    "lengths": as_row(lengths),
                     "tokens": [_compress(tokens)],
+                    "probe": [np.unique(grams[_shard_of(grams, _PROBE_SHARDS) == 0])],
                 }
             )
 
@@ -140,17 +153,11 @@ class _Chunk:
         self.lengths = np.array(rows["lengths"][row].values)
         self.in_target = np.repeat(np.array(rows["in_target"][row].values), self.lengths)
         self.offsets = arrays.offsets_of(self.lengths)
-        tokens = _expand(rows["tokens"][row])
-        keys, opening = [tokens], _BOUNDARY
-        while len(keys) < order:
-            context = np.roll(keys[-1], 1)
-            context[self.offsets[:-1]] = opening
-            keys.append(context << _ID_BITS | tokens)
-            opening = opening << _ID_BITS | _BOUNDARY
-        self.grams, ends = np.unique(np.concatenate(keys), return_inverse=True)
+        grams = _grams(_expand(rows["tokens"][row]), self.offsets, order)
+        self.grams, ends = np.unique(grams, return_inverse=True)
         self.gram_at = ends.reshape(order, -1)
 
-        shard = (self.grams.view(np.uint64) * arrays.MIXER >> np.uint64(32)) % np.uint64(shards)
+        shard = _shard_of(self.grams, shards)
         self.by_shard = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
         self.shard = shard[self.by_shard].astype(np.int32)
 
@@ -238,8 +245,19 @@ class _Models:
                 yield _Chunk(batch, row, self.settings.order, self.shards)
 
 
-def _by_shard(blocks: DataFrame) -> DataFrame:
-    return blocks.repartition("shard").sortWithinPartitions("shard", "chunk")
+def _grams(tokens: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
+    """Order after order, the n-gram that ends at each token, with its ids packed in one number."""
+    keys, opening = [tokens], _BOUNDARY
+    while len(keys) < order:
+        context = np.roll(keys[-1], 1)
+        context[offsets[:-1]] = opening
+        keys.append(context << _ID_BITS | tokens)
+        opening = opening << _ID_BITS | _BOUNDARY
+    return np.concatenate(keys)
+
+
+def _shard_of(grams: np.ndarray, shards: int) -> np.ndarray:
+    return (grams.view(np.uint64) * arrays.MIXER >> 32) * shards >> 32
 
 
 def _addressed(shards: Sequence[int], chunk: int | None, blocks: list[bytes]) -> pa.RecordBatch:
