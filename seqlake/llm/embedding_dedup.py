@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqlake.llm import arrays
-from seqlake.llm.frames import materialize, with_component_minimum
+from seqlake.llm.frames import bounded_sample, materialize, with_component_minimum
 from seqlake.llm.vectors import links_within_regions, unit_rows
 from seqlake.operators.graph.components import connected_components
 from seqlake.operators.ranking import first_per_group
@@ -229,8 +229,8 @@ class EmbeddingDedup:
     def _true_links(self, nodes: DataFrame) -> DataFrame:
         """One random true link of each sampled vector that has any, by brute force in blocks."""
         drawn = nodes.select("id", "vector", F.xxhash64("vector", F.lit(self.seed)).alias("draw"))
-        queries = drawn.orderBy("draw").limit(self.audit_queries).toArrow().combine_chunks()
-        pick = partial(self._pick_partners, queries=queries.to_batches()[0])
+        queries = bounded_sample(drawn, self.audit_queries, F.col("draw")).toArrow()
+        pick = partial(self._pick_partners, queries=pa.concat_batches(queries.to_batches()))
         picked = drawn.mapInArrow(pick, "src long, dst long, luck long")
         return picked.groupBy("src").agg(F.max_by("dst", "luck").alias("dst"))
 

@@ -96,6 +96,12 @@ def attach(
     return lookup(rows, table, keys, salt_by, how)
 
 
+def bounded_sample(rows: DataFrame, size: int, draw: Column) -> DataFrame:
+    """At most ``size`` rows by a hash ``draw``; about twice as many leave all tasks together."""
+    count = max(rows.count(), 1)
+    return rows.where(F.pmod(draw, F.lit(count)) < 2 * size).orderBy(draw).limit(size)
+
+
 def with_component_minimum(vertices: DataFrame, links: DataFrame, value: str) -> DataFrame:
     """Give each vertex ``id`` the ``smallest`` of the values that ``links`` connect it to."""
     components = connected_components(links).select("id", "component")

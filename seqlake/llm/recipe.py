@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqlake.llm.frames import materialize
+from seqlake.llm.frames import bounded_sample, materialize
 from seqlake.llm.language_id import LanguageModel
 from seqlake.llm.mixing import DomainClassifier, Mixture, SoftMixer
 from seqlake.llm.url_filter import ALLOW, BLOCK, Rule
@@ -47,7 +47,7 @@ def fit_mixture(docs: DataFrame, labels: DataFrame, examples: int = DOMAIN_EXAMP
 
     A text counts once, lest the words of one that is copied often pass for marks of its domain.
     """
-    sample = materialize(label_domains(labels).orderBy(F.xxhash64("doc_id")).limit(examples))
+    sample = materialize(bounded_sample(label_domains(labels), examples, F.xxhash64("doc_id")))
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     different = materialize(labelled.select("domain", "text").distinct())
     return SoftMixer(DOMAIN_WEIGHTS).fit(docs, DomainClassifier.fit(different, DOMAIN_WEIGHTS))
