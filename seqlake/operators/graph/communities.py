@@ -82,7 +82,7 @@ def _divide(links: DataFrame, total: int) -> DataFrame:
 def _move_vertices(
     links: DataFrame, state: DataFrame, total: int, tolerance: float
 ) -> tuple[DataFrame, bool]:
-    """The labels with their volumes after one level has converged, and whether any vertex has moved.
+    """The labels and their volumes once a level has converged, and whether any vertex has moved.
 
     Modularity is kept in whole numbers, times ``total`` squared, so no order of summing matters.
     """
