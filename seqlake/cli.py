@@ -87,9 +87,8 @@ def _annotate(spark: SparkSession, options: argparse.Namespace) -> None:
 def _place(spark: SparkSession, options: argparse.Namespace) -> None:
     """place the clean table's records in the lineages of the curated sequences"""
     lake, curated = Lake(spark, options.lake), read_input(spark, options.data, "curated_sequences")
-    # The curated sequences' lineages live apart from those that `run` finds in the clean table.
-    home = Lake(spark, lake.folder(layout.CURATED).path)
-    job = partial(graph_zone.place_records, home, silver.read_clean_table(lake), curated)
+    records = silver.read_clean_table(lake)
+    job = partial(graph_zone.place_records, lake.within(layout.CURATED), records, curated)
     _when_due(lake, "place", job, _version(lake, layout.SEQUENCES))
 
 

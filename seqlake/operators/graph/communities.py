@@ -10,9 +10,8 @@ the communities found. No task holds a component, a community or the arcs of a h
 from __future__ import annotations
 
 import itertools
-from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqlake.operators.graph.basics import both_directions
@@ -88,13 +87,11 @@ def _move_vertices(
     """
     gain = 2 * (F.col("best.worth") - F.col("own.worth"))
     # Up to a constant of the level, modularity is what all vertices' own communities are worth.
-    measures = [F.sum("own.worth").alias("quality"), F.sum(gain).alias("left")]
-    measures.append(F.max_by("id", F.struct(gain, "id")).alias("keenest"))
+    measures = F.sum("own.worth"), F.sum(gain), F.max_by("id", F.struct(gain, "id"))
     reached, share = None, 1.0
     for sweep in itertools.count():
-        summary = Observation()
-        tried = stage(_wishes(links, state, total).observe(summary, *measures))
-        quality, left, keenest = itemgetter("quality", "left", "keenest")(summary.get)
+        tried = stage(_wishes(links, state, total))
+        quality, left, keenest = tried.agg(*measures).first()
         if reached is None or quality > reached:
             if not left or sweep and left < tolerance * total**2:
                 return tried.select("id", "own.label", "own.volume"), sweep > 0

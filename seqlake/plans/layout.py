@@ -44,7 +44,8 @@ CANDIDATE_LINEAGES = "graph/candidate_lineages"
 GRAPH_VERTICES = "graph/store/vertices"
 GRAPH_EDGES = "graph/store/edges"
 
-# A lake within the lake, for what is derived from the curated sequences of earlier loads.
+# A lake within the lake, which keeps the lineages of the curated sequences and the placements in
+# them apart from the lineages of the clean table.
 CURATED = "curated"
 
 MART_TABLE = "mart/{name}"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seqlake.operators import genotypes, lineages
 from seqlake.operators.copies import labelled_representatives
 from seqlake.operators.similarity import SimilaritySearch, thin_links
-from seqlake.plans import graph_zone, landing, silver
+from seqlake.plans import graph_zone, landing, layout, silver
 from seqlake.sources.inputs import read_input
 from seqlake.sources.lake import Lake
 
@@ -43,7 +43,7 @@ def place_new_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox, archive = Lake.scratch(spark), read_input(spark, data_dir, "curated_sequences")
     landing.import_tables(inbox, data_dir)
     records = silver.build_clean_table(inbox)
-    return graph_zone.place_records(Lake.configured(spark), records, archive)
+    return graph_zone.place_records(Lake.configured(spark).within(layout.CURATED), records, archive)
 
 
 def trace_genotypes(spark: SparkSession, data_dir: str) -> DataFrame:

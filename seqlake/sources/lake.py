@@ -163,6 +163,10 @@ class Lake:
         root = spark.conf.get(LAKE_SETTING, None)
         return cls(spark, root) if root else cls.scratch(spark)
 
+    def within(self, name: str) -> Lake:
+        """A lake of its own in a folder of this one."""
+        return Lake(self.spark, self.folder(name).path)
+
     def folder(self, name: str) -> Folder:
         return self.root.child(name)
 
