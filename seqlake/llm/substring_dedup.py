@@ -56,7 +56,8 @@ class SubstringDedup:
         ``doc_id`` may be null or repeated. Other columns stay unless they have one of those names.
         """
         texts = docs.select(*row_key(), F.lit(False).alias("copied"), "text")
-        return annotate(with_results(docs, self._repeats(texts)), _cut, _CLEANED, "text", "removed")
+        marked = with_results(docs, materialize(self._repeats(texts)))
+        return annotate(marked, _cut, _CLEANED, "text", "removed")
 
     def _repeats(self, texts: DataFrame) -> DataFrame:
         """The word ranges to be ``removed``, possibly overlapping, per text that has any."""
@@ -65,8 +66,7 @@ class SubstringDedup:
         found = lookup(places, self._search(passages), ["anchor", "passage"], ["key_hash", "start"])
         spans = found.select(*ROW_KEY, "start", F.explode("removed").alias("span"))
         moved = ((F.col("start") + F.col("span")[end]).alias(end) for end in ("start", "end"))
-        gathered = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct(*moved)).alias("removed"))
-        return materialize(gathered)
+        return spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct(*moved)).alias("removed"))
 
     def _candidates(self, texts: DataFrame) -> DataFrame:
         """The passages whose anchor occurs more than once.
@@ -79,8 +79,7 @@ class SubstringDedup:
             *(F.min(name).alias(name) for name in (*ROW_KEY, "start")),
         )
         once = anchors.where(F.col("uses") == 1).groupBy(*ROW_KEY)
-        lonely = materialize(once.agg(F.collect_list("start").alias("lonely")))
-        marked = texts.join(lonely, ROW_KEY, "left")
+        marked = texts.join(once.agg(F.collect_list("start").alias("lonely")), ROW_KEY, "left")
         return marked.mapInArrow(self._emit_passages, f"{_PLACES}, text string")
 
     def _search(self, passages: DataFrame) -> DataFrame:
