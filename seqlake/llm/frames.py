@@ -104,7 +104,7 @@ def bounded_sample(rows: DataFrame, size: int, draw: Column) -> DataFrame:
 
 def with_component_minimum(vertices: DataFrame, links: DataFrame, value: str) -> DataFrame:
     """Give each vertex ``id`` the ``smallest`` of the values that ``links`` connect it to."""
-    components = connected_components(links).select("id", "component")
-    placed = vertices.join(components, "id", "left")
-    placed = materialize(placed.withColumn("component", F.coalesce("component", "id")))
-    return with_group_totals(placed, "component", ["id"], smallest=F.min(value)).drop("component")
+    linked = connected_components(links).join(vertices, "id")
+    least = with_group_totals(linked, "component", ["id"], smallest=F.min(value))
+    placed = vertices.join(least.select("id", "smallest"), "id", "left")
+    return placed.withColumn("smallest", F.coalesce("smallest", value))
