@@ -150,7 +150,7 @@ class Lake:
         self.spark = spark
         self.root = Folder(spark, root)
         self.run_id = unique_name()
-        _require_shared(self.root)
+        require_shared(self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -208,8 +208,8 @@ def _document_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def _require_shared(root: Folder) -> None:
-    """On a cluster, tasks would write a ``file:`` lake each to their own machine."""
+def require_shared(root: Folder) -> None:
+    """Refuse a ``file:`` folder on a cluster, where tasks would each write to their own machine."""
     spark = root.spark
     if is_single_process(spark) or not root.path.startswith("file:"):
         return
