@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from seqlake.llm import arrays
 from seqlake.llm.tokenizer import Tokenizer
 from seqlake.sources.folders import Folder
+from seqlake.sources.lake import require_shared
 from seqlake.sources.named_files import open_store
 
 SEQUENCES = (
@@ -118,8 +119,9 @@ class SequencePacker:
         A file has the matrices ``input_ids`` and ``position_ids``, and the ``cu_seqlens`` of all
         its rows in turn, each from zero; ``segments`` says how many each row has. Only files in the
         folder's ``manifest`` table count, so those of a lost task do no harm. A folder that already
-        has a manifest is refused.
+        has a manifest is refused, and so is one that executors don't share.
         """
+        require_shared(folder)
         address, manifest = folder.make().path, folder.child("manifest").path
 
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
