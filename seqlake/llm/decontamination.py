@@ -4,6 +4,9 @@ Both sides are cut into windows of their literal tokens and of their templates,
 joined by hash. A Bloom filter of bounded size keeps nearly all other document windows out of that
 join. Windows at one shift form an alignment, which counts only if its slots are consistent: what
 is one value in the item is one value in the document, and different people stay different.
+
+A stock phrase that many items share, but that is too short to be a leak, pairs no document with an
+item. It is looked up only for the pairs that another window has made, which loses no leak.
 """
 
 from __future__ import annotations
@@ -14,17 +17,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqlake.llm import arrays, frames
 from seqlake.llm.frames import ROW_KEY, materialize
 from seqlake.llm.templates import LITERAL, NAME, NUMBER, UNIT, Tokens
+from seqlake.operators.skew import with_group_totals
 
 _WINDOWS = (
     "key_id long, key_hash long, doc_id long, window long, verbatim boolean, at long, length long,"
     " kinds array<tinyint>, values array<long>"
 )
+_WINDOW_KEY = ["window", "verbatim"]
 _FILTER_BITS_PER_WINDOW = 256
 _MAX_FILTER_BITS = 1 << 28
 _PROBE_SHIFTS = (0, 32)
@@ -52,25 +57,30 @@ class Decontaminator:
         Case, punctuation and white space don't matter. Null and empty texts match nothing on either
         side, and repeated rows count once. Ids may be null or repeated. Other columns are ignored.
         """
+        pair = [*ROW_KEY, "doc_id", "item", "verbatim"]
+        alignments = self._consistent(self.matches(docs, benchmark), pair)
+        covered = alignments.groupBy(*pair).agg(_union("covered").alias("all"))
+        tokens, length = F.size("all"), F.col("item.length")
+        leaked = covered.where(self._is_leak(tokens))
+        return leaked.groupBy(*ROW_KEY, "doc_id", F.col("item.id").alias("item_id")).agg(
+            F.bool_or("verbatim").alias("verbatim"), F.max(tokens / length).alias("coverage")
+        )
+
+    def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+        """The equal windows of each document and ``item`` that share more than a stock phrase."""
         items = _texts(benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct())
-        wanted = materialize(items.mapInArrow(self._item_windows, _WINDOWS))
+        wanted = self._index(materialize(items.mapInArrow(self._item_windows, _WINDOWS)))
         widths = dict(wanted.groupBy(F.size("kinds")).count().collect())
         bloom = _bloom_filter(wanted, sum(widths.values()))
         probe = partial(self._document_windows, widths=list(widths), bloom=bloom)
         seen = materialize(_texts(docs).mapInArrow(probe, _WINDOWS).drop("length", "kinds"))
 
-        item = F.struct(F.col("doc_id").alias("id"), "key_hash", "length").alias("item")
-        place = F.col("at").alias("item_at"), F.col("values").alias("item_values")
-        table = wanted.select("window", "verbatim", item, "kinds", *place)
-        matches = frames.attach(seen, table, ["window", "verbatim"], ["key_hash"])
-
-        pair = [*ROW_KEY, "doc_id", "item", "verbatim"]
-        covered = self._consistent(matches, pair).groupBy(*pair).agg(_union("covered").alias("all"))
-        tokens, length = F.size("all"), F.col("item.length")
-        leaked = covered.where((tokens >= self.min_tokens) | (tokens >= self.min_share * length))
-        return leaked.groupBy(*ROW_KEY, "doc_id", F.col("item.id").alias("item_id")).agg(
-            F.bool_or("verbatim").alias("verbatim"), F.max(tokens / length).alias("coverage")
-        )
+        telling = frames.attach(seen, wanted.where(~F.col("is_stock")), _WINDOW_KEY, ["key_hash"])
+        if (stock := wanted.where("is_stock")).isEmpty():
+            return telling
+        pairs = telling.select(*ROW_KEY, "item", "verbatim").distinct()
+        asked = frames.attach(pairs, stock, ["item", "verbatim"], ["key_hash"])
+        return telling.unionByName(asked.join(seen, [*ROW_KEY, *_WINDOW_KEY]))
 
     def mark(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Add to every row ``contaminated``, the sorted ``item_ids`` and the best ``coverage``.
@@ -95,6 +105,21 @@ class Decontaminator:
         dirty = materialize(self.leaks(docs, benchmark).select(*ROW_KEY))
         return frames.keyed(docs).join(dirty, ROW_KEY, "left_anti").select("row.*")
 
+    def _is_leak(self, tokens: Column) -> Column:
+        return (tokens >= self.min_tokens) | (tokens >= self.min_share * F.col("item.length"))
+
+    def _index(self, windows: DataFrame) -> DataFrame:
+        """Store item windows. An item's most shared ones are stock as long as they span no leak."""
+        item = F.struct(F.col("doc_id").alias("id"), "key_hash", "length").alias("item")
+        place = F.col("at").alias("item_at"), F.col("values").alias("item_values")
+        table = windows.select(*_WINDOW_KEY, item, "kinds", *place)
+        counted = with_group_totals(table, "window", ["item"], uses=F.count("*"))
+        so_far = Window.partitionBy("item", "verbatim").orderBy(F.desc("uses"), "item_at")
+        span = F.max("item_at").over(so_far) - F.min("item_at").over(so_far) + F.size("kinds")
+        # One item alone uses a window without placeholders twice, once in each reading.
+        is_stock = (F.col("uses") > 2) & ~self._is_leak(span)
+        return materialize(counted.select(*table.columns, is_stock.alias("is_stock")))
+
     def _consistent(self, matches: DataFrame, pair: list[str]) -> DataFrame:
         """The item positions ``covered`` by each alignment whose slots agree well enough."""
         first = F.col("item_at")

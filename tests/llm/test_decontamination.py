@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from seqlake.llm import frames, queries
@@ -61,6 +62,23 @@ def test_odd_rows_on_both_sides(spark):
     assert rows_of(clean, "doc_id", "coverage") == [(n, "mine") for n in range(1, 6)]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, frames.BROADCAST_ROWS])
+def test_a_stock_phrase_makes_no_pair_but_counts_towards_a_leak(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
+    rng, stock = random.Random(3), "which of the following is the most likely cause of"
+    own = [["".join(rng.choices("bcdfhjk", k=9)) for _ in range(20)] for _ in range(300)]
+    items = [(n or None, " ".join([stock, *words])) for n, words in enumerate(own)]
+    rows = [(n, f"{prose(rng, 10)} {stock} {prose(rng, 10)}") for n in range(10, 510)]
+    rows += [(None, " ".join([stock, *own[0][:3]])), (1, " ".join([stock, *own[1][:2]]))]
+    rows += [(2, " ".join([*own[2][-8:], "so", stock]))]
+    docs, benchmark = documents(spark, rows), documents(spark, items, BENCHMARK)
+
+    paired = Decontaminator().matches(docs, benchmark).select("doc_id", "item.id").distinct()
+    assert rows_of(paired) == [(1, 1), (2, 2), (None, None)]
+    leaks = Decontaminator().leaks(docs, benchmark)
+    assert rows_of(leaks, "doc_id", "item_id", "coverage") == [(2, 2, 0.6), (None, None, 13 / 30)]
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, ORIGINAL)]), documents(spark, [(1, SHORT)], BENCHMARK)
     assert not Decontaminator().mark(docs, benchmark.limit(0)).first().contaminated
