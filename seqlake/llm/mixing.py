@@ -22,80 +22,79 @@ from seqlake.llm.frames import ROW_KEY, keyed, materialize, row_key
 WORD_BUCKETS = 1 << 20
 
 _STEPS_PER_CUT = 10
+_BANDS_PER_DOMAIN = 9
+# Prose of n tokens has more different words than n to these powers (Herdan's law).
+_VARIETY_POWERS = (0.8, 0.7, 0.6)
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """Multinomial naive Bayes over the different hashed words and punctuation runs of a text.
+    """Calibrated naive Bayes over the different hashed words and punctuation runs of a text.
 
-    ``weights`` has the telling words, at most `WORD_BUCKETS` rows, relative to the one weight per
-    domain of all ``other`` words.
+    ``weights`` has the telling words, at most `WORD_BUCKETS` rows. Words that come together make
+    naive Bayes too sure of itself, so its verdict and margin only place a text in one of a few
+    ``bands``. The domains of that band's examples are the posterior (Zadrozny and Elkan, 2001).
     """
 
     domains: Sequence[str]
     bias: Sequence[float]
-    other: Sequence[float]
     weights: DataFrame
+    bands: DataFrame
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, domains: Iterable[str], min_lift: float = 1.5
+        cls,
+        labelled: DataFrame,
+        domains: Iterable[str],
+        min_contrast: float = 4.0,
+        min_support: float = 0.01,
     ) -> DomainClassifier:
         """Learn from rows with a ``text`` and one of the ``domains`` as their ``domain``.
 
         A word is telling if its spread over the domains passes the Bayesian information criterion
-        and one domain has it ``min_lift`` times as often as all together; the noise of the others
-        would drown those few. Domains without examples are left out. With no example at all, every
-        domain is equally likely.
+        and one domain has it in ``min_support`` of its texts, ``min_contrast`` times as often as
+        the rest; the noise of the other words would drown those few. Domains without examples are
+        left out. With no example at all, every domain is equally likely.
         """
         domains = list(domains)
         examples = labelled.where(F.col("domain").isin(domains) & F.col("text").rlike(r"\S"))
+        examples = examples.select("domain", F.xxhash64("text").alias("example"), "text")
         sizes = dict(examples.groupBy("domain").count().collect()) or dict.fromkeys(domains, 1)
         domains, total = [domain for domain in domains if domain in sizes], sum(sizes.values())
+        shares = [sizes[domain] / total for domain in domains]
 
-        uses = examples.select("domain", F.explode(_different_words()).alias("word"))
-        per_domain = F.array(*(F.count_if(F.col("domain") == domain) for domain in domains))
-        counts = materialize(uses.groupBy(_bucket()).agg(per_domain.alias("seen")))
-        seen = [F.col("seen")[d] for d in range(len(domains))]
-        volumes = [max(volume, 1) for volume in _totals(counts, seen)]
-        shares = [volume / sum(volumes) for volume in volumes]
+        def per_domain(count: Column) -> Column:
+            own = (F.when(F.col("domain") == domain, count).otherwise(0) for domain in domains)
+            return F.array(*map(F.sum, own)).alias("seen")
 
-        lifts = [(hits / share + 1) / (_sum(seen) + 1) for hits, share in zip(seen, shares)]
-        evidence = 2 * _sum(_surprise(hits, _sum(seen) * part) for hits, part in zip(seen, shares))
+        seen = [F.col("seen")[d] for d in range(len(domains))]
+        holders, parts = _sum(seen), list(zip(seen, shares))
+        evidence = 2 * _sum(_surprise(hits, holders * share) for hits, share in parts)
         is_sure = evidence >= (len(domains) - 1) * math.log(total)
-        telling = counts.where(is_sure & (F.array_max(F.array(*lifts)) >= min_lift))
-        rest = [volume - told for volume, told in zip(volumes, _totals(telling, seen))]
-        other = [math.log((n / share + 1) / (sum(rest) + 1)) for n, share in zip(rest, shares)]
-        weight = F.array(*(F.log(lift) - base for lift, base in zip(lifts, other))).alias("weight")
-        bias = [math.log(sizes[domain] / total) for domain in domains]
-        return cls(domains, bias, other, telling.select("bucket", weight))
+        stands_out = (
+            (hits >= min_support * share * total)
+            & (hits * (1 - share) >= min_contrast * (holders - hits) * share)
+            for hits, share in parts
+        )
+        counts = _words(examples).groupBy("bucket").agg(per_domain(F.lit(1)))
+        telling = counts.where(is_sure & reduce(operator.or_, stands_out))
+        lifts = F.array(*(F.log((hits / share + 1) / (holders + 1)) for hits, share in parts))
+        weights = materialize(telling.select("bucket", lifts.alias("weight")))
+
+        bias = list(map(math.log, shares))
+        bands = _guesses(examples, bias, weights).groupBy("band").agg(per_domain(F.col("repeats")))
+        return cls(domains, bias, weights, materialize(bands))
 
     def posteriors(self, docs: DataFrame) -> DataFrame:
-        """Per different row: its key, ``doc_id``, ``repeats``, ``n_tokens`` and ``posterior``."""
-        n_tokens = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")).alias("n_tokens")
-        names = [*ROW_KEY, "doc_id", "n_tokens", "variety"]
-        weighed = (
-            docs.select(*row_key(), "doc_id", n_tokens, _different_words().alias("words"))
-            .withColumn("variety", F.size("words"))
-            .select(*names, F.posexplode_outer("words").alias("at", "word"))
-            .select(*names, "at", _bucket())
-            .join(F.broadcast(self.weights), "bucket", "left")
-        )
-        opens_row = F.zeroifnull("at") == 0
-        logits = (
-            bias
-            + other * F.col("variety")
-            + F.zeroifnull(F.sum(F.col("weight")[d])) / F.count_if(opens_row)
-            for d, (bias, other) in enumerate(zip(self.bias, self.other, strict=True))
-        )
-        scored = (
-            weighed.where(opens_row | F.col("weight").isNotNull())
-            .groupBy(*names)
-            .agg(F.count_if(opens_row).alias("repeats"), F.array(*logits).alias("logits"))
-        )
-        odds = [F.exp(F.col("logits")[d] - F.array_max("logits")) for d in range(len(self.bias))]
-        posterior = F.array(*(one / _sum(odds) for one in odds))
-        return scored.select(*names, "repeats", posterior.alias("posterior"))
+        """Per different row: its key, ``doc_id``, ``n_tokens``, ``repeats`` and ``posterior``.
+
+        A row's own guess counts as one more example of its band, and so decides in an empty band.
+        """
+        guessed = _guesses(docs.select(*row_key(), "doc_id", "text"), self.bias, self.weights)
+        votes = [F.zeroifnull(F.col("seen")[d]) + F.col("guess")[d] for d in range(len(self.bias))]
+        posterior = F.array(*(vote / _sum(votes) for vote in votes)).alias("posterior")
+        banded = guessed.join(F.broadcast(self.bands), "band", "left")
+        return banded.select(*ROW_KEY, "doc_id", "n_tokens", "repeats", posterior)
 
 
 @dataclass(frozen=True)
@@ -195,13 +194,43 @@ class SoftMixer:
         return rows, totals, steps
 
 
-def _different_words() -> Column:
-    pattern = F.lit(r"[^\s\p{Punct}]+|\p{Punct}+")
-    return F.array_distinct(F.regexp_extract_all(F.coalesce("text", F.lit("")), pattern, 0))
+def _words(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``n_tokens`` and a row per different word: its ``bucket``, ``at`` from 0.
 
-
-def _bucket() -> Column:
-    return F.pmod(F.hash("word"), F.lit(WORD_BUCKETS)).alias("bucket")
+    A text with too few different words gets marks that count as words, and one without any word
+    gets a row in which ``at`` and ``bucket`` are null.
+    """
+    names, text = texts.drop("text").columns, F.coalesce("text", F.lit(""))
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[^\s\p{Punct}]+|\p{Punct}+"), 0))
+    cut = texts.withColumns({"n_tokens": F.regexp_count(text, F.lit(r"\S+")), "words": words})
+    is_poor = (F.size("words") < F.col("n_tokens") ** power for power in _VARIETY_POWERS)
+    marks = F.lit([f"variety under {power}" for power in _VARIETY_POWERS])
+    marked = F.concat("words", F.slice(marks, 1, _sum(poor.cast("int") for poor in is_poor)))
+    each = cut.select(*names, "n_tokens", F.posexplode_outer(marked).alias("at", "word"))
+    bucket = F.when(F.col("word").isNotNull(), F.pmod(F.hash("word"), F.lit(WORD_BUCKETS)))
+    return each.withColumn("bucket", bucket).drop("word")
+
+
+def _guesses(texts: DataFrame, bias: Sequence[float], weights: DataFrame) -> DataFrame:
+    """Per different row: ``n_tokens``, ``repeats``, the naive Bayes ``guess`` and its ``band``."""
+    names, opens_row = [*texts.drop("text").columns, "n_tokens"], F.zeroifnull("at") == 0
+    logits = (
+        prior + F.zeroifnull(F.sum(F.col("weight")[d])) / F.count_if(opens_row)
+        for d, prior in enumerate(bias)
+    )
+    scored = (
+        _words(texts)
+        .join(F.broadcast(weights), "bucket", "left")
+        .where(opens_row | F.col("weight").isNotNull())
+        .groupBy(*names)
+        .agg(F.count_if(opens_row).alias("repeats"), F.array(*logits).alias("logits"))
+    )
+    best, second = F.array_max("logits"), F.get(F.sort_array("logits", asc=False), 1)
+    odds = [F.exp(F.col("logits")[d] - best) for d in range(len(bias))]
+    guess = F.array(*(one / _sum(odds) for one in odds))
+    sureness = F.least(F.floor(2 * F.log2(best - second + 1)), F.lit(_BANDS_PER_DOMAIN - 1))
+    band = F.array_position("logits", best) * _BANDS_PER_DOMAIN + sureness
+    return scored.select(*names, "repeats", guess.alias("guess"), band.alias("band"))
 
 
 def _sum(terms: Iterable[Column]) -> Column:

@@ -106,11 +106,39 @@ def test_the_classifier_tells_the_domains_of_held_out_documents(spark, large_dir
     model = DomainClassifier.fit(labelled.where(~recipe.is_held_out()), recipe.DOMAIN_WEIGHTS)
     hidden = labelled.where(recipe.is_held_out())
     rows = model.posteriors(hidden).join(hidden.select("doc_id", "domain"), "doc_id").collect()
-    for domain, least in {"clean": 0.97, "low_quality": 0.6, "toxic": 0.75}.items():
+    for domain, least in {"clean": 0.98, "low_quality": 0.95, "toxic": 0.8}.items():
         guesses = [model.domains[np.argmax(row.posterior)] for row in rows if row.domain == domain]
         assert guesses.count(domain) >= least * len(guesses) > 0
 
 
+def test_words_that_always_come_together_do_not_make_the_classifier_too_sure(spark):
+    passage = " ".join(f"clause{n}" for n in range(40))
+    groups = [(passage, "law", 80), (passage, "web", 20), ("", "law", 20), ("", "web", 380)]
+    texts = [(text, domain) for text, domain, size in groups for _ in range(size)]
+    rows = [(n, f"{text} own{n}", domain) for n, (text, domain) in enumerate(texts)]
+    model = DomainClassifier.fit(documents(spark, rows, LABELLED), ["law", "web"])
+    found = model.posteriors(documents(spark, [(1, passage), (2, "short"), (3, "x y z")]))
+    shares = {row.doc_id: row.posterior[0] for row in found.collect()}
+    assert shares == pytest.approx({1: 0.8, 2: 0.05, 3: 0.05}, abs=0.005)
+
+
+def test_a_single_domain_is_certain(spark):
+    model = DomainClassifier.fit(documents(spark, [(1, "a b", "sea")], LABELLED), TARGETS)
+    found = model.posteriors(documents(spark, [(1, "a"), (2, None)]))
+    assert rows_of(found, "posterior") == [([1.0],), ([1.0],)]
+
+
+def test_the_mix_keeps_clean_documents_and_meets_its_weights_by_the_labels(spark, large_dir):
+    domains = recipe.label_domains(tables.read_table(spark, large_dir, "labels"))
+    rows = queries.mix_domains(spark, large_dir).join(domains, "doc_id").collect()
+    tokens = Counter()
+    for row in rows:
+        tokens[row.domain] += row.rate * row.n_tokens
+    shares = {name: n / tokens.total() for name, n in tokens.items()}
+    assert shares == pytest.approx(recipe.DOMAIN_WEIGHTS, abs=0.015)
+    assert np.mean([row.copies > 0 for row in rows if row.domain == "clean"]) > 0.995
+
+
 def test_posteriors_need_no_python_on_the_executors(spark, small_dir, classifier):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     plan = classifier.posteriors(docs)._jdf.queryExecution().executedPlan().toString()
