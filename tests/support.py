@@ -29,6 +29,10 @@ def kmers_of(seq, k=8):
     return Counter(window for window in windows if not window.strip("ACGT"))
 
 
+def named(header, *rows):
+    return [dict(zip(header, row, strict=True)) for row in rows]
+
+
 def write_tables(folder, tables):
     """Write lists of dictionaries as input tables; missing columns are null."""
     for name, rows in tables.items():
