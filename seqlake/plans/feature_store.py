@@ -1,4 +1,7 @@
-"""The feature store: a vocabulary and the TF-IDF vector of every unique sequence, per k."""
+"""The feature store: a vocabulary and the TF-IDF vector of every unique sequence, per k.
+
+Vectors lie in a lossless compact form, and are read back together with their vocabulary's weights.
+"""
 
 from __future__ import annotations
 
@@ -10,16 +13,25 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seqlake.errors import ensure
 from seqlake.kernels.kmers import code_space
 from seqlake.operators.copies import representatives
-from seqlake.operators.features import PLAIN_VECTOR, Vocabulary, sparsity_profile
+from seqlake.operators.features import Vocabulary, sparsity_profile
 from seqlake.operators.kmers import COMPARED_WIDTHS, DEFAULT_WIDTH
 from seqlake.plans import layout
 from seqlake.runtime import concurrently, local_frame
-from seqlake.sources.lake import Lake
+from seqlake.sources.lake import Lake, Table
 
 LABELS = ("segment", "subtype", "isolate", "host", "country", "region", "collection_year")
 
+# Ascending indices are stored as differences, and short row groups bound what a reader holds.
+_VECTOR_FILES = {
+    "compression": "zstd",
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#features.indices.list.element": "false",
+    "parquet.block.row.count.limit": "2000",
+}
+
 _SUMMARY = {
     "k": "int",
     "dimensions": "bigint",
@@ -43,13 +55,15 @@ class FeatureStore:
         self._lake = lake
         self._report = f"feature_store/k{k}"
         self._vocabulary = lake.table(layout.VOCABULARY.format(k=k))
-        self._labelled = lake.table(layout.VECTORS.format(k=k), "segment")
-        self._unlabelled = lake.table(layout.UNLABELLED_VECTORS.format(k=k))
+        storage = {"rebalance": False, "options": _VECTOR_FILES}
+        self._labelled = lake.table(layout.VECTORS.format(k=k), "segment", **storage)
+        self._unlabelled = lake.table(layout.UNLABELLED_VECTORS.format(k=k), **storage)
 
     def summary(self) -> dict[str, Any] | None:
         """The sizes of the finished store; ``None`` if there is none or a build was cut short."""
         report = self._lake.read_report(self._report)
-        return {name: report[name] for name in _SUMMARY} if report and report["finished"] else None
+        is_finished = report and report["finished"] and "vocabulary" in self._labelled.properties()
+        return {name: report[name] for name in _SUMMARY} if is_finished else None
 
     def ensure_built(self, sequences: DataFrame) -> None:
         if self.summary() is None:
@@ -91,23 +105,39 @@ class FeatureStore:
             {
                 "seq_length": F.length("seq"),
                 "unknown_windows": vocabulary.unknown_windows(),
-                "features": vocabulary.tf_idf(),
+                "features": vocabulary.compact_tf_idf(),
             }
         )
-        return self._unlabelled.write(rows.drop("seq", "segment"))
+        stored = self._write(self._unlabelled, rows.drop("seq", "segment"))
+        return stored.withColumn("features", vocabulary.expand("features"))
 
     def vectors(self) -> DataFrame:
-        return self._labelled.read()
+        """The rows with a segment, with their unit-length TF-IDF ``features``."""
+        return self._read(self._labelled)
+
+    def unlabelled_vectors(self) -> DataFrame:
+        """The rows without a segment, with their unit-length TF-IDF ``features``."""
+        return self._read(self._unlabelled)
 
     def sparsity(self) -> DataFrame:
-        """`sparsity_profile` of the stored vectors, for which only their indices are read."""
-        return sparsity_profile(self._labelled.read(f"features {PLAIN_VECTOR}"), self.k)
+        """`sparsity_profile` of the stored vectors, read back as plain indices and values."""
+        plain = self.vectors().select(F.unwrap_udt("features").alias("features"))
+        return sparsity_profile(plain, self.k)
 
     def _store_labelled(self, unique: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         # Sorting the letters by segment spares the writer from sorting the far larger vectors.
         rows = unique.where(F.col("segment").isNotNull()).sortWithinPartitions("segment")
-        vectors = rows.withColumn("features", vocabulary.tf_idf())
-        return self._labelled.write(vectors.drop("seq", "title"))
+        vectors = rows.withColumn("features", vocabulary.compact_tf_idf())
+        return self._write(self._labelled, vectors.drop("seq", "title"))
+
+    def _write(self, table: Table, rows: DataFrame) -> DataFrame:
+        return table.write(rows, vocabulary=self._vocabulary.version())
+
+    def _read(self, table: Table) -> DataFrame:
+        stored = table.read()
+        is_current = table.properties().get("vocabulary") == self._vocabulary.version()
+        ensure(is_current, f"{table.folder.path} is outdated; build the store again")
+        return stored.withColumn("features", self.vocabulary().expand("features"))
 
 
 def build_stores(

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
 
+from seqlake.errors import IntegrityError
 from seqlake.kernels import kmers as kernel
 from seqlake.operators import kmers
 from seqlake.operators.features import Vocabulary, weight_summary
@@ -17,6 +18,7 @@ from seqlake.plans import counting, feature_store, landing
 from seqlake.plans.feature_store import FeatureStore
 from seqlake.runtime import local_frame
 from seqlake.sources.delimited import write_kmer_counts
+from seqlake.sources.folders import Folder
 from seqlake.sources.inputs import read_input
 from tests.support import kmers_of, random_letters, rows_of
 
@@ -95,6 +97,34 @@ def test_a_stopped_run_builds_only_the_unfinished_stores(spark, lake, awkward_di
     assert len(lake.read_report("feature_stores")["stores"]) == 2
 
 
+@pytest.fixture
+def unique(spark):
+    """Made-up sequences of the eight segments, and some of none."""
+    rng = random.Random(11)
+    rows = [(f"A{number}", number % 9 or None, random_letters(rng, 1500)) for number in range(600)]
+    frame = local_frame(spark, rows, "accession string, segment int, seq string")
+    others = dict.fromkeys(["title", *feature_store.LABELS[1:]], frame.accession)
+    return feature_store.unique_sequences(frame.withColumns(others))
+
+
+def test_a_store_takes_under_three_bytes_per_entry_and_loses_nothing(lake, unique):
+    store = FeatureStore(lake)
+    store.build(unique)
+    stored = sum(Folder(lake.spark, path).size() for path in store.vectors().inputFiles())
+    assert stored < 3 * store.sparsity().first().total_entries
+    both = store.vectors().unionByName(store.unlabelled_vectors(), allowMissingColumns=True)
+    expected = unique.select("accession", store.vocabulary().tf_idf())
+    assert dict(both.select("accession", "features").collect()) == dict(expected.collect())
+
+
+def test_vectors_are_not_read_with_the_weights_of_another_vocabulary(lake, unique):
+    store = FeatureStore(lake, 4)
+    store.build(unique)
+    store.learn_vocabulary(unique.where("segment = 1"))
+    with pytest.raises(IntegrityError, match="outdated"):
+        store.vectors()
+
+
 def test_counting_reports_all_records_and_crosschecks(spark, lake):
     texts = [">a x>ACGTACGT\nacg\nta", ">header only", ">b\nACGT\n"]
     landing.import_records(lake, local_frame(spark, zip(texts), "raw_text string"))
