@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from seqlake import cli
@@ -73,6 +74,17 @@ def test_held_out_accuracy(spark, medium_dir, query, actual, least):
     assert predictions.where(~F.col("confidence").between(1 / 21, 1)).isEmpty()
 
 
+def test_the_linear_model_gets_bounded_tasks_and_no_second_cache(segment_rows, monkeypatch):
+    experiment = Experiment.prepare(segment_rows, k=4)
+    cores = segment_rows.sparkSession.sparkContext.defaultParallelism
+    windows = int(experiment.vocabulary.occurrences.sum())
+    monkeypatch.setattr(classifiers, "_MAX_TASK_WINDOWS", windows // (2 * cores))
+    monkeypatch.setattr(LogisticRegression, "fit", lambda _, rows: (rows, rows.is_cached))
+    vectors, is_cached = experiment.fit(classifiers.LOGISTIC_REGRESSION).model
+    assert not is_cached and vectors.rdd.getNumPartitions() >= 2 * cores
+    assert vectors.count() == experiment.train_rows
+
+
 def test_labels_of_test_rows_change_no_prediction(segment_rows):
     def predict(rows):
         experiment = Experiment.prepare(rows, k=5)
