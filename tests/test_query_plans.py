@@ -86,3 +86,9 @@ def test_copies_are_marked_with_one_hash_per_row(spark, small_dir, plan, written
 def test_newly_landed_files_are_not_read_back(spark, small_dir, written):
     ingestion.land_fasta_files(spark, small_dir)
     assert "read_all" not in "".join(written)
+
+
+def test_feature_vectors_are_written_without_a_shuffle(spark, awkward_dir, written):
+    features.build_feature_store(spark, awkward_dir)
+    vectors = [plan for plan in written if "AS features" in plan]
+    assert len(vectors) == 2 and "Exchange" not in "".join(vectors)
