@@ -26,7 +26,6 @@ LABELS = ("segment", "subtype", "isolate", "host", "country", "region", "collect
 
 # Ascending indices are stored as differences, and short row groups bound what a reader holds.
 _VECTOR_FILES = {
-    "compression": "zstd",
     "parquet.writer.version": "v2",
     "parquet.enable.dictionary#features.indices.list.element": "false",
     "parquet.block.row.count.limit": "2000",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqlake import schemas
@@ -16,7 +16,7 @@ from seqlake.operators.copies import copy_marks, with_copy_marks, with_sequence_
 from seqlake.operators.profile import column_profile
 from seqlake.operators.quality import QualityGate
 from seqlake.plans import layout
-from seqlake.runtime import checkpoint, concurrently, stage
+from seqlake.runtime import concurrently, stage
 from seqlake.sources.delimited import read_metadata
 from seqlake.sources.fasta import read_fasta
 from seqlake.sources.lake import Lake, Table, report_rows
@@ -109,34 +109,39 @@ def start_archive(lake: Lake, sequences: DataFrame) -> DataFrame:
     return _archive(lake).write(_with_partition(marked))
 
 
-def merge_into_archive(lake: Lake, incoming: DataFrame) -> DataFrame:
+def merge_into_archive(lake: Lake, incoming: DataFrame, *columns: Column | str) -> DataFrame:
     """Upsert by accession, and return the new archive with the ``action`` taken on each row.
 
     A row replaces a stored one unless it is shorter. Decisions and marks are worked out on keys
     alone, and only for the sequences that the load touches. The merge takes effect all at once.
+    Naming the wanted ``columns``, with ``accession``, spares the result a shuffle of the letters.
     """
     target = _archive(lake).read()
     old = target.select("accession", F.length("seq"), "seq_hash")
     old = old.toDF("accession", "old_length", "old_hash")
     offered = with_sequence_hash(schemas.conform(incoming, schemas.SEQUENCES))
-    weighed = offered.join(old, "accession", "left")
+    weighed = offered.join(old.hint("shuffle_hash"), "accession", "left")
     accepted = stage(weighed.where(F.length("seq") >= F.zeroifnull("old_length")))
-    merged = target.join(accepted, "accession", "left_anti").unionByName(
-        accepted.select(*offered.columns), allowMissingColumns=True
-    )
+    staying = target.join(accepted.hint("shuffle_hash"), "accession", "left_anti")
+    arriving = accepted.select(*offered.columns)
     touched = accepted.select(F.explode(F.array("seq_hash", "old_hash")).alias("seq_hash"))
-    stored = _archive(lake).write(_with_partition(_refresh_marks(merged, touched)))
+    stored = _archive(lake).write(_with_partition(_refresh_marks(staying, arriving, touched)))
     action = F.when(F.col("old_hash").isNull(), "inserted").otherwise("replaced").alias("action")
     actions = accepted.select("accession", action)
-    return stored.join(actions, "accession", "left").fillna({"action": "kept"})
+    shown = stored.select(*columns) if columns else stored
+    return shown.join(actions, "accession", "left").fillna({"action": "kept"})
 
 
-def _refresh_marks(archive: DataFrame, hashes: DataFrame) -> DataFrame:
-    keys = checkpoint(archive.select("accession", "seq_hash").join(hashes, "seq_hash", "left_semi"))
+def _refresh_marks(staying: DataFrame, arriving: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Each part gets its marks before they are united, so its letters are shuffled only once."""
+    keys = staying.select("accession", "seq_hash").union(arriving.select("accession", "seq_hash"))
+    keys = stage(keys.join(hashes, "seq_hash", "left_semi"))
     marks = ("copies", "is_representative")
-    fresh = copy_marks(keys).select("accession", F.struct(*marks).alias("fresh"))
+    fresh = stage(copy_marks(keys).select("accession", F.struct(*marks).alias("fresh")))
+    fresh = fresh.hint("shuffle_hash")
+    old, new = (part.join(fresh, "accession", "left") for part in (staying, arriving))
     refreshed = {name: F.coalesce(F.col("fresh")[name], name) for name in marks}
-    return archive.join(fresh, "accession", "left").withColumns(refreshed).drop("fresh")
+    return old.unionByName(new, allowMissingColumns=True).withColumns(refreshed).drop("fresh")
 
 
 def _landed_metadata(lake: Lake) -> DataFrame:
@@ -148,7 +153,8 @@ def _landed_metadata(lake: Lake) -> DataFrame:
 
 
 def _archive(lake: Lake) -> Table:
-    return lake.table(layout.ARCHIVE, layout.SEGMENT_PART)
+    """Its rows come evenly spread from a join by accession, and need no further shuffle."""
+    return lake.table(layout.ARCHIVE, layout.SEGMENT_PART, rebalance=False)
 
 
 def _with_partition(sequences: DataFrame) -> DataFrame:

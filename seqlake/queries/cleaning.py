@@ -94,10 +94,10 @@ def curated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     silver.start_archive(lake, read_input(spark, data_dir, "curated_sequences"))
     kept = QualityGate().survivors(_records(spark, data_dir))
     incoming = silver.describe_records(kept, metadata_best_row(spark, data_dir))
-    return silver.merge_into_archive(lake, incoming).select(
-        *("accession", "action", F.length("seq").alias("seq_length")),
-        *("segment", "subtype", "country", "seq_hash", "copies", "is_representative"),
-    )
+    facts = "segment", "subtype", "country", "seq_hash", "copies", "is_representative"
+    length = F.length("seq").alias("seq_length")
+    merged = silver.merge_into_archive(lake, incoming, "accession", length, *facts)
+    return merged.select("accession", "action", "seq_length", *facts)
 
 
 def mark_duplicate_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,14 @@ def test_appends_are_merged_so_that_commits_stay_short(spark, lake):
     assert sorted(rows_of(table.read())) == [("a", number) for number in range(18)]
 
 
+def test_tables_are_compressed_well_whatever_the_session_prefers(spark, lake):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    rows = parts(session, ("a", 1))
+    for stored in (lake.table("zone/table").write(rows), runtime.stage(rows)):
+        assert {name.split(".")[-2] for name in stored.inputFiles()} == {"zstd"}
+
+
 def test_a_plain_read_cannot_return_old_rows(spark, lake):
     table = lake.table("zone/table", "part")
     table.write(parts(spark, ("old", 1)))

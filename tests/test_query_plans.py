@@ -92,3 +92,10 @@ def test_feature_vectors_are_written_without_a_shuffle(spark, awkward_dir, writt
     features.build_feature_store(spark, awkward_dir)
     vectors = [plan for plan in written if "AS features" in plan]
     assert len(vectors) == 2 and "Exchange" not in "".join(vectors)
+
+
+def test_an_upsert_shuffles_the_stored_letters_only_for_their_joins(spark, awkward_dir, written):
+    cleaning.curated_upsert(spark, awkward_dir)
+    archives = [plan for plan in written if "AS segment_part" in plan]
+    assert len(archives) == 2 and "REBALANCE" not in "".join(archives)
+    assert "SortMergeJoin" not in archives[1]
