@@ -27,7 +27,13 @@ from pyspark.sql import functions as F
 from seqlake.kernels import jaccard, kmers
 from seqlake.operators.kmers import DEFAULT_WIDTH
 from seqlake.operators.ranking import first_per_group, keep_first
-from seqlake.operators.skew import lookup, own_shard, shard_count, with_group_totals
+from seqlake.operators.skew import (
+    lookup,
+    own_shard,
+    shard_count,
+    with_group_totals,
+    with_small_group_totals,
+)
 from seqlake.runtime import checkpoint
 
 NEIGHBOURS = 20
@@ -91,12 +97,14 @@ class SimilaritySearch:
     def tiles(self, sequences: DataFrame, two_sided: bool = False) -> DataFrame:
         """Each sequence once for every tile that it takes part in; these rows are what is shuffled.
 
-        In a two-sided search, an accession's first digit and its block's parity are its side.
+        Their letters are packed. In a two-sided search, an accession's first digit and its block's
+        parity are its side.
         """
         sequences = sequences.select(*_MEMBER, "seq")
         side = F.left("accession", F.lit(1)).cast("int") if two_sided else F.lit(0)
         blocks = self._blocks(self._buckets(sequences), side)
-        members = sequences.join(_tiles_of(blocks, two_sided), _MEMBER)
+        packed = sequences.withColumn("seq", F.arrow_udf(kmers.pack, "string")("seq"))
+        members = packed.join(_tiles_of(blocks, two_sided).hint("shuffle_hash"), _MEMBER)
         return members.withColumn("other", F.explode("others")).select(
             F.least("block", "other").alias("low"),
             F.greatest("block", "other").alias("high"),
@@ -132,7 +140,7 @@ class SimilaritySearch:
     def _blocks(self, buckets: DataFrame, side: Column) -> DataFrame:
         """The ``block`` and shared ``buckets`` of each accession that is not alone in them all."""
         leader, size = F.min(F.xxhash64("accession")), F.count("*")
-        led = with_group_totals(buckets, "bucket", ["accession"], leader=leader, size=size)
+        led = with_small_group_totals(buckets, "bucket", ["accession"], leader=leader, size=size)
         followers = checkpoint(
             led.where(F.col("size") > 1)
             .groupBy(*_MEMBER)
@@ -158,18 +166,24 @@ def thin_links(
 def _tiles_of(blocks: DataFrame, two_sided: bool) -> DataFrame:
     """Per sequence, its ``block`` and the ``others``: the blocks that it must be compared with.
 
-    Most buckets of a family hold the same blocks, and a member is sent each such list just once.
+    Most buckets lie within one block and tell nothing new. The others of a family mostly hold the
+    same blocks, and a member is sent each such list just once.
     """
     visits = blocks.select(*_MEMBER, "block", F.explode("buckets").alias("bucket"))
+    ends = {"low": F.min("block"), "high": F.max("block")}
+    spans = with_small_group_totals(visits, "bucket", ["accession"], **ends)
+    visits = checkpoint(spans.where(F.col("low") != F.col("high")).drop(*ends))
     present = F.sort_array(F.collect_set("block"))
     met = with_group_totals(visits, "bucket", ["accession"], company=F.xxhash64(present))
     lists = visits.groupBy("bucket").agg(present.alias("present")).select("present").distinct()
     lists = lists.withColumn("company", F.xxhash64("present"))
     told = lookup(checkpoint(met.drop("bucket").distinct()), lists, ["company"], ["accession"])
+    own = blocks.select(*_MEMBER, "block", F.array("block").alias("present"))
     others = F.array_distinct(F.flatten(F.collect_list("present")))
     if two_sided:
         others = F.filter(others, lambda other: other.bitwiseXOR(F.col("block")) % 2 != 0)
-    return told.groupBy(*_MEMBER, "block").agg(others.alias("others"))
+    heard = told.drop("company").unionByName(own)
+    return heard.groupBy(*_MEMBER, "block").agg(others.alias("others"))
 
 
 def _best(pairs: DataFrame, limit: int) -> DataFrame:
@@ -186,11 +200,12 @@ def _compare_tile(
     ``low`` and ``high`` are some of the blocks' members, as positions in the order of accessions.
     """
     tile = tile.sort_by("accession")
-    in_high, common = np.asarray(tile["in_high"]), jaccard.consensus(tile["seq"], k)
+    letters = kmers.unpack(tile["seq"])
+    in_high, common = np.asarray(tile["in_high"]), jaccard.consensus(letters, k)
 
     def encode(members: np.ndarray) -> list[tuple[np.ndarray, jaccard.Departures]]:
         parts = (members[start : start + at_once] for start in range(0, len(members), at_once))
-        return [(part, jaccard.departures(tile["seq"].take(part), k, common)) for part in parts]
+        return [(part, jaccard.departures(letters.take(part), k, common)) for part in parts]
 
     lows, highs = encode(np.flatnonzero(~in_high)), encode(np.flatnonzero(in_high))
     meetings = product(lows, highs) if highs else combinations_with_replacement(lows, 2)

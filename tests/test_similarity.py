@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from seqlake.kernels import jaccard
+from seqlake.kernels import jaccard, kmers
 from seqlake.operators.similarity import SimilaritySearch, thin_links
 from seqlake.plans import graph_zone
 from seqlake.runtime import local_frame
@@ -72,6 +72,15 @@ def test_a_family_is_shuffled_in_proportion_to_its_size_until_its_blocks_are_ful
     assert shuffled(800) <= 1.1 * 4 * shuffled(200)
 
 
+def test_tiles_carry_a_third_of_the_letters_and_all_their_windows(sequences, archive):
+    letters = {accession: seq for accession, _, seq in archive}
+    accessions, packed = zip(*rows_of(SimilaritySearch().tiles(sequences), "accession", "seq"))
+    assert 3 * sum(map(len, packed)) <= sum(len(letters[name]) + 2 for name in accessions)
+    odd = ["", "A", "ACGTéACGTNAC", "acgtACGTT", *letters.values()]
+    restored = kmers.unpack(kmers.pack(pa.array(["GG", *odd])).slice(1)).to_pylist()
+    assert [kmers_of(seq, 2) for seq in restored] == [kmers_of(seq, 2) for seq in odd]
+
+
 def test_each_query_finds_its_closest_on_the_other_side(sequences, all_similar):
     is_query = sequences.accession >= "A200"
     across = (pair for pair in all_similar if pair[0] < "A200" <= pair[1])

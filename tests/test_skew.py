@@ -12,7 +12,7 @@ from seqlake.operators.lineages import extend_to_copies
 from seqlake.operators.networks import candidate_lineages, reassortment_edges
 from seqlake.operators.pairing import meetings
 from seqlake.operators.ranking import keep_first, with_running_totals
-from seqlake.operators.skew import lookup, with_group_totals
+from seqlake.operators.skew import lookup, with_group_totals, with_small_group_totals
 from seqlake.runtime import local_frame
 from tests.support import assert_same_rows, rows_of
 
@@ -47,6 +47,15 @@ def test_a_lookup_spreads_a_hot_key_and_keeps_rows_without_a_match(plain):
     assert joined.agg(F.sum("found")).first()[0] == 20_000
 
 
+def test_small_groups_take_one_shuffle_and_a_crowd_is_still_spread(plain, capsys):
+    rows = plain.range(30_000).withColumn("key", F.greatest("id", F.lit(14_999)))
+    totals = with_small_group_totals(rows, "key", ["id"], 1000, size=F.count("*"))
+    assert dict(totals.groupBy("size").count().collect()) == {15_000: 15_000, 1: 15_000}
+    assert_balanced(totals.where("size > 0"), 30_000)
+    with_small_group_totals(rows.where("id > 15000"), "key", ["id"], size=F.count("*")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_a_hot_component_strain_lineage_and_sequence_are_spread(plain):
     numbers = plain.range(30_000)
     own, hot = F.col("id").cast("string"), F.greatest("id", F.lit(9999)).cast("string")
