@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from seqlake.genome import SEGMENTS
 from seqlake.operators.graph import communities, paths
@@ -180,6 +181,26 @@ def test_betweenness_from_a_sample_of_sources_stays_close(spark):
     assert sum(error <= 0.02 for error in errors) >= 0.99 * size
 
 
+def test_betweenness_stores_no_row_per_pair_of_vertices(spark, monkeypatch):
+    edges = [("hub", f"leaf{number}") for number in range(60)]
+    star, sizes = graph(spark, edges), []
+    checkpoint, write = type(star).checkpoint, DataFrameWriter.parquet
+
+    def count_checkpoint(rows):
+        kept = checkpoint(rows)
+        sizes.append(kept.count())
+        return kept
+
+    def count_write(writer, path, **options):
+        write(writer, path, **options)
+        sizes.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(type(star), "checkpoint", count_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_write)
+    assert_same_rows(betweenness(star), exact_betweenness(edges))
+    assert max(sizes) <= 2 * len(edges)
+
+
 def test_lineage_betweenness(spark, awkward_dir):
     edges = rows_of(networks.lineage_cooccurrence(spark, awkward_dir), "src", "dst")
     assert_same_rows(networks.lineage_betweenness(spark, awkward_dir), exact_betweenness(edges))
