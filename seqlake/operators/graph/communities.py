@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqlake.operators.graph.basics import both_directions
-from seqlake.operators.skew import lookup, with_group_totals
+from seqlake.operators.skew import every_shard, lookup, own_shard, shard_count, with_group_totals
 from seqlake.runtime import stage
 
 # A level has converged when all the moves still wished for add up to less modularity than this.
 LEVEL_TOLERANCE = 0.01
 FINAL_TOLERANCE = 0.002
 
+_ARCS_PER_SHARD = 2000
+
 
 def louvain_communities(edges: DataFrame) -> DataFrame:
     """Per vertex, the smallest vertex of its ``community`` and that community's ``members``.
@@ -88,9 +90,9 @@ def _move_vertices(
     gain = 2 * (F.col("best.worth") - F.col("own.worth"))
     # Up to a constant of the level, modularity is what all vertices' own communities are worth.
     measures = F.sum("own.worth"), F.sum(gain), F.max_by("id", F.struct(gain, "id"))
-    reached, share = None, 1.0
+    routes, reached, share = stage(_sharded(links)), None, 1.0
     for sweep in itertools.count():
-        tried = stage(_wishes(links, state, total))
+        tried = stage(_wishes(routes, state, total))
         quality, left, keenest = tried.agg(*measures).first()
         if reached is None or quality > reached:
             if not left or sweep and left < tolerance * total**2:
@@ -112,12 +114,20 @@ def _has_turn(sweep: int, share: float) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(str(sweep)), "id"), 11) / 2**53 < chance
 
 
-def _wishes(links: DataFrame, state: DataFrame, total: int) -> DataFrame:
+def _sharded(links: DataFrame) -> DataFrame:
+    """Deal the arcs of each ``src`` over as many shards as its strength calls for."""
+    needs = _singletons(links).select("id", shard_count("strength", _ARCS_PER_SHARD))
+    sized = lookup(links, needs.toDF("src", "shards"), ["src"], ["id"])
+    return sized.select(*links.columns, own_shard("id", F.col("shards")).alias("shard"))
+
+
+def _wishes(routes: DataFrame, state: DataFrame, total: int) -> DataFrame:
     """Per vertex, its ``own`` community and the ``best`` one if nobody else moved."""
     placed = with_group_totals(state, "label", ["id"], volume=F.sum("strength"))
-    told = placed.select(F.col("id").alias("src"), "label", "volume")
+    shard = every_shard(shard_count("strength", _ARCS_PER_SHARD)).alias("shard")
+    told = placed.select(F.col("id").alias("src"), shard, "label", "volume")
     is_loop = F.col("src") == F.col("id")
-    heard = lookup(links, told, ["src"], ["id"]).groupBy("id", "strength", "label", "volume")
+    heard = routes.join(told, ["src", "shard"]).groupBy("id", "strength", "label", "volume")
     options = heard.agg(
         F.zeroifnull(F.sum(F.when(~is_loop, F.col("weight")))).alias("tie"),
         F.bool_or(is_loop).alias("stays"),

@@ -122,6 +122,13 @@ def test_louvain_matches_planted_communities(spark):
     assert [vertex for vertex in found if found[vertex] == "x"] == ["x", "y"]
 
 
+def test_sharding_the_arcs_of_hubs_changes_no_community(spark, monkeypatch):
+    edges = graph(spark, clustered(groups=3, size=6, inside=0.9, across=0.03)[0])
+    whole = rows_of(communities.louvain_communities(edges))
+    monkeypatch.setattr(communities, "_ARCS_PER_SHARD", 2)
+    assert rows_of(communities.louvain_communities(edges)) == whole
+
+
 def test_a_weakly_clustered_graph_is_divided_as_well_as_by_plain_louvain(spark):
     edges, _ = clustered(groups=10, size=40, inside=0.12, across=0.012)
     found = dict(rows_of(communities.louvain_communities(graph(spark, edges)), "id", "community"))
