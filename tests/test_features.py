@@ -82,6 +82,15 @@ def test_vectors_equal_those_of_mllib(spark):
         np.testing.assert_allclose(own.toArray(), expected.toArray())
 
 
+def test_a_large_batch_of_letters_leaves_as_small_batches_of_vectors(spark, monkeypatch):
+    seq = random_letters(random.Random(13), 1500)
+    vocabulary = Vocabulary.fit(letters(spark, seq, seq))
+    monkeypatch.setattr("pyspark.sql.functions.arrow_udf", lambda encode, _: encode)
+    batches = list(vocabulary.tf_idf(iter([pa.array([seq] * 1000)])))
+    assert sum(map(len, batches)) == 1000
+    assert max(batch.nbytes for batch in batches) < 2**20
+
+
 def test_a_stopped_run_builds_only_the_unfinished_stores(spark, lake, awkward_dir):
     sequences = read_input(spark, awkward_dir, "curated_sequences")
     first = feature_store.build_stores(lake, sequences, [4, 6])
