@@ -138,13 +138,18 @@ class SimilaritySearch:
         return bands.select(*_MEMBER, F.xxhash64("segment", "band", "key").alias("bucket"))
 
     def _blocks(self, buckets: DataFrame, side: Column) -> DataFrame:
-        """The ``block`` and shared ``buckets`` of each accession that is not alone in them all."""
-        leader, size = F.min(F.xxhash64("accession")), F.count("*")
-        led = with_small_group_totals(buckets, "bucket", ["accession"], leader=leader, size=size)
+        """The ``block`` and shared ``buckets`` of each accession that is not alone in them all.
+
+        Buckets with the same members tell the same, so they get one name and go on as one.
+        """
+        lot, size = F.xxhash64("accession"), F.count("*")
+        totals = {"leader": F.min(lot), "size": size, "members": F.bit_xor(lot)}
+        led = with_small_group_totals(buckets, "bucket", ["accession"], **totals)
+        name = F.xxhash64("segment", "leader", "members")
         followers = checkpoint(
             led.where(F.col("size") > 1)
             .groupBy(*_MEMBER)
-            .agg(F.min("leader").alias("leader"), F.collect_list("bucket").alias("buckets"))
+            .agg(F.min("leader").alias("leader"), F.collect_set(name).alias("buckets"))
             .withColumn("leader", F.xxhash64("leader", side))
         )
         sized = with_group_totals(followers, "leader", ["accession"], size=size)

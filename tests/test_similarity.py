@@ -6,6 +6,7 @@ from itertools import combinations, groupby
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from seqlake.kernels import jaccard, kmers
 from seqlake.operators.similarity import SimilaritySearch, thin_links
@@ -117,3 +118,12 @@ def test_a_full_segment_keeps_its_most_similar_links(spark, many_tasks):
     best = sorted(links, key=lambda link: (-link[3], link[0], link[1]))
     assert rows_of(thinned.drop("position")) == in_order(best[:11] + links[-1:])
     assert rows_of(thin_links(thinned, limit=4, segment_limit=11)) == rows_of(thinned)
+
+
+def test_buckets_with_the_same_members_go_on_as_one(spark):
+    rng, search = random.Random(16), SimilaritySearch()
+    founder = random_letters(rng, 1700)
+    twins = local_frame(spark, [("A", 1, founder), ("B", 1, mutated(rng, founder, 1))], SEQUENCES)
+    blocks = search._blocks(search._buckets(twins), F.lit(0))
+    one, other = (row.buckets for row in blocks.collect())
+    assert len(one) == 1 and one == other
