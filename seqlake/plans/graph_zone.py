@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from seqlake.genome import ALL_SEGMENTS
 from seqlake.operators import lineages, networks
-from seqlake.operators.copies import labelled_representatives
+from seqlake.operators.copies import labelled_representatives, representatives
 from seqlake.operators.similarity import SimilaritySearch
 from seqlake.operators.skew import lookup
+from seqlake.operators.transport import compress_letters, restore_letters
 from seqlake.plans import layout
 from seqlake.runtime import checkpoint, concurrently, stage
 from seqlake.sources.lake import Lake, report_rows
@@ -40,10 +41,17 @@ def store_similarity_edges(
 
 
 def discover_lineages(
-    lake: Lake, sequences: DataFrame, search: SimilaritySearch = SimilaritySearch()
+    lake: Lake,
+    sequences: DataFrame,
+    search: SimilaritySearch = SimilaritySearch(),
+    unique: DataFrame | None = None,
 ) -> DataFrame:
-    """Store the similarity edges and the members of the lineages that they form."""
-    edges = store_similarity_edges(lake, sequences, search=search)
+    """Store the similarity edges and the members of the lineages that they form.
+
+    A caller that has the `representatives` with their segments and letters passes them as
+    ``unique``.
+    """
+    edges = store_similarity_edges(lake, sequences if unique is None else unique, search=search)
     members = lineages.extend_to_copies(lineages.assign_lineages(edges), sequences)
     return lake.table(layout.LINEAGE_MEMBERS).write(members)
 
@@ -90,19 +98,21 @@ def place_records(
     The archive's lineages are built only if the lake has none, and are never changed. Identical
     new records are searched once, and those of unknown segment in every segment.
     """
+    unique = representatives(archive, "segment", "seq")
     members = lake.table(layout.LINEAGE_MEMBERS).read_if_exists()
     if members is None:
-        members = discover_lineages(lake, archive, search)
-    asking = new.withColumn("src", F.concat_ws("_", "segment", "seq_hash"))
+        members = discover_lineages(lake, archive, search, unique)
+    asking = new.withColumn("question", F.concat_ws("_", "segment", "seq_hash"))
+    distinct = _distinct_questions(asking)
     segment = F.col("segment")
     options = F.when(segment.isNull(), F.lit(list(ALL_SEGMENTS))).otherwise(F.array(segment))
-    distinct = asking.select(F.col("src").alias("accession"), "segment", "seq").distinct()
-    queries = stage(distinct.withColumn("segment", F.explode(options)))
-    found = stage(search.closest(queries, labelled_representatives(archive, "seq")).drop("segment"))
+    queries = distinct.withColumn("segment", F.explode(options))
+    found = search.closest(queries, labelled_representatives(unique, "seq")).drop("segment")
+    found = stage(found.join(distinct.select(F.col("accession").alias("src"), "question"), "src"))
 
     homes = members.select(F.col("accession").alias("dst"), "lineage_id")
     found = lookup(found, homes, ["dst"], ["src"], "left").withColumnRenamed("dst", "nearest")
-    placed = lookup(asking, found, ["src"], ["accession"], "left")
+    placed = lookup(asking, found, ["question"], ["accession"], "left")
     status = (
         F.when(F.col("nearest").isNull(), "novel")
         .when(F.col("lineage_id").isNull(), "unlinked")
@@ -141,6 +151,16 @@ def describe_lineage_sizes(lake: Lake, members: DataFrame, largest: int = 12) ->
     return lineages.size_histogram(sizes)
 
 
+def _distinct_questions(asking: DataFrame) -> DataFrame:
+    """One record per ``question``, under a short name of its own as its ``accession``.
+
+    The search shuffles a name with every band, where a whole hash would outweigh the letters.
+    """
+    distinct = compress_letters(asking.select("question", "segment", "seq")).distinct()
+    name = F.conv(F.monotonically_increasing_id(), 10, 36)
+    return stage(restore_letters(distinct).withColumn("accession", name))
+
+
 def _coverage(lake: Lake, sequences: DataFrame) -> DataFrame:
     edges, members = lake.table(layout.SIMILARITY_EDGES), lake.table(layout.LINEAGE_MEMBERS)
     return lineages.coverage(labelled_representatives(sequences), edges.read(), members.read())

@@ -6,10 +6,12 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from seqlake.operators.copies import representatives
+from seqlake.operators.copies import representatives, with_sequence_hash
+from seqlake.operators.similarity import SimilaritySearch
 from seqlake.operators.transport import compress_letters, restore_letters
+from seqlake.plans import graph_zone, layout
 from seqlake.runtime import local_frame, stage
-from tests.support import random_letters, rows_of
+from tests.support import mutated, random_letters, rows_of
 
 SEQUENCES = "accession string, segment int, seq string"
 ROWS, LENGTH = 400, 2000
@@ -63,3 +65,23 @@ def test_representatives_are_found_with_under_three_bits_per_letter(strangers, s
     volume = shuffled(lambda: found.append(representatives(rows, "segment", "seq")))
     assert 0 < volume < ROWS * LENGTH * 3 / 8
     assert rows_of(found[0].where("copies = 2"), *strangers.columns) == rows_of(strangers)
+
+
+def test_new_records_are_searched_once_and_under_short_names(spark, lake, monkeypatch):
+    rng, closest, names = random.Random(14), SimilaritySearch.closest, set()
+    known = random_letters(rng, LENGTH)
+    near, far = mutated(rng, known, 1), random_letters(rng, LENGTH)
+
+    def record(search, queries, archive):
+        names.update(name for (name,) in rows_of(queries, "accession"))
+        return closest(search, queries, archive)
+
+    monkeypatch.setattr(SimilaritySearch, "closest", record)
+    members = local_frame(spark, [("K", "S_4_K")], "accession string, lineage_id string")
+    lake.table(layout.LINEAGE_MEMBERS).write(members)
+    new = [("A", 4, near), ("B", 4, near), ("C", None, near), ("D", 6, near), ("E", 4, far)]
+    new, archive = (local_frame(spark, rows, SEQUENCES) for rows in (new, [("K", 4, known)]))
+    placed = graph_zone.place_records(lake, with_sequence_hash(new), archive)
+    expected = dict.fromkeys("ABC", "S_4_K") | dict.fromkeys("DE")
+    assert rows_of(placed, "accession", "lineage_id") == list(expected.items())
+    assert len(names) == 4 and max(map(len, names)) <= 13
