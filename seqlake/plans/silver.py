@@ -15,6 +15,7 @@ from seqlake.operators import records
 from seqlake.operators.copies import copy_marks, with_copy_marks, with_sequence_hash
 from seqlake.operators.profile import column_profile
 from seqlake.operators.quality import QualityGate
+from seqlake.operators.transport import compress_letters, restore_letters
 from seqlake.plans import layout
 from seqlake.runtime import concurrently, stage
 from seqlake.sources.delimited import read_metadata
@@ -105,8 +106,9 @@ def read_clean_table(lake: Lake) -> DataFrame:
 
 def start_archive(lake: Lake, sequences: DataFrame) -> DataFrame:
     """Store clean sequences as the archive that later loads are merged into."""
-    marked = with_copy_marks(schemas.conform(sequences, schemas.SEQUENCES))
-    return _archive(lake).write(_with_partition(marked))
+    rows = schemas.conform(sequences, schemas.SEQUENCES)
+    marks = copy_marks(rows).drop("representative").hint("shuffle_hash")
+    return _store_archive(lake, compress_letters(rows).join(marks, "accession"))
 
 
 def merge_into_archive(lake: Lake, incoming: DataFrame, *columns: Column | str) -> DataFrame:
@@ -122,10 +124,10 @@ def merge_into_archive(lake: Lake, incoming: DataFrame, *columns: Column | str)
     offered = with_sequence_hash(schemas.conform(incoming, schemas.SEQUENCES))
     weighed = offered.join(old.hint("shuffle_hash"), "accession", "left")
     accepted = stage(weighed.where(F.length("seq") >= F.zeroifnull("old_length")))
-    staying = target.join(accepted.hint("shuffle_hash"), "accession", "left_anti")
-    arriving = accepted.select(*offered.columns)
+    staying = compress_letters(target).join(accepted.hint("shuffle_hash"), "accession", "left_anti")
+    arriving = compress_letters(accepted.select(*offered.columns))
     touched = accepted.select(F.explode(F.array("seq_hash", "old_hash")).alias("seq_hash"))
-    stored = _archive(lake).write(_with_partition(_refresh_marks(staying, arriving, touched)))
+    stored = _store_archive(lake, _refresh_marks(staying, arriving, touched))
     action = F.when(F.col("old_hash").isNull(), "inserted").otherwise("replaced").alias("action")
     actions = accepted.select("accession", action)
     shown = stored.select(*columns) if columns else stored
@@ -157,5 +159,11 @@ def _archive(lake: Lake) -> Table:
     return lake.table(layout.ARCHIVE, layout.SEGMENT_PART, rebalance=False)
 
 
+def _store_archive(lake: Lake, compressed: DataFrame) -> DataFrame:
+    """Rows are put in the writer's order while their letters are still compressed."""
+    ordered = _with_partition(compressed).sortWithinPartitions(layout.SEGMENT_PART)
+    return _archive(lake).write(restore_letters(ordered))
+
+
 def _with_partition(sequences: DataFrame) -> DataFrame:
     return sequences.withColumn(layout.SEGMENT_PART, segment_or_unknown())

@@ -6,11 +6,13 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from seqlake import schemas
 from seqlake.operators.copies import representatives, with_sequence_hash
 from seqlake.operators.similarity import SimilaritySearch
 from seqlake.operators.transport import compress_letters, restore_letters
-from seqlake.plans import graph_zone, layout
+from seqlake.plans import graph_zone, layout, silver
 from seqlake.runtime import local_frame, stage
+from seqlake.sources.lake import Lake
 from tests.support import mutated, random_letters, rows_of
 
 SEQUENCES = "accession string, segment int, seq string"
@@ -53,6 +55,11 @@ def strangers(session):
     return stage(local_frame(session, rows, SEQUENCES).coalesce(1))
 
 
+def with_all_columns(rows):
+    empty = rows.sparkSession.createDataFrame([], schemas.SEQUENCES).limit(0)
+    return empty.unionByName(rows, allowMissingColumns=True)
+
+
 def test_any_text_survives_compression(spark):
     texts = [None, "", "A", "acgtNRY-*", "ACGTé\n\0", "ACGT" * 50_000]
     rows = local_frame(spark, enumerate(texts), "id int, seq string")
@@ -85,3 +92,11 @@ def test_new_records_are_searched_once_and_under_short_names(spark, lake, monkey
     expected = dict.fromkeys("ABC", "S_4_K") | dict.fromkeys("DE")
     assert rows_of(placed, "accession", "lineage_id") == list(expected.items())
     assert len(names) == 4 and max(map(len, names)) <= 13
+
+
+def test_an_archive_starts_and_grows_with_under_four_bits_per_letter(strangers, shuffled, tmp_path):
+    lake, rows = Lake(strangers.sparkSession, str(tmp_path)), with_all_columns(strangers)
+    first, load = rows.where("accession <> 'A0'"), rows.where("accession IN ('A0', 'A1')")
+    assert 0 < shuffled(lambda: silver.start_archive(lake, first)) < ROWS * LENGTH / 2
+    assert 0 < shuffled(lambda: silver.merge_into_archive(lake, load)) < ROWS * LENGTH / 2
+    assert rows_of(lake.table(layout.ARCHIVE).read(), *strangers.columns) == rows_of(strangers)
