@@ -60,7 +60,8 @@ def build_networks(
     lake: Lake, sequences: DataFrame, search: SimilaritySearch = SimilaritySearch()
 ) -> tuple[Network, Network]:
     """Rebuild the lineages and both networks; returns those of reassortment and of spread."""
-    members = discover_lineages(lake, sequences, search)
+    unique = representatives(sequences, "segment", "seq")
+    members = discover_lineages(lake, sequences, search, unique)
 
     def build_reassortment() -> Network:
         edges = lake.table(layout.REASSORTMENT_EDGES).write(networks.reassortment_edges(members))
@@ -76,7 +77,7 @@ def build_networks(
         lake.spark,
         build_reassortment,
         build_spread,
-        lambda: report_rows(_coverage(lake, sequences)),
+        lambda: report_rows(_coverage(lake, unique)),
     )
     sizes = {"reassortment_edges": reassortment.edges.count(), "spread_edges": spread.edges.count()}
     _write_summary(lake, segments, **sizes)

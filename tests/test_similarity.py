@@ -127,3 +127,16 @@ def test_buckets_with_the_same_members_go_on_as_one(spark):
     blocks = search._blocks(search._buckets(twins), F.lit(0))
     one, other = (row.buckets for row in blocks.collect())
     assert len(one) == 1 and one == other
+
+
+def test_a_small_group_is_not_encoded_twice_and_its_overlaps_stay_exact(monkeypatch):
+    rng, count, encoded = random.Random(15), kmers.count, []
+    founder = random_letters(rng, 300)
+    group = [mutated(rng, founder, 2) for _ in range(13)] + ["", founder[:100]]
+    monkeypatch.setattr(kmers, "count", lambda rows, k: encoded.append(len(rows)) or count(rows, k))
+    letters, sets = pa.array(group), [set(kmers_of(seq)) for seq in group]
+    departures = jaccard.departures(letters, 8, jaccard.consensus(letters, 8))
+    shared, union = jaccard.overlaps(departures, departures)
+    for (row, one), (column, other) in combinations(enumerate(sets), 2):
+        assert (shared[row, column], union[row, column]) == (len(one & other), len(one | other))
+    assert sum(encoded) <= len(group) + 2
