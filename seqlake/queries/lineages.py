@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seqlake.operators import genotypes, lineages
-from seqlake.operators.copies import labelled_representatives
+from seqlake.operators.copies import labelled_representatives, representatives
 from seqlake.operators.similarity import SimilaritySearch, thin_links
 from seqlake.plans import graph_zone, landing, layout, silver
 from seqlake.sources.inputs import read_input
@@ -34,8 +34,9 @@ def build_lineages(spark: SparkSession, data_dir: str) -> DataFrame:
 def lineage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment, how many unique sequences the similarity graph leaves without a lineage."""
     lake, sequences = Lake.scratch(spark), read_input(spark, data_dir, "curated_sequences")
-    graph_zone.discover_lineages(lake, sequences)
-    return graph_zone.report_coverage(lake, sequences)
+    unique = representatives(sequences, "segment", "seq")
+    graph_zone.discover_lineages(lake, sequences, unique=unique)
+    return graph_zone.report_coverage(lake, unique)
 
 
 def place_new_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

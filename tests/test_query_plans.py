@@ -99,3 +99,8 @@ def test_an_upsert_shuffles_the_stored_letters_only_for_their_joins(spark, awkwa
     archives = [plan for plan in written if "AS segment_part" in plan]
     assert len(archives) == 2 and "REBALANCE" not in "".join(archives)
     assert "SortMergeJoin" not in archives[1]
+
+
+def test_coverage_finds_the_representatives_once(spark, awkward_dir, written):
+    lineages.lineage_coverage(spark, awkward_dir)
+    assert "".join(written).count("partial_min(struct(accession") == 1
