@@ -10,6 +10,8 @@ the communities found. No task holds a component, a community or the arcs of a h
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ LEVEL_TOLERANCE = 0.01
 FINAL_TOLERANCE = 0.002
 
 _ARCS_PER_SHARD = 2000
+_MIN_TASK_ARCS, _MAX_TASK_ARCS = 20_000, 2_000_000
 
 
 def louvain_communities(edges: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def louvain_communities(edges: DataFrame) -> DataFrame:
     start = _singletons(links).drop("label").join(_divide(links, total), "id")
     labels, _ = _move_vertices(links, stage(start), total, FINAL_TOLERANCE)
     named = with_group_totals(labels, "label", ["id"], community=F.min("id"), members=F.count("*"))
-    return named.drop("label", "volume")
+    return named.drop("strength", "label", "volume")
 
 
 def with_communities(edges: DataFrame, division: DataFrame) -> DataFrame:
@@ -75,7 +78,7 @@ def _divide(links: DataFrame, total: int) -> DataFrame:
     """
     labels, has_moved = _move_vertices(links, _singletons(links), total, LEVEL_TOLERANCE)
     if not has_moved:
-        return labels.drop("volume")
+        return labels.select("id", "label")
     above = _divide(stage(_contract(links, labels)), total).toDF("label", "top")
     return lookup(labels, above, ["label"], ["id"]).select("id", F.col("top").alias("label"))
 
@@ -90,19 +93,20 @@ def _move_vertices(
     gain = 2 * (F.col("best.worth") - F.col("own.worth"))
     # Up to a constant of the level, modularity is what all vertices' own communities are worth.
     measures = F.sum("own.worth"), F.sum(gain), F.max_by("id", F.struct(gain, "id"))
-    routes, reached, share = stage(_sharded(links)), None, 1.0
-    for sweep in itertools.count():
-        tried = stage(_wishes(routes, state, total))
-        quality, left, keenest = tried.agg(*measures).first()
-        if reached is None or quality > reached:
-            if not left or sweep and left < tolerance * total**2:
-                return tried.select("id", "own.label", "own.volume"), sweep > 0
-            wishes, reached, leader = tried, quality, keenest
-        else:
-            share /= 2
-        moves = (F.col("id") == leader) | _has_turn(sweep, share)
-        label = F.when(moves, F.col("best.label")).otherwise(F.col("own.label"))
-        state = wishes.select("id", "strength", label.alias("label"))
+    reached, share = None, 1.0
+    with _routes(links) as routes:
+        for sweep in itertools.count():
+            tried = stage(_wishes(routes, state, total))
+            quality, left, keenest = tried.agg(*measures).first()
+            if reached is None or quality > reached:
+                if not left or sweep and left < tolerance * total**2:
+                    return tried.select("id", "strength", "own.label", "own.volume"), sweep > 0
+                wishes, reached, leader = tried, quality, keenest
+            else:
+                share /= 2
+            moves = (F.col("id") == leader) | _has_turn(sweep, share)
+            label = F.when(moves, F.col("best.label")).otherwise(F.col("own.label"))
+            state = wishes.select("id", "strength", label.alias("label"))
 
 
 def _has_turn(sweep: int, share: float) -> Column:
@@ -114,17 +118,37 @@ def _has_turn(sweep: int, share: float) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(str(sweep)), "id"), 11) / 2**53 < chance
 
 
+@contextmanager
+def _routes(links: DataFrame) -> Iterator[DataFrame]:
+    """The sharded arcs, cached as the join of a sweep needs them, so that no sweep moves them."""
+    arcs, cores = links.count(), links.sparkSession.sparkContext.defaultParallelism
+    tasks = min(1 + arcs // _MIN_TASK_ARCS, cores) * (1 + arcs // (cores * _MAX_TASK_ARCS))
+    # Spark takes a single partition for no layout at all, and would shuffle it again.
+    dealt = _sharded(links).repartition(max(tasks, 2), "src", "shard")
+    routes = dealt.sortWithinPartitions("src", "shard").persist()
+    try:
+        # The planner knows the layout of a cache only once it is filled.
+        routes.count()
+        yield routes
+    finally:
+        routes.unpersist()
+
+
 def _sharded(links: DataFrame) -> DataFrame:
     """Deal the arcs of each ``src`` over as many shards as its strength calls for."""
-    needs = _singletons(links).select("id", shard_count("strength", _ARCS_PER_SHARD))
-    sized = lookup(links, needs.toDF("src", "shards"), ["src"], ["id"])
-    return sized.select(*links.columns, own_shard("id", F.col("shards")).alias("shard"))
+    hubs = _singletons(links).where(F.col("strength") > _ARCS_PER_SHARD).select("id", "strength")
+    sized = links.join(F.broadcast(hubs.toDF("src", "load")), "src", "left")
+    return sized.select(*links.columns, own_shard("id", _shards("load")).alias("shard"))
+
+
+def _shards(arcs: str) -> Column:
+    return shard_count(arcs, _ARCS_PER_SHARD)
 
 
 def _wishes(routes: DataFrame, state: DataFrame, total: int) -> DataFrame:
     """Per vertex, its ``own`` community and the ``best`` one if nobody else moved."""
     placed = with_group_totals(state, "label", ["id"], volume=F.sum("strength"))
-    shard = every_shard(shard_count("strength", _ARCS_PER_SHARD)).alias("shard")
+    shard = every_shard(_shards("strength")).alias("shard")
     told = placed.select(F.col("id").alias("src"), shard, "label", "volume")
     is_loop = F.col("src") == F.col("id")
     heard = routes.join(told, ["src", "shard"]).groupBy("id", "strength", "label", "volume")
@@ -143,8 +167,11 @@ def _wishes(routes: DataFrame, state: DataFrame, total: int) -> DataFrame:
 
 def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
     """The graph of communities, in which inner arcs become loops and volumes become strengths."""
-    sent = lookup(links, labels.drop("volume").toDF("src", "sender"), ["src"], ["id"])
-    merged = lookup(sent, labels, ["id"], ["src"]).groupBy("sender", "label", "volume")
+    told = labels.select("id", every_shard(_shards("strength")).alias("shard"), "label", "volume")
+    senders = told.drop("volume").toDF("src", "shard", "sender")
+    sent = _sharded(links).join(senders, ["src", "shard"])
+    arriving = sent.withColumn("shard", own_shard("src", _shards("strength")))
+    merged = arriving.join(told, ["id", "shard"]).groupBy("sender", "label", "volume")
     return merged.agg(F.sum("weight")).toDF("src", "id", "strength", "weight")
 
 

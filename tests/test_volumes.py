@@ -1,13 +1,16 @@
 """How much the jobs shuffle, by Spark's own counters. All sequences here are made up."""
 
 import random
+import re
 import uuid
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from seqlake import schemas
 from seqlake.operators.copies import representatives, with_sequence_hash
+from seqlake.operators.graph import communities
 from seqlake.operators.similarity import SimilaritySearch
 from seqlake.operators.transport import compress_letters, restore_letters
 from seqlake.plans import graph_zone, layout, silver
@@ -100,3 +103,20 @@ def test_an_archive_starts_and_grows_with_under_four_bits_per_letter(strangers,
     assert 0 < shuffled(lambda: silver.start_archive(lake, first)) < ROWS * LENGTH / 2
     assert 0 < shuffled(lambda: silver.merge_into_archive(lake, load)) < ROWS * LENGTH / 2
     assert rows_of(lake.table(layout.ARCHIVE).read(), *strangers.columns) == rows_of(strangers)
+
+
+def test_no_community_sweep_shuffles_the_arcs(session, monkeypatch):
+    wishes, plans, caches = communities._wishes, [], []
+
+    def record(routes, state, total):
+        wished = wishes(routes, state, total)
+        plans.append(wished._jdf.queryExecution().executedPlan().toString())
+        caches.append(routes)
+        return wished
+
+    monkeypatch.setattr(communities, "_wishes", record)
+    edges = local_frame(session, combinations("abc", 2), "src string, dst string")
+    assert rows_of(communities.louvain_communities(edges), "community") == [("a",)] * 3
+    to_shards = r"Exchange hashpartitioning\(src#\d+, shard#\d+, \d+\), ENSURE_REQUIREMENTS"
+    assert {len(re.findall(to_shards, plan)) for plan in plans} == {1}
+    assert not any(routes.storageLevel.useMemory for routes in caches)
