@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from seqlake.operators.graph.basics import both_directions
 from seqlake.operators.skew import every_shard, lookup, own_shard, shard_count, with_group_totals
-from seqlake.runtime import stage
+from seqlake.runtime import checkpoint, stage
 
 # A level has converged when all the moves still wished for add up to less modularity than this.
 LEVEL_TOLERANCE = 0.01
@@ -46,11 +46,16 @@ def louvain_communities(edges: DataFrame) -> DataFrame:
 
 
 def with_communities(edges: DataFrame, division: DataFrame) -> DataFrame:
-    """Add the ``src_community`` and ``dst_community`` of each edge."""
+    """Add the ``src_community`` and ``dst_community`` of each edge. Only hubs are sharded."""
+    placed, shards = edges, _shards("_load")
     for end, other in (("src", "dst"), ("dst", "src")):
+        loads = edges.groupBy(end).agg(F.count("*").alias("_load"))
+        hubs = F.broadcast(checkpoint(loads.where(F.col("_load") > _ARCS_PER_SHARD)))
         named = division.select("id", "community").toDF(end, f"{end}_community")
-        edges = lookup(edges, named, [end], [other])
-    return edges
+        told = named.join(hubs, end, "left").withColumn("_shard", every_shard(shards))
+        dealt = placed.join(hubs, end, "left").withColumn("_shard", own_shard(other, shards))
+        placed = dealt.join(told, [end, "_shard"]).drop("_load", "_shard")
+    return placed
 
 
 def community_links(edges: DataFrame, division: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
+from seqlake.operators.graph.communities import with_communities
 from seqlake.operators.graph.components import connected_components
 from seqlake.operators.lineages import extend_to_copies
 from seqlake.operators.networks import candidate_lineages, reassortment_edges
@@ -75,6 +76,13 @@ def test_a_hot_component_strain_lineage_and_sequence_are_spread(plain):
     assert_balanced(extend_to_copies(named, sequences), 30_000)
 
 
+def test_the_edges_of_a_hub_learn_their_communities_in_all_tasks(plain, monkeypatch):
+    monkeypatch.setattr("seqlake.operators.graph.communities._ARCS_PER_SHARD", 10)
+    edges = plain.range(1, 30_001).selectExpr("id AS src", "id DIV 40000 AS dst")
+    division = plain.range(30_001).selectExpr("id", "id AS community")
+    assert_balanced(with_communities(edges, division), 30_000)
+
+
 def test_running_totals_continue_across_ranges(spark, many_tasks):
     rows = spark.range(500).withColumn("odd", F.col("id") % 2)
     totals = with_running_totals(rows, [F.desc("id")], ["odd"], total=F.col("id"))

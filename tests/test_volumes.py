@@ -120,3 +120,15 @@ def test_no_community_sweep_shuffles_the_arcs(session, monkeypatch):
     to_shards = r"Exchange hashpartitioning\(src#\d+, shard#\d+, \d+\), ENSURE_REQUIREMENTS"
     assert {len(re.findall(to_shards, plan)) for plan in plans} == {1}
     assert not any(routes.storageLevel.useMemory for routes in caches)
+
+
+def test_edges_learn_their_communities_in_one_shuffle_per_end(session, shuffled):
+    edges = session.range(60_000, numPartitions=1).selectExpr("id % 200 AS src", "id % 301 AS dst")
+    division = session.range(301).selectExpr("id", "id % 7 AS community")
+    right, counts = "src_community = src % 7 AND dst_community = dst % 7", []
+
+    def place():
+        counts.append(communities.with_communities(edges, division).where(right).count())
+
+    once = shuffled(lambda: stage(edges.repartition("src")))
+    assert 0 < shuffled(place) < 4 * once and counts == [60_000]
