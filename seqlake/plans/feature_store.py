@@ -24,12 +24,13 @@ from seqlake.sources.lake import Lake, Table
 
 LABELS = ("segment", "subtype", "isolate", "host", "country", "region", "collection_year")
 
-# Ascending indices are stored as differences, and short row groups bound what a reader holds.
+# Hardly two vectors are equal, and short row groups bound what a reader holds.
 _VECTOR_FILES = {
-    "parquet.writer.version": "v2",
-    "parquet.enable.dictionary#features.indices.list.element": "false",
+    "parquet.enable.dictionary#features.gaps": "false",
     "parquet.block.row.count.limit": "2000",
 }
+# Recorded with the vectors, so that a store of any other form is built again.
+_CODING = "gap_bytes"
 
 _SUMMARY = {
     "k": "int",
@@ -61,7 +62,7 @@ class FeatureStore:
     def summary(self) -> dict[str, Any] | None:
         """The sizes of the finished store; ``None`` if there is none or a build was cut short."""
         report = self._lake.read_report(self._report)
-        is_finished = report and report["finished"] and "vocabulary" in self._labelled.properties()
+        is_finished = report and report["finished"] and self._is_current(self._labelled)
         return {name: report[name] for name in _SUMMARY} if is_finished else None
 
     def ensure_built(self, sequences: DataFrame) -> None:
@@ -125,17 +126,21 @@ class FeatureStore:
 
     def _store_labelled(self, unique: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         # Sorting the letters by segment spares the writer from sorting the far larger vectors.
-        rows = unique.where(F.col("segment").isNotNull()).sortWithinPartitions("segment")
+        # Within a segment it puts relatives side by side, where they compress best.
+        rows = unique.where(F.col("segment").isNotNull()).sortWithinPartitions("segment", "seq")
         vectors = rows.withColumn("features", vocabulary.compact_tf_idf())
         return self._write(self._labelled, vectors.drop("seq", "title"))
 
     def _write(self, table: Table, rows: DataFrame) -> DataFrame:
-        return table.write(rows, vocabulary=self._vocabulary.version())
+        return table.write(rows, vocabulary=self._vocabulary.version(), coding=_CODING)
+
+    def _is_current(self, table: Table) -> bool:
+        expected = {"vocabulary": self._vocabulary.version(), "coding": _CODING}
+        return table.properties().items() >= expected.items()
 
     def _read(self, table: Table) -> DataFrame:
         stored = table.read()
-        is_current = table.properties().get("vocabulary") == self._vocabulary.version()
-        ensure(is_current, f"{table.folder.path} is outdated; build the store again")
+        ensure(self._is_current(table), f"{table.folder.path} is outdated; build the store again")
         return stored.withColumn("features", self.vocabulary().expand("features"))
 
 

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
 
 from seqlake.errors import IntegrityError
+from seqlake.kernels import coding
 from seqlake.kernels import kmers as kernel
 from seqlake.operators import kmers
 from seqlake.operators.features import Vocabulary, weight_summary
@@ -20,7 +21,7 @@ from seqlake.runtime import local_frame
 from seqlake.sources.delimited import write_kmer_counts
 from seqlake.sources.folders import Folder
 from seqlake.sources.inputs import read_input
-from tests.support import kmers_of, random_letters, rows_of
+from tests.support import kmers_of, mutated, random_letters, rows_of
 
 
 def letters(spark, *sequences):
@@ -126,6 +127,34 @@ def test_a_store_takes_under_three_bytes_per_entry_and_loses_nothing(lake, uniqu
     assert dict(both.select("accession", "features").collect()) == dict(expected.collect())
 
 
+def test_relatives_take_under_two_bits_per_stored_entry(spark, lake):
+    rng = random.Random(15)
+    founders = [random_letters(rng, 1500) for _ in range(20)]
+    made_up = [(f"A{number}", 4, mutated(rng, founders[number % 20], 3)) for number in range(600)]
+    frame = local_frame(spark, made_up, "accession string, segment int, seq string")
+    store = FeatureStore(lake, 6)
+    store.build(frame.withColumn("title", frame.accession).coalesce(1))
+    stored = sum(Folder(spark, path).size() for path in store.vectors().inputFiles())
+    assert stored < store.sparsity().first().total_entries / 4
+
+
+@settings(deadline=None)
+@given(st.lists(st.dictionaries(st.integers(0, 2**18), st.sampled_from([1, 254, 255, 510, 9999]))))
+def test_any_counts_survive_as_bytes(vectors):
+    entries = [(row, *entry) for row, held in enumerate(vectors) for entry in sorted(held.items())]
+    matrix = kernel.KmerCounts(len(vectors), *np.array(entries, np.int32).reshape(-1, 3).T)
+    np.testing.assert_equal(coding.from_bytes(coding.to_bytes(matrix)), matrix)
+
+
+def test_a_store_of_another_coding_counts_as_unfinished(lake, unique, monkeypatch):
+    store = FeatureStore(lake, 4)
+    store.build(unique)
+    monkeypatch.setattr(feature_store, "_CODING", "another")
+    assert store.summary() is None
+    with pytest.raises(IntegrityError, match="outdated"):
+        store.vectors()
+
+
 def test_vectors_are_not_read_with_the_weights_of_another_vocabulary(lake, unique):
     store = FeatureStore(lake, 4)
     store.build(unique)
