@@ -35,6 +35,7 @@ def large_archive(spark, tmp_path, monkeypatch):
     "query",
     [
         learning.segment_logistic_regression,
+        learning.segment_marker_kmers,
     ],
 )
 def test_spilled_blocks_hold_at_most_300_mb_per_task(spark, large_archive, monkeypatch, query):
