@@ -36,6 +36,7 @@ def large_archive(spark, tmp_path, monkeypatch):
     [
         learning.segment_logistic_regression,
         learning.segment_marker_kmers,
+        learning.training_convergence,
     ],
 )
 def test_spilled_blocks_hold_at_most_300_mb_per_task(spark, large_archive, monkeypatch, query):
