@@ -5,6 +5,7 @@ import re
 import uuid
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,17 @@ def test_any_text_survives_compression(spark):
     assert rows_of(restore_letters(compress_letters(rows).repartition(2))) == rows_of(rows)
 
 
+@pytest.mark.parametrize("rows", [1, 5000])
+def test_letters_are_converted_in_small_batches(strangers, monkeypatch, rows):
+    steps, letters = [], random_letters(random.Random(16), LENGTH).encode()
+    monkeypatch.setattr(F, "arrow_udf", lambda convert, _: steps.append(convert) or F.lit)
+    restore_letters(compress_letters(strangers))
+    compress, restore = steps
+    batches = list(restore(compress(iter([pa.array([letters] * rows)]))))
+    assert pa.concat_arrays(batches).to_pylist() == [letters] * rows
+    assert max(batch.nbytes for batch in batches) < 2**20
+
+
 def test_representatives_are_found_with_under_three_bits_per_letter(strangers, shuffled):
     copies = strangers.withColumn("accession", F.concat(F.lit("B"), "accession"))
     rows, found = stage(strangers.union(copies).coalesce(1)), []
