@@ -52,3 +52,11 @@ def test_tallies_lose_nothing_when_they_come_in_portions(monkeypatch):
     for keys, counts in trees.tallies(parts):
         totals[keys] += counts
     assert list(totals) == list(np.bincount(parts.ravel(), minlength=80))
+
+
+def test_rows_are_read_from_unsorted_windows_however_often_they_repeat():
+    held = trees.Rows(idf=np.array([1.0, 2.0, 3.0]), place=np.array([2, 0, 1]), window=2)
+    windows = [(0, 2), (0, -1), (0, 0), (0, 2), *[(1, 1)] * 70_000]
+    held.load(*np.transpose(windows), norms=np.array([2.0, 4.0, 0.0]))
+    found = held.within(rows=np.array([0, 1, 2]), starts=np.array([1, 2, 0]))
+    assert list(zip(*found)) == [(0, 0, 2, 3.0), (0, 1, 0, 0.5), (1, 1, 1, 35_000.0)]
