@@ -35,6 +35,8 @@ _FIELD_NAMES = {
 
 def describe_records(kept: DataFrame, metadata: DataFrame) -> DataFrame:
     """Give the gate's survivors the labels and origin that headers and `best_metadata` hold."""
+    # A merge join would sort the letters, and spill them in a large task.
+    metadata = metadata.hint("shuffle_hash")
     labelled = records.with_date_and_place(records.with_labels(kept.drop("record_id"), metadata))
     return labelled.withColumnsRenamed(_FIELD_NAMES).withColumn("title", title_of(F.col("header")))
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqlake import schemas
+from seqlake.operators.classifiers import LOGISTIC_REGRESSION, Experiment
 from seqlake.operators.copies import representatives, with_sequence_hash
 from seqlake.operators.graph import communities
 from seqlake.operators.similarity import SimilaritySearch
@@ -144,3 +145,19 @@ def test_edges_learn_their_communities_in_one_shuffle_per_end(session, shuffled)
 
     once = shuffled(lambda: stage(edges.repartition("src")))
     assert 0 < shuffled(place) < 4 * once and counts == [60_000]
+
+
+def test_a_linear_fit_shuffles_under_four_bits_per_letter(strangers, shuffled):
+    labels = {"actual": F.col("segment").cast("string"), "side": F.lit("train")}
+    experiment = Experiment.prepare(strangers.withColumns(labels), k=6)
+    volume = shuffled(lambda: experiment.fit(LOGISTIC_REGRESSION, max_iterations=3))
+    assert 0 < volume < ROWS * LENGTH / 2
+
+
+def test_letters_are_not_sorted_to_meet_their_metadata(session, strangers):
+    fields = ", ".join(f"{name} string" for name in ("accession", *schemas.METADATA_FIELDS))
+    metadata = stage(local_frame(session, [], fields))
+    kept = strangers.select("accession", F.lit("").alias("header"), "seq")
+    described = silver.describe_records(kept, metadata)
+    plan = described._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
