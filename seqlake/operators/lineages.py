@@ -36,9 +36,11 @@ def extend_to_copies(lineages: DataFrame, sequences: DataFrame) -> DataFrame:
     """Every record whose letters have a lineage, with where, when and in what it was found."""
     facts = ["subtype", "host", "country", "region", "collection_year"]
     hashed = with_sequence_hash(sequences).withColumn("strain", strain_key())
-    sightings = stage(hashed.select("accession", "seq_hash", "strain", *facts))
-    by_hash = lineages.join(sightings, "accession").select("seq_hash", "lineage_id", "segment")
-    members = lookup(sightings, by_hash, ["seq_hash"], ["accession"])
+    # Spelt out, the hash would be most of what the joins shuffle.
+    digest = F.unhex(F.md5(F.col("seq_hash").cast("string"))).alias("digest")
+    sightings = stage(hashed.select("accession", digest, "strain", *facts))
+    by_hash = lineages.join(sightings, "accession").select("digest", "lineage_id", "segment")
+    members = lookup(sightings, by_hash, ["digest"], ["accession"])
     return members.select("accession", "lineage_id", "segment", "strain", *facts)
 
 

@@ -4,7 +4,7 @@ Joining letters to candidate pairs would shuffle two sequences per pair, and nea
 pairs quadratic. The search therefore works on blocks of sequences instead:
 
 1. Banded MinHash puts similar sequences of a segment in a common bucket.
-2. Sequences whose buckets have the same leader are a family, which is cut into a few blocks.
+2. Sequences whose buckets' leaders follow the same head are a family, cut into a few blocks.
 3. Each block is a tile, and so are the members of two blocks that meet in some bucket.
 4. A task encodes a tile's members once, compares them exactly and emits only the wanted pairs.
 
@@ -43,6 +43,7 @@ MAX_SEGMENT_LINKS = 3_000_000
 _UNRELATED_SIMILARITY = 0.45
 _MAX_TASKS_PER_CORE = 64
 _BLOCKS_PER_FAMILY = 4
+_STEPS_TO_HEAD = 2
 
 _MEMBER = ["accession", "segment"]
 _PAIRS = "src string, dst string, segment int, shared_kmers int, union_kmers int"
@@ -105,6 +106,8 @@ class SimilaritySearch:
         blocks = self._blocks(self._buckets(sequences), side)
         packed = sequences.withColumn("seq", F.arrow_udf(kmers.pack, "string")("seq"))
         members = packed.join(_tiles_of(blocks, two_sided).hint("shuffle_hash"), _MEMBER)
+        # Side by side, the near copies of a block are compressed against each other in the shuffle.
+        members = members.sortWithinPartitions("block")
         return members.withColumn("other", F.explode("others")).select(
             F.least("block", "other").alias("low"),
             F.greatest("block", "other").alias("high"),
@@ -150,12 +153,12 @@ class SimilaritySearch:
             led.where(F.col("size") > 1)
             .groupBy(*_MEMBER)
             .agg(F.min("leader").alias("leader"), F.collect_set(name).alias("buckets"))
-            .withColumn("leader", F.xxhash64("leader", side))
+            .withColumn("side", side)
         )
-        sized = with_group_totals(followers, "leader", ["accession"], size=size)
+        sized = lookup(followers, _families(followers), ["leader", "side"], ["accession"])
         few = F.least(shard_count("size", self.block_size), F.lit(_BLOCKS_PER_FAMILY))
         shard = own_shard("accession", F.greatest(few, shard_count("size", self.max_block_size)))
-        block = F.shiftleft(F.xxhash64("leader", shard), 1) + side
+        block = F.shiftleft(F.xxhash64("family", shard), 1) + side
         return checkpoint(sized.select(*_MEMBER, "buckets", block.alias("block")))
 
 
@@ -168,6 +171,22 @@ def thin_links(
     return keep_first(nearest, segment_limit, [F.desc("similarity"), "src", "dst"], ["segment"])
 
 
+def _families(followers: DataFrame) -> DataFrame:
+    """Per ``leader`` and ``side``, the ``family`` that its followers join, and that one's ``size``.
+
+    Near copies have ever more minor leaders as they multiply, and a member would be sent to a tile
+    with each. Followers therefore go with their leader to the one that it follows itself.
+    """
+    superiors = followers.groupBy(F.xxhash64("accession").alias("head")).agg(F.min("leader"))
+    groups = followers.groupBy("leader", "side").count().withColumn("head", F.col("leader"))
+    for _ in range(_STEPS_TO_HEAD):
+        raised = groups.join(superiors.toDF("head", "superior"), "head").drop("head")
+        groups = raised.withColumnRenamed("superior", "head")
+    groups = checkpoint(groups.withColumn("family", F.xxhash64("head", "side")))
+    sized = with_group_totals(groups, "family", ["leader"], size=F.sum("count"))
+    return sized.select("leader", "side", "family", "size")
+
+
 def _tiles_of(blocks: DataFrame, two_sided: bool) -> DataFrame:
     """Per sequence, its ``block`` and the ``others``: the blocks that it must be compared with.
 

@@ -140,3 +140,11 @@ def test_a_small_group_is_not_encoded_twice_and_its_overlaps_stay_exact(monkeypa
     for (row, one), (column, other) in combinations(enumerate(sets), 2):
         assert (shared[row, column], union[row, column]) == (len(one & other), len(one | other))
     assert sum(encoded) <= len(group) + 2
+
+
+def test_minor_leaders_do_not_multiply_the_tiles_of_a_family(spark):
+    rng = random.Random(24)
+    founders = [random_letters(rng, 1000) for _ in range(5)]
+    rows = [(f"A{number}", 1, mutated(rng, founders[number % 5], 6)) for number in range(1500)]
+    tiles = SimilaritySearch().tiles(local_frame(spark, rows, SEQUENCES))
+    assert tiles.count() < 1.5 * len(rows)
