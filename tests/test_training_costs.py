@@ -27,3 +27,8 @@ def archive(tmp_path, monkeypatch):
 def test_markers_are_found_without_cached_vectors(spark, archive):
     markers = learning.segment_marker_kmers(spark, archive).collect()
     assert len(markers) == 40 and all(row.share_inside > row.share_outside for row in markers)
+
+
+def test_the_loss_curve_is_drawn_without_cached_vectors(spark, archive):
+    losses = [row.loss for row in sorted(learning.training_convergence(spark, archive).collect())]
+    assert losses == sorted(losses, reverse=True) and 0 < losses[-1] < losses[0] / 100
