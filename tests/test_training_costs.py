@@ -32,3 +32,8 @@ def test_markers_are_found_without_cached_vectors(spark, archive):
 def test_the_loss_curve_is_drawn_without_cached_vectors(spark, archive):
     losses = [row.loss for row in sorted(learning.training_convergence(spark, archive).collect())]
     assert losses == sorted(losses, reverse=True) and 0 < losses[-1] < losses[0] / 100
+
+
+def test_subtypes_are_learnt_and_scored_without_cached_vectors(spark, archive):
+    rows = learning.subtype_from_surface_genes(spark, archive).collect()
+    assert rows and all(row.predicted == row.actual and row.confidence > 0.9 for row in rows)
